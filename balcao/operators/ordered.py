@@ -18,6 +18,9 @@ from balcao.storage.scratch import checkpointed
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# The one group of an ungrouped order. A literal would set off Spark's warning about windows over a whole table,
+# although this one only sees a row per slice.
+_WHOLE = "hash(_slice) % 1 AS _whole"
 
 
 @dataclass(frozen=True)
@@ -101,10 +104,12 @@ def over_order(
     """
     group = list(within) or ["_whole"]
     if slice_by:
-        sliced = rows.selectExpr("*", f"{slice_by} AS _slice", "true AS _whole")
+        sliced = spread = rows.selectExpr("*", f"{slice_by} AS _slice").selectExpr("*", _WHOLE)
     else:
         ranges = rows.repartitionByRange(*map(F.expr, [*within, *order_by]))
-        sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice", "true AS _whole"))
+        sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice")).selectExpr("*", _WHOLE)
+        # One slice per task. Hashing the slice numbers would give some tasks several and others none.
+        spread = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
 
     order = ", ".join(order_by)
     in_slice = f"PARTITION BY _slice, {', '.join(group)} ORDER BY {order}"
@@ -125,7 +130,7 @@ def over_order(
     if not slice_by:
         # A range shares only its first and its last group with other ranges: at most two rows per shuffle partition.
         carries = F.broadcast(carries)
-    joined = join_nulls_too(sliced.select("*", *named(**own)), carries, ["_slice", *group], "left")
+    joined = join_nulls_too(spread.select("*", *named(**own)), carries, ["_slice", *group], "left")
     kept = [name for name in rows.columns if name not in columns]
     return joined.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in combined.items()))
 
