@@ -1,3 +1 @@
 """Balcão: retail sales, customer and price analytics on Apache Spark."""
-
-__version__ = "0.1.0"

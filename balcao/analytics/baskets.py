@@ -5,28 +5,25 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from balcao.functions import money
+from balcao.functions.calendar import instant
 from balcao.functions.expressions import named
 from balcao.functions.measures import measures
 from balcao.operators.components import connected_components
 from balcao.operators.joins import lookup
-from balcao.operators.pairs import repeated_pairs
-from balcao.storage.scratch import checkpointed
+from balcao.operators.pairs import Baskets
+from balcao.storage.scratch import checkpointed, measured
 
 
 def basket_pairs(sales: DataFrame) -> DataFrame:
     """The product pairs that share at least two baskets, and their lift: how much more often than by chance."""
-    lines = _basket_lines(sales)
-    return (
-        _pairs(lines, _product_totals(lines))
-        .withColumn("all_baskets", lines.selectExpr("count(DISTINCT basket)").scalar())
-        .selectExpr(
-            "item_a AS product_a",
-            "item_b AS product_b",
-            "shared AS pair_baskets",
-            "baskets_a",
-            "baskets_b",
-            "double(shared) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
-        )
+    baskets = _baskets(sales)
+    return _pairs(baskets, _product_totals(baskets)).selectExpr(
+        "item_a AS product_a",
+        "item_b AS product_b",
+        "shared AS pair_baskets",
+        "baskets_a",
+        "baskets_b",
+        f"double(shared) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -36,9 +33,9 @@ def affinity_groups(sales: DataFrame, min_share: Decimal = Decimal("0.05")) -> D
     Two products are linked if they share at least two baskets, and those are ``min_share`` of the baskets of each.
     A group is named after its smallest product id.
     """
-    lines = _basket_lines(sales)
-    totals = checkpointed(_product_totals(lines))
-    links = _pairs(lines, totals).where(f"shared >= {min_share} * greatest(baskets_a, baskets_b)")
+    baskets = _baskets(sales)
+    totals = _product_totals(baskets)
+    links = _pairs(baskets, totals).where(f"shared >= {min_share} * greatest(baskets_a, baskets_b)")
     components = connected_components(links.selectExpr("item_a AS a", "item_b AS b"))
     members = checkpointed(components.withColumnRenamed("node", "item").join(totals, "item"))
     groups = members.groupBy("component").agg(
@@ -47,18 +44,18 @@ def affinity_groups(sales: DataFrame, min_share: Decimal = Decimal("0.05")) -> D
     return lookup(members.selectExpr("item AS product_id", "component"), groups, "component").drop("component")
 
 
-def _basket_lines(sales: DataFrame) -> DataFrame:
-    """One row per basket and product. A basket's name starts with its time, which has no space, so it is unique."""
-    basket = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sold_at) || ' ' || customer_id"
-    return checkpointed(sales.groupBy(*named(basket=basket, item="product_id")).agg(*measures("revenue")))
+def _baskets(sales: DataFrame) -> Baskets:
+    """A basket is named by its time and customer. The time holds no space, so different baskets never share a name."""
+    basket = f"unix_micros({instant('sold_at')}) || ' ' || customer_id"
+    return Baskets(checkpointed(sales.groupBy(*named(basket=basket, item="product_id")).agg(*measures("revenue"))))
 
 
-def _product_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("item").agg(*named(baskets="count(*)"), *measures("revenue"))
+def _product_totals(baskets: Baskets) -> DataFrame:
+    return measured(baskets.lines.groupBy("item").agg(*named(baskets="count(*)"), *measures("revenue")))
 
 
-def _pairs(lines: DataFrame, totals: DataFrame) -> DataFrame:
-    pairs = repeated_pairs(lines)
+def _pairs(baskets: Baskets, totals: DataFrame) -> DataFrame:
+    pairs = baskets.repeated_pairs()
     for side in "ab":
         pairs = lookup(pairs, totals.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}"), f"item_{side}")
     return pairs

@@ -1,14 +1,17 @@
 """What competitors asked over time, and how that compares with our catalog and our sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from balcao.functions import labels, money
+from balcao.functions.calendar import day
 from balcao.functions.expressions import named
 from balcao.operators.joins import join_nulls_too, lookup
 from balcao.operators.ordered import as_of_join, following, over_order, preceding
-from balcao.policy import DEFAULT_POLICY, Policy
+from balcao.policy import DEFAULT_POLICY, EXPORT_DATE, Policy
 from balcao.storage.scratch import checkpointed
-from balcao.tables import silver
+from balcao.tables import gold, silver
 
 QUOTE_MOMENT = ("product_id", "competitor", "collected_at")
 
@@ -96,3 +99,29 @@ def scorecard(quotes: DataFrame, products: DataFrame, policy: Policy = DEFAULT_P
         "suspicious_quotes",
         "price_index",
     )
+
+
+def stale_price_classes(
+    quotes: DataFrame, products: DataFrame, as_of: date = EXPORT_DATE, fresh_days: int = 30
+) -> DataFrame:
+    """Products whose price class rests on standing quotes older than ``fresh_days``, or of unknown age.
+
+    Without those quotes the class would be ``fresh_price_class``, or null if no quote is left.
+    """
+    fresh_quotes = quotes.where(f"datediff({day(as_of)}, date(collected_at)) <= {fresh_days}")
+    fresh = gold.market_position(products, fresh_quotes).selectExpr(
+        "product_id", "price_class AS fresh_price_class", "competitor_count AS fresh_quotes"
+    )
+    return (
+        gold.market_position(products, quotes)
+        .join(fresh, "product_id", "left")
+        .where("NOT price_class <=> fresh_price_class")
+        .selectExpr(
+            "product_id",
+            "our_price",
+            "competitor_count",
+            "competitor_count - coalesce(fresh_quotes, 0) AS stale_quotes",
+            "price_class",
+            "fresh_price_class",
+        )
+    )

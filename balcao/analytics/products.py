@@ -5,12 +5,14 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from balcao.analytics.revenue import near_list_price
 from balcao.functions import labels, money
 from balcao.functions.expressions import named
 from balcao.functions.measures import measures
-from balcao.operators.joins import lookup
+from balcao.operators.joins import salted_lookup
 from balcao.operators.ordered import group_total, over_order, position, running_total
 from balcao.operators.quantiles import exact_quantiles
+from balcao.storage.scratch import measured
 
 
 def abc_classes(
@@ -90,7 +92,7 @@ def price_typos(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> DataFr
         .selectExpr("product_id", "quantiles[0] AS median_price")
     )
     return (
-        lookup(sales, medians, "product_id", "inner")
+        salted_lookup(sales, measured(medians), "product_id", "sale_id", "inner")
         .where(f"unit_price >= {factor} * median_price OR {factor} * unit_price <= median_price")
         .selectExpr(
             "sale_id",
@@ -106,14 +108,12 @@ def price_typos(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> DataFr
 def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of the price paid over the list price.
 
-    Prices below half or above twice the list price count as typing errors. The ratio is taken between whole cents, so
-    that equal ratios give the very same double and a category without price variation has no line.
+    The ratio is taken between whole cents, so that equal ratios give the very same double and a category without
+    price variation has no line.
     """
-    listed = products.where("category IS NOT NULL").selectExpr("product_id", "category", "current_price")
     price_ratio = f"{money.cents('unit_price')} / {money.cents('current_price')}"
     return (
-        lookup(sales, listed, "product_id", "inner")
-        .where("2 * unit_price >= current_price AND unit_price <= 2 * current_price")
+        near_list_price(sales, products.where("category IS NOT NULL"))
         .selectExpr("category", f"ln({price_ratio}) AS x", "ln(quantity) AS y")
         .groupBy("category")
         .agg(

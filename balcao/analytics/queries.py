@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.analytics import baskets, competitors, customers, estimates, outliers, products
+from balcao.analytics import baskets, competitors, customers, estimates, outliers, products, revenue
 from balcao.operators.frequent import frequent_values
 from balcao.plans.views import open_tables
 from balcao.policy import EXPORT_DATE
@@ -61,7 +61,7 @@ def price_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_typos(spark: SparkSession, folder: str) -> DataFrame:
     """Likely typing errors: sales priced far from their own product's median."""
-    return products.price_typos(open_tables(spark, folder).sales)
+    return products.price_typos(open_tables(spark, folder).for_many_passes().sales)
 
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +103,29 @@ def competitor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return competitors.scorecard(tables.quotes, tables.products, tables.policy)
 
 
+def stale_price_classes(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Products whose price class rests on quotes over 30 days old, and should be quoted again first."""
+    tables = open_tables(spark, folder)
+    return competitors.stale_price_classes(tables.quotes, tables.products, as_of)
+
+
+def revenue_bridge(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Each category's change in revenue over 30 days, split into volume, price, and products gained and lost."""
+    tables = open_tables(spark, folder)
+    return revenue.revenue_bridge(tables.sales, tables.products, as_of)
+
+
+def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """What markdowns cost against list prices, per category and channel."""
+    tables = open_tables(spark, folder)
+    return revenue.discount_leakage(tables.sales, tables.products)
+
+
+def checkout_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The number, lines and value of whole checkouts per day and channel."""
+    return revenue.checkout_summary(open_tables(spark, folder).sales)
+
+
 def approx_unique_customers(spark: SparkSession, folder: str, target: Namespace | None = None) -> DataFrame:
     """Estimated distinct buyers for any day, week, month or the whole history, from sketches stored in ``target``."""
     sketches = estimates.buyer_sketches(open_tables(spark, folder).sales)

@@ -28,12 +28,8 @@ from balcao.session import session_builder
 from balcao.sources.exports import SourceError
 from balcao.storage.namespace import Namespace
 from balcao.storage.table import MissingTableError
+from balcao.streaming import alerts, delays, hourly, ingest, promotions, quotes
 from balcao.streaming import queries as stream_queries
-from balcao.streaming.alerts import QualityAlerts
-from balcao.streaming.hourly import HourlySales
-from balcao.streaming.ingest import BronzeIngest, SilverSales
-from balcao.streaming.promotions import VipPromotions
-from balcao.streaming.quotes import FlashQuoteSales, PricePosition
 from balcao.tables import specs
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -52,7 +48,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 STREAM_JOBS = {
     job.name: job
-    for job in (BronzeIngest, SilverSales, HourlySales, QualityAlerts, VipPromotions, PricePosition, FlashQuoteSales)
+    for job in (
+        ingest.BronzeIngest,
+        ingest.SilverSales,
+        hourly.HourlySales,
+        alerts.QualityAlerts,
+        delays.FeedDelays,
+        promotions.VipPromotions,
+        quotes.PricePosition,
+        quotes.FlashQuoteSales,
+    )
 }
 TABLES = {spec.name: spec for spec in refresh.INPUTS}
 REPORT_ROWS = 200

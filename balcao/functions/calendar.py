@@ -19,6 +19,16 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def instant(moment: str) -> str:
+    """A UTC time as Spark's zoned timestamp, which watermarks and epoch arithmetic need."""
+    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {moment}))"
+
+
+def within(sale_date: str, period: tuple[date, date]) -> str:
+    """Whether a date lies in a period, both ends included."""
+    return f"{sale_date} BETWEEN {day(period[0])} AND {day(period[1])}"
+
+
 def weekday_name(moment: str) -> str:
     """The Portuguese name of the weekday of a date or time."""
     return f"elt(dayofweek({moment}), {quoted_list(WEEKDAYS)})"

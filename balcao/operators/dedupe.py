@@ -12,12 +12,9 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
     """The first row of each key in the order ``order_by``. Null is a key value like any other.
 
     Spark applies the limit of one row per key before the shuffle too, so a key that fills the table crosses the
-    network once per input split. The key's hash leads the sort because ids share a long prefix, which would defeat
-    Spark's prefix comparison.
+    network once per input split and not once per copy.
     """
-    columns = ", ".join(key)
-    place = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {', '.join(order_by)})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    return _numbered(_with_hash(rows, key), key, order_by).where("_place = 1").drop("_place", "_hash")
 
 
 def displacing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -28,15 +25,13 @@ def displacing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str],
     and in whatever order they come.
     """
     columns = incoming.columns
-    challengers = keep_first(incoming, key, order_by).selectExpr(*columns, "true AS _incoming")
     holders = with_keys_in(stored, incoming, key).selectExpr(*columns, "false AS _incoming")
-    duel = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order_by)}, _incoming)"
-    return (
-        challengers.union(holders)
-        .selectExpr("*", f"row_number() {duel} AS _place", f"lead(struct({', '.join(columns)})) {duel} AS previous")
-        .where("_place = 1 AND _incoming")
-        .drop("_place", "_incoming")
-    )
+    everyone = incoming.selectExpr("*", "true AS _incoming").union(holders)
+    # Two rows per key are enough: the stored one, if any, and the best challenger.
+    finalists = _numbered(_with_hash(everyone, key), key, ["_incoming", *order_by]).where("_place <= 2").drop("_place")
+    duel = [*order_by, "_incoming"]
+    loser = f"lead(if(_incoming, NULL, struct({', '.join(columns)}))) {_per_key(key, duel)} AS previous"
+    return _numbered(finalists, key, duel, loser).where("_place = 1 AND _incoming").selectExpr(*columns, "previous")
 
 
 def both_sides(changes: DataFrame, *columns: str) -> DataFrame:
@@ -48,3 +43,16 @@ def both_sides(changes: DataFrame, *columns: str) -> DataFrame:
         ]
     )
     return changes.selectExpr(sides).where("sign != 0")
+
+
+def _with_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Ids share a prefix, which makes them slow to compare, so the key's hash leads every sort."""
+    return rows.selectExpr("*", f"xxhash64({', '.join(key)}) AS _hash")
+
+
+def _per_key(key: Sequence[str], order_by: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY _hash, {', '.join(key)} ORDER BY {', '.join(order_by)})"
+
+
+def _numbered(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *others: str) -> DataFrame:
+    return rows.selectExpr("*", f"row_number() {_per_key(key, order_by)} AS _place", *others)

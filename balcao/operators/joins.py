@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao.functions.expressions import literal_rows
+
+# The share of the facts that is sampled for hot keys, and how many salts a hot key gets per task's worth of rows.
+HOT_KEY_SAMPLE = 0.01
+SALTS_PER_TASK = 4
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, of which one key may hold any share, to a dimension with few rows per key.
@@ -20,6 +26,46 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return _join(facts, dimension, names, "=", how, same_hash)
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` for the largest joins, which spreads hot keys itself instead of counting on adaptive execution.
+
+    If the dimension is too large to broadcast, a sample finds the keys with more than one task's share of the facts.
+    Their facts are salted by ``row_id``, and only their dimension rows are repeated, once per salt. ``like`` is
+    sampled in place of the facts if it has the same keys and is cheaper to read. The sample never affects the result.
+    """
+    hot = [] if _fits_broadcast(dimension) else _hot_keys(facts if like is None else like, key)
+    if not hot:
+        return lookup(facts, dimension, key, how)
+
+    # At most one row per shuffle partition.
+    salts = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot bigint, _salts bigint"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(salts, F.expr(f"xxhash64({key}) = _hot"), "left")
+        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    spread = salted(facts, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
+    repeated = salted(dimension, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return lookup(spread, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the limit up to which it broadcasts of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+    return [(hashed, SALTS_PER_TASK * tasks * seen // total) for hashed, seen in counts.items() if tasks * seen > total]
+
+
 def join_nulls_too(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A join on equal ``key`` columns in which null matches null. The result has the left side's key columns."""
     return _join(left, right, key, "<=>", how)

@@ -1,29 +1,42 @@
 """Exact counts of the item pairs that share several baskets, without pairing up the contents of huge baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from balcao.functions.expressions import named
 from balcao.operators.joins import lookup
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import checkpointed, measured
 
 # Baskets with more items than this are "wide": they are pruned, and what is left is paired in blocks of this size.
 BLOCK_SIZE = 64
 
 
-def repeated_pairs(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs ``item_a < item_b`` that share at least two baskets, with their number of ``shared`` baskets.
+class Baskets:
+    """Baskets of any size. ``lines`` has one row per ``basket`` and ``item``, and is read several times."""
 
-    ``lines`` has one row per ``basket`` and ``item``, and is read several times. Baskets of every size count.
+    def __init__(self, lines: DataFrame, block_size: int = BLOCK_SIZE) -> None:
+        self.lines = lines
+        self._block_size = block_size
+        census = Observation()
+        sizes = lines.groupBy("basket").agg(*named(size="count(*)")).observe(census, *named(baskets="count(*)"))
+        self._wide = checkpointed(sizes.where(f"size > {block_size}"))
+        self.count: int = census.get["baskets"]
 
-    A pair that shares two baskets also meets in one that is the widest basket of neither item. So each item is taken
-    out of its widest basket before pairing, and that basket is checked afterwards, for the pairs found elsewhere
-    only. A single basket that holds the whole catalog thus adds no pairs at all.
-    """
-    sizes = lines.groupBy("basket").agg(*named(size="count(*)"))
-    wide_baskets = checkpointed(sizes.where(f"size > {block_size}"))
-    if wide_baskets.isEmpty():
-        return _count(_pairs_in_small_baskets(lines)).where("shared >= 2")
+    def repeated_pairs(self) -> DataFrame:
+        """The pairs ``item_a < item_b`` that share at least two baskets, with their number of ``shared`` baskets."""
+        if self._wide.isEmpty():
+            counts = _count(_pairs_in_small_baskets(self.lines))
+        else:
+            counts = _count_with_wide_baskets(self.lines, measured(self._wide), self._block_size)
+        return counts.where("shared >= 2")
+
+
+def _count_with_wide_baskets(lines: DataFrame, wide_baskets: DataFrame, block_size: int) -> DataFrame:
+    """Exact counts for a set of pairs that includes all that share two baskets.
 
+    Such a pair also meets in a basket that is the widest of neither item. So each item is taken out of its widest
+    basket before pairing, and that basket is checked afterwards, for the pairs found elsewhere only. A single basket
+    that holds the whole catalog thus adds no pairs at all.
+    """
     narrow = lookup(lines, wide_baskets, "basket", "left_anti")
     wide = checkpointed(
         lookup(lines, wide_baskets, "basket", "inner").selectExpr("item", "struct(size, basket AS id) AS basket")
@@ -42,11 +55,8 @@ def repeated_pairs(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         "if(widest_a <= widest_b, widest_a, widest_b) AS basket",
         "if(widest_a <= widest_b, item_b, item_a) AS item",
     )
-    return (
-        lookup(probes, wide.selectExpr("*", "1 AS skipped"), ["basket", "item"])
-        .selectExpr("item_a", "item_b", "shared + coalesce(skipped, 0) AS shared")
-        .where("shared >= 2")
-    )
+    checked = lookup(probes, wide.selectExpr("*", "1 AS skipped"), ["basket", "item"])
+    return checked.selectExpr("item_a", "item_b", "shared + coalesce(skipped, 0) AS shared")
 
 
 def _count(pairs: DataFrame) -> DataFrame:

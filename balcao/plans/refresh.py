@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from enum import StrEnum
-from functools import cache
+from functools import cache, partial
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import money
 from balcao.functions.expressions import literal_rows, named, quoted, union_all
@@ -23,6 +23,7 @@ from balcao.plans.views import ExportViews, SilverViews
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.quality.checks import QualityError
 from balcao.quality.rules import Rules
+from balcao.session import together
 from balcao.sources.exports import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
@@ -150,26 +151,33 @@ class Refresh:
     def _build_silver(self, entity: silver.Entity) -> Outcome:
         self._await([specs.BRONZE[entity.source]])
         raw = (self._stored if self._bronze else self._exports).raw(entity.source)
-        # The gate, the quarantine and the table all read these rows, which cost a full shuffle.
-        candidates = checkpointed(entity.candidates(raw, self._policy))
-
         rules, statistics = entity.fail_rules, self._statistics(entity)
-        tally = rules.tally(candidates, **statistics).first()
-        broken = {name: tally[name] for name in rules.conditions if tally[name]}
+        watched, failures = rules.watch(entity.candidates(raw, self._policy), **statistics)
+        # The quarantine and the table both read these rows, which cost a full shuffle.
+        candidates = checkpointed(watched)
+
+        tally = failures.get
         counts = _rule_counts(entity, "fail", rules, tally)
-        if self._strict and broken:
-            return Outcome(Status.FAILED, tally.violating_rows, broken)
+        judged = partial(
+            Outcome,
+            violating_rows=tally["violating_rows"],
+            broken_rules={name: tally[name] for name in rules.conditions if tally[name]},
+        )
+        if self._strict and tally["violating_rows"]:
+            return judged(Status.FAILED)
         if not self._await(INPUTS[entity.table]):
-            return Outcome(Status.SKIPPED, tally.violating_rows, broken)
-
-        self._namespace.table(entity.quarantine()).replace(rules.failing(candidates), self._notes)
-        table = self._namespace.table(entity.table)
-        staged = table.stage(self._flagged(entity, rules.passing(candidates), tally))
-        if entity.warn_rules.conditions:
-            warnings = entity.warn_rules.tally(table.read_staged(staged)).first()
-            counts += _rule_counts(entity, "warn", entity.warn_rules, warnings)
+            return judged(Status.SKIPPED)
+
+        table, quarantine = self._namespace.table(entity.table), self._namespace.table(entity.quarantine())
+        accepted, warnings = entity.warn_rules.watch(self._flagged(entity, rules.passing(candidates), tally))
+        staged, _ = together(
+            self._namespace.spark,
+            lambda: table.stage(accepted),
+            lambda: quarantine.replace(rules.failing(candidates), self._notes),
+        )
+        counts += _rule_counts(entity, "warn", entity.warn_rules, warnings.get)
         table.publish(staged, {**self._notes, "rules": counts, **{name: tally[name] for name in statistics}})
-        return Outcome(Status.PUBLISHED, tally.violating_rows, broken)
+        return judged(Status.PUBLISHED)
 
     def _statistics(self, entity: silver.Entity) -> dict[str, str]:
         """Aggregates that ride on the gate's pass and are noted with the table, for later increments to use."""
@@ -178,9 +186,9 @@ class Refresh:
         accepted_price = f"if({entity.fail_rules.all_met}, unit_price, NULL)"
         return {"price_limit": money.outlier_limit(accepted_price, self._policy.outlier_sigmas)}
 
-    def _flagged(self, entity: silver.Entity, accepted: DataFrame, tally: Row) -> DataFrame:
+    def _flagged(self, entity: silver.Entity, accepted: DataFrame, tally: dict[str, Any]) -> DataFrame:
         if entity is silver.SALES:
-            return silver.finish_sales(accepted, self._stored.products, tally.price_limit)
+            return silver.finish_sales(accepted, self._stored.products, tally["price_limit"])
         if entity is silver.QUOTES:
             return silver.flag_low_quotes(accepted, self._stored.products, self._policy)
         return accepted
@@ -204,7 +212,8 @@ class _MartInputs(SilverViews):
 
     @property
     def sales_detail(self) -> DataFrame:
-        return gold.with_customer(self.product_sales, self.namespace.read(specs.GOLD_CUSTOMER_SEGMENTS))
+        segments = self.namespace.read(specs.GOLD_CUSTOMER_SEGMENTS)
+        return gold.with_customer(self.product_sales, segments, like=self.sale_keys)
 
 
 def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -226,11 +235,11 @@ def _with_inputs(targets: Iterable[TableSpec]) -> list[TableSpec]:
     return [spec for spec in INPUTS if spec in needed]
 
 
-def _rule_counts(entity: silver.Entity, severity: str, rules: Rules, tally: Row) -> list[list[Any]]:
+def _rule_counts(entity: silver.Entity, severity: str, rules: Rules, tally: dict[str, Any]) -> list[list[Any]]:
     for name in rules.conditions:
         if tally[name]:
-            log.info("%s: %d of %d rows break %s", entity.table.name, tally[name], tally.checked_rows, name)
-    return [[name, severity, tally.checked_rows, tally[name]] for name in rules.conditions]
+            log.info("%s: %d of %d rows break %s", entity.table.name, tally[name], tally["checked_rows"], name)
+    return [[name, severity, tally["checked_rows"], tally[name]] for name in rules.conditions]
 
 
 def trial_namespace(spark: SparkSession, source_dir: str, *targets: TableSpec) -> Namespace:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from balcao.functions import money
 from balcao.functions.expressions import with_columns
 from balcao.policy import DEFAULT_POLICY, Policy
-from balcao.sources.exports import Source
+from balcao.sources.exports import RAW_SALES, Source
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import checkpointed, measured
 from balcao.storage.spec import TableSpec
 from balcao.tables import gold, silver, specs
 
@@ -40,6 +40,8 @@ _RANKING_OF = {specs.GOLD_CUSTOMER_SEGMENTS: gold.rank_customers, specs.GOLD_PRO
 class ExportViews:
     """Every table as a lazy function of a folder of exports."""
 
+    _sales_are_stored = False
+
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.spark = spark
         self.folder = folder
@@ -63,8 +65,10 @@ class ExportViews:
 
     def for_many_passes(self) -> ExportViews:
         """The same views with the sales cleaned once, now, instead of once for each reader."""
+        if self._sales_are_stored:
+            return self
         views = ExportViews(self.spark, self.folder, self.policy)
-        views._accepted_sales = checkpointed(self._accepted_sales)
+        views._raw, views._accepted_sales, views._sales_are_stored = self._raw, checkpointed(self._accepted_sales), True
         return views
 
     def reusable(self, view: DataFrame) -> DataFrame:
@@ -108,20 +112,27 @@ class ExportViews:
         limit = silver.price_limit(self._accepted_sales, self.policy)
         return silver.flag_outliers(silver.describe_sales(self._accepted_sales), limit)
 
+    @cached_property
+    def sale_keys(self) -> DataFrame:
+        """The cheapest rows in which products and customers are about as frequent as in the sales."""
+        return self.raw(RAW_SALES)
+
     @cached_property
     def listed_sales(self) -> DataFrame:
         """``sales`` with the listing flags."""
-        return silver.flag_listing(self.sales, self.products)
+        return silver.flag_listing(self.sales, self.products, like=self.sale_keys)
 
     @cached_property
     def product_sales(self) -> DataFrame:
         """Sales with the listing flags and their product's attributes."""
-        return with_columns(gold.with_product(self.sales, self.products), **silver.LISTING_FLAGS)
+        return with_columns(gold.with_product(self.sales, self.products, like=self.sale_keys), **silver.LISTING_FLAGS)
 
     @cached_property
     def sales_detail(self) -> DataFrame:
         """``product_sales`` with the buyer's attributes."""
-        return gold.with_customer(self.product_sales, self.segments)
+        views = self.for_many_passes()
+        buyers = measured(views.segments.selectExpr(*gold.BUYER_COLUMNS))
+        return gold.with_customer(views.product_sales, buyers, like=self.sale_keys)
 
     @cached_property
     def sales_by_customer(self) -> DataFrame:
@@ -178,6 +189,8 @@ def stored(spec: TableSpec) -> cached_property:
 class SilverViews(ExportViews):
     """Bronze and silver as published in a namespace, and the marts as lazy functions of them."""
 
+    _sales_are_stored = True
+
     def __init__(self, namespace: Namespace, policy: Policy) -> None:
         super().__init__(namespace.spark, namespace.location, policy)
         self.namespace = namespace
@@ -185,9 +198,6 @@ class SilverViews(ExportViews):
     def raw(self, source: Source) -> DataFrame:
         return self.namespace.read(specs.BRONZE[source])
 
-    def for_many_passes(self) -> SilverViews:
-        return self
-
     def reusable(self, view: DataFrame) -> DataFrame:
         return view
 
@@ -199,6 +209,7 @@ class SilverViews(ExportViews):
     quotes = stored(specs.SILVER_QUOTES)
     flagged_quotes = stored(specs.SILVER_QUOTES)
     sales = stored(specs.SILVER_SALES)
+    sale_keys = stored(specs.SILVER_SALES)
     listed_sales = stored(specs.SILVER_SALES)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from balcao.functions.expressions import named, one_row_each, quoted
 
@@ -38,15 +38,22 @@ class Rules:
         names = ", ".join(f"if({condition}, NULL, {quoted(name)})" for name, condition in self.conditions.items())
         return rows.where(f"({self.all_met}) IS NOT TRUE").selectExpr("*", f"concat_ws(',', {names}) AS broken_rules")
 
-    def tally(self, rows: DataFrame, **others: str) -> DataFrame:
-        """One row, from one pass: ``checked_rows``, ``violating_rows``, each rule's violations, and ``others``."""
-        counted = {"violating_rows": self.all_met, **self.conditions}
-        counts = {name: f"count_if(({condition}) IS NOT TRUE)" for name, condition in counted.items()}
-        return rows.agg(*named(checked_rows="count(*)", **counts, **others))
+    def watch(self, rows: DataFrame, **others: str) -> tuple[DataFrame, Observation]:
+        """``rows``, and the counts that writing them will yield without a pass of their own.
+
+        These are ``checked_rows``, ``violating_rows``, each rule's violations, and the aggregates ``others``.
+        """
+        counts = Observation()
+        return rows.observe(counts, *self._counts(), *named(**others)), counts
 
     def report(self, rows: DataFrame, table_name: str) -> DataFrame:
         """One row per rule, with the number of rows checked and of those that break it."""
         per_rule = one_row_each(
             {"rule_name": quoted(name), "checked_rows": "checked_rows", "violations": name} for name in self.conditions
         )
-        return self.tally(rows).selectExpr(f"{quoted(table_name)} AS table_name", per_rule)
+        return rows.agg(*self._counts()).selectExpr(f"{quoted(table_name)} AS table_name", per_rule)
+
+    def _counts(self) -> list[Column]:
+        counted = {"violating_rows": self.all_met, **self.conditions}
+        violations = {name: f"count_if(({condition}) IS NOT TRUE)" for name, condition in counted.items()}
+        return named(checked_rows="count(*)", **violations)

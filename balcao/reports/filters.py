@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from balcao.functions.calendar import day
+from balcao.functions.calendar import within
 from balcao.functions.expressions import named, one_row_each, quoted, quoted_list
 
 
@@ -33,7 +33,7 @@ class Filters:
             if column != "period" and values
         }
         if self.period:
-            conditions["sale_date"] = f"sale_date BETWEEN {day(self.period[0])} AND {day(self.period[1])}"
+            conditions["sale_date"] = within("sale_date", self.period)
         return conditions
 
     def condition(self, on: Collection[str] | None = None) -> str:

@@ -15,6 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from balcao.storage.files import Folder
+
 _TEXT, _WHOLE, _REAL, _TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
 
 
@@ -24,11 +26,15 @@ class SourceError(Exception):
 
 @dataclass(frozen=True, eq=False)
 class Source:
-    """An input dataset, stored as the Parquet file or folder ``<name>.parquet``. Its ``key`` may repeat or be null."""
+    """An input dataset, stored as the Parquet file or folder ``<name>.parquet``. Its ``key`` may repeat or be null.
+
+    ``portuguese`` is the same dataset with its file and columns named in Portuguese, read if only that one exists.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: StructType
+    portuguese: "Source | None" = None
 
     @property
     def file_name(self) -> str:
@@ -41,6 +47,8 @@ class Source:
         try:
             found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
         except AnalysisException as error:
+            if self.portuguese and Folder(spark, folder).has(self.portuguese.file_name):
+                return self.portuguese.read(spark, folder).toDF(*self.schema.names)
             raise SourceError(f"cannot read {path}: {error.getCondition()}") from error
         if problems := [problem for field in self.schema if (problem := _mismatch(field, found.get(field.name)))]:
             raise SourceError(f"{path}: {'; '.join(problems)}")
@@ -65,38 +73,58 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def _export(name: str, portuguese_name: str, key: tuple[str, ...], **columns: tuple[str, DataType]) -> Source:
+    """An export, from the Portuguese name and the type of each column."""
+    portuguese = Source(portuguese_name, tuple(columns[part][0] for part in key), _schema(**dict(columns.values())))
+    return Source(name, key, _schema(**{column: kind for column, (_, kind) in columns.items()}), portuguese)
+
+
 def _feed(name: str, export: Source) -> Source:
     """A feed carries whole new versions of an export's rows, numbered and stamped by the receiving side."""
     return Source(name, export.key, StructType([*_schema(record_id=_WHOLE, received_at=_TIME), *export.schema]))
 
 
-RAW_SALES = Source(
+RAW_SALES = _export(
     "raw_sales",
+    "vendas",
     ("sale_id",),
-    _schema(
-        sale_id=_TEXT,
-        sold_at=_TIME,
-        customer_id=_TEXT,
-        product_id=_TEXT,
-        channel=_TEXT,
-        quantity=_WHOLE,
-        unit_price=_REAL,
-    ),
+    sale_id=("id_venda", _TEXT),
+    sold_at=("data_venda", _TIME),
+    customer_id=("id_cliente", _TEXT),
+    product_id=("id_produto", _TEXT),
+    channel=("canal_venda", _TEXT),
+    quantity=("quantidade", _WHOLE),
+    unit_price=("preco_unitario", _REAL),
 )
-RAW_PRODUCTS = Source(
+RAW_PRODUCTS = _export(
     "raw_products",
+    "produtos",
     ("product_id",),
-    _schema(product_id=_TEXT, product_name=_TEXT, category=_TEXT, brand=_TEXT, current_price=_REAL, created_at=_TIME),
+    product_id=("id_produto", _TEXT),
+    product_name=("nome_produto", _TEXT),
+    category=("categoria", _TEXT),
+    brand=("marca", _TEXT),
+    current_price=("preco_atual", _REAL),
+    created_at=("data_criacao", _TIME),
 )
-RAW_CUSTOMERS = Source(
+RAW_CUSTOMERS = _export(
     "raw_customers",
+    "clientes",
     ("customer_id",),
-    _schema(customer_id=_TEXT, customer_name=_TEXT, state=_TEXT, country=_TEXT, registered_at=_TIME),
+    customer_id=("id_cliente", _TEXT),
+    customer_name=("nome_cliente", _TEXT),
+    state=("estado", _TEXT),
+    country=("pais", _TEXT),
+    registered_at=("data_cadastro", _TIME),
 )
-RAW_QUOTES = Source(
+RAW_QUOTES = _export(
     "raw_competitor_prices",
+    "preco_competidores",
     ("product_id", "competitor"),
-    _schema(product_id=_TEXT, competitor=_TEXT, competitor_price=_REAL, collected_at=_TEXT),
+    product_id=("id_produto", _TEXT),
+    competitor=("nome_concorrente", _TEXT),
+    competitor_price=("preco_concorrente", _REAL),
+    collected_at=("data_coleta", _TEXT),
 )
 EXPORTS = (RAW_SALES, RAW_PRODUCTS, RAW_CUSTOMERS, RAW_QUOTES)
 

@@ -35,3 +35,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty shared folder that lasts until the application ends."""
     return Folder(spark, checkpoint_root(spark)).new_temporary("balcao")
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back, so that joins are planned on their true size.
+
+    Spark takes the output of a join to be as large as the product of its inputs, and a checkpoint keeps that guess.
+    """
+    table = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)

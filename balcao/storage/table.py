@@ -89,13 +89,9 @@ class Table:
         self.publish(self.stage(rows), notes)
 
     def stage(self, rows: DataFrame) -> str:
-        """Write a replacement that readers do not see yet, so that it can be audited first."""
+        """Write a replacement that readers do not see until it is published."""
         return self._write(self.spec.with_comments(self.spec.conform(rows)), "rows")
 
-    def read_staged(self, staged: str) -> DataFrame:
-        """The rows of a staged replacement."""
-        return self._scan(self.spec, staged)
-
     def publish(self, staged: str, notes: Mapping[str, Any] | None = None) -> None:
         """Make a staged replacement the whole table."""
         self._commit(Version(self._versions.last_number() + 1, self.spec.comment, staged, notes=dict(notes or {})))

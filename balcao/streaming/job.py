@@ -34,6 +34,10 @@ class StreamJob(ABC):
         progress = f"{self.namespace.location}/_progress/{self.name}"
         return self.writer(*streams).option("checkpointLocation", progress).trigger(**trigger).start()
 
+    def namespace_for(self, batch_id: int) -> Namespace:
+        """The namespace as one attempt at a micro-batch sees it."""
+        return self.namespace.for_batch(f"{self.name}/{batch_id}")
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """Where the streams go."""
@@ -59,7 +63,7 @@ class MergingJob(StreamJob):
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         parts = (rows.where(f"{source.name} IS NOT NULL").selectExpr(f"{source.name}.*") for source in self.sources)
-        self.merge(self.namespace.for_batch(f"{self.name}/{batch_id}"), *parts)
+        self.merge(self.namespace_for(batch_id), *parts)
 
     @abstractmethod
     def merge(self, namespace: Namespace, *batches: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balcao.plans.views import ExportViews
 from balcao.storage.namespace import Namespace
 from balcao.streaming.alerts import QualityAlerts
+from balcao.streaming.delays import FeedDelays
 from balcao.streaming.hourly import HourlySales
 from balcao.streaming.ingest import BronzeIngest, SilverSales
 from balcao.streaming.job import StreamJob
@@ -48,5 +49,10 @@ def stream_flash_quote_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(FlashQuoteSales, spark, folder)
 
 
+def stream_feed_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of sales records that arrive early, slowly or too late for the live totals."""
+    return _replayed(FeedDelays, spark, folder)
+
+
 def _replayed(job: type[StreamJob], spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     return replay(job(Namespace.scratch(spark), ExportViews(spark, folder)), folder, runs)

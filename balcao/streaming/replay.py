@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from balcao.functions.calendar import instant
 from balcao.session import together
 from balcao.storage.scratch import scratch_folder
 from balcao.streaming.job import StreamJob
@@ -13,7 +14,7 @@ def deliveries(rows: DataFrame, count: int) -> list[DataFrame]:
     """All rows, unchanged, in ``count`` parts: by equal spans of arrival time, or in no order if they have none."""
     if "received_at" not in rows.columns:
         return [rows.where(f"pmod(xxhash64(*), {count}) = {part}") for part in range(count)]
-    second = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    second = f"unix_seconds({instant('received_at')})"
     first, last = rows.selectExpr(f"coalesce(min({second}), 0)", f"coalesce(max({second}), 0)").first()
     return [rows.where(f"({second} - ({first})) * {count} DIV {last - first + 1} = {part}") for part in range(count)]
 

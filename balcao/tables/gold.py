@@ -1,7 +1,8 @@
 """The marts, as functions of the clean tables.
 
 Sales are totalled per key before they meet a dimension. Spark totals them partly before the shuffle, so a dominant
-customer or product costs no more than any other, and the join that follows is one row to one row.
+customer or product costs no more than any other, and the join that follows is one row to one row. Only the
+sales detail joins single sales; it salts the hot keys, which it looks for in ``like`` if that is given.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,15 @@ from balcao.functions import labels, money
 from balcao.functions.calendar import weekday_name
 from balcao.functions.expressions import named, quoted, with_columns
 from balcao.functions.measures import measures
-from balcao.operators.joins import lookup
+from balcao.operators.joins import salted_lookup
 from balcao.operators.ordered import rank_by
 from balcao.policy import DEFAULT_POLICY, Policy
 
-PLACEHOLDERS = {
-    "product_name": labels.UNLISTED_PRODUCT,
-    "category": labels.UNLISTED_PRODUCT,
-    "brand": labels.UNLISTED,
-    "price_band": labels.UNLISTED,
+BUYER_COLUMNS = ("customer_id", "customer_name", "state", "region", "segment")
+
+_OR_PLACEHOLDER = {
+    **{name: f"coalesce({name}, {quoted(labels.UNLISTED_PRODUCT)})" for name in ("product_name", "category")},
+    **{name: f"coalesce({name}, {quoted(labels.UNLISTED)})" for name in ("brand", "price_band")},
 }
 _ADDITIVE = ("sale_count", "units", "revenue")
 
@@ -38,16 +39,15 @@ def with_totals(members: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     return with_columns(members.join(totals, key, "left"), **{name: f"coalesce({name}, 0)" for name in _ADDITIVE})
 
 
-def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_product(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add the product's name, category, brand, price band and listing time. Placeholders stand in for missing text."""
-    joined = lookup(rows, products.selectExpr("product_id", "created_at", *PLACEHOLDERS), "product_id")
-    return with_columns(joined, **{name: f"coalesce({name}, {quoted(text)})" for name, text in PLACEHOLDERS.items()})
+    attributes = products.selectExpr("product_id", "created_at", *_OR_PLACEHOLDER)
+    return with_columns(salted_lookup(sales, attributes, "product_id", "sale_id", like=like), **_OR_PLACEHOLDER)
 
 
-def with_customer(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def with_customer(sales: DataFrame, segments: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add the buyer's name, state, region and segment; all null for an unregistered buyer."""
-    attributes = segments.selectExpr("customer_id", "customer_name", "state", "region", "segment")
-    return lookup(rows, attributes, "customer_id")
+    return salted_lookup(sales, segments.selectExpr(*BUYER_COLUMNS), "customer_id", "sale_id", like=like)
 
 
 def customer_segments(customer_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -62,8 +62,8 @@ def rank_customers(segments: DataFrame) -> DataFrame:
 
 def sold_products(by_product: DataFrame, products: DataFrame) -> DataFrame:
     """Every sold product with its totals. One that the catalog lacks keeps its own id, so no revenue is lost."""
-    described = with_product(by_product, products)
-    return with_columns(described, product_listed="created_at IS NOT NULL").drop("created_at", "avg_price")
+    described = by_product.drop("avg_price").join(products.drop("current_price"), "product_id", "left")
+    return with_columns(described, **_OR_PLACEHOLDER, product_listed="created_at IS NOT NULL").drop("created_at")
 
 
 def rank_products(sold: DataFrame) -> DataFrame:

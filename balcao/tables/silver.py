@@ -16,7 +16,7 @@ from balcao.functions.calendar import utc_time, weekday_name
 from balcao.functions.expressions import quoted_list, with_columns
 from balcao.functions.text import tidy_name
 from balcao.operators.dedupe import keep_first
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, salted_lookup
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.quality.rules import Rules, positive, present
 from balcao.sources.exports import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES, Source
@@ -107,9 +107,12 @@ def flag_outliers(sales: DataFrame, limit: Column | float | None) -> DataFrame:
     return with_columns(limited, suspicious_price="(unit_price > _limit) IS TRUE").drop("_limit")
 
 
-def flag_listing(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Set the flags that tell whether, and since when, the catalog has each sale's product."""
-    joined = lookup(sales, products.selectExpr("product_id", "created_at"), "product_id")
+def flag_listing(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Set the flags that tell whether, and since when, the catalog has each sale's product.
+
+    ``like`` is a cheaper stand-in for the sales in the search for hot products.
+    """
+    joined = salted_lookup(sales, products.selectExpr("product_id", "created_at"), "product_id", "sale_id", like=like)
     return with_columns(joined, **LISTING_FLAGS).drop("created_at")
 
 

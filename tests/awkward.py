@@ -16,7 +16,7 @@ LIST_PRICES = [5.15, 100.0, 100.0, 110.0, 500.0, 500.005, 1000.0, 1000.01]
 PAID_PRICES = [1.005, 20.0, 50.0, 100.0, 100.0, 100.0, 200.0, 500.0, 500.0, 1000.0, 1000.0, 2000.0]
 QUOTED_PRICES = [3.09, 59.99, 60.0, 90.0, 100.0, 100.004, 110.0, 450.0, 900.0]
 BAD_PRICES = [None, NAN, float("inf"), 0.0, -0.0, 0.004, -5.0, 99999999.995, 7891234567890.0]
-NAMES = ["Sr. fulano DE tal", "Dra.\t beltrana d'Algo-nenhum", "sr. sicrano", "Sr. Dr. zé", "Dr.zé", " élia  só ", "Sra. "]
+NAMES = ["Sr. fulano DE tal", "Dra.\t beltrana d'Algo-nenhum", "sr. zé", "Sr. Dr. zé", "Dr.zé", " élia  só ", "Sra. "]
 TIME_FORMATS = ["%Y-%m-%d %H:%M:%S"] * 4 + ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%dT%H:%M:%S-03:00", " %Y-%m-%d\t"]
 TIME_FORMATS += ["%Y-%m-%d %H:%M:%S.250", "%Y-%m-%dT%H:%M+05:30"]
 

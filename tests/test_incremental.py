@@ -33,7 +33,7 @@ ARRIVAL = datetime(2026, 1, 12)
 DAY = timedelta(days=1)
 
 
-def test_shuffled_interrupted_and_repeated_deliveries_give_the_same_tables(published, published_copy, awkward, tmp_path):
+def test_shuffled_interrupted_and_repeated_deliveries_change_nothing(published, published_copy, awkward, tmp_path):
     feeds = {feed.name: read_records(awkward, feed) for feed in FEED_OF.values()}
     for records in feeds.values():
         random.Random(1).shuffle(records)

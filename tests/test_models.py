@@ -2,12 +2,12 @@
 
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pytest
 
-from balcao.functions.expressions import literal_rows
 from balcao.models import clusters, queries, recommendations
 from balcao.models.evaluation import quality_table
 from balcao.session import together
@@ -193,8 +193,12 @@ def test_models_cope_with_awkward_single_and_empty_inputs(spark, awkward, empty,
         raw_products=[product("p1"), product("p2", product_name=None, brand=None, category=None, current_price=1.0)],
         raw_customers=[customer("c1")],
     )
+
+    def predictions(folder):
+        return rows_of(model(spark, folder).drop("category"))
+
     from_awkward, from_single, from_empty = together(
-        spark, *(lambda folder=folder: rows_of(model(spark, folder).drop("category")) for folder in (awkward, single, empty))
+        spark, *(partial(predictions, folder) for folder in (awkward, single, empty))
     )
     assert from_awkward
     assert (len(from_single), from_empty) == (rows, [])

@@ -14,7 +14,7 @@ from balcao.operators.components import connected_components
 from balcao.operators.dedupe import both_sides, displacing_rows, keep_first
 from balcao.operators.frequent import frequent_values
 from balcao.operators.joins import lookup, with_keys_in
-from balcao.operators.pairs import repeated_pairs
+from balcao.operators.pairs import Baskets
 from balcao.operators.quantiles import exact_quantiles
 from tests.support import in_order, mapping, rows_of, settings
 
@@ -71,7 +71,8 @@ def test_top_is_the_head_of_the_ranking(skewed):
 
 def test_as_of_join_takes_the_latest_state_that_is_not_later(spark, skewed):
     states = [("hot", 2, "early"), ("hot", 9, None), ("hot", 10, "late"), ("a", 0, "only"), ("unused", 1, "x")]
-    joined = ordered.as_of_join(skewed, literal_rows(spark, states, "g string, since int, s string"), ["g"], "t", "since")
+    timeline = literal_rows(spark, states, "g string, since int, s string")
+    joined = ordered.as_of_join(skewed, timeline, ["g"], "t", "since")
     expected = {
         n: max((state[1:] for state in states if state[0] == g and state[1] <= t), default=(0, None))[1]
         for g, n, t, _ in skewed_rows(1)
@@ -121,16 +122,17 @@ def test_repeated_pairs_equal_brute_force(spark, block_size):
     rng = random.Random(3)
     baskets = [rng.sample(range(40), rng.choice([1, 2, 3, 3, 6, 6])) for _ in range(60)]
     baskets += [range(30), range(20, 45), range(43, 50), [48, 49, 50, 51]]
-    lines = literal_rows(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    contents = [(number, item) for number, items in enumerate(baskets) for item in items]
+    lines = literal_rows(spark, contents, "basket int, item int")
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, shared) for pair, shared in counts.items() if shared >= 2]
-    assert rows_of(repeated_pairs(lines, block_size)) == in_order(expected)
+    assert rows_of(Baskets(lines, block_size).repeated_pairs()) == in_order(expected)
 
 
 def test_a_basket_with_the_whole_catalog_is_counted_without_being_paired(spark):
     everything = spark.range(100_000).selectExpr("0 AS basket", "id AS item")
     small = literal_rows(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket int, item bigint")
-    assert rows_of(repeated_pairs(everything.union(small))) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
+    assert rows_of(Baskets(everything.union(small)).repeated_pairs()) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
 def test_components_span_long_chains_and_stars(spark):

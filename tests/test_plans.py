@@ -7,7 +7,7 @@ import pytest
 
 from balcao.cli import QUERIES
 from balcao.functions.expressions import named
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, salted_lookup
 from balcao.operators.ordered import rank_by
 from balcao.plans.views import ExportViews
 from balcao.reports import queries as reports
@@ -46,6 +46,22 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations_on_it(spark, ho
         assert largest_share(joined.where("count > 0")) < 0.15
 
 
+@pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_facts, hot_key):
+    facts = hot_facts.selectExpr(f"if(k = '0', {hot_key}, k) AS k", "id")
+    dimension = spark.range(1000).selectExpr("string(id) AS k", "id AS v")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        joined = salted_lookup(facts, dimension, "k", "id")
+        assert largest_share(joined) < 0.15
+        assert rows_of(joined) == rows_of(facts.join(dimension, "k", "left"))
+
+
+def test_a_small_dimension_is_broadcast_and_nothing_is_salted(spark, hot_facts):
+    plan = final_plan(salted_lookup(hot_facts, spark.range(9).selectExpr("string(id) AS k"), "k", "id", "inner"))
+    assert "BroadcastHashJoin" in plan
+    assert "_salt" not in plan
+
+
 def test_a_rank_spreads_a_hot_group_of_ties_over_tasks(spark, hot_facts):
     with settings(spark, AS_IF_LARGE):
         assert largest_share(rank_by(hot_facts.selectExpr("*", "0 AS v"), "v", "id", "n").where("n > 0")) < 0.15

@@ -65,7 +65,7 @@ def shuffled_thirds(folder, source):
 
 
 @pytest.mark.parametrize(("job", "interrupted"), JOBS, ids=lambda value: value.name)
-def test_shuffled_files_and_a_crash_between_two_writes(spark, namespace, published, awkward, tmp_path, job, interrupted):
+def test_shuffled_files_and_a_crash_between_writes(spark, namespace, published, awkward, tmp_path, job, interrupted):
     landing, loaded = str(tmp_path / "landing"), open_tables(spark, published.location)
     for part in range(3):
         for source in job.sources:

@@ -27,6 +27,12 @@ def test_a_source_must_exist_and_have_its_columns(spark, tmp_path):
         RAW_SALES.read(spark, str(tmp_path))
 
 
+def test_an_export_may_be_named_in_portuguese(spark, tmp_path):
+    names = ["id_venda", "data_venda", "id_cliente", "id_produto", "canal_venda", "quantidade", "preco_unitario"]
+    pq.write_table(arrow_table(RAW_SALES, [sale("s")]).rename_columns(names), tmp_path / "vendas.parquet")
+    assert RAW_SALES.read(spark, str(tmp_path)).toArrow().to_pylist() == [sale("s")]
+
+
 def test_times_stored_as_instants_are_read_in_utc(spark, tmp_path):
     table = arrow_table(RAW_SALES, [sale("s")])
     zoned = table.set_column(1, "sold_at", table["sold_at"].cast(pa.timestamp("us", "UTC")))
@@ -61,7 +67,7 @@ def test_outliers_need_three_standard_deviations(shop, prices, flagged):
 def test_listing_flags_are_never_null(shop):
     later = NOON + timedelta(microseconds=1)
     views = shop(
-        raw_products=[product("same", created_at=NOON), product("later", created_at=later), product("no", created_at=None)],
+        raw_products=[product(name, created_at=at) for name, at in {"same": NOON, "later": later, "no": None}.items()],
         raw_sales=[sale(name, product_id=name) for name in ("same", "later", "no", "unknown")],
     )
     assert mapping(views.listed_sales, "sale_id", "array(product_listed, sold_before_listing, sold_after_listing)") == {
