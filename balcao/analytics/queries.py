@@ -61,7 +61,7 @@ def price_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_typos(spark: SparkSession, folder: str) -> DataFrame:
     """Likely typing errors: sales priced far from their own product's median."""
-    return products.price_typos(open_tables(spark, folder).for_many_passes().sales)
+    return products.price_typos(open_tables(spark, folder).for_many_passes().flagged_sales)
 
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:

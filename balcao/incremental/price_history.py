@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 
 from balcao.functions import labels
 from balcao.functions.expressions import with_columns
-from balcao.operators.dedupe import displacing_rows
-from balcao.operators.joins import with_keys_in
 from balcao.operators.ordered import following, over_order, position, preceding
 from balcao.plans.views import published_policy
 from balcao.policy import Policy
 from balcao.session import together
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.tables import silver, specs
 from balcao.tables.glossary import FLAG, INT, PRICE, TIME, columns
@@ -64,15 +61,13 @@ def open_price_history(namespace: Namespace) -> None:
 def extend_price_history(namespace: Namespace, feed: DataFrame) -> None:
     """Apply product feed records to the stored history."""
     events, history = namespace.table(PRICE_EVENTS), namespace.table(PRICE_HISTORY)
+    history.require_version()
     policy = published_policy(namespace)
     usable = silver.PRODUCTS.fail_rules.passing(silver.clean_products(feed, policy))
-    reported = usable.selectExpr("product_id", "received_at", "record_id", "current_price AS price")
-    news = checkpointed(displacing_rows(events.read(), reported, PRICE_EVENTS.key, ["record_id DESC"]))
+    news = events.winners_among(usable.withColumnRenamed("current_price", "price"), ["record_id DESC"])
     events.upsert(news)
-    history.rewrite(
-        scope=with_keys_in(history.read(), news, ["product_id"]),
-        rows=price_versions(with_keys_in(events.read(), news, ["product_id"]), policy),
-    )
+    versions = price_versions(events.matching(news, ["product_id"]), policy)
+    history.rewrite(history.matching(news, ["product_id"]), versions)
 
 
 def price_versions(events: DataFrame, policy: Policy) -> DataFrame:

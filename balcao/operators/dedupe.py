@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import one_row_each
-from balcao.operators.joins import with_keys_in
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -25,7 +24,7 @@ def displacing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str],
     and in whatever order they come.
     """
     columns = incoming.columns
-    holders = with_keys_in(stored, incoming, key).selectExpr(*columns, "false AS _incoming")
+    holders = stored.selectExpr(*columns, "false AS _incoming")
     everyone = incoming.selectExpr("*", "true AS _incoming").union(holders)
     # Two rows per key are enough: the stored one, if any, and the best challenger.
     finalists = _numbered(_with_hash(everyone, key), key, ["_incoming", *order_by]).where("_place <= 2").drop("_place")

@@ -42,7 +42,7 @@ def _count_with_wide_baskets(lines: DataFrame, wide_baskets: DataFrame, block_si
         lookup(lines, wide_baskets, "basket", "inner").selectExpr("item", "struct(size, basket AS id) AS basket")
     )
     widest = wide.groupBy("item").agg(*named(widest="max(basket)"))
-    pruned = lookup(wide, widest, "item").where("basket != widest").drop("widest")
+    pruned = checkpointed(lookup(wide, widest, "item").where("basket != widest").drop("widest"))
     found = _count(_pairs_in_small_baskets(narrow).union(_pairs_in_blocks(pruned, block_size)))
 
     for side in "ab":
@@ -79,9 +79,10 @@ def _pairs_in_small_baskets(lines: DataFrame) -> DataFrame:
 
 def _pairs_in_blocks(lines: DataFrame, block_size: int) -> DataFrame:
     """Pairs from what pruning left of the wide baskets. A basket's blocks meet in many tasks, two blocks at a time."""
+    layouts = lines.groupBy("basket").agg(*named(blocks=f"ceil(count(*) / {block_size})"))
     blocks = (
-        lines.selectExpr("*", f"ceil(basket.size / {block_size}) AS blocks", "pmod(xxhash64(item), blocks) AS block")
-        .groupBy("basket", "blocks", "block")
+        lookup(lines, layouts, "basket")
+        .groupBy("basket", "blocks", *named(block="pmod(xxhash64(item), blocks)"))
         .agg(*named(items="collect_list(item)"))
     )
     visitors = blocks.selectExpr("basket", "items AS visiting", "explode(sequence(0L, blocks - 1)) AS block")

@@ -132,6 +132,8 @@ class Refresh:
 
     def _step(self, spec: TableSpec, is_pending: bool) -> Outcome:
         if not is_pending or (spec in _SOURCE_OF and not self._bronze):
+            # The stop may have fallen between a table's record and its catalog entry.
+            self._namespace.table(spec).register()
             return Outcome(Status.KEPT)
         if spec in _ENTITY_OF:
             outcome = self._build_silver(_ENTITY_OF[spec])

@@ -10,7 +10,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.functions import money
 from balcao.functions.expressions import with_columns
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.sources.exports import RAW_SALES, Source
@@ -77,7 +76,7 @@ class ExportViews:
 
     def price_limit(self) -> float | None:
         """The outlier limit of the clean sales; None if there are fewer than two."""
-        return self._accepted_sales.selectExpr(money.outlier_limit("unit_price", self.policy.outlier_sigmas)).first()[0]
+        return silver.price_limit(self._accepted_sales, self.policy).first()[0]
 
     def _accepted(self, entity: silver.Entity) -> DataFrame:
         return entity.accepted(self.raw(entity.source), self.policy).drop("raw_price")
@@ -108,9 +107,13 @@ class ExportViews:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The clean sales with everything that does not depend on the catalog."""
-        limit = silver.price_limit(self._accepted_sales, self.policy)
-        return silver.flag_outliers(silver.describe_sales(self._accepted_sales), limit)
+        """The clean sales with revenue and calendar parts."""
+        return silver.describe_sales(self._accepted_sales)
+
+    @cached_property
+    def flagged_sales(self) -> DataFrame:
+        """``sales`` with the flag for outlier prices."""
+        return silver.flag_outliers(self.sales, silver.price_limit(self._accepted_sales, self.policy).scalar())
 
     @cached_property
     def sale_keys(self) -> DataFrame:
@@ -119,8 +122,8 @@ class ExportViews:
 
     @cached_property
     def listed_sales(self) -> DataFrame:
-        """``sales`` with the listing flags."""
-        return silver.flag_listing(self.sales, self.products, like=self.sale_keys)
+        """``flagged_sales`` with the listing flags."""
+        return silver.flag_listing(self.flagged_sales, self.products, like=self.sale_keys)
 
     @cached_property
     def product_sales(self) -> DataFrame:
@@ -167,7 +170,7 @@ class ExportViews:
     @cached_property
     def daily_sales(self) -> DataFrame:
         """Totals per day and channel."""
-        return gold.daily_sales(self.sales)
+        return gold.daily_sales(self.flagged_sales)
 
     @cached_property
     def hourly_sales(self) -> DataFrame:
@@ -209,6 +212,7 @@ class SilverViews(ExportViews):
     quotes = stored(specs.SILVER_QUOTES)
     flagged_quotes = stored(specs.SILVER_QUOTES)
     sales = stored(specs.SILVER_SALES)
+    flagged_sales = stored(specs.SILVER_SALES)
     sale_keys = stored(specs.SILVER_SALES)
     listed_sales = stored(specs.SILVER_SALES)
 

@@ -130,7 +130,7 @@ def best_hour_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspicious_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each day's revenue rests on outlier prices."""
-    return commercial.suspicious_revenue_by_day(open_tables(spark, folder).sales)
+    return commercial.suspicious_revenue_by_day(open_tables(spark, folder).flagged_sales)
 
 
 def revenue_by_region_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,14 +45,15 @@ class Source:
         """The dataset's declared columns. A missing file, a missing column or a wrong type raises ``SourceError``."""
         path = f"{folder}/{self.file_name}"
         try:
-            found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+            rows = spark.read.parquet(path)
         except AnalysisException as error:
             if self.portuguese and Folder(spark, folder).has(self.portuguese.file_name):
                 return self.portuguese.read(spark, folder).toDF(*self.schema.names)
             raise SourceError(f"cannot read {path}: {error.getCondition()}") from error
+        found = {field.name: field.dataType for field in rows.schema}
         if problems := [problem for field in self.schema if (problem := _mismatch(field, found.get(field.name)))]:
             raise SourceError(f"{path}: {'; '.join(problems)}")
-        return spark.read.schema(self.schema).parquet(path)
+        return rows if rows.schema == self.schema else spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
         """The files that arrive in the folder ``<folder>/<name>.parquet``, at most ``max_files`` to a batch."""

@@ -11,8 +11,9 @@ that was read earlier keeps its rows::
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import TYPE_CHECKING, Any
 from uuid import uuid4
 
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from balcao.functions.expressions import literal_rows
-from balcao.operators.dedupe import keep_first
+from balcao.operators.dedupe import displacing_rows, keep_first
+from balcao.operators.joins import with_keys_in
 from balcao.storage import catalog
+from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.storage.versions import Version, Versions
 
@@ -79,6 +82,30 @@ class Table:
         version = self.version()
         return self._rows(version) if version else literal_rows(self._spark, [], self.spec.schema)
 
+    def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The part of ``state`` whose ``columns`` occur in ``wanted``.
+
+        The files are filtered before pending changes are laid over them, so the rest of the table is never shuffled.
+        """
+        version = self.version()
+        if version is None:
+            return self.state()
+        narrow = partial(with_keys_in, wanted=wanted, key=columns)
+        rows = narrow(self._scan(self.spec, version.rows))
+        if not version.changes:
+            return rows
+        if set(columns) <= set(self.spec.key):
+            return self._overlay(rows, narrow(self._changes(version)))
+        return narrow(self._overlay(rows, self._changes(version)))
+
+    def winners_among(self, incoming: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """The incoming rows that come before the stored row of their key, checkpointed and ready for ``upsert``.
+
+        Each has the row that it displaces in the struct ``previous``.
+        """
+        incoming, key = self.spec.conform(incoming), self.spec.key
+        return checkpointed(displacing_rows(self.matching(incoming, key), incoming, key, order_by))
+
     def stored_schema(self) -> StructType:
         """The column types and comments as the stored files have them, whatever the declaration says."""
         schema = self._spark.read.parquet(f"{self.location}/{self.require_version().rows}").schema
@@ -123,16 +150,20 @@ class Table:
 
     def _rows(self, version: Version) -> DataFrame:
         rows = self._scan(self.spec, version.rows)
-        if not version.changes:
-            return rows
+        return self._overlay(rows, self._changes(version)) if version.changes else rows
+
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(self._change_spec, *version.changes)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         query = catalog.current_rows_sql(self.spec.schema.names, self.spec.key, "{rows}", "{changes}")
-        return self._spark.sql(query, rows=rows, changes=self._scan(self._change_spec, *version.changes))
+        return self._spark.sql(query, rows=rows, changes=changes)
 
     def _compacted(self, version: Version) -> Version:
         sizes = [self._namespace.folder.size(f"{self.spec.name}/{name}") for name in (version.rows, *version.changes)]
         if sum(sizes[1:]) >= MAX_CHANGE_SHARE * sizes[0]:
             return replace(version, rows=self.stage(self._rows(version)), changes=[])
-        latest = keep_first(self._scan(self._change_spec, *version.changes), self.spec.key, ["_version DESC"])
+        latest = keep_first(self._changes(version), self.spec.key, ["_version DESC"])
         return replace(version, changes=[self._write(latest, "changes")])
 
     def _scan(self, spec: TableSpec, *folders: str) -> DataFrame:

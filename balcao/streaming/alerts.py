@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import named, one_row_each, quoted, with_columns
-from balcao.operators.joins import lookup, with_keys_in
+from balcao.operators.joins import lookup
 from balcao.plans.views import ExportViews
 from balcao.quality.checks import UNLISTED_PERCENT
 from balcao.session import together
@@ -69,7 +69,7 @@ class QualityAlerts(MergingJob):
             "if(usable AND created_at IS NULL, records, 0) AS unlisted_count",
         )
         counts = (
-            additions.unionByName(with_keys_in(daily.state(), judged, ["received_date"]).drop(*ALERT_RULES))
+            additions.unionByName(daily.matching(judged, ["received_date"]).drop(*ALERT_RULES))
             .groupBy("received_date")
             .agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
         )

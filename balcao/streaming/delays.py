@@ -1,6 +1,6 @@
 """Watching how long sales take to reach us."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +13,7 @@ from balcao.tables.glossary import COUNT, INT, columns
 
 # We stamp the arrival time ourselves, so only a file that is overtaken by this much can fall behind the watermark.
 FILE_DISORDER = "7 days"
+STATE_STORES = 2
 
 FEED_DELAYS = TableSpec(
     "live_feed_delays",
@@ -35,6 +36,12 @@ class FeedDelays(StreamJob):
     name = "feed_delays"
     sources = (SALES_FEED,)
 
+    def session(self) -> SparkSession:
+        """Tasks count before the shuffle and the state is a week of hours, so it needs no more than a few stores."""
+        spark = self.namespace.spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
+        return spark
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         hour = named(received_date="date(received_at)", received_hour="hour(received_at)")
         counts = named(

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from balcao.operators.dedupe import both_sides, displacing_rows
-from balcao.operators.joins import with_keys_in
+from balcao.operators.dedupe import both_sides
 from balcao.session import together
 from balcao.sources.exports import SALES_FEED
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.streaming.job import ARRIVAL_ORDER, MergingJob
 from balcao.tables import gold, silver
@@ -58,7 +56,7 @@ class HourlySales(MergingJob):
 def _count(namespace: Namespace, on_time: DataFrame) -> None:
     """Distinct buyers do not add up, so the hours that a batch touches are totalled afresh."""
     counted = namespace.table(COUNTED_SALES)
-    firsts = checkpointed(displacing_rows(counted.state(), COUNTED_SALES.conform(on_time), ["sale_id"], ARRIVAL_ORDER))
+    firsts = counted.winners_among(on_time, ARRIVAL_ORDER)
     counted.upsert(firsts)
     hours = both_sides(firsts, *HOUR)
-    namespace.table(HOURLY_SALES).rewrite(hours, gold.hourly_sales(with_keys_in(counted.read(), hours, HOUR)))
+    namespace.table(HOURLY_SALES).rewrite(hours, gold.hourly_sales(counted.matching(hours, HOUR)))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from balcao.functions.expressions import union_all
@@ -29,11 +29,16 @@ class StreamJob(ABC):
 
     def start(self, landing: str, *, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Carry on from the saved progress: at an interval such as '1 minute', or else just until caught up."""
-        streams = [source.stream(self.namespace.spark, landing, max_files) for source in self.sources]
+        spark = self.session()
+        streams = [source.stream(spark, landing, max_files) for source in self.sources]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = f"{self.namespace.location}/_progress/{self.name}"
         return self.writer(*streams).option("checkpointLocation", progress).trigger(**trigger).start()
 
+    def session(self) -> SparkSession:
+        """The session that the stream runs in."""
+        return self.namespace.spark
+
     def namespace_for(self, batch_id: int) -> Namespace:
         """The namespace as one attempt at a micro-batch sees it."""
         return self.namespace.for_batch(f"{self.name}/{batch_id}")

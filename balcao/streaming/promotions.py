@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from balcao.functions import labels, money
 from balcao.functions.expressions import named, with_columns
-from balcao.operators.dedupe import both_sides, displacing_rows
+from balcao.operators.dedupe import both_sides
 from balcao.operators.joins import lookup, with_keys_in
 from balcao.operators.ordered import over_order, running_total
 from balcao.plans.views import ExportViews
@@ -70,17 +70,17 @@ class VipPromotions(MergingJob):
 
     def merge(self, namespace: Namespace, records: DataFrame) -> None:
         sales, totals, promotions = (namespace.table(spec) for spec in (NEW_SALES, RUNNING_REVENUE, PROMOTIONS))
-        usable = NEW_SALES.conform(silver.usable_sales(records))
+        usable = silver.usable_sales(records)
         exported = with_keys_in(self.loaded.sales.select("sale_id"), usable, NEW_SALES.key)
-        unseen = usable.join(exported, "sale_id", "left_anti")
-        firsts = checkpointed(displacing_rows(sales.state(), unseen, NEW_SALES.key, ARRIVAL_ORDER))
+        firsts = sales.winners_among(usable.join(exported, "sale_id", "left_anti"), ARRIVAL_ORDER)
 
         moves = (
             both_sides(firsts, "customer_id", "revenue", "received_at")
             .groupBy("customer_id")
             .agg(*named(delta=money.total("sign * revenue"), earliest_change="min(received_at)"))
         )
-        moved = with_columns(totals.read().join(moves, "customer_id"), running_revenue="running_revenue + delta")
+        before = totals.matching(moves, ["customer_id"]).join(moves, "customer_id")
+        moved = with_columns(before, running_revenue="running_revenue + delta")
         moved, _ = together(namespace.spark, lambda: checkpointed(moved), lambda: sales.upsert(firsts))
 
         threshold = self.loaded.policy.vip_from
@@ -90,7 +90,7 @@ class VipPromotions(MergingJob):
         together(
             namespace.spark,
             lambda: totals.upsert(moved),
-            lambda: promotions.rewrite(due, crossings(sales.read(), due, threshold)),
+            lambda: promotions.rewrite(due, crossings(sales.matching(due, ["customer_id"]), due, threshold)),
         )
 
     def result(self) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from balcao.analytics.competitors import QUOTE_MOMENT, quote_moments
 from balcao.functions import money
-from balcao.functions.expressions import named
-from balcao.operators.dedupe import both_sides, displacing_rows, keep_first
-from balcao.operators.joins import lookup, with_keys_in
+from balcao.functions.expressions import named, with_columns
+from balcao.operators.dedupe import both_sides, keep_first
+from balcao.operators.joins import with_keys_in
 from balcao.operators.ordered import totals_before
 from balcao.plans.views import ExportViews
 from balcao.session import together
@@ -15,7 +15,7 @@ from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.streaming.job import MergingJob
-from balcao.tables import gold, silver, specs
+from balcao.tables import gold, silver
 from balcao.tables.glossary import AMOUNT, COUNT, GLOSSARY, TIME, columns
 
 STANDING_QUOTES = TableSpec(
@@ -44,7 +44,7 @@ PRICE_POSITION = TableSpec(
 STANDING_SALES = TableSpec(
     "live_standing_sales",
     "The smallest raw copy of each sale seen so far, valid or not.",
-    specs.BRONZE[RAW_SALES].schema,
+    columns(*RAW_SALES.schema.names, "sale_date", unit_price=GLOSSARY["raw_price"]),
     key=RAW_SALES.key,
 )
 FLASH_MATCHES = TableSpec(
@@ -61,6 +61,7 @@ FLASH_MATCHES = TableSpec(
     key=QUOTE_MOMENT,
 )
 
+_PRODUCT_DAY = ("product_id", "sale_date")
 _FLASH_QUOTE = (*QUOTE_MOMENT, "competitor_price", "our_price")
 
 
@@ -80,11 +81,9 @@ class PricePosition(_CatalogJob):
 
     def merge(self, namespace: Namespace, quotes: DataFrame) -> None:
         standing = namespace.table(STANDING_QUOTES)
-        changes = checkpointed(
-            displacing_rows(standing.state(), silver.timed_quotes(quotes), RAW_QUOTES.key, silver.LATEST_QUOTE_FIRST)
-        )
+        changes = standing.winners_among(silver.timed_quotes(quotes), silver.LATEST_QUOTE_FIRST)
         standing.upsert(changes)
-        theirs = with_keys_in(standing.read(), changes, ["product_id"])
+        theirs = standing.matching(changes, ["product_id"])
         valid = silver.QUOTES.fail_rules.passing(silver.clean_quotes(theirs))
         namespace.table(PRICE_POSITION).rewrite(changes, gold.market_position(self.products, valid, self.loaded.policy))
 
@@ -104,23 +103,25 @@ class FlashQuoteSales(_CatalogJob):
     def merge(self, namespace: Namespace, quotes: DataFrame, sales: DataFrame) -> None:
         standing, matches = namespace.table(STANDING_SALES), namespace.table(FLASH_MATCHES)
         flagged = silver.flag_low_quotes(quote_moments(quotes), self.products, self.loaded.policy)
-        copies = displacing_rows(standing.state(), sales, RAW_SALES.key, silver.smallest_first(RAW_SALES))
+        copies = with_columns(sales, sale_date="date(sold_at)")
         flashes, changes = together(
             namespace.spark,
             lambda: checkpointed(flagged.where("suspicious_price").selectExpr(*_FLASH_QUOTE)),
-            lambda: checkpointed(copies),
+            lambda: standing.winners_among(copies, silver.smallest_first(RAW_SALES)),
         )
 
         disturbed = _days_around(both_sides(changes, "product_id", "sold_at"), "sold_at").union(
             flashes.selectExpr("product_id", "date(collected_at)")
         )
-        reopened = _on_days(matches.state(), "collected_at", disturbed).selectExpr(*_FLASH_QUOTE)
+        stored = with_columns(matches.state(), sale_date="date(collected_at)")
+        reopened = with_keys_in(stored, disturbed, _PRODUCT_DAY).selectExpr(*_FLASH_QUOTE)
         due, _ = together(
             namespace.spark,
             lambda: checkpointed(keep_first(flashes.union(reopened), QUOTE_MOMENT, ["competitor_price"])),
             lambda: standing.upsert(changes),
         )
-        matches.upsert(sales_around(due, silver.usable_sales(standing.read())))
+        nearby = standing.matching(_days_around(due, "collected_at"), _PRODUCT_DAY)
+        matches.upsert(sales_around(due, silver.usable_sales(nearby)))
 
     def result(self) -> DataFrame:
         return self.namespace.table(FLASH_MATCHES).state()
@@ -128,10 +129,9 @@ class FlashQuoteSales(_CatalogJob):
 
 def sales_around(quotes: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each quote the product's sales in the 24 hours before it and in the 24 hours from it on."""
-    nearby = _on_days(sales, "sold_at", _days_around(quotes, "collected_at"))
     probed = totals_before(
         quotes.selectExpr("*", "explode(array(-1, 0, 1)) AS edge"),
-        nearby.selectExpr("sale_id", "product_id", "sold_at", "quantity", "revenue"),
+        sales.selectExpr("sale_id", "product_id", "sold_at", "quantity", "revenue"),
         ["product_id"],
         probe_time="collected_at + make_dt_interval(edge)",
         event_time="sold_at",
@@ -152,9 +152,4 @@ def sales_around(quotes: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _days_around(rows: DataFrame, moment: str) -> DataFrame:
     days = f"array(date({moment}) - 1, date({moment}), date({moment}) + 1)"
-    return rows.selectExpr("product_id", f"explode({days}) AS day")
-
-
-def _on_days(rows: DataFrame, moment: str, product_days: DataFrame) -> DataFrame:
-    dated = rows.selectExpr("*", f"date({moment}) AS day")
-    return lookup(dated, product_days.distinct(), ["product_id", "day"], "left_semi")
+    return rows.selectExpr("product_id", f"explode({days}) AS sale_date")

@@ -96,15 +96,14 @@ def describe_sales(accepted: DataFrame) -> DataFrame:
     )
 
 
-def price_limit(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Column:
-    """The outlier limit of the sales' unit prices, as a scalar subquery."""
-    return sales.selectExpr(money.outlier_limit("unit_price", policy.outlier_sigmas)).scalar()
+def price_limit(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row with the outlier limit of the sales' unit prices."""
+    return sales.selectExpr(money.outlier_limit("unit_price", policy.outlier_sigmas))
 
 
 def flag_outliers(sales: DataFrame, limit: Column | float | None) -> DataFrame:
     """Set ``suspicious_price`` where the unit price is above ``limit``. Without a limit nothing is suspicious."""
-    limited = sales.withColumn("_limit", F.lit(limit))
-    return with_columns(limited, suspicious_price="(unit_price > _limit) IS TRUE").drop("_limit")
+    return sales.withColumn("suspicious_price", F.coalesce(F.expr("unit_price") > F.lit(limit), F.lit(False)))
 
 
 def flag_listing(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
