@@ -13,92 +13,92 @@ from balcao.storage.namespace import Namespace
 
 
 def segment_threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Segment thresholds that would make 20% of the customers VIP, 50% TOP_TIER and 30% REGULAR."""
+    """Where the thresholds should lie today for a 20/50/30 split, against the present sizes."""
     return customers.calibrate_thresholds(open_tables(spark, folder).segments)
 
 
 def rfm_scores(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """Every buyer scored from 1 to 5 on recency, frequency and money spent."""
+    """Quintile scores for how recently, how often and how much each buyer has bought, for campaign targeting."""
     tables = open_tables(spark, folder)
     return customers.rfm_scores(customers.buyer_profiles(tables.sales, tables.customers, as_of))
 
 
 def customers_to_activate(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """Customers who never bought or have gone quiet, with the category to approach them with."""
+    """A call list of dormant and never-active customers, with an opening topic for each lapsed one."""
     tables = open_tables(spark, folder)
     return customers.customers_to_activate(tables.product_sales, tables.customers, as_of)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cohorts of first-time buyers: how many buy again, and for how much."""
+    """Whether newer buyers stay as long as older ones did, month by month from their first purchase."""
     return customers.cohort_retention(open_tables(spark, folder).sales)
 
 
 def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each repeat buyer's rhythm: the days between one purchase day and the next."""
+    """How long each returning buyer usually stays away, to tell when one is overdue."""
     return customers.repurchase_intervals(open_tables(spark, folder).sales)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Sold products in A, B and C classes by their cumulative share of revenue."""
+    """The Pareto split of the range: A earns the first 80% of revenue, B the next 15%, C the rest."""
     return products.abc_classes(open_tables(spark, folder).sales_by_product)
 
 
 def category_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's daily revenue, its rolling seven-day total and the growth over the week before."""
+    """Which categories are rising or falling, week on week, free of the weekday pattern."""
     return products.category_trend(open_tables(spark, folder).product_sales)
 
 
 def multi_price_products(spark: SparkSession, folder: str) -> DataFrame:
-    """How many products were sold at more than one price."""
+    """How common it is for one product to go over the counter at different prices."""
     return products.multi_price_summary(open_tables(spark, folder).sales)
 
 
 def price_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's mean selling price online and in stores."""
+    """Products for which stores and the online shop charge differently, and by how much."""
     return products.price_by_channel(open_tables(spark, folder).sales)
 
 
 def product_price_typos(spark: SparkSession, folder: str) -> DataFrame:
-    """Likely typing errors: sales priced far from their own product's median."""
+    """Slipped decimal points: prices five times off what the same product normally fetches."""
     return products.price_typos(open_tables(spark, folder).for_many_passes().flagged_sales)
 
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per category, how the quantity of a sale responds to discounts and mark-ups."""
+    """Whether people buy more when a category is marked down, as a log-log slope."""
     tables = open_tables(spark, folder)
     return products.price_elasticity(tables.sales, tables.products)
 
 
 def iterated_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's stable outlier limit, at which extreme prices no longer hide lesser ones."""
+    """A price limit per category that the wildest prices have not stretched."""
     tables = open_tables(spark, folder)
     return outliers.iterated_outliers(tables.product_sales, tables.policy.outlier_sigmas)
 
 
 def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that are bought together, with the strength of the link."""
+    """Cross-selling leads: products that keep turning up in the same checkout, and their lift."""
     return baskets.basket_pairs(open_tables(spark, folder).sales)
 
 
 def product_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of products that are bought together, directly or through other products."""
+    """Bundle ideas: clusters of products that chains of joint purchases tie together."""
     return baskets.affinity_groups(open_tables(spark, folder).sales)
 
 
 def competitor_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each competitor's price history per product, with validity spans and price moves."""
+    """How rivals have moved their prices: every quote with its lifetime and its step."""
     return competitors.price_history(competitors.quote_moments(open_tables(spark, folder).raw(RAW_QUOTES)))
 
 
 def sale_price_vs_market(spark: SparkSession, folder: str) -> DataFrame:
-    """The price of every sale against what competitors were asking at that moment."""
+    """Whether each buyer could have done better elsewhere at the time of the sale."""
     tables = open_tables(spark, folder)
     return competitors.sales_against_market(tables.sales, competitors.quote_moments(tables.raw(RAW_QUOTES)))
 
 
 def competitor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per competitor and category, how much of our catalog it quotes and how often it undercuts us."""
+    """Which rival matters in which category, by overlap with our range and by aggressiveness."""
     tables = open_tables(spark, folder)
     return competitors.scorecard(tables.quotes, tables.products, tables.policy)
 
@@ -127,16 +127,16 @@ def checkout_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unique_customers(spark: SparkSession, folder: str, target: Namespace | None = None) -> DataFrame:
-    """Estimated distinct buyers for any day, week, month or the whole history, from sketches stored in ``target``."""
+    """Buyer counts for any period without rescanning sales, from daily sketches kept in ``target``."""
     sketches = estimates.buyer_sketches(open_tables(spark, folder).sales)
     return estimates.unique_buyers((target or Namespace.scratch(spark)).store(estimates.BUYER_SKETCHES, sketches))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated distribution of selling prices in each category and channel."""
+    """The price levels at which each category sells in each channel, from the 1st to 99th percentile."""
     return estimates.price_quantiles(open_tables(spark, folder).product_sales)
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that dominate the raw sales export, counted to within a ten-thousandth of its rows."""
+    """A one-pass warning of hot products in a raw export, before they skew a job."""
     return frequent_values(open_tables(spark, folder).raw(RAW_SALES), "product_id", resolution=10_000)

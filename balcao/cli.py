@@ -16,7 +16,7 @@ from balcao.incremental import queries as incremental_queries
 from balcao.incremental.job import apply_feeds
 from balcao.models import queries as model_queries
 from balcao.plans import queries as plan_queries
-from balcao.plans import refresh
+from balcao.plans import refresh, summary
 from balcao.plans.views import open_tables, published_policy
 from balcao.policy import Policy
 from balcao.quality import checks
@@ -100,7 +100,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the four exports into bronze."""
     namespace = _namespace(spark, args)
     refresh.Refresh(namespace, args.source).run(specs.BRONZE.values())
-    _show(refresh.table_summary(namespace, specs.BRONZE.values()).drop("revenue"))
+    _show(summary.table_summary(namespace, specs.BRONZE.values()).drop("revenue"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +109,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     policy = Policy(**{limit.name: getattr(args, limit.name) for limit in fields(Policy)})
     targets = [TABLES[name] for name in args.only] if args.only else refresh.PUBLISHED_TABLES
     outcomes = refresh.Refresh(namespace, args.source, policy, strict=args.strict, resume=args.resume).run(targets)
-    _show(refresh.outcome_report(spark, outcomes))
+    _show(summary.outcome_report(spark, outcomes))
     refresh.require_published(outcomes)
     if args.check:
         _check(spark, args)
@@ -126,8 +126,8 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the published tables, their recorded rule counts and the data dictionary of the marts."""
     namespace = _namespace(spark, args)
-    _show(refresh.table_summary(namespace))
-    _show(refresh.recorded_rule_counts(namespace))
+    _show(summary.table_summary(namespace))
+    _show(summary.recorded_rule_counts(namespace))
     _show(checks.column_catalog(namespace))
 
 
@@ -139,7 +139,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of feeds into the published tables."""
-    apply_feeds(_namespace(spark, args), args.feeds, args.batch)
+    apply_feeds(_namespace(spark, args), args.feeds)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,10 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check)
     command("describe", _describe)
     command("unused", _unused).add_argument("--keep", type=int, default=2, help="versions to keep per table")
-
-    sub = command("apply-feeds", _apply_feeds)
-    sub.add_argument("--feeds", required=True, help="folder of the delivery")
-    sub.add_argument("--batch", required=True, help="name of the delivery; repeat it only to retry that delivery")
+    command("apply-feeds", _apply_feeds).add_argument("--feeds", required=True, help="folder of the delivery")
 
     sub = command("stream", _stream)
     sub.add_argument("job", choices=STREAM_JOBS)

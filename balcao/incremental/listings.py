@@ -10,18 +10,18 @@ from balcao.tables import silver, specs
 
 
 def repair_listing_flags(namespace: Namespace) -> DataFrame:
-    """Judge again the sales of every product that the feed has written, and rewrite those whose flags change.
+    """Flag afresh the sales of every product that the feed has written, and rewrite those whose flags change.
 
     Returns the repaired sales, with their former flags in ``was_listed`` and ``was_before_listing``.
     """
     sales = namespace.table(specs.SILVER_SALES)
     fed_products = namespace.table(specs.SILVER_PRODUCTS).state().where("record_id IS NOT NULL")
-    rejudged = with_columns(
+    reflagged = with_columns(
         lookup(sales.state(), fed_products.selectExpr("product_id", "created_at"), "product_id", "inner"),
         was_listed="product_listed",
         was_before_listing="sold_before_listing",
         **silver.LISTING_FLAGS,
     )
-    repairs = checkpointed(rejudged.where("product_listed != was_listed OR sold_before_listing != was_before_listing"))
+    repairs = checkpointed(reflagged.where("product_listed != was_listed OR sold_before_listing != was_before_listing"))
     sales.upsert(repairs)
     return repairs

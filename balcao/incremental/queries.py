@@ -10,23 +10,23 @@ from balcao.tables import silver, specs
 
 
 def sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean sales after merging new, late, resent and corrected sales, each with its outcome."""
+    """The stored sales once their feed is merged in, each marked as inserted, updated or unchanged."""
     merged = _upsert(spark, folder, silver.SALES)
     return merged.selectExpr("sale_id", *SUBSTANCE[silver.SALES], "revenue", "record_id", "outcome")
 
 
 def product_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean catalog after merging new and changed products, each with its outcome."""
+    """The stored catalog once its feed is merged in, each product marked with what happened to it."""
     return _upsert(spark, folder, silver.PRODUCTS)
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean customer register after merging sign-ups, moves and name changes, each with its outcome."""
+    """The stored register once its feed is merged in, each customer marked with what happened to them."""
     return _upsert(spark, folder, silver.CUSTOMERS)
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Our list prices as versions with validity spans, which each overwriting load would lose."""
+    """What we asked for each product at any time, which the catalog alone forgets."""
     namespace = trial_namespace(spark, folder, specs.SILVER_PRODUCTS)
     price_history.open_price_history(namespace)
     price_history.extend_price_history(namespace, PRODUCT_FEED.read(spark, folder))
@@ -34,7 +34,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily mart after the sales feed, showing which dates were rewritten."""
+    """The daily mart patched from the sales feed without a rebuild, with the patched dates marked."""
     namespace = trial_namespace(spark, folder, specs.GOLD_DAILY_SALES)
     dates = marts.update_daily_sales(namespace, merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder)))
     marked = namespace.read(specs.GOLD_DAILY_SALES).join(dates.selectExpr("*", "true AS hit"), "sale_date", "left")
@@ -42,7 +42,7 @@ def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_changes_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers whom the sales feed moves to another segment."""
+    """Who went up or down a segment because of the sales fed since the load."""
     namespace = trial_namespace(spark, folder, specs.GOLD_CUSTOMER_SEGMENTS)
     marts.open_customer_totals(namespace)
     marts.update_customer_totals(namespace, merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder)))
@@ -50,7 +50,7 @@ def segment_changes_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_listing_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored sales whose listing flags are repaired once the product feed has reached the catalog."""
+    """Sales whose listing flags were wrong only because the catalog lagged, before and after repair."""
     namespace = trial_namespace(spark, folder, specs.SILVER_SALES)
     merge_feed(namespace, silver.PRODUCTS, PRODUCT_FEED.read(spark, folder))
     return listings.repair_listing_flags(namespace).selectExpr(

@@ -83,5 +83,5 @@ def suggest_categories(products: DataFrame, model: DataFrame) -> DataFrame:
 def suggestion_quality(suggestions: DataFrame) -> DataFrame:
     """Of the products that have a category, how many there are and the share suggested right."""
     return suggestions.where("category IS NOT NULL").selectExpr(
-        "count(*) AS judged_products", "avg(int(category <=> suggested_category)) AS accuracy"
+        "count(*) AS tested_products", "avg(int(category <=> suggested_category)) AS accuracy"
     )

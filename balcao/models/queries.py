@@ -20,7 +20,7 @@ from balcao.storage.scratch import checkpointed
 def customer_clusters(
     spark: SparkSession, folder: str, target: Namespace | None = None, as_of: date = EXPORT_DATE
 ) -> DataFrame:
-    """Five customer groups learned from recency, frequency and spending."""
+    """Five kinds of buyer as the data itself suggests them, to hold against the fixed segments."""
     tables, target = open_tables(spark, folder), target or Namespace.scratch(spark)
     profiles = checkpointed(buyer_profiles(tables.sales, tables.customers, as_of))
     return clusters.assign_clusters(profiles, target.store(clusters.CLUSTER_MODEL, clusters.fit_clusters(profiles)))
@@ -29,7 +29,7 @@ def customer_clusters(
 def churn_scores(
     spark: SparkSession, folder: str, target: Namespace | None = None, as_of: date = date(2025, 11, 30)
 ) -> DataFrame:
-    """Each buyer's probability of making no purchase in the six weeks after ``as_of``, and whether they did not."""
+    """Who is about to drift away: the chance of six silent weeks after ``as_of``, beside what happened."""
     tables, target = open_tables(spark, folder), target or Namespace.scratch(spark)
     snapshots = checkpointed(churn.snapshots(tables.sales, [as_of - churn.HORIZON, as_of]))
     model = target.store(churn.CHURN_MODEL, churn.fit_churn(snapshots.where(f"cutoff < {day(as_of)}")))
@@ -41,7 +41,7 @@ def churn_scores(
 def product_recommendations(
     spark: SparkSession, folder: str, target: Namespace | None = None, as_of: date = date(2025, 12, 12)
 ) -> DataFrame:
-    """Ten catalog products for each buyer that they have not bought by ``as_of``."""
+    """A personal list of ten things to offer each buyer next, from purchases up to ``as_of``."""
     tables, target = open_tables(spark, folder).for_many_passes(), target or Namespace.scratch(spark)
     owned = checkpointed(recommendations.ownership(tables.sales.where(f"sale_date <= {day(as_of)}"), tables.products))
     shelves = target.store(recommendations.SHELVES, recommendations.fit_shelves(owned))
@@ -55,7 +55,7 @@ def product_recommendations(
 def demand_forecast(
     spark: SparkSession, folder: str, target: Namespace | None = None, as_of: date = date(2025, 12, 28)
 ) -> DataFrame:
-    """Each category's daily units for the two weeks after ``as_of``: forecast, baseline and actual."""
+    """Units to stock per category for the fortnight after ``as_of``, beside a moving average and the outcome."""
     tables, target = open_tables(spark, folder), target or Namespace.scratch(spark)
     daily = checkpointed(forecast.daily_units(tables.product_sales))
     tested = forecast.with_actuals(target.store(forecast.FORECASTS, forecast.forecast_units(daily, as_of)), daily)
@@ -66,7 +66,7 @@ def demand_forecast(
 def category_suggestions(
     spark: SparkSession, folder: str, target: Namespace | None = None, as_of: date = date(2025, 6, 30)
 ) -> DataFrame:
-    """A category for each uncategorised or newer product, learned from those listed by ``as_of``."""
+    """Help with filing products: the likely category of those without one or listed after ``as_of``."""
     tables, target = open_tables(spark, folder), target or Namespace.scratch(spark)
     products = tables.reusable(tables.products)
     is_example = f"(category IS NOT NULL AND date(created_at) <= {day(as_of)})"

@@ -5,7 +5,7 @@ order into slices instead and runs the window in each slice. One summary row per
 of its group what they missed: how many rows came before, what they add up to, which value was last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,6 @@ from balcao.storage.scratch import checkpointed
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-# The one group of an ungrouped order. A literal would set off Spark's warning about windows over a whole table,
-# although this one only sees a row per slice.
-_WHOLE = "hash(_slice) % 1 AS _whole"
 
 
 @dataclass(frozen=True)
@@ -102,37 +99,48 @@ def over_order(
     ranges even if an executor is lost. A caller who knows an expression that never falls along the order and bounds a
     slice's size passes it as ``slice_by``; then nothing is sampled and the result stays lazy.
     """
-    group = list(within) or ["_whole"]
     if slice_by:
-        sliced = spread = rows.selectExpr("*", f"{slice_by} AS _slice").selectExpr("*", _WHOLE)
+        sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
     else:
         ranges = rows.repartitionByRange(*map(F.expr, [*within, *order_by]))
-        sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice")).selectExpr("*", _WHOLE)
-        # One slice per task. Hashing the slice numbers would give some tasks several and others none.
-        spread = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
-
-    order = ", ".join(order_by)
-    in_slice = f"PARTITION BY _slice, {', '.join(group)} ORDER BY {order}"
-    across_slices = f"PARTITION BY {', '.join(group)} ORDER BY _slice"
-    summaries, carried, own, combined = {}, {}, {}, {}
+        sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+
+    slice_key, order = ["_slice", *within], ", ".join(order_by)
+    window = f"PARTITION BY {', '.join(slice_key)} ORDER BY {order}"
+    own = [f"{column.in_slice.format(window=window)} AS _own_{name}" for name, column in columns.items()]
+    if slice_by:
+        both = join_nulls_too(sliced.selectExpr("*", *own), _carries(sliced, within, order, columns), slice_key, "left")
+    elif (slices := sliced.rdd.getNumPartitions()) > 1:
+        # A range shares only its first and its last group with other ranges: at most two rows per shuffle partition.
+        carries = F.broadcast(_carries(sliced, within, order, columns))
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        one_per_task = sliced.repartitionById(slices, "_slice")
+        both = join_nulls_too(one_per_task.selectExpr("*", *own), carries, slice_key, "left")
+    else:
+        both = sliced.selectExpr("*", *own, *(f"NULL AS _carried_{name}" for name in columns))
+
+    results = (
+        f"{column.combined.format(own=f'_own_{name}', carried=f'_carried_{name}')} AS {name}"
+        for name, column in columns.items()
+    )
+    return both.selectExpr(*(name for name in rows.columns if name not in columns), *results)
+
+
+def _carries(sliced: DataFrame, within: Sequence[str], order: str, columns: Mapping[str, OrderedColumn]) -> DataFrame:
+    """What each slice of a group that spans several must know of the others. This window sees one row per slice."""
+    # Without groups, a constant that the optimizer keeps spares the log Spark's warning about whole-table windows.
+    whole = "hash(_slice) % 1"
+    window = f"PARTITION BY {', '.join(within) or '_whole'} ORDER BY _slice"
+    summaries, carried = {}, {}
     for name, column in columns.items():
         summaries[f"_summary_{name}"] = column.slice_summary.format(order=f"struct({order})")
-        carried[f"_carried_{name}"] = column.from_other_slices.format(summary=f"_summary_{name}", window=across_slices)
-        own[f"_own_{name}"] = column.in_slice.format(window=in_slice)
-        combined[name] = column.combined.format(own=f"_own_{name}", carried=f"_carried_{name}")
-
-    carries = (
-        sliced.groupBy("_slice", *group)
-        .agg(*named(**summaries))
-        .select("_slice", *group, *named(**carried, _slices=f"count(*) OVER ({across_slices} {_ALL})"))
+        carried[f"_carried_{name}"] = column.from_other_slices.format(summary=f"_summary_{name}", window=window)
+    return (
+        sliced.groupBy("_slice", *within)
+        .agg(*named(**summaries, _whole=whole))
+        .select("_slice", *within, *named(**carried, _slices=f"count(*) OVER ({window} {_ALL})"))
         .where("_slices > 1")
     )
-    if not slice_by:
-        # A range shares only its first and its last group with other ranges: at most two rows per shuffle partition.
-        carries = F.broadcast(carries)
-    joined = join_nulls_too(spread.select("*", *named(**own)), carries, ["_slice", *group], "left")
-    kept = [name for name in rows.columns if name not in columns]
-    return joined.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in combined.items()))
 
 
 def rank_by(rows: DataFrame, measure: str, tiebreak: str, name: str, within: Sequence[str] = ()) -> DataFrame:

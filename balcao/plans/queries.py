@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions.expressions import choose, quoted
-from balcao.plans.refresh import Refresh, outcome_report, table_summary, trial_namespace
+from balcao.plans.refresh import Refresh, trial_namespace
+from balcao.plans.summary import outcome_report, table_summary
 from balcao.plans.views import ExportViews
 from balcao.quality.checks import check_report, column_catalog, standard_checks
 from balcao.storage.namespace import Namespace
@@ -12,7 +13,7 @@ from balcao.tables import silver, specs
 
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the four exports, unchanged, into bronze, and count what was stored."""
+    """Keep an untouched copy of each export for later steps and audits, and count the rows that landed."""
     namespace = Namespace.scratch(spark)
     Refresh(namespace, folder).run(specs.BRONZE.values())
     source = choose("table_name", {spec.name: quoted(export.name) for export, spec in specs.BRONZE.items()})
@@ -20,79 +21,79 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean catalog: one row per product, with a trimmed name, a price in cents and a price band."""
+    """The catalog that everything else joins to: unique ids, tidy names, exact prices and their bands."""
     return _silver(spark, folder, specs.SILVER_PRODUCTS)
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean customer register: one row per customer, with a tidy name, the state and its region."""
+    """Unique customers with presentable names, placed in a state and region for geographic reports."""
     return _silver(spark, folder, specs.SILVER_CUSTOMERS)
 
 
 def silver_competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each competitor's latest quote per product, flagged if it is far below our price."""
+    """What each competitor currently asks for each product; implausibly low quotes carry a flag."""
     return _silver(spark, folder, specs.SILVER_QUOTES)
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean sales: one row per sale, with revenue, calendar parts and flags for doubtful prices and products."""
+    """The single source of revenue: unique, valid sales with calendar parts. Doubtful ones stay, flagged."""
     return _silver(spark, folder, specs.SILVER_SALES)
 
 
 def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales that are barred from silver, each with every rule it breaks."""
+    """Sales that failed validation and why, so that the source system can fix them."""
     sales = silver.SALES
     barred = sales.fail_rules.failing(sales.candidates(sales.source.read(spark, folder)))
     return Namespace.scratch(spark).store(sales.quarantine(), barred).drop(sales.evidence)
 
 
 def gold_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer ranked by revenue and placed in the VIP, TOP_TIER or REGULAR segment."""
+    """Whom to serve first: all customers with their spending, segment and place by revenue."""
     return _gold(spark, folder, specs.GOLD_CUSTOMER_SEGMENTS)
 
 
 def gold_sales_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """One wide row per sale, for filters that cut across calendar, product and customer."""
+    """Sales joined to product and customer once, so that dashboards can filter on anything without joins."""
     return _gold(spark, folder, specs.GOLD_SALES_DETAIL)
 
 
 def gold_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales totals per day and channel, with the revenue that came from outlier prices."""
+    """The day-by-day pulse of each channel, and how much of it is owed to outlier prices."""
     return _gold(spark, folder, specs.GOLD_DAILY_SALES)
 
 
 def gold_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales totals and different buyers per day, hour and channel."""
+    """When people buy: figures for each hour of each day and channel, with exact buyer counts."""
     return _gold(spark, folder, specs.GOLD_HOURLY_SALES)
 
 
 def gold_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's purchase totals, first and last purchase, and location."""
+    """What each customer has spent, since when and until when, and where they live."""
     return _gold(spark, folder, specs.GOLD_CUSTOMER_SALES)
 
 
 def gold_catalog_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales of every catalog product, sold or not."""
+    """The assortment seen from the catalog, so that products that never sell show up too."""
     return _gold(spark, folder, specs.GOLD_CATALOG_SALES)
 
 
 def gold_product_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sold product, listed or not, ranked by revenue overall and within its category."""
+    """The assortment seen from the till: league tables of all that sold, overall and per category."""
     return _gold(spark, folder, specs.GOLD_PRODUCT_RANKING)
 
 
 def gold_price_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's price against its competitors' latest quotes, with its price class."""
+    """Whether we are cheap or dear: our list price against the range and mean of the standing quotes."""
     return _gold(spark, folder, specs.GOLD_PRICE_POSITION)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh bronze, silver and gold, and give the rows and revenue of the twelve published tables."""
+    """Rebuild all three layers, then count the rows and revenue that each of the twelve tables holds."""
     return table_summary(_refreshed(spark, folder)).drop("built_in_run")
 
 
 def strict_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh, then refresh again without quarantine: which tables the fail rules block, and that their rows stay."""
+    """Follow a refresh with a zero-tolerance one, to see which tables it blocks and that their rows survive."""
     namespace = _refreshed(spark, folder)
     outcomes = Refresh(namespace, folder, strict=True).run()
     stored = table_summary(namespace).select("table_name", "row_count")
@@ -100,7 +101,7 @@ def strict_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resumed_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop a refresh after silver and the customer segments, restart it, and show which run built each table."""
+    """Break a refresh off after five tables and pick it up again, to see which run wrote which table."""
     namespace = Namespace.scratch(spark)
     Refresh(namespace, folder).run([*specs.SILVER, specs.GOLD_CUSTOMER_SEGMENTS])
     Refresh(namespace, folder, resume=True).run()
@@ -108,12 +109,12 @@ def resumed_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The scheduled job: refresh everything, then report the 18 checks on the stored tables."""
+    """The nightly run: a refresh, and the verdict of all 18 checks on what it stored."""
     return check_report(standard_checks(_refreshed(spark, folder)))
 
 
 def gold_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the marts and read back their data dictionary: every column's stored type and comment."""
+    """What an analyst needs to query the marts: each column's type and meaning, as found in the files."""
     return column_catalog(trial_namespace(spark, folder, *specs.GOLD))
 
 

@@ -4,6 +4,7 @@ Each table starts as soon as the tables it reads are published, and is published
 the load it belongs to, which is all that a restart needs to tell finished tables from unfinished ones.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -18,13 +19,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import money
-from balcao.functions.expressions import literal_rows, named, quoted, union_all
 from balcao.plans.views import ExportViews, SilverViews
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.quality.checks import QualityError
 from balcao.quality.rules import Rules
 from balcao.session import together
 from balcao.sources.exports import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
+from balcao.storage.files import Folder
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
@@ -50,6 +51,8 @@ INPUTS: dict[TableSpec, tuple[TableSpec, ...]] = {
 }
 PUBLISHED_TABLES = (*specs.SILVER, *specs.GOLD)
 
+# Every run leaves a record here before it writes a table, so even one that finishes nothing can be resumed.
+_RUNS = "_runs"
 _SOURCE_OF = {spec: source for source, spec in specs.BRONZE.items()}
 _ENTITY_OF = {entity.table: entity for entity in silver.ENTITIES}
 
@@ -69,7 +72,7 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """A table's status and, for a silver table that was judged, the rows and rules in violation."""
+    """A table's status and, for a silver table that was tested, the rows and rules in violation."""
 
     status: Status
     violating_rows: int | None = None
@@ -99,15 +102,7 @@ class Refresh:
         resume: bool = False,
         bronze: bool = True,
     ) -> None:
-        latest = max((namespace.table(spec).notes() for spec in INPUTS), key=lambda notes: notes.get("run", 0))
-        resuming = resume and "load" in latest
-        if resuming and Policy.from_text(latest["policy"]) != policy:
-            raise ResumeError("a load must be resumed with the thresholds it was started with")
-        self._notes = {
-            "load": latest["load"] if resuming else uuid4().hex,
-            "run": latest.get("run", 0) + 1,
-            "policy": policy.to_text(),
-        }
+        self._notes = _next_run(namespace, source_dir, policy, resume)
         self._namespace = namespace
         self._policy = policy
         self._strict = strict
@@ -121,8 +116,9 @@ class Refresh:
         tables = _with_inputs(targets)
         pending = {spec for spec in tables if self._namespace.table(spec).notes().get("load") != self._notes["load"]}
         # A missing or misshapen export stops the run before anything is written.
-        for spec in pending & _SOURCE_OF.keys():
-            self._exports.raw(_SOURCE_OF[spec])
+        sources = (_SOURCE_OF[spec] for spec in pending & _SOURCE_OF.keys())
+        together(self._namespace.spark, *(partial(self._exports.raw, source) for source in sources))
+        self._namespace.folder.create_text(f"{_RUNS}/{self._notes['run']:010d}.json", json.dumps(self._notes))
 
         with ThreadPoolExecutor(max_workers=len(INPUTS)) as pool:
             for spec in tables:
@@ -160,15 +156,15 @@ class Refresh:
 
         tally = failures.get
         counts = _rule_counts(entity, "fail", rules, tally)
-        judged = partial(
+        outcome_as = partial(
             Outcome,
             violating_rows=tally["violating_rows"],
             broken_rules={name: tally[name] for name in rules.conditions if tally[name]},
         )
         if self._strict and tally["violating_rows"]:
-            return judged(Status.FAILED)
+            return outcome_as(Status.FAILED)
         if not self._await(INPUTS[entity.table]):
-            return judged(Status.SKIPPED)
+            return outcome_as(Status.SKIPPED)
 
         table, quarantine = self._namespace.table(entity.table), self._namespace.table(entity.quarantine())
         accepted, warnings = entity.warn_rules.watch(self._flagged(entity, rules.passing(candidates), tally))
@@ -179,7 +175,7 @@ class Refresh:
         )
         counts += _rule_counts(entity, "warn", entity.warn_rules, warnings.get)
         table.publish(staged, {**self._notes, "rules": counts, **{name: tally[name] for name in statistics}})
-        return judged(Status.PUBLISHED)
+        return outcome_as(Status.PUBLISHED)
 
     def _statistics(self, entity: silver.Entity) -> dict[str, str]:
         """Aggregates that ride on the gate's pass and are noted with the table, for later increments to use."""
@@ -229,6 +225,17 @@ def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     return get
 
 
+def _next_run(namespace: Namespace, source_dir: str, policy: Policy, resume: bool) -> dict[str, Any]:
+    """What identifies a run: its number, the load that it works on, and that load's exports and thresholds."""
+    name = namespace.folder.last_name(f"{_RUNS}/*.json")
+    last = json.loads(namespace.folder.read_text(f"{_RUNS}/{name}")) if name else {}
+    setup = {"source": Folder(namespace.spark, source_dir).uri, "policy": policy.to_text()}
+    resuming = resume and bool(last)
+    if resuming and any(last[key] != value for key, value in setup.items()):
+        raise ResumeError(f"the latest load must be resumed from {last['source']}, with the thresholds it began with")
+    return {"run": last.get("run", 0) + 1, "load": last["load"] if resuming else uuid4().hex, **setup}
+
+
 def _with_inputs(targets: Iterable[TableSpec]) -> list[TableSpec]:
     needed = set(targets)
     for spec in reversed(INPUTS):
@@ -260,31 +267,3 @@ def require_published(outcomes: dict[TableSpec, Outcome]) -> None:
     ]
     if failures:
         raise QualityError(f"fail rules are broken in {'; '.join(failures)}")
-
-
-def outcome_report(spark: SparkSession, outcomes: dict[TableSpec, Outcome]) -> DataFrame:
-    """One row per table of a refresh, with its status and the rows that broke its fail rules."""
-    rows = [(spec.name, outcome.status.value, outcome.violating_rows) for spec, outcome in outcomes.items()]
-    return literal_rows(spark, rows, "table_name string, status string, violating_rows bigint")
-
-
-def table_summary(namespace: Namespace, tables: Iterable[TableSpec] = PUBLISHED_TABLES) -> DataFrame:
-    """The tables as stored: the run that built each, its rows, and its revenue if it has that column."""
-    return union_all(
-        namespace.read(spec).select(
-            *named(
-                table_name=quoted(spec.name),
-                built_in_run=f"int({namespace.table(spec).notes().get('run', 'NULL')})",
-                row_count="count(*)",
-                revenue=money.total("revenue") if "revenue" in spec.columns else money.amount("NULL"),
-            )
-        )
-        for spec in tables
-    )
-
-
-def recorded_rule_counts(namespace: Namespace) -> DataFrame:
-    """The fail and warn rule counts that were recorded when each silver table was last built."""
-    rows = [(spec.name, *count) for spec in specs.SILVER for count in namespace.table(spec).notes().get("rules", [])]
-    schema = "table_name string, rule_name string, severity string, checked_rows bigint, violations bigint"
-    return literal_rows(namespace.spark, rows, schema)

@@ -18,7 +18,7 @@ CODED_COLUMNS = {
 
 
 def fail_rule_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of each of the 15 rules that bar a row from silver."""
+    """Which validation rules the exports trip over, and how often, without publishing anything."""
     tables = open_tables(spark, folder)
     return union_all(
         entity.fail_rules.report(entity.candidates(tables.raw(entity.source)), entity.table.name)
@@ -27,7 +27,7 @@ def fail_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warn_rule_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Doubtful rows that silver keeps: unlisted products, early sales, outlier prices and implausible quotes."""
+    """How much of silver is flagged as doubtful, rule by rule."""
     tables = open_tables(spark, folder)
     report = union_all(
         entity.warn_rules.report(tables.table(entity.table), entity.table.name)
@@ -37,19 +37,19 @@ def warn_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated keys in each export, and how many of the repeats disagree."""
+    """Whether an export's repeated ids are harmless copies or real conflicts."""
     tables = open_tables(spark, folder)
     return union_all(audits.key_repeats(tables.raw(source), source.key, source.name) for source in EXPORTS)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every mart's revenue against the clean sales, with the amount that it leaves out."""
+    """Why two dashboards may show different totals: the revenue that each mart does not hold."""
     tables = open_tables(spark, folder).for_many_passes()
     return audits.reconcile_revenue(tables.sales, {spec.name: tables.unranked(spec) for spec in specs.GOLD})
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Product and customer ids that sales or quotes use but the clean tables lack, with cause and revenue."""
+    """Ids that point nowhere, with the likely reason and the money involved, as a list to chase up."""
     tables = open_tables(spark, folder)
     sold = audits.id_usage(tables.sales, "product_id", "sale_product")
     quoted = audits.id_usage(tables.quotes, "product_id", "quote_product")
@@ -60,23 +60,23 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, empty text and stray outer spaces in every column of the four exports."""
+    """A first look at new exports: which columns have missing, empty or padded values."""
     tables = open_tables(spark, folder)
     return union_all(profiling.column_profile(tables.raw(source), source.name) for source in EXPORTS)
 
 
 def profile_sales_validity(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sales with repeated ids, impossible amounts, implausible dates or unknown channels."""
+    """A first look at new sales: how many cannot be right, by kind of mistake."""
     return profiling.sales_validity(open_tables(spark, folder).raw(RAW_SALES))
 
 
 def profile_unit_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean, spread, range and outliers of the raw sale prices."""
+    """The statistics behind the outlier limit, taken on prices as they were exported."""
     tables = open_tables(spark, folder)
     return profiling.price_profile(tables.raw(RAW_SALES), "unit_price", tables.policy)
 
 
 def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The values of the exports' coded columns, such as channel and state, with their frequencies."""
+    """Every spelling that the coded columns use, which reveals new channels and stray variants."""
     tables = open_tables(spark, folder)
     return union_all(profiling.value_counts(tables.raw(source), names) for source, names in CODED_COLUMNS.items())

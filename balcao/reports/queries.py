@@ -63,37 +63,37 @@ def _chosen(filters: Filters | None, saved: dict[str, Filters]) -> dict[str, Fil
 
 
 def commercial_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Counters and charts of the commercial dashboard: revenue by day, channel, hour and category."""
+    """Everything on the sales team's screen, from one pass: four counters and four revenue charts."""
     return commercial.commercial_dashboard(open_tables(spark, folder).product_sales, filters)
 
 
 def customer_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Counters and charts of the customer dashboard: VIPs, segments and revenue by region."""
+    """Everything on the customer team's screen: how many VIPs there are and where revenue comes from."""
     return customers.customer_dashboard(open_tables(spark, folder).segments, filters)
 
 
 def pricing_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Counters and charts of the pricing dashboard: price classes, gaps by category and suspicious quotes."""
+    """Everything on the pricing team's screen: how products spread over the classes, and the gaps."""
     return pricing.pricing_dashboard(open_tables(spark, folder).price_position, filters)
 
 
 def executive_kpis(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
-    """Headline sales counters under the given filters, or under each saved selection."""
+    """The board's five sales figures, for the caller's filters or else for each saved selection."""
     return commercial.executive_kpis(open_tables(spark, folder).sales_detail, _chosen(filters, EXECUTIVE_SELECTIONS))
 
 
 def customer_kpis_filtered(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
-    """Customer counters under the given filters, or under each saved selection."""
+    """Size and ticket of a slice of the customer base, beside the company's reliance on VIPs."""
     return customers.customer_kpis(open_tables(spark, folder).segments, _chosen(filters, CUSTOMER_SELECTIONS))
 
 
 def pricing_kpis_filtered(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
-    """Pricing counters under the given filters, or under each saved selection."""
+    """How many products in a slice of the catalog need a pricing decision, and their revenue."""
     return pricing.pricing_kpis(open_tables(spark, folder).price_position, _chosen(filters, PRICING_SELECTIONS))
 
 
 def filter_facet_counts(spark: SparkSession, folder: str, filters: Filters = FACET_SELECTION) -> DataFrame:
-    """For every choice in the six dashboard filters, the rows it would show given its dashboard's other filter."""
+    """The numbers beside each option of a filter menu, which warn of choices that lead nowhere."""
     tables = open_tables(spark, folder)
     dashboards = [
         (tables.sales, ["sale_date", "channel"]),
@@ -104,83 +104,83 @@ def filter_facet_counts(spark: SparkSession, folder: str, filters: Filters = FAC
 
 
 def avg_revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue of an average Sunday, Monday and so on."""
+    """What a trading day is worth on each day of the week, for planning shifts and campaigns."""
     return commercial.revenue_by_weekday(open_tables(spark, folder).daily_sales)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the most revenue."""
+    """The top ten by revenue: the products that must never run out."""
     return commercial.top_products(open_tables(spark, folder).sold_products)
 
 
 def best_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products that sold the most units."""
+    """The top ten by units, which is what the warehouse feels."""
     return commercial.best_sellers(open_tables(spark, folder).sold_products)
 
 
 def ticket_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """The average ticket of the online shop and of the stores."""
+    """Whether a sale is worth more online or over the counter."""
     return commercial.ticket_by_channel(open_tables(spark, folder).daily_sales)
 
 
 def best_hour_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """The hour of day that brings the most revenue in each channel."""
+    """Each channel's peak hour, and how much of its takings fall in it."""
     return commercial.best_hour(open_tables(spark, folder).hourly_sales)
 
 
 def suspicious_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each day's revenue rests on outlier prices."""
+    """Days whose figures outlier prices may have inflated, and by how much."""
     return commercial.suspicious_revenue_by_day(open_tables(spark, folder).flagged_sales)
 
 
 def revenue_by_region_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Which categories bring the revenue in each region."""
+    """Regional tastes: each region's categories with their share and place."""
     return commercial.revenue_by_region_category(open_tables(spark, folder).sales_detail)
 
 
 def catalog_overview(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Catalog size, units and revenue: overall, by category and by brand."""
+    """How broad the range is and how much of it sells, in all and for each category and brand."""
     return commercial.catalog_overview(open_tables(spark, folder).catalog_sales, filters)
 
 
 def sales_metric_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales measures at every combination of channel, region, category and segment."""
+    """Pre-computed figures for any drill-down, since tickets and buyer counts cannot be summed afterwards."""
     return commercial.metric_cube(open_tables(spark, folder).sales_detail)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty customers with the most revenue."""
+    """The twenty biggest accounts, for personal attention."""
     return customers.top_customers(open_tables(spark, folder).segments)
 
 
 def vip_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All VIPs ranked by revenue and compared with the VIPs as a whole."""
+    """The full VIP list in order, with each one's weight in the group and the group's usual ticket."""
     return customers.vip_ranking(open_tables(spark, folder).segments)
 
 
 def segment_preferred_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """The channel that each segment prefers."""
+    """Where each segment spends, and so where to reach it."""
     tables = open_tables(spark, folder)
     return customers.preferred_channel(tables.sales, tables.segments)
 
 
 def state_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers, buyers, VIPs and revenue in each of Brazil's 27 states."""
+    """Our reach across the map. Every state has a row, so that blank spots are visible."""
     return customers.state_coverage(open_tables(spark, folder).segments)
 
 
 def top_overpriced(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty highest-revenue products on which we are dearer than every competitor."""
+    """Where being the dearest on the market puts the most revenue at risk: the first twenty products."""
     return pricing.top_overpriced(open_tables(spark, folder).price_position)
 
 
 def repricing_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Products confirmed dearer than all competitors, and what matching their mean price would cost."""
+    """A work list for price cuts, each with what coming down to the market's mean would have cost."""
     return pricing.repricing_candidates(open_tables(spark, folder).price_position)
 
 
 def natural_language_questions(
     spark: SparkSession, folder: str, asked: Sequence[str] = STANDING_QUESTIONS
 ) -> DataFrame:
-    """Business questions in Portuguese, answered from the marts with the query behind each answer."""
+    """Answers to questions put in Portuguese, each with the SQL that produced it."""
     return questions.answer_sheet(asked, open_tables(spark, folder).for_many_passes().unranked)

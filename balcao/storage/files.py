@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._path(location)
+        root = self._path(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString()
 

@@ -67,7 +67,8 @@ class Namespace:
         """This namespace for one attempt at a batch that writes several tables.
 
         The attempt sees every table as it was before the batch, plus its own writes. So a batch that stopped
-        between two writes is simply run again under the same name, and nothing is lost or counted twice.
+        between two writes is simply run again under the same name, and nothing is lost or counted twice. Only the
+        latest batch of those tables may be run again.
         """
         view = copy.copy(self)
         view.batch, view.attempt = batch, uuid4().hex

@@ -58,10 +58,10 @@ class QualityAlerts(MergingJob):
 
     def merge(self, namespace: Namespace, records: DataFrame) -> None:
         daily = namespace.table(DAILY_QUALITY)
-        judged = silver.clean_sales(records).selectExpr(
+        tested = silver.clean_sales(records).selectExpr(
             "date(received_at) AS received_date", "product_id", f"({silver.SALES.fail_rules.all_met}) IS TRUE AS usable"
         )
-        per_product = judged.groupBy(*judged.columns).agg(*named(records="count(*)"))
+        per_product = tested.groupBy(*tested.columns).agg(*named(records="count(*)"))
         additions = lookup(per_product, self._listings, "product_id").selectExpr(
             "received_date",
             "records AS record_count",
@@ -69,7 +69,7 @@ class QualityAlerts(MergingJob):
             "if(usable AND created_at IS NULL, records, 0) AS unlisted_count",
         )
         counts = (
-            additions.unionByName(daily.matching(judged, ["received_date"]).drop(*ALERT_RULES))
+            additions.unionByName(daily.matching(tested, ["received_date"]).drop(*ALERT_RULES))
             .groupBy("received_date")
             .agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
         )

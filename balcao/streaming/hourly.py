@@ -11,7 +11,7 @@ from balcao.streaming.job import ARRIVAL_ORDER, MergingJob
 from balcao.tables import gold, silver
 from balcao.tables.glossary import columns
 
-# Judged by a record's own two times and not by a watermark, so batch sizes and restarts cannot change the totals.
+# Decided by a record's own two times and not by a watermark, so batch sizes and restarts cannot change the totals.
 ON_TIME = "received_at BETWEEN sold_at AND sold_at + INTERVAL 24 HOURS"
 HOUR = ("sale_date", "hour", "channel")
 

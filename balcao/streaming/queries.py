@@ -15,37 +15,37 @@ from balcao.streaming.replay import replay
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Arriving sales files loaded into bronze exactly once, summarised per arrival date."""
+    """A lossless running copy of the sales feed; its per-day counts show that nothing is missing."""
     return _replayed(BronzeIngest, spark, folder, runs=3)
 
 
 def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """A clean, flagged sales table kept current as new, resent and corrected sales stream in."""
+    """The latest valid state of each fed sale, available without waiting for the nightly run."""
     return _replayed(SilverSales, spark, folder)
 
 
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Live sales totals per hour and channel, counting resent sales once and setting late ones aside."""
+    """Intraday figures that resends cannot inflate and stragglers cannot rewrite."""
     return _replayed(HourlySales, spark, folder)
 
 
 def stream_price_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's price class, kept current as competitor quotes stream in."""
+    """Price classes that follow the market as quotes come in, in whatever order."""
     return _replayed(PricePosition, spark, folder)
 
 
 def stream_vip_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    """The moment at which each customer's running revenue reached the VIP threshold."""
+    """The very sale with which each customer became a VIP, so that they can be welcomed at once."""
     return _replayed(VipPromotions, spark, folder)
 
 
 def stream_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily counts of invalid and unlisted sales records, and the alerts they raise."""
+    """Days on which the feed went bad, with the counts that set off the alert."""
     return _replayed(QualityAlerts, spark, folder)
 
 
 def stream_flash_quote_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """What we sold in the day before and after each of a competitor's flash prices."""
+    """Whether a rival's flash price dents our sales: the 24 hours on either side of each."""
     return _replayed(FlashQuoteSales, spark, folder)
 
 

@@ -1,4 +1,4 @@
-"""From raw rows to clean ones: keep one row per key, tidy it, judge it by the rules, and flag what is doubtful.
+"""From raw rows to clean ones: keep one row per key, tidy it, test it against the rules, and flag what is doubtful.
 
 A row that breaks a fail rule is barred from its table, with no fallback to another copy of its key. A row that only
 breaks a warn rule stays, flagged.
@@ -139,7 +139,7 @@ class Entity:
     warn_rules: Rules = Rules({})
 
     def candidates(self, raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-        """The rows that the fail rules judge: one per key, cleaned."""
+        """The rows that the fail rules apply to: one per key, cleaned."""
         return self.clean(self.one_per_key(raw), policy)
 
     def accepted(self, raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

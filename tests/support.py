@@ -53,11 +53,12 @@ def frame(spark, source, records):
     return spark.createDataFrame(arrow_table(source, records), source.schema)
 
 
-def write_exports(folder, **records):
-    """Write all exports and feeds; those that are not given are empty."""
+def write_exports(folder, only_given=False, **records):
+    """Write exports and feeds. Those that are not given are empty or, with ``only_given``, absent."""
     Path(folder).mkdir(exist_ok=True)
     for source in SOURCES:
-        pq.write_table(arrow_table(source, records.pop(source.name, [])), Path(folder) / source.file_name)
+        if source.name in records or not only_given:
+            pq.write_table(arrow_table(source, records.pop(source.name, [])), Path(folder) / source.file_name)
     assert not records
     return str(folder)
 

@@ -37,7 +37,7 @@ def test_a_day_at_the_shop(spark, run, tmp_path):
     assert run("query", "executive_kpis", "--channel", "loja_fisica", "--output", str(tmp_path / "out"))[0] == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "revenue") == [(20,)]
 
-    assert run("apply-feeds", "--feeds", folder, "--batch", "monday")[0] == 0
+    assert run("apply-feeds", "--feeds", folder)[0] == 0
     assert rows_of(spark.table("test_a_day_at_the_shop.gold_daily_sales"), "sum(revenue)") == [(100,)]
     assert rows_of(spark.table("test_a_day_at_the_shop.customer_totals"), "segment") == [("VIP",)]
 

@@ -9,7 +9,7 @@ from balcao.incremental import listings, marts
 from balcao.incremental.job import apply_feeds
 from balcao.incremental.merge import FEED_OF, SUBSTANCE, merge_feed, merge_outcomes
 from balcao.incremental.price_history import PRICE_HISTORY, extend_price_history, open_price_history
-from balcao.plans.refresh import trial_namespace
+from balcao.plans.refresh import Refresh, ResumeError, trial_namespace
 from balcao.sources.exports import PRODUCT_FEED, SALES_FEED
 from balcao.storage.table import MissingTableError
 from balcao.tables import silver, specs
@@ -42,11 +42,15 @@ def test_shuffled_interrupted_and_repeated_deliveries_change_nothing(published,
         for part in range(2)
     )
 
-    apply_feeds(published_copy, first, "first")
+    apply_feeds(published_copy, first)
     with outage_before_commit("customer_totals"), pytest.raises(Outage):
-        apply_feeds(published_copy, second, "second")
-    apply_feeds(published_copy, second, "second")
-    apply_feeds(published_copy, first, "first again")
+        apply_feeds(published_copy, second)
+    with pytest.raises(ResumeError, match="delivery1 stopped midway"):
+        apply_feeds(published_copy, first)
+    apply_feeds(published_copy, second)
+    # A repeat must be harmless even after a delivery that wrote only some of its tables.
+    apply_feeds(published_copy, write_exports(tmp_path / "resend", product_feed=feeds["product_feed"], only_given=True))
+    apply_feeds(published_copy, second)
 
     def outcomes(entity):
         after = published_copy.table(entity.table).state()
@@ -104,3 +108,9 @@ def test_a_record_out_of_order_can_add_and_remove_price_versions(spark, tmp_path
 def test_a_feed_needs_a_published_table(spark, namespace):
     with pytest.raises(MissingTableError, match="silver_products"):
         merge_feed(namespace, silver.PRODUCTS, frame(spark, PRODUCT_FEED, []))
+
+
+def test_feeds_wait_for_an_unfinished_refresh(published_copy, awkward):
+    Refresh(published_copy, awkward).run([specs.SILVER_PRODUCTS])
+    with pytest.raises(ResumeError, match="finish the refresh"):
+        apply_feeds(published_copy, awkward)

@@ -1,15 +1,15 @@
 """The refresh job: quarantine, gates, restarts and thresholds."""
 
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
-from balcao.plans import refresh
+from balcao.plans import refresh, summary
 from balcao.plans.refresh import Refresh, ResumeError, Status
 from balcao.plans.views import published_policy
 from balcao.policy import Policy
 from balcao.quality.checks import QualityError, column_catalog
+from balcao.sources.exports import SourceError
 from balcao.storage.table import MissingTableError
 from balcao.tables import silver, specs
 from tests.support import (
@@ -58,7 +58,7 @@ def test_rule_counts_are_recorded(published, awkward):
         "SELECT table_name, rule_name, 'fail', checked_rows, violations FROM fail_rule_report"
         " UNION ALL SELECT table_name, rule_name, 'warn', checked_rows, violations FROM warn_rule_report"
     )
-    assert rows_of(refresh.recorded_rule_counts(published)) == in_order(expected.fetchall())
+    assert rows_of(summary.recorded_rule_counts(published)) == in_order(expected.fetchall())
 
 
 def test_every_mart_column_is_stored_with_its_type_and_a_comment(published):
@@ -67,9 +67,8 @@ def test_every_mart_column_is_stored_with_its_type_and_a_comment(published):
 
 
 def test_a_missing_export_stops_the_run_before_any_write(namespace, tmp_path):
-    folder = write_exports(tmp_path / "exports", **CLEAN)
-    (Path(folder) / "raw_customers.parquet").unlink()
-    with pytest.raises(Exception, match="raw_customers"):
+    folder = write_exports(tmp_path / "exports", only_given=True, raw_sales=CLEAN["raw_sales"])
+    with pytest.raises(SourceError):
         Refresh(namespace, folder).run()
     assert namespace.folder.names("*") == []
 
@@ -112,7 +111,7 @@ def test_a_killed_refresh_resumes_without_trusting_its_half_written_table(namesp
 
     outcomes = Refresh(namespace, awkward, resume=True).run()
     assert with_status(outcomes, Status.PUBLISHED) == {specs.GOLD_CUSTOMER_SEGMENTS, specs.GOLD_SALES_DETAIL}
-    assert_matches_sql(refresh.table_summary(namespace).drop("built_in_run"), "full_refresh", awkward)
+    assert_matches_sql(summary.table_summary(namespace).drop("built_in_run"), "full_refresh", awkward)
 
 
 def test_tables_of_an_older_load_do_not_count_as_finished(published_copy, tmp_path):
@@ -124,3 +123,10 @@ def test_tables_of_an_older_load_do_not_count_as_finished(published_copy, tmp_pa
     assert {spec.name for spec in with_status(outcomes, Status.KEPT)} == {"bronze_products", "silver_products"}
     assert rows_of(published_copy.read(specs.GOLD_CUSTOMER_SEGMENTS), "revenue", "segment") == [(20, "VIP")]
     assert published_policy(published_copy) == policy
+
+
+def test_a_load_that_died_before_its_first_table_is_not_mistaken_for_the_last_finished_one(published_copy, awkward):
+    with outage_before_commit("bronze_products"), pytest.raises(Outage):
+        Refresh(published_copy, awkward).run([specs.SILVER_PRODUCTS])
+    outcomes = Refresh(published_copy, awkward, resume=True).run([specs.SILVER_PRODUCTS])
+    assert not with_status(outcomes, Status.KEPT)

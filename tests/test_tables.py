@@ -40,7 +40,7 @@ def test_times_stored_as_instants_are_read_in_utc(spark, tmp_path):
     assert rows_of(RAW_SALES.read(spark, str(tmp_path)), "sold_at") == [(NOON,)]
 
 
-def test_the_smallest_copy_of_a_sale_is_judged_without_fallback(shop):
+def test_the_smallest_copy_of_a_sale_is_tested_without_fallback(shop):
     copies = [sale("kept", unit_price=price) for price in (None, float("nan"), 3.0, 2.0)]
     copies += [sale("barred", quantity=0), sale("barred", quantity=1)]
     assert mapping(shop(raw_sales=copies).sales, "sale_id", "unit_price") == {"kept": 2}
