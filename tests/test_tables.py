@@ -60,7 +60,7 @@ def test_revenue_overflow_is_an_error(shop):
     ("prices", "flagged"), [([10.0] * 10 + [1000.0], 1), ([10.0] * 9 + [1000.0], 0), ([0.1] * 30, 0), ([5.0], 0)]
 )
 def test_outliers_need_three_standard_deviations(shop, prices, flagged):
-    sales = shop(raw_sales=[sale(str(n), unit_price=price) for n, price in enumerate(prices)]).sales
+    sales = shop(raw_sales=[sale(str(n), unit_price=price) for n, price in enumerate(prices)]).flagged_sales
     assert sum(flag for (flag,) in rows_of(sales, "suspicious_price")) == flagged
 
 
