@@ -1,18 +1,20 @@
 """The history of our own list prices, as versions with validity spans.
 
 Every reported price is kept as an event, even one that changes nothing: a record that arrives out of order may turn
-it into a change. A batch rebuilds the versions of just the products that it has news of.
+it into a change. A batch rebuilds the versions of just the products that it mentions.
 """
 
 from pyspark.sql import DataFrame
 
 from balcao.functions import labels
 from balcao.functions.expressions import with_columns
+from balcao.operators.dedupe import keep_first
 from balcao.operators.ordered import following, over_order, position, preceding
 from balcao.plans.views import published_policy
 from balcao.policy import Policy
 from balcao.session import together
 from balcao.storage.namespace import Namespace
+from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.tables import silver, specs
 from balcao.tables.glossary import FLAG, INT, PRICE, TIME, columns
@@ -64,10 +66,14 @@ def extend_price_history(namespace: Namespace, feed: DataFrame) -> None:
     history.require_version()
     policy = published_policy(namespace)
     usable = silver.PRODUCTS.fail_rules.passing(silver.clean_products(feed, policy))
-    news = events.winners_among(usable.withColumnRenamed("current_price", "price"), ["record_id DESC"])
-    events.upsert(news)
-    versions = price_versions(events.matching(news, ["product_id"]), policy)
-    history.rewrite(history.matching(news, ["product_id"]), versions)
+    reported = usable.selectExpr("product_id", "received_at", "record_id", "current_price AS price", "true AS is_new")
+    known = events.matching(reported, ["product_id"]).selectExpr("*", "false AS is_new")
+    merged = checkpointed(keep_first(known.unionByName(reported), PRICE_EVENTS.key, ["record_id DESC", "is_new"]))
+    together(
+        namespace.spark,
+        lambda: events.upsert(merged.where("is_new")),
+        lambda: history.rewrite(history.matching(reported, ["product_id"]), price_versions(merged, policy)),
+    )
 
 
 def price_versions(events: DataFrame, policy: Policy) -> DataFrame:

@@ -73,7 +73,8 @@ def join_nulls_too(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. When those keys are few, ``rows`` is filtered without a shuffle."""
-    return join_nulls_too(rows, wanted.selectExpr(*key).distinct(), key, "left_semi")
+    keys = wanted.selectExpr(*key)
+    return join_nulls_too(rows, keys if _fits_broadcast(keys) else keys.distinct(), key, "left_semi")
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], equals: str, how: str, *leading: str) -> DataFrame:
