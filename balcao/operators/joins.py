@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from balcao.functions.expressions import literal_rows
+from balcao.storage.scratch import checkpointed
 
 # The share of the facts that is sampled for hot keys, and how many salts a hot key gets per task's worth of rows.
 HOT_KEY_SAMPLE = 0.01
@@ -51,33 +52,55 @@ def salted_lookup(
     return lookup(spread, repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the limit up to which it broadcasts of its own accord."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
-    """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
-    total = counts.pop(None, 0)
-    return [(hashed, SALTS_PER_TASK * tasks * seen // total) for hashed, seen in counts.items() if tasks * seen > total]
-
-
 def join_nulls_too(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A join on equal ``key`` columns in which null matches null. The result has the left side's key columns."""
     return _join(left, right, key, "<=>", how)
 
 
+def key_set(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``rows``, in a form that is broadcast whenever they are few.
+
+    Adaptive execution would find that out too late, with the other side of the join already being shuffled. So keys
+    that are not estimated to be few are checkpointed and measured.
+    """
+    keys = rows.selectExpr(*key)
+    if _fits_broadcast(keys):
+        return keys
+    size = Observation()
+    keys = checkpointed(keys.distinct().observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
+    return F.broadcast(keys) if (size.get["bytes"] or 0) <= _broadcast_limit(keys) else keys
+
+
 def with_keys_in(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. When those keys are few, ``rows`` is filtered without a shuffle."""
-    keys = wanted.selectExpr(*key)
-    return join_nulls_too(rows, keys if _fits_broadcast(keys) else keys.distinct(), key, "left_semi")
+    return join_nulls_too(rows, key_set(wanted, key), key, "left_semi")
+
+
+def narrowed_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Enough of a dimension to look up a batch in, so that a small batch never has a large dimension shuffled."""
+    return dimension if _fits_broadcast(dimension) else with_keys_in(dimension, batch, [key])
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], equals: str, how: str, *leading: str) -> DataFrame:
     renamed = {name: f"_other_{name}" for name in key}
     conditions = [*leading, *(f"{name} {equals} {other}" for name, other in renamed.items())]
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    """The size in bytes up to which Spark broadcasts of its own accord."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within that limit."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+    return [(hashed, SALTS_PER_TASK * tasks * seen // total) for hashed, seen in counts.items() if tasks * seen > total]

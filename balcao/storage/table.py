@@ -22,9 +22,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from balcao.functions.expressions import literal_rows
 from balcao.operators.dedupe import displacing_rows, keep_first
-from balcao.operators.joins import with_keys_in
+from balcao.operators.joins import join_nulls_too, key_set
 from balcao.storage import catalog
-from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.storage.versions import Version, Versions
 
@@ -35,8 +34,6 @@ if TYPE_CHECKING:
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.25
 
-_CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
-
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been published."""
@@ -51,7 +48,7 @@ class Table:
         self._namespace = namespace
         self._spark = namespace.spark
         self._versions = Versions(namespace.folder, spec.name)
-        self._change_spec = replace(spec, schema=StructType([*spec.schema, *_CHANGE_FIELDS]))
+        self._change_spec = _extended(spec, StructField("_version", LongType()), StructField("_removed", BooleanType()))
 
     def version(self) -> Version | None:
         """The current version, if any. Within a batch, what earlier attempts at that batch wrote is passed over."""
@@ -90,7 +87,7 @@ class Table:
         version = self.version()
         if version is None:
             return self.state()
-        narrow = partial(with_keys_in, wanted=wanted, key=columns)
+        narrow = partial(join_nulls_too, right=key_set(wanted, columns), key=columns, how="left_semi")
         rows = narrow(self._scan(self.spec, version.rows))
         if not version.changes:
             return rows
@@ -98,14 +95,6 @@ class Table:
             return self._overlay(rows, narrow(self._changes(version)))
         return narrow(self._overlay(rows, self._changes(version)))
 
-    def winners_among(self, incoming: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """The incoming rows that come before the stored row of their key, checkpointed and ready for ``upsert``.
-
-        Each has the row that it displaces in the struct ``previous``.
-        """
-        incoming, key = self.spec.conform(incoming), self.spec.key
-        return checkpointed(displacing_rows(self.matching(incoming, key), incoming, key, order_by))
-
     def stored_schema(self) -> StructType:
         """The column types and comments as the stored files have them, whatever the declaration says."""
         schema = self._spark.read.parquet(f"{self.location}/{self.require_version().rows}").schema
@@ -128,14 +117,19 @@ class Table:
 
         Only these rows are written, so the cost follows the size of the change and not that of the table.
         """
-        number, current = self._versions.last_number() + 1, self.version()
-        changes = rows.selectExpr("*", f"{number} AS _version", f"({remove_when}) IS TRUE AS _removed")
-        if current is None:
-            self.replace(changes.where("NOT _removed"))
-            return
-        written = self._write(self._change_spec.conform(changes), "changes")
-        version = replace(current, number=number, changes=[*current.changes, written])
-        self._commit(self._compacted(version) if len(version.changes) >= MAX_CHANGE_FOLDERS else version)
+        self._add_changes(rows, remove_when, self._change_spec)
+
+    def merge(self, incoming: DataFrame, order_by: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
+        """Upsert, per key, the incoming row that is first in the order ``order_by``, if it is ahead of the stored row.
+
+        Returns the rows as written, each with the row that it displaced in the struct ``previous``. ``raw`` are
+        the rows that ``incoming`` was made from, if its keys are cheaper to read there.
+        """
+        incoming, key = self.spec.conform(incoming), self.spec.key
+        winners = displacing_rows(self.matching(incoming if raw is None else raw, key), incoming, key, order_by)
+        with_previous = _extended(self._change_spec, StructField("previous", self.spec.schema))
+        written = self._add_changes(winners, "false", with_previous)
+        return self._scan(with_previous, written).drop("_version", "_removed")
 
     def rewrite(self, scope: DataFrame, rows: DataFrame) -> None:
         """Upsert ``rows``, and delete the keys in ``scope`` that they no longer have. Keys must not be null."""
@@ -148,6 +142,19 @@ class Table:
         if database and (version := self.version()):
             catalog.register(self._spark, database, self.spec, self.location, version.rows, version.changes)
 
+    def _add_changes(self, rows: DataFrame, remove_when: str, layout: TableSpec) -> str:
+        """Commit changes and return their folder. The first changes of a table simply become its rows."""
+        number, current = self._versions.last_number() + 1, self.version()
+        changes = rows.selectExpr("*", f"{number} AS _version", f"({remove_when}) IS TRUE AS _removed")
+        if current is None:
+            written = self.stage(changes.where("NOT _removed"))
+            self.publish(written)
+            return written
+        written = self._write(layout.conform(changes), "changes")
+        version = replace(current, number=number, changes=[*current.changes, written])
+        self._commit(self._compacted(version) if len(version.changes) >= MAX_CHANGE_FOLDERS else version)
+        return written
+
     def _rows(self, version: Version) -> DataFrame:
         rows = self._scan(self.spec, version.rows)
         return self._overlay(rows, self._changes(version)) if version.changes else rows
@@ -177,3 +184,7 @@ class Table:
     def _commit(self, version: Version) -> None:
         self._versions.add(replace(version, batch=self._namespace.batch, attempt=self._namespace.attempt))
         self.register()
+
+
+def _extended(spec: TableSpec, *fields: StructField) -> TableSpec:
+    return replace(spec, schema=StructType([*spec.schema, *fields]))

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import named, one_row_each, quoted, with_columns
 from balcao.operators.joins import lookup
-from balcao.plans.views import ExportViews
 from balcao.quality.checks import UNLISTED_PERCENT
 from balcao.session import together
 from balcao.sources.exports import SALES_FEED
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
-from balcao.streaming.job import MergingJob
+from balcao.streaming.job import CatalogJob
 from balcao.tables import silver
 from balcao.tables.glossary import COUNT, FLAG, TEXT, columns
 
@@ -46,23 +45,19 @@ ALERTS = TableSpec(
 )
 
 
-class QualityAlerts(MergingJob):
+class QualityAlerts(CatalogJob):
     """Adds each batch to its days' counts. An alert is withdrawn if the rest of the day brings the rate back down."""
 
     name = "quality_alerts"
     sources = (SALES_FEED,)
 
-    def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
-        super().__init__(namespace, loaded)
-        self._listings = loaded.reusable(loaded.products.selectExpr("product_id", "created_at"))
-
     def merge(self, namespace: Namespace, records: DataFrame) -> None:
         daily = namespace.table(DAILY_QUALITY)
         tested = silver.clean_sales(records).selectExpr(
             "date(received_at) AS received_date", "product_id", f"({silver.SALES.fail_rules.all_met}) IS TRUE AS usable"
         )
         per_product = tested.groupBy(*tested.columns).agg(*named(records="count(*)"))
-        additions = lookup(per_product, self._listings, "product_id").selectExpr(
+        additions = lookup(per_product, self.catalog_for(records), "product_id").selectExpr(
             "received_date",
             "records AS record_count",
             "if(usable, 0, records) AS rejected_count",

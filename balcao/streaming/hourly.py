@@ -56,7 +56,6 @@ class HourlySales(MergingJob):
 def _count(namespace: Namespace, on_time: DataFrame) -> None:
     """Distinct buyers do not add up, so the hours that a batch touches are totalled afresh."""
     counted = namespace.table(COUNTED_SALES)
-    firsts = counted.winners_among(on_time, ARRIVAL_ORDER)
-    counted.upsert(firsts)
+    firsts = counted.merge(on_time, ARRIVAL_ORDER)
     hours = both_sides(firsts, *HOUR)
     namespace.table(HOURLY_SALES).rewrite(hours, gold.hourly_sales(counted.matching(hours, HOUR)))

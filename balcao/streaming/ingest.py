@@ -1,20 +1,19 @@
 """Continuous loading of the sales feed: raw into bronze, and clean into a live silver table."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from balcao.functions.expressions import named
-from balcao.incremental.merge import merge_records
+from balcao.incremental.merge import LATEST_FIRST
 from balcao.plans.views import ExportViews
 from balcao.session import together
 from balcao.sources.exports import SALES_FEED
 from balcao.storage.namespace import Namespace
 from balcao.storage.spec import TableSpec
-from balcao.streaming.job import MergingJob, StreamJob
+from balcao.streaming.job import CatalogJob, StreamJob
 from balcao.tables import silver
 from balcao.tables.glossary import columns
 
@@ -77,7 +76,7 @@ class BronzeIngest(StreamJob):
         return self.stored().groupBy("received_date").agg(*summary)
 
 
-class SilverSales(MergingJob):
+class SilverSales(CatalogJob):
     """Keeps the latest usable record of each sale, flagged against the catalog and price limit of the last load."""
 
     name = "silver_sales"
@@ -85,12 +84,16 @@ class SilverSales(MergingJob):
 
     def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
         super().__init__(namespace, loaded)
-        products, limit = together(namespace.spark, lambda: loaded.reusable(loaded.products), loaded.price_limit)
-        self._finish = partial(silver.finish_sales, products=products, limit=limit)
+        self._price_limit = loaded.price_limit()
 
     def merge(self, namespace: Namespace, records: DataFrame) -> None:
-        sales, rejects = namespace.table(LIVE_SALES), namespace.table(LIVE_REJECTS)
-        merge_records(sales, rejects, silver.SALES, records, self.loaded.policy, self._finish)
+        rules, cleaned = silver.SALES.fail_rules, silver.clean_sales(records)
+        usable = silver.finish_sales(rules.passing(cleaned), self.catalog_for(records), self._price_limit)
+        together(
+            namespace.spark,
+            lambda: namespace.table(LIVE_SALES).merge(usable, LATEST_FIRST, raw=records),
+            lambda: namespace.table(LIVE_REJECTS).upsert(rules.failing(cleaned)),
+        )
 
     def result(self) -> DataFrame:
         return self.namespace.table(LIVE_SALES).state().drop("received_at")

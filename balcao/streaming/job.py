@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from balcao.functions.expressions import union_all
+from balcao.operators.joins import narrowed_to
 from balcao.plans.views import ExportViews
 from balcao.sources.exports import Source
 from balcao.storage.namespace import Namespace
@@ -73,3 +74,15 @@ class MergingJob(StreamJob):
     @abstractmethod
     def merge(self, namespace: Namespace, *batches: DataFrame) -> None:
         """Apply one micro-batch, given as one DataFrame per source, to the tables of ``namespace``."""
+
+
+class CatalogJob(MergingJob):
+    """A merging job that looks records up in the catalog of the last full load."""
+
+    def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
+        super().__init__(namespace, loaded)
+        self._products = loaded.reusable(loaded.products.selectExpr("product_id", "current_price", "created_at"))
+
+    def catalog_for(self, batch: DataFrame) -> DataFrame:
+        """List price and listing time of at least the products in ``batch``."""
+        return narrowed_to(self._products, batch, "product_id")

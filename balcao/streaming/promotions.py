@@ -72,22 +72,17 @@ class VipPromotions(MergingJob):
     def merge(self, namespace: Namespace, records: DataFrame) -> None:
         sales, totals, promotions = (namespace.table(spec) for spec in (NEW_SALES, RUNNING_REVENUE, PROMOTIONS))
         usable = silver.usable_sales(records)
-        exported = with_keys_in(self.loaded.sales.select("sale_id"), usable, NEW_SALES.key)
-        firsts = sales.winners_among(usable.join(exported, "sale_id", "left_anti"), ARRIVAL_ORDER)
+        exported = with_keys_in(self.loaded.sales.select("sale_id"), records, NEW_SALES.key)
+        firsts = sales.merge(usable.join(exported, "sale_id", "left_anti"), ARRIVAL_ORDER, raw=records)
 
-        moves = (
-            both_sides(firsts, "customer_id", "revenue", "received_at")
-            .groupBy("customer_id")
-            .agg(*named(delta=money.total("sign * revenue"), earliest_change="min(received_at)"))
-        )
-        before = totals.matching(moves, ["customer_id"]).join(moves, "customer_id")
-        moved = with_columns(before, running_revenue="running_revenue + delta")
-        moved, _ = together(namespace.spark, lambda: checkpointed(moved), lambda: sales.upsert(firsts))
+        sides = both_sides(firsts, "customer_id", "revenue", "received_at")
+        moves = sides.groupBy("customer_id").agg(*named(delta=money.total("sign * revenue"), since="min(received_at)"))
+        promoted = promotions.matching(sides, ["customer_id"]).selectExpr("customer_id", "promoted_at")
+        before = totals.matching(sides, ["customer_id"]).join(promoted, "customer_id", "left")
+        moved = checkpointed(with_columns(before.join(moves, "customer_id"), running_revenue="running_revenue + delta"))
 
         threshold = self.loaded.policy.vip_from
-        due = moved.join(promotions.state().select("customer_id", "promoted_at"), "customer_id", "left").where(
-            f"if(promoted_at IS NULL, running_revenue >= {threshold}, earliest_change <= promoted_at)"
-        )
+        due = moved.where(f"if(promoted_at IS NULL, running_revenue >= {threshold}, since <= promoted_at)")
         together(
             namespace.spark,
             lambda: totals.upsert(moved),

@@ -8,13 +8,12 @@ from balcao.functions.expressions import named, with_columns
 from balcao.operators.dedupe import both_sides, keep_first
 from balcao.operators.joins import with_keys_in
 from balcao.operators.ordered import totals_before
-from balcao.plans.views import ExportViews
 from balcao.session import together
 from balcao.sources.exports import RAW_QUOTES, RAW_SALES
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
-from balcao.streaming.job import MergingJob
+from balcao.streaming.job import CatalogJob
 from balcao.tables import gold, silver
 from balcao.tables.glossary import AMOUNT, COUNT, GLOSSARY, TIME, columns
 
@@ -65,15 +64,7 @@ _PRODUCT_DAY = ("product_id", "sale_date")
 _FLASH_QUOTE = (*QUOTE_MOMENT, "competitor_price", "our_price")
 
 
-class _CatalogJob(MergingJob):
-    """A job that compares quotes with the catalog of the last full load."""
-
-    def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
-        super().__init__(namespace, loaded)
-        self.products = loaded.reusable(loaded.products.selectExpr("product_id", "current_price"))
-
-
-class PricePosition(_CatalogJob):
+class PricePosition(CatalogJob):
     """Keeps each product's price class current, redoing only the products whose standing quotes a batch changes."""
 
     name = "price_position"
@@ -81,17 +72,17 @@ class PricePosition(_CatalogJob):
 
     def merge(self, namespace: Namespace, quotes: DataFrame) -> None:
         standing = namespace.table(STANDING_QUOTES)
-        changes = standing.winners_among(silver.timed_quotes(quotes), silver.LATEST_QUOTE_FIRST)
-        standing.upsert(changes)
+        changes = standing.merge(silver.timed_quotes(quotes), silver.LATEST_QUOTE_FIRST)
         theirs = standing.matching(changes, ["product_id"])
         valid = silver.QUOTES.fail_rules.passing(silver.clean_quotes(theirs))
-        namespace.table(PRICE_POSITION).rewrite(changes, gold.market_position(self.products, valid, self.loaded.policy))
+        positions = gold.market_position(self.catalog_for(changes), valid, self.loaded.policy)
+        namespace.table(PRICE_POSITION).rewrite(changes, positions)
 
     def result(self) -> DataFrame:
         return self.namespace.table(PRICE_POSITION).state()
 
 
-class FlashQuoteSales(_CatalogJob):
+class FlashQuoteSales(CatalogJob):
     """Matches flash prices with our sales around them, whichever stream runs ahead.
 
     A batch redoes its own flash quotes, and the stored ones within a day of a sale that it adds, moves or voids.
@@ -102,12 +93,12 @@ class FlashQuoteSales(_CatalogJob):
 
     def merge(self, namespace: Namespace, quotes: DataFrame, sales: DataFrame) -> None:
         standing, matches = namespace.table(STANDING_SALES), namespace.table(FLASH_MATCHES)
-        flagged = silver.flag_low_quotes(quote_moments(quotes), self.products, self.loaded.policy)
+        flagged = silver.flag_low_quotes(quote_moments(quotes), self.catalog_for(quotes), self.loaded.policy)
         copies = with_columns(sales, sale_date="date(sold_at)")
         flashes, changes = together(
             namespace.spark,
             lambda: checkpointed(flagged.where("suspicious_price").selectExpr(*_FLASH_QUOTE)),
-            lambda: standing.winners_among(copies, silver.smallest_first(RAW_SALES)),
+            lambda: standing.merge(copies, silver.smallest_first(RAW_SALES)),
         )
 
         disturbed = _days_around(both_sides(changes, "product_id", "sold_at"), "sold_at").union(
@@ -115,11 +106,7 @@ class FlashQuoteSales(_CatalogJob):
         )
         stored = with_columns(matches.state(), sale_date="date(collected_at)")
         reopened = with_keys_in(stored, disturbed, _PRODUCT_DAY).selectExpr(*_FLASH_QUOTE)
-        due, _ = together(
-            namespace.spark,
-            lambda: checkpointed(keep_first(flashes.union(reopened), QUOTE_MOMENT, ["competitor_price"])),
-            lambda: standing.upsert(changes),
-        )
+        due = checkpointed(keep_first(flashes.union(reopened), QUOTE_MOMENT, ["competitor_price"]))
         nearby = standing.matching(_days_around(due, "collected_at"), _PRODUCT_DAY)
         matches.upsert(sales_around(due, silver.usable_sales(nearby)))
 

@@ -11,6 +11,8 @@ from balcao.operators.ordered import rank_by
 from balcao.plans.views import ExportViews
 from balcao.reports import queries as reports
 from balcao.reports.filters import Filters
+from balcao.storage.spec import TableSpec
+from balcao.tables.glossary import columns
 from tests.support import final_plan, rows_of, settings
 
 # Spark's size limits, scaled down to a test's rows.
@@ -84,3 +86,14 @@ def test_dashboard_filters_and_columns_reach_the_scan(spark, published):
         plan = final_plan(reports.commercial_dashboard(spark, published.location, filters))
     assert re.search(r"PushedFilters: .*EqualTo\(channel,ecommerce\).*GreaterThanOrEqual\(sale_date", plan)
     assert "customer_name" not in plan
+
+
+@pytest.mark.parametrize(("keys", "broadcast"), [(5, True), (20_000, False)])
+def test_a_stored_table_is_filtered_without_a_shuffle_when_the_keys_measure_small(spark, namespace, keys, broadcast):
+    table = namespace.table(TableSpec("ids", "Sale ids.", columns("sale_id"), key=("sale_id",)))
+    table.replace(spark.range(50_000).selectExpr("string(id) AS sale_id"))
+    overestimated = table.read().join(table.read(), "sale_id").where(f"int(sale_id) < {keys}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        found = table.matching(overestimated, ["sale_id"])
+        assert ("Exchange hashpartitioning" not in final_plan(found)) == broadcast
+        assert found.count() == keys
