@@ -24,7 +24,7 @@ def revenue_bridge(sales: DataFrame, products: DataFrame, as_of: date = EXPORT_D
     for name, period in periods.items():
         totals[f"{name}_revenue"] = money.total("revenue", where=within("sale_date", period))
         totals[f"{name}_units"] = f"sum(quantity) FILTER (WHERE {within('sale_date', period)})"
-    at_old_price = money.amount("previous_revenue * cast(current_units AS decimal(12,0)) / previous_units")
+    at_old_price = money.scaled("previous_revenue", "current_units", "previous_units")
     return (
         sales.where(within("sale_date", (periods["previous"][0], as_of)))
         .groupBy("product_id")

@@ -21,7 +21,7 @@ def day(value: date) -> str:
 
 def instant(moment: str) -> str:
     """A UTC time as Spark's zoned timestamp, which watermarks and epoch arithmetic need."""
-    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {moment}))"
+    return f"timestamp_micros(({moment} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"
 
 
 def within(sale_date: str, period: tuple[date, date]) -> str:

@@ -27,6 +27,11 @@ def per(value: str, count: str) -> str:
     return amount(f"try_divide({amount(value)}, {count})")
 
 
+def scaled(value: str, numerator: str, denominator: str) -> str:
+    """An amount of at least 0 times a ratio of counts, to the cent. Whole division keeps it exact at any size."""
+    return amount(f"(200 * {value} * {numerator} + {denominator}) DIV (2 * {denominator}) * 0.01")
+
+
 def mean_price(price: str) -> str:
     """Aggregate: the exact mean to the cent. ``avg`` stops at six places first, which can move the cent."""
     return f"cast({per(f'sum({price})', f'count({price})')} AS {PRICE})"

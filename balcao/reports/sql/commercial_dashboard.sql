@@ -8,7 +8,8 @@ FROM (
     UNION ALL SELECT 'sale_count', 'all', 'all', count(*) FROM sales
     UNION ALL SELECT 'units', 'all', 'all', coalesce(sum(quantity), 0)::BIGINT FROM sales
     UNION ALL SELECT 'avg_ticket', 'all', 'all',
-                     ((2000000 * sum(revenue))::BIGINT + count(*)) // (2 * count(*)) * 0.000001 FROM sales
+                     (((2000000 * sum(revenue))::HUGEINT + count(*)) // (2 * count(*)))::DECIMAL(24, 0) * 0.000001
+              FROM sales
     UNION ALL SELECT 'revenue_by_day_channel', sale_date::VARCHAR, shop, sum(revenue)::DECIMAL(18, 2)
               FROM sales GROUP BY sale_date, shop
     UNION ALL SELECT 'revenue_by_channel', shop, 'all', sum(revenue)::DECIMAL(18, 2) FROM sales GROUP BY shop

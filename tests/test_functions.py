@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from balcao.functions import labels, money
-from balcao.functions.calendar import utc_time, weekday_name
+from balcao.functions.calendar import instant, utc_time, weekday_name
 from balcao.functions.expressions import literal_rows, quoted
 from balcao.functions.text import tidy_name
 from balcao.policy import DEFAULT_POLICY, Policy
@@ -53,6 +53,11 @@ def test_time_text_is_read_as_utc(spark):
     assert evaluate(spark, utc_time("x"), "string", expected) == expected
 
 
+def test_instants_ignore_the_clock_changes_of_the_sessions_zone(spark):
+    expected = {datetime(2018, 11, 4, 0, 30): 1541291400, datetime(2018, 11, 4, 1, 30): 1541295000}
+    assert evaluate(spark, f"unix_seconds({instant('x')})", "timestamp_ntz", expected) == expected
+
+
 def test_the_week_starts_on_sunday(spark):
     expected = {datetime(2025, 12, 14, 23, 59, 59): "Domingo", datetime(2025, 12, 13): "Sábado"}
     assert evaluate(spark, weekday_name("x"), "timestamp_ntz", expected) == expected
