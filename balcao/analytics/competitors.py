@@ -1,8 +1,9 @@
 """What competitors asked over time, and how that compares with our catalog and our sales."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from balcao.functions import labels, money
 from balcao.functions.calendar import day
@@ -14,6 +15,7 @@ from balcao.storage.scratch import checkpointed
 from balcao.tables import gold, silver
 
 QUOTE_MOMENT = ("product_id", "competitor", "collected_at")
+TIMELINES_PER_MERGE = 12
 
 
 def quote_moments(raw_quotes: DataFrame) -> DataFrame:
@@ -39,24 +41,40 @@ def price_history(moments: DataFrame) -> DataFrame:
     return spans.selectExpr("*", f"{money.percent_gap('competitor_price', 'previous_price')} AS change_pct")
 
 
-def market_timeline(moments: DataFrame) -> DataFrame:
-    """A product's market after each moment at which it was quoted: how many quotes stand, and the lowest of them."""
-    moments = checkpointed(moments)
-    rivals = moments.groupBy("product_id", "competitor").agg(*named(entered_at="min(collected_at)"))
-    changes = moments.selectExpr("product_id", "collected_at AS since").distinct()
-    questions = lookup(changes, rivals, "product_id", "inner").where("entered_at <= since").drop("entered_at")
-    standing = as_of_join(questions, moments, ["product_id", "competitor"], "since", "collected_at")
-    return (
-        standing.groupBy("product_id", "since")
-        .agg(*named(competitor_count="int(count(*))", lowest="min(struct(competitor_price, competitor))"))
-        .selectExpr(
+def market_timeline(moments: DataFrame, fan_in: int = TIMELINES_PER_MERGE) -> DataFrame:
+    """A product's market after each moment at which it was quoted: how many quotes stand, and the lowest of them.
+
+    This merges the competitors' own timelines. If there are more than ``fan_in``, they are merged in pools of about
+    that many, and the pools in turn, so the work grows only with the logarithm of their number.
+    """
+    census = Observation()
+    timelines = checkpointed(
+        moments.observe(census, *named(competitors="approx_count_distinct(competitor)")).selectExpr(
             "product_id",
-            "since",
-            "competitor_count",
-            "lowest.competitor_price AS market_min",
-            "lowest.competitor AS cheapest_competitor",
+            "competitor AS party",
+            "collected_at AS since",
+            "1 AS competitor_count",
+            "struct(competitor_price AS market_min, competitor AS cheapest_competitor) AS lowest",
         )
     )
+    pools = census.get["competitors"]
+    while (pools := math.ceil(pools / fan_in)) > 1:
+        timelines = checkpointed(_merge_timelines(timelines, pools))
+    return _merge_timelines(timelines, pools=1).selectExpr("product_id", "since", "competitor_count", "lowest.*")
+
+
+def _merge_timelines(timelines: DataFrame, pools: int) -> DataFrame:
+    """One timeline per product and pool of parties: whenever one of them moves, see where each of them stands."""
+    pool = f"pmod(xxhash64(party), {pools}) AS pool"
+    members = timelines.groupBy("product_id", "party").agg(*named(entered_at="min(since)")).selectExpr("*", pool)
+    moves = timelines.selectExpr("product_id", pool, "since AS moment").distinct()
+    questions = lookup(moves, members, ["product_id", "pool"], "inner").where("entered_at <= moment").drop("entered_at")
+    return (
+        as_of_join(questions, timelines, ["product_id", "party"], "moment", "since")
+        .groupBy("product_id", "pool", "moment")
+        .agg(*named(competitor_count="int(sum(competitor_count))", lowest="min(lowest)"))
+        .withColumnsRenamed({"pool": "party", "moment": "since"})
+    )
 
 
 def sales_against_market(sales: DataFrame, moments: DataFrame) -> DataFrame:
@@ -74,11 +92,8 @@ def sales_against_market(sales: DataFrame, moments: DataFrame) -> DataFrame:
 
 def scorecard(quotes: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per competitor and category, from the standing quotes: coverage of our catalog and how often we are undercut."""
-    compared = (
-        quotes.selectExpr("product_id", "competitor", "competitor_price")
-        .selectExpr("*", "min(competitor_price) OVER (PARTITION BY product_id) AS lowest")
-        .join(products, "product_id")
-    )
+    lowest = quotes.groupBy("product_id").agg(*named(lowest="min(competitor_price)"))
+    compared = lookup(lookup(quotes, products, "product_id", "inner"), lowest, "product_id")
     scores = compared.groupBy("competitor", "category").agg(
         *named(
             quoted_products="count(*)",

@@ -1,5 +1,6 @@
-"""Estimates stay within their bounds, and the repeated outlier rule equals its definition."""
+"""Estimates stay within their bounds, and the multi-pass analyses equal brute force."""
 
+import random
 import statistics
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
@@ -7,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from balcao.analytics import queries
+from balcao.analytics.competitors import market_timeline
 from balcao.analytics.estimates import PERCENTILES
 from balcao.analytics.outliers import iterated_outliers
 from balcao.functions.expressions import literal_rows
@@ -83,3 +85,17 @@ def test_iterated_outliers_equal_the_rule_applied_over_and_over(spark, stretch):
     expected = [(category, len(prices), *repeat_three_sigmas(prices)) for category, prices in categories.items()]
     assert expected[0][2] > 10
     assert_same_rows(rows_of(iterated_outliers(sales, stretch=stretch)), expected)
+
+
+@pytest.mark.parametrize("fan_in", [3, 100])
+def test_the_market_timeline_is_exact_for_any_number_of_competitors(spark, fan_in):
+    rng = random.Random(1)
+    quotes = {(rng.choice("ppq"), f"rival{rng.randrange(20)}", rng.randrange(30)): rng.randrange(9) for _ in range(150)}
+    schema = "product_id string, competitor string, collected_at int, competitor_price int"
+    moments = literal_rows(spark, [(*moment, price) for moment, price in quotes.items()], schema)
+
+    expected = set()
+    for product, _, now in quotes:
+        standing = {who: price for (what, who, at), price in sorted(quotes.items()) if what == product and at <= now}
+        expected.add((product, now, len(standing), *min((price, who) for who, price in standing.items())))
+    assert_same_rows(rows_of(market_timeline(moments, fan_in)), expected)
