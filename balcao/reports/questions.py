@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,15 @@ class QuestionError(ValueError):
     """A question cannot be answered from the marts."""
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """A wish for only the first ``count`` rows in a ``direction``, overall or for each value of ``per``."""
+
+    direction: str
+    count: int
+    per: list[str]
+
+
 @dataclass(frozen=True)
 class Reading:
     """What a question asks for. ``conditions`` pairs each SQL condition with the column that it tests."""
@@ -34,8 +44,7 @@ class Reading:
     measures: list[str]
     dimensions: list[str]
     conditions: list[tuple[str, str]]
-    direction: str | None
-    limit: int | None
+    ranking: Ranking | None
 
     @property
     def mart(self) -> TableSpec:
@@ -55,10 +64,14 @@ class Reading:
             clauses.append("WHERE " + " AND ".join(condition for _, condition in self.conditions))
         if self.dimensions:
             clauses.append("GROUP BY ALL")
-        if self.limit:
-            clauses.append(f"ORDER BY {self.measures[0]} {self.direction}, {', '.join(self.dimensions)}")
-            clauses.append(f"LIMIT {self.limit}")
-        return " ".join(clauses)
+        query, ranking = " ".join(clauses), self.ranking
+        if not ranking:
+            return query
+        order = f"ORDER BY {self.measures[0]} {ranking.direction} NULLS LAST, {', '.join(self.dimensions)}"
+        if not ranking.per:
+            return f"{query} {order} LIMIT {ranking.count}"
+        placed = f"SELECT *, row_number() OVER (PARTITION BY {', '.join(ranking.per)} {order}) AS place FROM ({query})"
+        return f"SELECT * EXCEPT (place) FROM ({placed}) WHERE place <= {ranking.count}"
 
 
 class _Text:
@@ -69,11 +82,13 @@ class _Text:
         self.rest = words.plain(self.original)
 
     def take(self, pattern: str, as_written: bool = False) -> Iterator[re.Match]:
+        """Strike out and yield the whole-word matches of a pattern."""
         for match in list(re.finditer(rf"\b(?:{pattern})(?!\w)", self.original if as_written else self.rest)):
             self.rest = self.rest[: match.start()] + " " * len(match[0]) + self.rest[match.end() :]
             yield match
 
-    def take_terms(self, vocabulary: dict[str, object]) -> list[tuple[re.Match, object]]:
+    def take_terms(self, vocabulary: dict[str, Any]) -> list[tuple[re.Match, Any]]:
+        """Strike out the phrases of a vocabulary, and give them with their meanings in the order of the question."""
         found = [(match, meaning) for pattern, meaning in vocabulary.items() for match in self.take(pattern)]
         return sorted(found, key=lambda item: item[0].start())
 
@@ -82,22 +97,29 @@ def read_question(question: str) -> Reading:
     """Interpret a question, or raise ``QuestionError``."""
     text = _Text(question)
     conditions = [*_named_conditions(text), *_date_conditions(text), *_coded_conditions(text)]
-    direction = next((order for pattern, order in words.SUPERLATIVES.items() if re.search(pattern, text.rest)), None)
+    directions = [order for pattern, order in words.SUPERLATIVES.items() if re.search(pattern, text.rest)]
     measures = list(dict.fromkeys(name for _, name in text.take_terms(words.MEASURE_WORDS)))
     subjects = text.take_terms(words.DIMENSION_WORDS)
-    numbers = [int(match[0]) for match in text.take(r"(?<!de )(?<!que )[1-9]\d{0,3}")] if direction else []
-    numbers += [number for _, number in text.take_terms(words.NUMBER_WORDS)] if direction else []
+    ranking = _ranking(text, directions, subjects) if directions else None
 
     if unknown := [word for word in re.findall(r"\w+", text.rest) if word not in words.FILLERS]:
         raise QuestionError(f"not understood in {question!r}: {', '.join(unknown)}")
-    if not (measures or subjects) or (direction and not subjects) or len(numbers) > 1:
-        raise QuestionError(f"{question!r} does not say what to measure, or what to compare")
-
-    limit = None
-    if direction:
-        limit = numbers[0] if numbers else DEFAULT_TOP if words.is_plural(subjects[0][0][0]) else 1
+    if not (measures or subjects):
+        raise QuestionError(f"{question!r} does not say what to measure")
     dimensions = list(dict.fromkeys(name for _, names in subjects for name in names))
-    return Reading(measures or ["revenue"], dimensions, conditions, direction, limit)
+    return Reading(measures or ["revenue"], dimensions, conditions, ranking)
+
+
+def _ranking(text: _Text, directions: list[str], subjects: list[tuple[re.Match, list[str]]]) -> Ranking:
+    """A superlative ranks the subjects, anew for each of those that follow "por" or "cada"."""
+    groups = [subject for subject in subjects if re.search(r"\b(?:por|cada) +$", text.rest[: subject[0].start()])]
+    ranked = [subject for subject in subjects if subject not in groups]
+    counts = [int(match[0]) for match in text.take(r"(?<!de )(?<!que )[1-9]\d{0,2}")]
+    counts += [count for _, count in text.take_terms(words.NUMBER_WORDS)]
+    if not ranked or len(directions) > 1 or len(counts) > 1:
+        raise QuestionError(f"{text.original!r} does not say clearly what to measure and rank")
+    usual_count = DEFAULT_TOP if words.is_plural(ranked[0][0].group()) else 1
+    return Ranking(directions[0], counts[0] if counts else usual_count, [name for _, names in groups for name in names])
 
 
 def _named_conditions(text: _Text) -> Iterator[tuple[str, str]]:
@@ -119,9 +141,9 @@ def _date_conditions(text: _Text) -> Iterator[tuple[str, str]]:
         + (f" AND year(sale_date) = {match[2]}" if match[2] else "")
         for match in text.take(rf"(?:mes de )?({'|'.join(words.MONTHS)})(?: de (\d{{4}}))?(?! a )")
     ]
-    periods = months + [f"year(sale_date) = {match[1]}" for match in text.take(r"(?:em|no ano de) (\d{4})")]
-    if periods:
-        yield "sale_date", f"({' OR '.join(periods)})"
+    years = [f"year(sale_date) = {match[1]}" for match in text.take(r"(?:em|no ano de) (\d{4})")]
+    for alternatives in filter(None, (months, years)):
+        yield "sale_date", f"({' OR '.join(alternatives)})"
 
 
 def _date(day_of_month: str, month: str, year: str) -> str:
@@ -132,6 +154,7 @@ def _date(day_of_month: str, month: str, year: str) -> str:
 
 
 def _coded_conditions(text: _Text) -> Iterator[tuple[str, str]]:
+    yield from (condition for _, condition in text.take_terms(words.CONDITION_WORDS))
     values: dict[str, list[str]] = {}
     for _, (column, value) in text.take_terms(words.FILTER_WORDS):
         values.setdefault(column, []).append(value)

@@ -108,6 +108,12 @@ FILTER_WORDS = {
     **{f"(?:regi(?:ao|oes) )?{plain(region)}": ("region", region) for region in STATES_BY_REGION},
     **{f"{plain(weekday)}s?(?:-feiras?)?(?! m[ae])": ("weekday", weekday) for weekday in WEEKDAYS},
 }
+CONDITION_WORDS = {
+    "nunca compr(?:ou|aram)|sem compras": ("first_purchase", "first_purchase IS NULL"),
+    "nunca (?:foram |foi )?vendidos?|nunca vende(?:u|ram)|sem vendas": ("avg_price", "avg_price IS NULL"),
+    "(?:d(?:e|os) produtos )?nao cadastrados?": ("product_listed", "NOT product_listed"),
+    "(?:precos?|cotac(?:ao|oes)) suspeit[oa]s?": ("has_suspicious_quote", "has_suspicious_quote"),
+}
 NAMED_FILTERS = {"categoria": "category", "marca": "brand"}
 
 MONTHS = "janeiro fevereiro marco abril maio junho julho agosto setembro outubro novembro dezembro".split()

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark records only mean block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Observed counts arrive over the listener bus, which drops events when a large job fills it.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh or a micro-batch generates more than the 100 classes that Spark keeps by default, and each stream's
     # own class loader would compile them all again.

@@ -54,7 +54,8 @@ class VipPromotions(MergingJob):
     """Keeps running totals, and walks through a customer's sales in order only in the batch that crosses the line.
 
     A promotion is written once. Only a file that overtakes earlier ones can make the job correct it. The totals start
-    from the load that is current when the job first runs, and carry on from there.
+    from the load that is current when the job first runs, and carry on from there. A sale that silver has at the
+    start of a run does not count, so let this job see a delivery before it is merged into silver.
     """
 
     name = "vip_promotions"

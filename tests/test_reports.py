@@ -77,6 +77,12 @@ ANSWERS = {
     "Que produtos estão mais caros do que todos os concorrentes?": (
         "SELECT product_id, product_name, revenue FROM gold_price_position WHERE our_price > competitor_max"
     ),
+    "Qual o produto mais vendido em cada categoria?": (
+        "SELECT product_id, product_name, category, sum(quantity) AS units FROM detail GROUP BY 1, 2, 3"
+        " QUALIFY row_number() OVER (PARTITION BY category ORDER BY units DESC, product_id) = 1"
+    ),
+    "Quantos clientes nunca compraram?": "SELECT count(*) FROM gold_customer_segments WHERE sale_count = 0",
+    "Qual a receita de produtos não cadastrados?": "SELECT sum(revenue) FROM detail WHERE NOT product_listed",
     "Quantos produtos temos por categoria?": "SELECT category, count(*) FROM silver_products GROUP BY 1",
 }
 
@@ -97,6 +103,7 @@ def test_questions_get_the_answer_of_hand_written_sql(published, marts, question
         ("Clientes com mais de 10 compras", "10"),
         ("Qual a receita suspeita por marca?", "no mart"),
         ("Receita em 31/11/2025", "not a date"),
+        ("Qual o produto com maior receita e menor ticket?", "rank"),
         ("Qual é o melhor?", "what to measure"),
     ],
 )

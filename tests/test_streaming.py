@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from balcao.plans.views import open_tables
 from balcao.sources.exports import SALES_FEED
 from balcao.streaming import alerts, hourly, ingest, promotions, quotes
-from balcao.streaming.replay import deliveries
+from balcao.streaming.replay import deliveries, replay
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -23,6 +23,7 @@ from tests.support import (
     read_records,
     rows_of,
     sale,
+    settings,
     write_exports,
 )
 
@@ -83,6 +84,12 @@ def test_shuffled_files_and_a_crash_between_writes(spark, namespace, published,
         assert rows_of(namespace.read(spec), *spec.key) == in_order(expected)
 
 
+def test_a_job_gives_the_same_result_when_nothing_is_small_enough_to_broadcast(spark, namespace, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        result = replay(ingest.SilverSales(namespace, open_tables(spark, awkward)), awkward, runs=3)
+        assert_matches_sql(result, "stream_silver_sales", awkward)
+
+
 def test_bronze_holds_each_record_once_when_a_batch_is_redone(spark, namespace, awkward, tmp_path):
     landing, job = str(tmp_path / "landing"), ingest.BronzeIngest(namespace, open_tables(spark, awkward))
     first, *others = shuffled_thirds(awkward, SALES_FEED)
