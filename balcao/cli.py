@@ -96,6 +96,13 @@ def _show(rows: DataFrame, limit: int = REPORT_ROWS) -> None:
     rows.show(limit, truncate=False)
 
 
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows, args.rows)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the four exports into bronze."""
     namespace = _namespace(spark, args)
@@ -163,18 +170,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.namespace and "target" in accepted:
         options["target"] = _namespace(spark, args)
 
-    rows = query(spark, args.source or _namespace(spark, args).location, **options)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows, args.rows)
+    _deliver(query(spark, args.source or _namespace(spark, args).location, **options), args)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a business question in Portuguese from the published marts."""
     query, rows = answer(args.question, _namespace(spark, args).read)
     print(query)
-    _show(rows)
+    _deliver(rows, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -218,13 +221,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     for field in fields(Filters)[1:]:
         sub.add_argument(_option(field.name), nargs="+")
-    sub.add_argument("--output", help="write all rows to this new Parquet folder")
-    sub.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+    _add_output_options(sub)
 
-    command("ask", _ask).add_argument("question")
+    sub = command("ask", _ask)
+    sub.add_argument("question")
+    _add_output_options(sub)
     return parser
 
 
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write all rows to this new Parquet folder")
+    command.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+
+
 def _option(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 

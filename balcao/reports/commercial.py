@@ -1,6 +1,6 @@
 """Reports on what sold, when and where."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,11 @@ _SALE_TERMS = {"revenue": "revenue", "sale_count": "1L", "units": "quantity"}
 _RESUMMED = {"sale_count": "sum(sale_count)", "units": "sum(units)", "revenue": money.total("revenue")}
 
 
+def sales_by(detail: DataFrame, dimensions: Sequence[str], *names: str, filters: Filters = NO_FILTERS) -> DataFrame:
+    """The named sales measures at any grain, under any filters."""
+    return detail.where(filters.condition()).groupBy(*dimensions).agg(*measures(*names))
+
+
 def commercial_dashboard(detail: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """The sales counters, and revenue by day, channel, hour and category, under a period and channel filter."""
     dimensions = ["sale_date", "channel", "hour", "category"]
@@ -98,14 +103,10 @@ def suspicious_revenue_by_day(sales: DataFrame) -> DataFrame:
 
 def revenue_by_region_category(detail: DataFrame) -> DataFrame:
     """Each category's revenue, share and rank within each region. Unregistered buyers form the null region."""
-    return (
-        detail.groupBy("region", "category")
-        .agg(*measures("sale_count", "revenue"))
-        .selectExpr(
-            "*",
-            f"{money.ratio('revenue', 'sum(revenue) OVER (PARTITION BY region)')} AS share_of_region",
-            "bigint(row_number() OVER (PARTITION BY region ORDER BY revenue DESC, category)) AS rank_in_region",
-        )
+    return sales_by(detail, ["region", "category"], "sale_count", "revenue").selectExpr(
+        "*",
+        f"{money.ratio('revenue', 'sum(revenue) OVER (PARTITION BY region)')} AS share_of_region",
+        "bigint(row_number() OVER (PARTITION BY region ORDER BY revenue DESC, category)) AS rank_in_region",
     )
 
 
@@ -142,7 +143,7 @@ def metric_cube(detail: DataFrame) -> DataFrame:
     so buyers add up across those two. Only channel and category are rolled up per customer, after the sales have been
     totalled; region and segment are rolled up from the handful of rows that remain.
     """
-    purchases = detail.groupBy("customer_id", *CUBE_DIMENSIONS).agg(*measures(*_RESUMMED))
+    purchases = sales_by(detail, ["customer_id", *CUBE_DIMENSIONS], *_RESUMMED)
     per_buyer = _roll_up(purchases, "channel", "category", keeping=["customer_id", "region", "segment"], sums=_RESUMMED)
     settled = ["channel", "category", "by_channel", "by_category"]
     counted = per_buyer.groupBy(*settled, "region", "segment").agg(*named(**_RESUMMED, buyers="count(*)"))
