@@ -1,5 +1,6 @@
 """Business formulas as Spark SQL expressions.
 
 Each function takes and returns expression text, for use in ``selectExpr``, ``where`` or ``expressions.named``.
-All of them are made of Spark's built-in functions.
+All of them are made of Spark's built-in functions. Text reaches the JVM in one call, where a ``Column`` takes several
+per operator; in a short query or a micro-batch that difference is seconds.
 """

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.analytics.customers import buyer_profiles
 from balcao.functions.calendar import day
+from balcao.functions.expressions import literal_rows
 from balcao.models import categories, churn, clusters, forecast, recommendations
 from balcao.models.evaluation import report_quality
 from balcao.plans.views import open_tables
 from balcao.policy import EXPORT_DATE
+from balcao.session import together
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 
@@ -45,10 +47,14 @@ def product_recommendations(
     tables, target = open_tables(spark, folder).for_many_passes(), target or Namespace.scratch(spark)
     owned = checkpointed(recommendations.ownership(tables.sales.where(f"sale_date <= {day(as_of)}"), tables.products))
     shelves = target.store(recommendations.SHELVES, recommendations.fit_shelves(owned))
-    recommended = target.store(recommendations.RECOMMENDATIONS, recommendations.recommend(owned, shelves))
-    baseline = recommendations.recommend(owned, shelves, favourites=0)
     later_sales = tables.sales.where(f"sale_date > {day(as_of)}")
-    report_quality(target, "recommendation", recommendations.recommendation_quality(recommended, baseline, later_sales))
+    recommended, baseline_hits = together(
+        spark,
+        lambda: target.store(recommendations.RECOMMENDATIONS, recommendations.recommend(owned, shelves)),
+        lambda: recommendations.count_hits(recommendations.recommend(owned, shelves, favourites=0), later_sales),
+    )
+    hits = [(recommendations.count_hits(recommended, later_sales), baseline_hits)]
+    report_quality(target, "recommendation", literal_rows(spark, hits, "hits bigint, baseline_hits bigint"))
     return recommended
 
 

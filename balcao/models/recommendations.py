@@ -107,9 +107,7 @@ def recommend(
     )
 
 
-def recommendation_quality(recommended: DataFrame, baseline: DataFrame, later_sales: DataFrame) -> DataFrame:
-    """How many recommendations, and how many of the baseline's, the customer went on to buy."""
-    both = recommended.selectExpr("*", "true AS ours").unionByName(baseline.selectExpr("*", "false AS ours"))
+def count_hits(recommended: DataFrame, later_sales: DataFrame) -> int:
+    """How many of the recommendations the customer went on to buy."""
     purchase = ["customer_id", "product_id"]
-    hits = both.join(later_sales.select(*purchase).distinct(), purchase, "left_semi")
-    return hits.selectExpr("count_if(ours) AS hits", "count_if(NOT ours) AS baseline_hits")
+    return recommended.join(later_sales.select(*purchase).distinct(), purchase, "left_semi").count()

@@ -22,7 +22,12 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class OrderedColumn:
-    """A window function in four parts, each a SQL template."""
+    """A window function in four parts, each a SQL template.
+
+    ``in_slice`` is the function as if the slice were the whole group, and gives ``{own}``. ``slice_summary`` condenses
+    a slice into ``{summary}``. ``from_other_slices`` is a window over those summaries, and gives ``{carried}``.
+    ``combined`` is the result; its ``{carried}`` is null where a group fits in one slice.
+    """
 
     in_slice: str
     slice_summary: str
@@ -76,6 +81,7 @@ def following(value: str) -> OrderedColumn:
 
 
 def _neighbour(value: str, shift: str, edge: str) -> OrderedColumn:
+    """The value is boxed, to tell a neighbour whose value is null from the edge of the slice."""
     boxed = f"named_struct('value', {value})"
     return OrderedColumn(
         f"{shift}({boxed}) OVER ({{window}})",

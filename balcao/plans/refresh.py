@@ -247,7 +247,7 @@ def _with_inputs(targets: Iterable[TableSpec]) -> list[TableSpec]:
 def _rule_counts(entity: silver.Entity, severity: str, rules: Rules, tally: dict[str, Any]) -> list[list[Any]]:
     for name in rules.conditions:
         if tally[name]:
-            log.info("%s: %d of %d rows break %s", entity.table.name, tally[name], tally["checked_rows"], name)
+            log.warning("%s: %d of %d rows break %s", entity.table.name, tally[name], tally["checked_rows"], name)
     return [[name, severity, tally["checked_rows"], tally[name]] for name in rules.conditions]
 
 

@@ -37,7 +37,7 @@ _RANKING_OF = {specs.GOLD_CUSTOMER_SEGMENTS: gold.rank_customers, specs.GOLD_PRO
 
 
 class ExportViews:
-    """Every table as a lazy function of a folder of exports."""
+    """Every table worked out, when asked for, from a folder of exports."""
 
     _sales_are_stored = False
 
@@ -67,7 +67,9 @@ class ExportViews:
         if self._sales_are_stored:
             return self
         views = ExportViews(self.spark, self.folder, self.policy)
-        views._raw, views._accepted_sales, views._sales_are_stored = self._raw, checkpointed(self._accepted_sales), True
+        views._raw = self._raw
+        views._accepted_sales = checkpointed(self._accepted_sales)
+        views._sales_are_stored = True
         return views
 
     def reusable(self, view: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ class ExportViews:
 
     @cached_property
     def sales_detail(self) -> DataFrame:
-        """``product_sales`` with the buyer's attributes."""
+        """``product_sales`` with the buyer's attributes. The segments need all sales first, so this view runs jobs."""
         views = self.for_many_passes()
         buyers = measured(views.segments.selectExpr(*gold.BUYER_COLUMNS))
         return gold.with_customer(views.product_sales, buyers, like=self.sale_keys)
