@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import with_columns
-from balcao.operators.joins import lookup
+from balcao.operators.joins import salted_lookup
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
 from balcao.tables import silver, specs
@@ -16,8 +16,9 @@ def repair_listing_flags(namespace: Namespace) -> DataFrame:
     """
     sales = namespace.table(specs.SILVER_SALES)
     fed_products = namespace.table(specs.SILVER_PRODUCTS).state().where("record_id IS NOT NULL")
+    listing_times = fed_products.selectExpr("product_id", "created_at")
     reflagged = with_columns(
-        lookup(sales.state(), fed_products.selectExpr("product_id", "created_at"), "product_id", "inner"),
+        salted_lookup(sales.state(), listing_times, "product_id", "sale_id", "inner"),
         was_listed="product_listed",
         was_before_listing="sold_before_listing",
         **silver.LISTING_FLAGS,

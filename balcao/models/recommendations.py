@@ -8,7 +8,7 @@ win, so each customer is scored on a few dozen products and never against the ca
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import named, quoted
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, salted_lookup
 from balcao.operators.ordered import group_total, over_order, position
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import COUNT, INT, REAL, TEXT, columns
@@ -52,7 +52,8 @@ _ON_SHELVES = f"explode(array_compact(array({quoted(WHOLE_SHOP)}, 'category:' ||
 def ownership(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Who has bought which catalog product, with its category."""
     bought = sales.selectExpr("customer_id", "product_id").distinct()
-    return lookup(bought, products.selectExpr("product_id", "category"), "product_id", "inner")
+    catalog = products.selectExpr("product_id", "category")
+    return salted_lookup(bought, catalog, "product_id", "customer_id", "inner", like=sales)
 
 
 def fit_shelves(owned: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from balcao.functions.expressions import named
+from balcao.operators.dedupe import displacing_rows
 from balcao.operators.joins import lookup, salted_lookup
 from balcao.operators.ordered import rank_by
 from balcao.plans.views import ExportViews
@@ -74,6 +75,12 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_sample):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_merge_also_drops_copies_before_its_only_shuffle(spark, hot_facts):
+    plan = final_plan(displacing_rows(hot_facts.where("k = '1'"), hot_facts, ["k"], ["id"]))
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_the_outlier_limit_reuses_the_shuffle_of_the_sales(spark, small_sample):
     daily = ExportViews(spark, small_sample).daily_sales
     daily.collect()

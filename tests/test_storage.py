@@ -81,6 +81,20 @@ def test_upserts_and_removals_survive_both_kinds_of_compaction(spark, namespace,
         assert len(table.version().changes) < 3
 
 
+def test_merges_report_what_they_displaced_and_stay_readable_in_the_catalog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
+    table = Namespace.named(spark, "merged", str(tmp_path)).table(STOCK)
+    for incoming, displaced, current in [
+        ({"a": 1, "b": 5}, {"a": None, "b": None}, {"a": 1, "b": 5}),
+        ({"a": 2, "b": 4}, {"a": 1}, {"a": 2, "b": 5}),
+        ({"a": 3, "c": 1}, {"a": 2, "c": None}, {"a": 3, "b": 5, "c": 1}),
+        ({"a": 3}, {}, {"a": 3, "b": 5, "c": 1}),
+    ]:
+        changes = table.merge(stock(spark, **incoming), ["units DESC"])
+        assert mapping(changes, "product_id", "previous.units") == displaced
+        assert mapping(spark.table("merged.stock"), "product_id", "units") == current
+
+
 def test_an_upsert_writes_only_its_own_rows(spark, namespace):
     table = namespace.table(STOCK)
     table.replace(stock(spark, a=1, b=1, c=1), {"load": "x"})
