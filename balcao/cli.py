@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -239,4 +240,6 @@ def _option(name: str) -> str:
 
 
 def _number(text: str) -> Decimal:
-    return Decimal(str(float(text)))
+    if not re.fullmatch(r"\d+(\.\d+)?", text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a plain number such as 1500 or 0.6")
+    return Decimal(text)

@@ -28,8 +28,8 @@ class Policy:
             raise ValueError("top_tier_from must not exceed vip_from")
 
     def to_text(self) -> dict[str, str]:
-        """The limits as text, for storing beside the tables."""
-        return {name: str(value) for name, value in asdict(self).items()}
+        """The limits as text, for storing beside the tables. Equal limits give the same text."""
+        return {name: f"{Decimal(str(value)).normalize():f}" for name, value in asdict(self).items()}
 
     @classmethod
     def from_text(cls, limits: Mapping[str, str]) -> Self:

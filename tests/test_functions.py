@@ -112,5 +112,6 @@ def test_quoted_text_comes_back_unchanged(spark, text):
 def test_a_policy_survives_storage_and_rejects_crossed_thresholds():
     policy = Policy(vip_from=Decimal("30000.50"))
     assert Policy.from_text(policy.to_text()) == policy
+    assert Policy(vip_from=Decimal("22000.00")).to_text() == DEFAULT_POLICY.to_text()
     with pytest.raises(ValueError, match="top_tier_from"):
         Policy(vip_from=Decimal(1))
