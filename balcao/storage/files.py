@@ -47,10 +47,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all. An existing file is an error."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """``create_text`` for any content."""
         draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
