@@ -5,6 +5,7 @@ map into memory, and Spark can cut and hash it without touching each id.
 """
 
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse, islice
@@ -100,24 +101,19 @@ def id_array(ids: Column | str) -> Column:
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> Encoder:
     """The library's encoder for a tokenizer file's content; word by word, if spaces only separate its words."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_each(texts: list[str]) -> list[bytes]:
-        return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes() for text in texts]
-
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), 256):
-            some = words[first : first + 256]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID).tobytes()
-            edges = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID.itemsize).tolist()
-            yield from (ids[start:stop] for start, stop in zip(edges, edges[1:]))
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
     marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
     spaced_tokens = any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values())
     if not marks_word_ends or spaced_tokens or encode_each([" a  b . "]) != [b"".join(encode_each(["a", "b", "."]))]:
         return encode_each
-    memory = WordMemory(encode_words)
+    memory = WordMemory(encode_each)
     return lambda texts: memory.encode([text.split(" ") for text in texts])
