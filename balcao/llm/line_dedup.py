@@ -19,17 +19,21 @@ from balcao.llm.runtime import side_table, stored
 from balcao.operators.joins import join_nulls_too, lookup
 
 THRESHOLD = 0.8
-# Words are counted in this many hashed counters, which bounds what every task must hold of their frequencies.
+# Words are counted in a counter chosen by this many bits of their hash, which bounds what every task must hold.
 # Words that share a counter seem less rare than they are; that costs candidates and never changes the result.
-COUNTERS = 1 << 20
+COUNTER_BITS = 19
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_POSTING = ["word", "line", "size", "position", "bitmap"]
-# A bitmap says little about long lines, so they must share one more prefix word for every so many words.
+_POSTING = ["word", "line", "size", "position", "bitmap", "half_bitmap"]
+# One bitmap says little about long lines. They get a second one of half their words, and must share one more prefix
+# word for every so many words.
+_LONG_LINE = 64
 _WORDS_PER_EXTRA_MATCH = 64
+# The sort keys of words that occur a thousand times or more start here.
+_CROWDED_WORDS = 20 << 56
 
 
-def dedupe_lines(documents: DataFrame, threshold: float = THRESHOLD, counters: int = COUNTERS) -> DataFrame:
+def dedupe_lines(documents: DataFrame, threshold: float = THRESHOLD, counter_bits: int = COUNTER_BITS) -> DataFrame:
     """``documents`` without each line of ``text`` that has a similarity of ``threshold`` or more to any earlier line.
 
     Lines end at line feeds, and words at spaces, tabs and carriage returns; case matters. Earlier means a smaller
@@ -41,11 +45,11 @@ def dedupe_lines(documents: DataFrame, threshold: float = THRESHOLD, counters: i
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rule = _Rule(threshold)
+    rule, counters = _Rule(threshold), 1 << counter_bits
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("row"))
     firsts = stored(_first_of_each_set(keyed, _rarities(documents, counters), counters, rule))
     kept = (
-        firsts.join(_later_matches(keyed, firsts, rule), "line", "left_anti")
+        firsts.join(side_table(_later_matches(keyed, firsts, rule), "24"), "line", "left_anti")
         .groupBy(*_DOCUMENT)
         .agg(*named(numbers="sort_array(collect_list(number))"))
     )
@@ -76,42 +80,54 @@ class _Rule:
         missing = f"bigint({size}) * {self._under - self._over} DIV {self._under}"
         return f"int({missing} + 1 + {size} DIV {_WORDS_PER_EXTRA_MATCH})"
 
+    def in_position(self) -> str:
+        """The positional filter: enough words follow the shared one in both lines."""
+        return f"least(a.size - a.position, b.size - b.position) + {self.prefix_matches} > {self._overlap}"
+
     def may_match(self) -> str:
-        """The bitmap, length and positional filters. Each word in only one of two sets flips one bit between them."""
+        """The prefix, bitmap and length filters. Each word in only one of two sets flips one bit between them."""
         over, under = self._over, self._under
+        whole, half = "a.bitmap ^ b.bitmap", "a.half_bitmap ^ b.half_bitmap"
+        few_enough = f"* {under + over}L <= (bigint(a.size) + b.size) * {under - over}"
         return f"""
             a.word = b.word
-            AND bit_count(a.bitmap ^ b.bitmap) * {under + over}L <= (bigint(a.size) + b.size) * {under - over}
+            AND bit_count({whole}) {few_enough}
+            AND coalesce(bit_count({half}) + bit_count({whole} ^ {half}), 0) {few_enough}
             AND a.size * {under}L >= b.size * {over}L AND b.size * {under}L >= a.size * {over}L
-            AND least(a.size - a.position, b.size - b.position) + {self.prefix_matches} > {self._overlap}
         """
 
     def matches(self, shared: str, sizes: str) -> str:
         return f"{shared} * {self._over + self._under}L >= {sizes} * {self._over}L"
 
 
-def _split(text: str, separators: str = "\t\r") -> str:
-    """Words, and empty strings between adjacent separators. Splitting at one character needs no regular expression."""
-    for separator in separators:
-        text = f"replace({text}, char({ord(separator)}), ' ')"
-    return f"split({text}, ' ')"
+def _split(line: str) -> str:
+    """Words, and empty strings between adjacent spaces. Splitting at one character needs no regular expression."""
+    return f"split({line}, ' ')"
+
+
+def _spaced(text: str) -> str:
+    """Text with a space for each tab and carriage return."""
+    replaced = rf"replace(replace({text}, '\t', ' '), '\r', ' ')"
+    return rf"if(contains({text}, '\t') OR contains({text}, '\r'), {replaced}, {text})"
 
 
 def _rarities(documents: DataFrame, counters: int) -> DataFrame:
     """One row with an array that gives each counter's number of words in the corpus, on a logarithmic scale."""
-    words = documents.selectExpr(f"explode({_split('text', '\t\r\n')}) AS word")
-    hits = words.selectExpr(f"pmod(xxhash64(word), {counters}) AS id").union(documents.sparkSession.range(counters))
+    one_line = rf"replace({_spaced('text')}, '\n', ' ')"
+    words = documents.selectExpr(f"explode({_split(one_line)}) AS word")
+    hits = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id").union(documents.sparkSession.range(counters))
     levels = hits.groupBy("id").agg(*named(level="bigint(2 * log2(count(*)))"))
-    return stored(levels.selectExpr("transform(sort_array(collect_list(id * 128 + level)), x -> tinyint(x % 128)) AS levels"))
+    in_order = "transform(sort_array(collect_list(id * 128 + level)), entry -> tinyint(entry % 128))"
+    return stored(levels.selectExpr(f"{in_order} AS levels"))
 
 
 def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rule: _Rule) -> DataFrame:
     """Lines without words, and the first line with each set of words: its place, ``size``, ``prefix`` and ``bitmap``."""
     # A word's sort key has its counter's level in the top byte, above its hash.
     hashes = f"array_remove(array_distinct(transform({_split('content')}, word -> xxhash64(word))), xxhash64(''))"
-    key = f"shiftleft(bigint(levels[int(pmod(hash, {counters}))]), 56) | shiftrightunsigned(hash, 8)"
+    key = f"shiftleft(bigint(levels[int(hash & {counters - 1}L)]), 56) | shiftrightunsigned(hash, 8)"
     lines = (
-        keyed.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (number, content)")
+        keyed.selectExpr(*_DOCUMENT, rf"posexplode(split({_spaced('text')}, '\n')) AS (number, content)")
         .withColumn("levels", rarities.scalar())
         .selectExpr(*_DOCUMENT, "number", f"sort_array(transform({hashes}, hash -> {key})) AS words")
         .selectExpr(
@@ -119,7 +135,8 @@ def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rul
             "number",
             "size(words) AS size",
             f"slice(words, 1, {rule.prefix_length('size(words)')}) AS prefix",
-            "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63))) AS bitmap",
+            f"{_bitmap('1L')} AS bitmap",
+            f"if(size(words) > {_LONG_LINE}, {_bitmap('shiftright(word, 6) & 1')}, NULL) AS half_bitmap",
             "if(size(words) > 0, xxhash64(words), xxhash64(doc_id, text_hash, number)) AS digest",
         )
     )
@@ -128,20 +145,27 @@ def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rul
     return firsts.drop("place", "digest").withColumn("line", F.monotonically_increasing_id())
 
 
+def _bitmap(counts: str) -> str:
+    """64 bits, one of which is flipped for each of the ``words`` that ``counts``."""
+    return f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({counts}, int(word & 63)))"
+
+
 def _later_matches(keyed: DataFrame, firsts: DataFrame, rule: _Rule) -> DataFrame:
     """Each ``line`` of ``firsts`` that is similar to an earlier one."""
-    postings = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)").select(*_POSTING)
+    # With no nulls to filter, the two sides of the join are the same and share one shuffle.
+    exploded = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)")
+    postings = exploded.select(*_POSTING).fillna(0, _POSTING[:-1])
     # A semi join stops at the first partner, so it finds the few postings that matter without listing any pair.
-    partnered = postings.alias("a").join(
-        postings.alias("b"), F.expr(f"{rule.may_match()} AND a.line != b.line"), "left_semi"
-    )
+    # In a crowded list it is let off the positional filter, or each of many near copies would try all the others.
+    partners = f"{rule.may_match()} AND a.line != b.line AND ({rule.in_position()} OR a.word >= {_CROWDED_WORDS})"
+    partnered = postings.alias("a").join(postings.alias("b"), F.expr(partners), "left_semi")
     places = firsts.selectExpr("line", "struct(doc_id IS NULL AS unnumbered, doc_id, text_hash, number) AS place")
     suspects = stored(partnered.join(places, "line"))
 
     wanted = suspects.select("place.*", "line").distinct().groupBy(*_DOCUMENT)
     located = _with_lines(keyed, wanted.agg(*named(numbers="collect_list(struct(number, line))")), "inner")
     picked = "transform(numbers, wanted -> struct(wanted.line, lines[wanted.number] AS content))"
-    contents = stored(located.selectExpr(f"inline_outer({picked})"))
+    contents = stored(located.selectExpr(f"inline_outer({picked})").withColumn("content", F.expr(_spaced("content"))))
 
     leaders = suspects.groupBy("word").agg(*named(first=f"min(struct(place, {', '.join(_POSTING)}))")).select("first.*")
     settled = stored(_verified(suspects, leaders, contents, rule))
@@ -152,7 +176,7 @@ def _verified(later: DataFrame, earlier: DataFrame, contents: DataFrame, rule: _
     """Each ``line`` among the postings ``later`` that is similar to a line before it among the postings ``earlier``."""
     candidates = (
         later.alias("a")
-        .join(earlier.alias("b"), F.expr(f"{rule.may_match()} AND b.place < a.place"))
+        .join(earlier.alias("b"), F.expr(f"{rule.may_match()} AND {rule.in_position()} AND b.place < a.place"))
         .groupBy(*named(line="a.line", other="b.line", sizes="bigint(a.size) + b.size", needed=rule.prefix_matches))
         .count()
         .where("count >= needed")
