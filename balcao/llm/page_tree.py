@@ -108,7 +108,8 @@ class _Builder:
         if tag in ("html", "head", "body"):
             return
         kind = _kind(tag, attributes)
-        inline = tag in INLINE or tag in UNSEEN
+        embedded = self._stack[-1].muted and any(outer.tag in UNSEEN for outer in self._stack)
+        inline = tag in INLINE or tag in UNSEEN or embedded
         if tag in VOID or inline and attributes.endswith(("'/", '"/', " /")):
             self.text(" " if tag in ("br", "hr") else "")
             return

@@ -145,7 +145,7 @@ class Wrapper:
         return known > (0.5 if own and own[0].marked == 2 else 0.95) * sum(len(block.text) for block in own)
 
     def _main_region(self, blocks: list[Block]) -> Slot:
-        """The innermost container that holds most of the varying text, and the headlines if there are any."""
+        """The innermost container that holds most of the varying text and the headlines, and has no prose beside it."""
         in_slot, characters, headlines = Counter(), Counter(), Counter()
         for block in blocks:
             in_slot[block.slot] += len(block.text)
@@ -157,7 +157,8 @@ class Wrapper:
         while blocks:
             inner = max(region.children, key=characters.__getitem__)
             holds_most = characters[inner] >= MAIN_REGION_SHARE * characters[self._root]
-            if inner.kind is TEXT or not holds_most or headlines[inner] < headlines[region]:
+            beside_prose = any(characters[slot] for slot in region.children if slot.kind.tag in PROSE | {TEXT.tag})
+            if beside_prose or not holds_most or headlines[inner] < headlines[region]:
                 break
             region = inner
         while region.parent and region.kind.tag not in ("div", "section", "main", "td"):
