@@ -1,13 +1,17 @@
 """A second statement of each exact query, in DuckDB's SQL, to check Spark's results against.
 
 Each package keeps these definitions in its ``sql`` folder, one file per result. A file may select from the exports,
-the feeds, and any other file by its name.
+the feeds, and any other file by its name. With ``later_`` before it, a name stands for the same definition over the
+next exports; with ``merged_``, over the clean tables once the feeds are merged.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_TABLE = re.compile(r"(?<=\bFROM |\bJOIN )\w+")
+_VARIANTS = ("later_", "merged_")
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -20,11 +24,27 @@ def statement(name: str) -> str:
     ordered: dict[str, str] = {}
 
     def include(current: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[current]):
-            if used in definitions() and used not in ordered:
+        for used in _TABLE.findall(_text(current)):
+            if used not in ordered and _text(used):
                 include(used)
-        ordered[current] = definitions()[current]
+        ordered[current] = _text(current)
 
     include(name)
     steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in ordered.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _text(name: str) -> str | None:
+    for prefix in _VARIANTS:
+        if name not in definitions() and (plain := definitions().get(name.removeprefix(prefix))):
+            return _TABLE.sub(lambda table, prefix=prefix: _variant(prefix, table[0]), plain)
+    return definitions().get(name)
+
+
+@cache
+def _variant(prefix: str, name: str) -> str:
+    """What a table is called under a prefix. One that reads nothing with a variant of its own keeps its name."""
+    if prefix == "later_" and name.startswith("raw_"):
+        return prefix + name.removeprefix("raw_")
+    differs = any(_variant(prefix, used) != used for used in _TABLE.findall(definitions().get(name, "")))
+    return prefix + name if differs or prefix + name in definitions() else name

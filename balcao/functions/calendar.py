@@ -1,8 +1,11 @@
 """Calendar parts and time parsing. Times are UTC without a zone, so the session's zone never matters."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from balcao.functions.expressions import quoted, quoted_list
+from pyspark.sql import DataFrame, SparkSession
+
+from balcao.functions.expressions import literal_rows, quoted, quoted_list
 
 # Portuguese weekday names, Sunday first, as Spark's dayofweek numbers them.
 WEEKDAYS = ("Domingo", "Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado")
@@ -19,6 +22,11 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def dates(spark: SparkSession, days: Iterable[str]) -> DataFrame:
+    """One ``sale_date`` for each ISO date in ``days``."""
+    return literal_rows(spark, zip(days), "day string").selectExpr("try_cast(day AS date) AS sale_date")
+
+
 def instant(moment: str) -> str:
     """A UTC time as Spark's zoned timestamp, which watermarks and epoch arithmetic need."""
     return f"timestamp_micros(({moment} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"

@@ -49,8 +49,13 @@ def segment(revenue: str, policy: Policy) -> str:
 
 def price_class(ours: str, lowest: str, mean: str, highest: str) -> str:
     """Our price against the range of the quotes or, inside that range, against their mean."""
-    inside = f"elt(int(sign({ours} - {mean})) + 2, '{BELOW_AVERAGE}', '{AT_AVERAGE}', '{ABOVE_AVERAGE}')"
-    return f"CASE WHEN {ours} > {highest} THEN '{DEAREST}' WHEN {ours} < {lowest} THEN '{CHEAPEST}' ELSE {inside} END"
+    return f"""CASE
+        WHEN {ours} > {highest} THEN '{DEAREST}'
+        WHEN {ours} < {lowest} THEN '{CHEAPEST}'
+        WHEN {ours} > {mean} THEN '{ABOVE_AVERAGE}'
+        WHEN {ours} < {mean} THEN '{BELOW_AVERAGE}'
+        ELSE '{AT_AVERAGE}'
+    END"""
 
 
 def is_low_quote(quote: str, ours: str, policy: Policy) -> str:

@@ -9,8 +9,7 @@ HONORIFICS = ("Sr", "Sra", "Srta", "Dr", "Dra")
 def tidy_name(name: str) -> str:
     """A person's name without one leading honorific, with each space-separated word capitalised."""
     honorific = quoted(rf"^(?:{'|'.join(HONORIFICS)})\.\s+")
-    words = f"split(regexp_replace({name}, {honorific}, ''), ' ')"
-    return f"array_join(transform({words}, word -> upper(left(word, 1)) || lower(substr(word, 2))), ' ')"
+    return f"initcap(regexp_replace({name}, {honorific}, ''))"
 
 
 def loose_id(identifier: str) -> str:

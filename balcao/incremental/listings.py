@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from balcao.functions.expressions import with_columns
 from balcao.operators.joins import salted_lookup
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import measured
 from balcao.tables import silver, specs
 
 
@@ -23,6 +23,6 @@ def repair_listing_flags(namespace: Namespace) -> DataFrame:
         was_before_listing="sold_before_listing",
         **silver.LISTING_FLAGS,
     )
-    repairs = checkpointed(reflagged.where("product_listed != was_listed OR sold_before_listing != was_before_listing"))
-    sales.upsert(repairs)
+    repairs = measured(reflagged.where("product_listed != was_listed OR sold_before_listing != was_before_listing"))
+    sales.rewrite(repairs.select("sale_id", "sale_date"), repairs)
     return repairs

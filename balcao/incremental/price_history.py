@@ -1,21 +1,25 @@
 """The history of our own list prices, as versions with validity spans.
 
 Every reported price is kept as an event, even one that changes nothing: a record that arrives out of order may turn
-it into a change. A batch rebuilds the versions of just the products that it mentions.
+it into a change. Each full load adds the prices that it found to differ, after everything fed before it and before
+everything fed since, just as the catalog has them. Versions are rebuilt only for the products that get an event.
 """
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame
 
 from balcao.functions import labels
-from balcao.functions.expressions import with_columns
+from balcao.functions.expressions import named, with_columns
 from balcao.operators.dedupe import keep_first
+from balcao.operators.joins import with_keys_in
 from balcao.operators.ordered import following, over_order, position, preceding
 from balcao.plans.views import published_policy
-from balcao.policy import Policy
-from balcao.session import together
+from balcao.policy import EXPORT_DATE, Policy
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
-from balcao.storage.spec import TableSpec
+from balcao.storage.spec import TableSpec, by_hash
+from balcao.storage.table import Notes
 from balcao.tables import silver, specs
 from balcao.tables.glossary import FLAG, INT, PRICE, TIME, columns
 
@@ -23,9 +27,17 @@ _PRICE = (PRICE, "Our list price, in reais.")
 
 PRICE_EVENTS = TableSpec(
     "product_price_events",
-    "Every list price reported per product and moment. The one from the export has no moment.",
-    columns("product_id", "received_at", "record_id", price=_PRICE),
-    key=("product_id", "received_at"),
+    "Every list price reported per product, load and moment. One from an export has no arrival time.",
+    columns(
+        "product_id",
+        "received_at",
+        "record_id",
+        run=(INT, "The run that loaded the catalog which the price was reported for."),
+        price=_PRICE,
+        valid_from=(TIME, "When the price took effect: on arrival, but not before its load."),
+    ),
+    key=("product_id", "run", "received_at"),
+    partition_by=by_hash("product_id"),
 )
 PRICE_HISTORY = TableSpec(
     "product_price_history",
@@ -37,53 +49,70 @@ PRICE_HISTORY = TableSpec(
         "price_band",
         version=(INT, "Number of the version, from 1 in time order."),
         price=_PRICE,
-        valid_from=(TIME, "When the price took effect; null for the price from the export."),
+        valid_from=(TIME, "When the price took effect; null for the price from the first load."),
         valid_to=(TIME, "When the next price took effect; null for the current one."),
         is_current=(FLAG, "Whether this is the price in force."),
     ),
     key=("product_id", "version"),
+    partition_by=by_hash("product_id"),
 )
 
 
-def open_price_history(namespace: Namespace) -> None:
-    """Store the published catalog's prices as first versions, unless there is a history already."""
+def record_loaded_prices(namespace: Namespace) -> None:
+    """Add the prices of the published catalog to the history, unless it has that load already.
+
+    The first load's prices have always held. A later one takes effect when it was taken or, if that is not known,
+    with the latest price before it.
+    """
     events, history = namespace.table(PRICE_EVENTS), namespace.table(PRICE_HISTORY)
-    if events.version() and history.version():
+    load = namespace.table(specs.SILVER_PRODUCTS).require_version().notes
+    if history.notes().get("run") == load["run"]:
         return
-    first_versions = with_columns(
-        namespace.read(specs.SILVER_PRODUCTS),
-        price="current_price",
-        version="1",
-        is_current="true",
-        **dict.fromkeys(["received_at", "record_id", "valid_from", "valid_to"], "NULL"),
+    loaded = namespace.read(specs.SILVER_PRODUCTS).selectExpr(
+        "product_id", "current_price AS price", "NULL::timestamp_ntz AS received_at", "NULL::bigint AS record_id"
     )
-    together(namespace.spark, lambda: events.replace(first_versions), lambda: history.replace(first_versions))
+    policy = published_policy(namespace)
+    notes = {"run": load["run"], "since": None, "policy": policy.to_text()}
+    band = labels.price_band("price", policy)
+    if not history.version():
+        firsts = with_columns(_dated(loaded, notes), version="1", price_band=band, valid_to="NULL", is_current="true")
+        events.replace(firsts)
+        history.replace(firsts, notes)
+        return
+    if PRICE_HISTORY.comments(history.policy()) != PRICE_HISTORY.comments(policy):
+        history.replace(with_columns(history.read(), price_band=band), {**history.notes(), "policy": notes["policy"]})
+    taken_at = load["taken_at"] and datetime.fromisoformat(load["taken_at"])
+    known = [taken_at, *events.read().selectExpr("max(valid_from)").first()]
+    notes["since"] = max(filter(None, known), default=datetime.combine(EXPORT_DATE, time.max)).isoformat()
+    _add_events(namespace, loaded.join(history.read().where("is_current"), ["product_id", "price"], "left_anti"), notes)
 
 
 def extend_price_history(namespace: Namespace, feed: DataFrame) -> None:
     """Apply product feed records to the stored history."""
-    events, history = namespace.table(PRICE_EVENTS), namespace.table(PRICE_HISTORY)
-    history.require_version()
-    policy = published_policy(namespace)
-    usable = silver.PRODUCTS.fail_rules.passing(silver.clean_products(feed, policy))
-    reported = usable.selectExpr("product_id", "received_at", "record_id", "current_price AS price", "true AS is_new")
-    known = events.matching(reported, ["product_id"]).selectExpr("*", "false AS is_new")
-    merged = checkpointed(keep_first(known.unionByName(reported), PRICE_EVENTS.key, ["record_id DESC", "is_new"]))
-    together(
-        namespace.spark,
-        lambda: events.upsert(merged.where("is_new")),
-        lambda: history.rewrite(history.matching(reported, ["product_id"]), price_versions(merged, policy)),
-    )
+    usable = silver.PRODUCTS.fail_rules.passing(silver.clean_products(feed))
+    reported = usable.selectExpr("product_id", "received_at", "record_id", "current_price AS price")
+    _add_events(namespace, reported, namespace.table(PRICE_HISTORY).require_version().notes)
 
 
 def price_versions(events: DataFrame, policy: Policy) -> DataFrame:
     """One version for each event whose price differs from the one before it. Each closes when its successor opens."""
-    compared = over_order(events, within=["product_id"], order_by=["received_at"], in_force=preceding("price"))
-    versions = over_order(
-        compared.where("NOT price <=> in_force").selectExpr("product_id", "price", "received_at AS valid_from"),
-        within=["product_id"],
-        order_by=["valid_from"],
-        version=position(),
-        valid_to=following("valid_from"),
-    )
+    in_order = {"within": ["product_id"], "order_by": ["run", "received_at"]}
+    changes = over_order(events, **in_order, in_force=preceding("price")).where("NOT price <=> in_force")
+    versions = over_order(changes, **in_order, version=position(), valid_to=following("valid_from"))
     return with_columns(versions, price_band=labels.price_band("price", policy), is_current="valid_to IS NULL")
+
+
+def _add_events(namespace: Namespace, reported: DataFrame, notes: Notes) -> None:
+    """The events go first and the versions follow from them, so a stop in between is mended by running again."""
+    events, history = namespace.table(PRICE_EVENTS), namespace.table(PRICE_HISTORY)
+    reported = checkpointed(_dated(reported, notes))
+    products = reported.select("product_id")
+    known = with_keys_in(events.state(events.partitions_of(products)), products, ["product_id"])
+    merged = checkpointed(keep_first(known.unionByName(reported), PRICE_EVENTS.key, ["record_id DESC"]))
+    events.rewrite(products, merged)
+    history.rewrite(products, price_versions(merged, published_policy(namespace)), notes)
+
+
+def _dated(prices: DataFrame, notes: Notes) -> DataFrame:
+    since = f"TIMESTAMP_NTZ '{notes['since']}'" if notes["since"] else "NULL"
+    return prices.select("*", *named(run=notes["run"], valid_from=f"greatest(received_at, {since})"))

@@ -1,13 +1,29 @@
 """Each incremental job from start to end: publish its tables in a scratch namespace, apply a feed, read them back."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.incremental import listings, marts, price_history
+from balcao.incremental import listings, marts, price_history, restatement
+from balcao.incremental.differences import change_summary
+from balcao.incremental.job import apply_feeds
 from balcao.incremental.merge import FEED_OF, SUBSTANCE, merge_feed, merge_outcomes
-from balcao.plans.refresh import trial_namespace
-from balcao.sources.exports import PRODUCT_FEED, SALES_FEED
+from balcao.incremental.reload import Reload, change_log
+from balcao.plans.refresh import PUBLISHED_TABLES, Refresh, trial_namespace
+from balcao.policy import DEFAULT_POLICY, Policy
+from balcao.sources.exports import NEXT_EXPORT_PREFIX, PRODUCT_FEED, SALES_FEED
+from balcao.storage.namespace import Namespace
 from balcao.tables import silver, specs
 
+# The limits that the business used before the present ones.
+FORMER_POLICY = Policy(
+    premium_above=Decimal(800),
+    medium_above=Decimal(300),
+    vip_from=Decimal(10000),
+    top_tier_from=Decimal(5000),
+    low_quote_ratio=Decimal("0.50"),
+)
+
 
 def sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales once their feed is merged in, each marked as inserted, updated or unchanged."""
@@ -28,7 +44,7 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """What we asked for each product at any time, which the catalog alone forgets."""
     namespace = trial_namespace(spark, folder, specs.SILVER_PRODUCTS)
-    price_history.open_price_history(namespace)
+    price_history.record_loaded_prices(namespace)
     price_history.extend_price_history(namespace, PRODUCT_FEED.read(spark, folder))
     return namespace.read(price_history.PRICE_HISTORY)
 
@@ -36,7 +52,8 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart patched from the sales feed without a rebuild, with the patched dates marked."""
     namespace = trial_namespace(spark, folder, specs.GOLD_DAILY_SALES)
-    dates = marts.update_daily_sales(namespace, merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder)))
+    merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder))
+    dates = marts.update_daily_sales(namespace)
     marked = namespace.read(specs.GOLD_DAILY_SALES).join(dates.selectExpr("*", "true AS hit"), "sale_date", "left")
     return marked.selectExpr(*specs.GOLD_DAILY_SALES.columns, "hit IS TRUE AS refreshed")
 
@@ -45,7 +62,8 @@ def segment_changes_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Who went up or down a segment because of the sales fed since the load."""
     namespace = trial_namespace(spark, folder, specs.GOLD_CUSTOMER_SEGMENTS)
     marts.open_customer_totals(namespace)
-    marts.update_customer_totals(namespace, merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder)))
+    merge_feed(namespace, silver.SALES, SALES_FEED.read(spark, folder))
+    marts.update_customer_totals(namespace)
     return marts.segment_moves(namespace)
 
 
@@ -65,6 +83,34 @@ def late_listing_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """What a whole delivery does to each of the twelve tables. It is broken off after one mart and picked up again."""
+    namespace = trial_namespace(spark, folder, *PUBLISHED_TABLES)
+    before = {spec: namespace.read(spec) for spec in PUBLISHED_TABLES}
+    apply_feeds(namespace, folder, only=[specs.GOLD_DAILY_SALES])
+    apply_feeds(namespace, folder)
+    return change_summary(namespace, before)
+
+
+def incremental_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver row that the next full exports add, change or take away, including those that no feed told of."""
+    namespace = Namespace.scratch(spark)
+    Refresh(namespace, folder).run()
+    Reload(namespace, folder, prefix=NEXT_EXPORT_PREFIX).run()
+    return change_log(namespace).drop("run", "changed_version")
+
+
+def business_limits_restatement(
+    spark: SparkSession, folder: str, former: Policy = FORMER_POLICY, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How many customers, products and sales change their label when the business moves its limits."""
+    namespace = Namespace.scratch(spark)
+    Refresh(namespace, folder, former).run()
+    before = {spec: namespace.read(spec) for spec in restatement.LABELS}
+    restatement.restate(namespace, policy)
+    return restatement.label_moves(namespace, before)
+
+
 def _upsert(spark: SparkSession, folder: str, entity: silver.Entity) -> DataFrame:
     namespace = trial_namespace(spark, folder, entity.table)
     table = namespace.table(entity.table)

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from balcao.functions.expressions import one_row_each
-
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key in the order ``order_by``. Null is a key value like any other.
@@ -19,29 +17,18 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
 def displacing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The incoming rows that come first for their key, ahead of the stored row; ties go to the stored row.
 
-    ``stored`` has one row per key. The result has the columns of ``incoming``, and the displaced row in the struct
-    ``previous``, which is null for a new key. Storing it gives the same table however the input is cut into batches,
-    and in whatever order they come.
+    ``stored`` has one row per key, and needs only the columns of ``key`` and ``order_by``. The result has the columns
+    of ``incoming``, and the displaced row in the struct ``previous``, which is null for a new key. Storing it gives the
+    same table however the input is cut into batches, and in whatever order they come.
     """
-    columns = incoming.columns
-    holders = stored.selectExpr(*columns, "false AS _incoming")
-    everyone = incoming.selectExpr("*", "true AS _incoming").union(holders)
+    holders = stored.selectExpr("*", "false AS _incoming")
+    everyone = incoming.selectExpr("*", "true AS _incoming").unionByName(holders, allowMissingColumns=True)
     # Two rows per key are enough: the stored one, if any, and the best challenger.
     finalists = _numbered(_with_hash(everyone, key), key, ["_incoming", *order_by]).where("_place <= 2").drop("_place")
     duel = [*order_by, "_incoming"]
-    loser = f"lead(if(_incoming, NULL, struct({', '.join(columns)}))) {_per_key(key, duel)} AS previous"
-    return _numbered(finalists, key, duel, loser).where("_place = 1 AND _incoming").selectExpr(*columns, "previous")
-
-
-def both_sides(changes: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each displacing row with ``sign`` 1, and of the row it displaced with ``sign`` -1."""
-    sides = one_row_each(
-        [
-            {"sign": "1", **{name: name for name in columns}},
-            {"sign": "if(previous IS NULL, 0, -1)", **{name: f"previous.{name}" for name in columns}},
-        ]
-    )
-    return changes.selectExpr(sides).where("sign != 0")
+    loser = f"lead(if(_incoming, NULL, struct({', '.join(stored.columns)}))) {_per_key(key, duel)} AS previous"
+    winners = _numbered(finalists, key, duel, loser).where("_place = 1 AND _incoming")
+    return winners.selectExpr(*incoming.columns, "previous")
 
 
 def _with_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:

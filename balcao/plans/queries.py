@@ -6,7 +6,7 @@ from balcao.functions.expressions import choose, quoted
 from balcao.plans.refresh import Refresh, trial_namespace
 from balcao.plans.summary import outcome_report, table_summary
 from balcao.plans.views import ExportViews
-from balcao.quality.checks import check_report, column_catalog, standard_checks
+from balcao.quality.checks import check_report, column_catalog
 from balcao.storage.namespace import Namespace
 from balcao.storage.spec import TableSpec
 from balcao.tables import silver, specs
@@ -110,7 +110,7 @@ def resumed_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly run: a refresh, and the verdict of all 18 checks on what it stored."""
-    return check_report(standard_checks(_refreshed(spark, folder)))
+    return check_report(_refreshed(spark, folder))
 
 
 def gold_column_catalog(spark: SparkSession, folder: str) -> DataFrame:

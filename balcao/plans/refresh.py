@@ -4,14 +4,13 @@ Each table starts as soon as the tables it reads are published, and is published
 the load it belongs to, which is all that a restart needs to tell finished tables from unfinished ones.
 """
 
-import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 from enum import StrEnum
-from functools import cache, partial
-from threading import Lock
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -19,17 +18,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import money
-from balcao.plans.views import ExportViews, SilverViews
+from balcao.incremental.price_history import PRICE_HISTORY, record_loaded_prices
+from balcao.plans.marts import MART_INPUTS, Marts
+from balcao.plans.views import ExportViews
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.quality.checks import QualityError
 from balcao.quality.rules import Rules
 from balcao.session import together
-from balcao.sources.exports import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
+from balcao.sources.exports import EXPORT_PREFIX, RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
 from balcao.storage.files import Folder
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import measured
 from balcao.storage.spec import TableSpec
-from balcao.tables import gold, silver, specs
+from balcao.storage.table import Folders, Notes, Table
+from balcao.storage.versions import Records
+from balcao.tables import silver, specs
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +43,7 @@ INPUTS: dict[TableSpec, tuple[TableSpec, ...]] = {
     specs.SILVER_CUSTOMERS: (specs.BRONZE[RAW_CUSTOMERS],),
     specs.SILVER_QUOTES: (specs.BRONZE[RAW_QUOTES], specs.SILVER_PRODUCTS),
     specs.SILVER_SALES: (specs.BRONZE[RAW_SALES], specs.SILVER_PRODUCTS),
-    specs.GOLD_CUSTOMER_SEGMENTS: (specs.SILVER_SALES, specs.SILVER_CUSTOMERS),
-    specs.GOLD_SALES_DETAIL: (specs.SILVER_SALES, specs.SILVER_PRODUCTS, specs.GOLD_CUSTOMER_SEGMENTS),
-    specs.GOLD_DAILY_SALES: (specs.SILVER_SALES,),
-    specs.GOLD_HOURLY_SALES: (specs.SILVER_SALES,),
-    specs.GOLD_CUSTOMER_SALES: (specs.SILVER_SALES, specs.SILVER_CUSTOMERS),
-    specs.GOLD_CATALOG_SALES: (specs.SILVER_SALES, specs.SILVER_PRODUCTS),
-    specs.GOLD_PRODUCT_RANKING: (specs.SILVER_SALES, specs.SILVER_PRODUCTS),
-    specs.GOLD_PRICE_POSITION: (specs.SILVER_SALES, specs.SILVER_PRODUCTS, specs.SILVER_QUOTES),
+    **MART_INPUTS,
 }
 PUBLISHED_TABLES = (*specs.SILVER, *specs.GOLD)
 
@@ -90,6 +86,7 @@ class Refresh:
     Rows that break a fail rule go to quarantine. With ``strict`` they block their table and everything built from it
     instead, and the previous rows stay. With ``resume`` the run carries on with the latest load, over the same
     exports, and keeps the tables that are finished. Without ``bronze`` silver is built straight from the exports.
+    ``taken_at`` is when the exports were made, in UTC; the price history dates their changes by it.
     """
 
     def __init__(
@@ -101,14 +98,18 @@ class Refresh:
         strict: bool = False,
         resume: bool = False,
         bronze: bool = True,
+        prefix: str = EXPORT_PREFIX,
+        taken_at: datetime | None = None,
     ) -> None:
-        self._notes = _next_run(namespace, source_dir, policy, resume)
+        setup = {"source": Folder(namespace.spark, source_dir).uri, "prefix": prefix, "policy": policy.to_text()}
+        self._runs = Records(namespace.folder, _RUNS)
+        self._notes = {**_next_run(self._runs, setup, resume), "taken_at": taken_at and taken_at.isoformat()}
         self._namespace = namespace
         self._policy = policy
         self._strict = strict
         self._bronze = bronze
-        self._exports = ExportViews(namespace.spark, source_dir, policy)
-        self._stored = _MartInputs(namespace, policy)
+        self._exports = ExportViews(namespace.spark, source_dir, policy, prefix)
+        self._marts = Marts(namespace, policy)
         self._steps: dict[TableSpec, Future[Outcome]] = {}
 
     def run(self, targets: Iterable[TableSpec] = PUBLISHED_TABLES) -> dict[TableSpec, Outcome]:
@@ -118,12 +119,14 @@ class Refresh:
         # A missing or misshapen export stops the run before anything is written.
         sources = (_SOURCE_OF[spec] for spec in pending & _SOURCE_OF.keys())
         together(self._namespace.spark, *(partial(self._exports.raw, source) for source in sources))
-        self._namespace.folder.create_text(f"{_RUNS}/{self._notes['run']:010d}.json", json.dumps(self._notes))
+        self._runs.write(self._notes["run"], self._notes)
 
         with ThreadPoolExecutor(max_workers=len(INPUTS)) as pool:
             for spec in tables:
                 step = inheritable_thread_target(self._namespace.spark)(self._step)
                 self._steps[spec] = pool.submit(step, spec, spec in pending)
+        if self._namespace.table(PRICE_HISTORY).version():
+            record_loaded_prices(self._namespace)
         return {spec: self._steps[spec].result() for spec in tables}
 
     def _step(self, spec: TableSpec, is_pending: bool) -> Outcome:
@@ -133,9 +136,11 @@ class Refresh:
             return Outcome(Status.KEPT)
         if spec in _ENTITY_OF:
             outcome = self._build_silver(_ENTITY_OF[spec])
+        elif spec in _SOURCE_OF:
+            self._namespace.table(spec).replace(self._exports.raw(_SOURCE_OF[spec]), self._notes)
+            outcome = Outcome(Status.PUBLISHED)
         elif self._await(INPUTS[spec]):
-            rows = self._exports.raw(_SOURCE_OF[spec]) if spec in _SOURCE_OF else self._stored.table(spec)
-            self._namespace.table(spec).replace(rows, self._notes)
+            self._publish_mart(spec)
             outcome = Outcome(Status.PUBLISHED)
         else:
             outcome = Outcome(Status.SKIPPED)
@@ -148,11 +153,11 @@ class Refresh:
 
     def _build_silver(self, entity: silver.Entity) -> Outcome:
         self._await([specs.BRONZE[entity.source]])
-        raw = (self._stored if self._bronze else self._exports).raw(entity.source)
+        raw = (self._marts if self._bronze else self._exports).raw(entity.source)
         rules, statistics = entity.fail_rules, self._statistics(entity)
         watched, failures = rules.watch(entity.candidates(raw, self._policy), **statistics)
         # The quarantine and the table both read these rows, which cost a full shuffle.
-        candidates = checkpointed(watched)
+        candidates = measured(watched)
 
         tally = failures.get
         counts = _rule_counts(entity, "fail", rules, tally)
@@ -170,13 +175,20 @@ class Refresh:
         accepted, warnings = entity.warn_rules.watch(self._flagged(entity, rules.passing(candidates), tally))
         staged, _ = together(
             self._namespace.spark,
-            lambda: table.stage(accepted),
+            lambda: table.stage(accepted, self._notes),
             lambda: quarantine.replace(rules.failing(candidates), self._notes),
         )
         counts += _rule_counts(entity, "warn", entity.warn_rules, warnings.get)
-        table.publish(staged, {**self._notes, "rules": counts, **{name: tally[name] for name in statistics}})
+        noted = {name: tally[name] for name in statistics}
+        self._publish_silver(table, staged, {**self._notes, "rules": counts, **noted})
         return outcome_as(Status.PUBLISHED)
 
+    def _publish_silver(self, table: Table, staged: Folders, notes: Notes) -> None:
+        table.publish(staged, notes)
+
+    def _publish_mart(self, spec: TableSpec) -> None:
+        self._marts.rebuild(spec, self._notes)
+
     def _statistics(self, entity: silver.Entity) -> dict[str, str]:
         """Aggregates that ride on the gate's pass and are noted with the table, for later increments to use."""
         if entity is not silver.SALES:
@@ -186,50 +198,15 @@ class Refresh:
 
     def _flagged(self, entity: silver.Entity, accepted: DataFrame, tally: dict[str, Any]) -> DataFrame:
         if entity is silver.SALES:
-            return silver.finish_sales(accepted, self._stored.products, tally["price_limit"])
+            return silver.finish_sales(accepted, self._marts.products, tally["price_limit"])
         if entity is silver.QUOTES:
-            return silver.flag_low_quotes(accepted, self._stored.products, self._policy)
+            return silver.flag_low_quotes(accepted, self._marts.products, self._policy)
         return accepted
 
 
-class _MartInputs(SilverViews):
-    """Published silver for marts that are built side by side. Five of them share two passes over the sales."""
-
-    def __init__(self, namespace: Namespace, policy: Policy) -> None:
-        super().__init__(namespace, policy)
-        self._by_customer = _shared(lambda: gold.sales_by_customer(self.sales))
-        self._by_product = _shared(lambda: gold.sales_by_product(self.sales))
-
-    @property
-    def sales_by_customer(self) -> DataFrame:
-        return self._by_customer()
-
-    @property
-    def sales_by_product(self) -> DataFrame:
-        return self._by_product()
-
-    @property
-    def sales_detail(self) -> DataFrame:
-        segments = self.namespace.read(specs.GOLD_CUSTOMER_SEGMENTS)
-        return gold.with_customer(self.product_sales, segments, like=self.sale_keys)
-
-
-def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """Rows that the first thread to ask checkpoints, while the others wait."""
-    lock, once = Lock(), cache(lambda: checkpointed(build()))
-
-    def get() -> DataFrame:
-        with lock:
-            return once()
-
-    return get
-
-
-def _next_run(namespace: Namespace, source_dir: str, policy: Policy, resume: bool) -> dict[str, Any]:
+def _next_run(runs: Records, setup: dict[str, Any], resume: bool) -> dict[str, Any]:
     """What identifies a run: its number, the load that it works on, and that load's exports and thresholds."""
-    name = namespace.folder.last_name(f"{_RUNS}/*.json")
-    last = json.loads(namespace.folder.read_text(f"{_RUNS}/{name}")) if name else {}
-    setup = {"source": Folder(namespace.spark, source_dir).uri, "policy": policy.to_text()}
+    last = runs.read(runs.last_number())
     resuming = resume and bool(last)
     if resuming and any(last[key] != value for key, value in setup.items()):
         raise ResumeError(f"the latest load must be resumed from {last['source']}, with the thresholds it began with")
@@ -258,6 +235,14 @@ def trial_namespace(spark: SparkSession, source_dir: str, *targets: TableSpec) -
     return namespace
 
 
+def require_one_load(namespace: Namespace) -> str:
+    """The load that all twelve tables stem from. If a refresh has reached only some, this raises ``ResumeError``."""
+    load, *others = {namespace.table(spec).require_version().notes["load"] for spec in PUBLISHED_TABLES}
+    if others:
+        raise ResumeError("the tables stem from different loads; finish the refresh first")
+    return load
+
+
 def require_published(outcomes: dict[TableSpec, Outcome]) -> None:
     """Raise ``QualityError``, naming every broken rule with its count, if a strict refresh blocked a table."""
     failures = [

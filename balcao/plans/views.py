@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions.expressions import with_columns
 from balcao.policy import DEFAULT_POLICY, Policy
-from balcao.sources.exports import RAW_SALES, Source
+from balcao.sources.exports import EXPORT_PREFIX, RAW_SALES, Source
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed, measured
 from balcao.storage.spec import TableSpec
+from balcao.storage.versions import Records
 from balcao.tables import gold, silver, specs
 
+_RESTATEMENTS = "_restatements"
 # The view that holds each published table's rows, ranks aside.
 _VIEW_OF = {
     specs.SILVER_PRODUCTS: "products",
@@ -37,20 +39,23 @@ _RANKING_OF = {specs.GOLD_CUSTOMER_SEGMENTS: gold.rank_customers, specs.GOLD_PRO
 
 
 class ExportViews:
-    """Every table worked out, when asked for, from a folder of exports."""
+    """Every table worked out, when asked for, from the exports in a folder whose names start with ``prefix``."""
 
     _sales_are_stored = False
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, prefix: str = EXPORT_PREFIX
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.policy = policy
+        self.prefix = prefix
         self._raw: dict[Source, DataFrame] = {}
 
     def raw(self, source: Source) -> DataFrame:
         """An export, unchanged."""
         if source not in self._raw:
-            self._raw[source] = source.read(self.spark, self.folder)
+            self._raw[source] = source.under(self.prefix).read(self.spark, self.folder)
         return self._raw[source]
 
     def table(self, spec: TableSpec) -> DataFrame:
@@ -66,12 +71,16 @@ class ExportViews:
         """The same views with the sales cleaned once, now, instead of once for each reader."""
         if self._sales_are_stored:
             return self
-        views = ExportViews(self.spark, self.folder, self.policy)
+        views = ExportViews(self.spark, self.folder, self.policy, self.prefix)
         views._raw = self._raw
-        views._accepted_sales = checkpointed(self._accepted_sales)
+        views._accepted_sales = measured(self._accepted_sales)
         views._sales_are_stored = True
         return views
 
+    def as_loaded(self) -> ExportViews:
+        """The tables as the last full load made them, whatever feeds have been merged since."""
+        return self
+
     def reusable(self, view: DataFrame) -> DataFrame:
         """A view in a form that is cheap to read again and again, as a stream does in every batch."""
         return checkpointed(view)
@@ -203,6 +212,13 @@ class SilverViews(ExportViews):
     def raw(self, source: Source) -> DataFrame:
         return self.namespace.read(specs.BRONZE[source])
 
+    def as_loaded(self) -> ExportViews:
+        load = self.namespace.table(specs.SILVER_SALES).require_version().notes
+        views = ExportViews(self.spark, load["source"], self.policy, load["prefix"])
+        copied = (source for source, spec in specs.BRONZE.items() if self.namespace.table(spec).version())
+        views._raw = {source: self.raw(source) for source in copied}
+        return views
+
     def reusable(self, view: DataFrame) -> DataFrame:
         return view
 
@@ -237,13 +253,21 @@ class PublishedViews(SilverViews):
 
 
 def published_policy(namespace: Namespace) -> Policy:
-    """The thresholds that the namespace's clean tables were built with, which later jobs must follow."""
+    """The limits in force, which later jobs must follow: those of the last load, unless it was restated since."""
+    restatements = Records(namespace.folder, _RESTATEMENTS)
+    restated = restatements.read(restatements.last_number())
     for spec in reversed(specs.SILVER):
-        if recorded := namespace.table(spec).notes().get("policy"):
-            return Policy.from_text(recorded)
+        if "policy" in (loaded := namespace.table(spec).notes()):
+            return Policy.from_text((restated if restated.get("load") == loaded["load"] else loaded)["policy"])
     return DEFAULT_POLICY
 
 
+def record_policy(namespace: Namespace, load: str, policy: Policy) -> None:
+    """Put other limits in force for the tables of ``load``."""
+    restatements = Records(namespace.folder, _RESTATEMENTS)
+    restatements.write(restatements.last_number() + 1, {"load": load, "policy": policy.to_text()})
+
+
 def open_tables(spark: SparkSession, folder: str) -> ExportViews:
     """The views over ``folder``, which is either a published namespace or a folder of exports."""
     namespace = Namespace(spark, folder)

@@ -31,6 +31,10 @@ class Policy:
         """The limits as text, for storing beside the tables. Equal limits give the same text."""
         return {name: f"{Decimal(str(value)).normalize():f}" for name, value in asdict(self).items()}
 
+    def to_words(self) -> dict[str, str]:
+        """The limits as column comments state them."""
+        return {**self.to_text(), "low_quote_percent": f"{(100 * Decimal(str(self.low_quote_ratio))).normalize():f}"}
+
     @classmethod
     def from_text(cls, limits: Mapping[str, str]) -> Self:
         """A policy with the given limits, and defaults for the rest."""

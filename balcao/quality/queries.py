@@ -1,12 +1,15 @@
 """Data quality queries over a folder of exports or a published namespace."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import money
 from balcao.functions.expressions import union_all, with_columns
-from balcao.plans.views import open_tables
-from balcao.quality import audits, profiling
-from balcao.sources.exports import EXPORTS, RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
+from balcao.plans.views import ExportViews, open_tables
+from balcao.quality import audits, drift, profiling
+from balcao.sources.exports import EXPORTS, NEXT_EXPORT_PREFIX, RAW_CUSTOMERS, RAW_PRODUCTS, RAW_QUOTES, RAW_SALES
+from balcao.storage.namespace import Namespace
 from balcao.tables import silver, specs
 
 CODED_COLUMNS = {
@@ -80,3 +83,16 @@ def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling that the coded columns use, which reveals new channels and stray variants."""
     tables = open_tables(spark, folder)
     return union_all(profiling.value_counts(tables.raw(source), names) for source, names in CODED_COLUMNS.items())
+
+
+def load_drift_report(
+    spark: SparkSession,
+    folder: str,
+    max_rate_change: Decimal = drift.MAX_RATE_CHANGE,
+    max_relative_change: Decimal = drift.MAX_RELATIVE_CHANGE,
+) -> DataFrame:
+    """Whether the next exports can be trusted: lost or doubled days, and rules that suddenly break more often."""
+    namespace = Namespace.scratch(spark)
+    drift.record_load(namespace, "previous", ExportViews(spark, folder))
+    drift.record_load(namespace, "current", ExportViews(spark, folder, prefix=NEXT_EXPORT_PREFIX))
+    return drift.drift_report(namespace, max_rate_change, max_relative_change)

@@ -1,6 +1,6 @@
 """The full exports and the change feeds, read with declared schemas from any Hadoop file system."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from pyspark.sql.types import (
 
 from balcao.storage.files import Folder
 
+# How the files of a load are named, and those of the next load if it lies in the same folder.
+EXPORT_PREFIX, NEXT_EXPORT_PREFIX = "raw_", "later_"
+
 _TEXT, _WHOLE, _REAL, _TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
 
 
@@ -41,6 +44,12 @@ class Source:
         """The name of the dataset's file or folder."""
         return f"{self.name}.parquet"
 
+    def under(self, prefix: str) -> "Source":
+        """The same export in a file whose name starts with ``prefix`` instead of the usual one."""
+        if prefix == EXPORT_PREFIX:
+            return self
+        return replace(self, name=prefix + self.name.removeprefix(EXPORT_PREFIX), portuguese=None)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The dataset's declared columns. A missing file, a missing column or a wrong type raises ``SourceError``."""
         path = f"{folder}/{self.file_name}"

@@ -1,63 +1,46 @@
 """Stored tables in Spark's catalog, so that SQL clients and dashboards find them by name, with their comments."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from balcao.functions.expressions import quoted
-from balcao.storage.spec import TableSpec
-
-
-def current_rows_sql(columns: Sequence[str], key: Sequence[str], rows: str, changes: str) -> str:
-    """The query that lays the relation ``changes`` over the relation ``rows``. Only the changes are sorted."""
-    select = ", ".join(columns)
-    same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
-    return f"""
-        SELECT {select} FROM {rows} AS stored LEFT ANTI JOIN {changes} AS changed ON {same_key}
-        UNION ALL
-        SELECT {select}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY _version DESC) AS _age FROM {changes})
-        WHERE _age = 1 AND NOT _removed
-    """
-
-
-def column_definitions(spec: TableSpec, with_types: bool = True) -> str:
-    """The commented column list of a ``CREATE TABLE`` or, without types, of a ``CREATE VIEW``."""
-    fields = (spec.schema[name] for name in spec.columns)
-    return ", ".join(
-        f"{field.name} {field.dataType.simpleString() if with_types else ''}"
-        f" COMMENT {quoted(field.metadata['comment'])}"
-        for field in fields
+from balcao.functions.expressions import quoted, quoted_list
+from balcao.policy import Policy
+from balcao.storage.spec import PARTITION, TableSpec
+
+# What Spark calls the folder of a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(value: str) -> str:
+    """The name of the partition for the value of an expression."""
+    return f"coalesce(string({value}), '{NULL_PARTITION}')"
+
+
+def register(spark: SparkSession, database: str, spec: TableSpec, policy: Policy, folders: Mapping[str, str]) -> None:
+    """Expose the ``folders`` of a table's partitions as a view. One statement replaces it, so it is never missing."""
+    comments = spec.comments(policy)
+    columns = ", ".join(f"{name} COMMENT {quoted(comments[name])}" for name in spec.columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW `{database}`.{spec.name} ({columns}) COMMENT {quoted(spec.comment)}"
+        f" AS {_scan_sql(spec, folders)}"
     )
 
 
-def register(
-    spark: SparkSession, database: str, spec: TableSpec, location: str, rows: str, changes: Sequence[str]
-) -> None:
-    """Expose a table as an external Parquet table or, while it has pending changes, as a view that applies them."""
-    name = f"`{database}`.{spec.name}"
-    existing = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
-    is_view = existing is not None and existing.tableType == "VIEW"
-    rows_location = quoted(f"{location}/{rows}")
-
-    if existing and not is_view and not changes and _is_declared_as(spark, name, existing.description, spec):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {rows_location}")
-        return
-    if existing and existing.tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table that belongs to something else")
-    if existing:
-        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
-    if changes:
-        folders = f"parquet.`{location}/{{{','.join(changes)}}}`"
-        query = current_rows_sql(spec.columns, spec.key, f"parquet.`{location}/{rows}`", folders)
-        columns = column_definitions(spec, with_types=False)
-        spark.sql(f"CREATE VIEW {name} ({columns}) COMMENT {quoted(spec.comment)} AS {query}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} ({column_definitions(spec)}) USING parquet"
-            f" COMMENT {quoted(spec.comment)} LOCATION {rows_location}"
-        )
-
-
-def _is_declared_as(spark: SparkSession, name: str, comment: str | None, spec: TableSpec) -> bool:
-    return comment == spec.comment and spark.table(name).schema.fields == [spec.schema[c] for c in spec.columns]
+def _scan_sql(spec: TableSpec, folders: Mapping[str, str]) -> str:
+    def typed(value: str, name: str) -> str:
+        return f"cast({value} AS {spec.schema[name].dataType.simpleString()}) AS {name}"
+
+    if not folders:
+        return f"SELECT {', '.join(typed('NULL', name) for name in spec.columns)} WHERE false"
+    select = ", ".join(typed(PARTITION, name) if name == spec.partition_by else name for name in spec.columns)
+    if not spec.partition_by:
+        return f"SELECT {select} FROM parquet.`{next(iter(folders.values()))}`"
+    by_write = defaultdict(list)
+    for name, folder in folders.items():
+        by_write[folder.rpartition("/")[0]].append(name)
+    return " UNION ALL ".join(
+        f"SELECT {select} FROM parquet.`{write}` WHERE {partition_name(PARTITION)} IN ({quoted_list(names)})"
+        for write, names in by_write.items()
+    )

@@ -9,6 +9,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -17,25 +18,17 @@ class Folder:
     def _child(self, name: str):
         return self._path(f"{self.uri}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def size(self, name: str) -> int:
-        """The bytes stored under an entry."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+        jvm = self._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.globStatus(self._child(pattern)))
+        # One string takes one call into the JVM, where a list takes several for each entry.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return [path.rpartition("/")[2] for path in f",{listing}".split(f",{self.uri}")[1:]]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

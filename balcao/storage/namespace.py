@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import copy
 import re
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +22,6 @@ class Namespace:
         self.folder = Folder(spark, location)
         self.location = self.folder.uri
         self.database = database
-        self.batch: str | None = None
-        self.attempt: str | None = None
         if database:
             if not re.fullmatch(r"\w+", database, re.ASCII):
                 raise ValueError(f"a namespace is named with letters, digits and underscores, not {database!r}")
@@ -62,14 +58,3 @@ class Namespace:
             for table in self.folder.names("*")
             for folder in Versions(self.folder, table).unused_folders(keep)
         ]
-
-    def for_batch(self, batch: str) -> Namespace:
-        """This namespace for one attempt at a batch that writes several tables.
-
-        The attempt sees every table as it was before the batch, plus its own writes. So a batch that stopped
-        between two writes is simply run again under the same name, and nothing is lost or counted twice. Only the
-        latest batch of those tables may be run again.
-        """
-        view = copy.copy(self)
-        view.batch, view.attempt = batch, uuid4().hex
-        return view

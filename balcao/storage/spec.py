@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from balcao.policy import Policy
+
+# The name under which a partition's value appears in its folder.
+PARTITION = "part"
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """The declaration of a stored table.
 
-    ``cluster_by`` names the columns that readers usually filter on. ``bookkeeping`` names optional columns of
+    ``partition_by`` is a column, or an expression, whose values each get a folder that can be replaced on its own.
+    ``cluster_by`` names other columns that readers usually filter on. ``bookkeeping`` names optional columns of
     ``schema`` that jobs keep for themselves and readers do not see.
     """
 
@@ -19,6 +25,7 @@ class TableSpec:
     comment: str
     schema: StructType
     key: tuple[str, ...] = ()
+    partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     bookkeeping: tuple[str, ...] = ()
 
@@ -34,15 +41,40 @@ class TableSpec:
             raise ValueError(f"rows for {self.name} lack {', '.join(missing)}")
         return rows.to(StructType([field for field in self.schema if field.name in present]))
 
-    def with_comments(self, rows: DataFrame) -> DataFrame:
-        """Conforming rows with each column's comment attached, so that Spark writes it into the Parquet files."""
-        return rows.select(*(F.expr(name).alias(name, metadata=self.schema[name].metadata) for name in rows.columns))
+    def comments(self, policy: Policy) -> dict[str, str]:
+        """Each column's comment, followed by the business limits that its values depend on."""
+        limits = policy.to_words()
+        return {
+            field.name: f"{field.metadata['comment']} {field.metadata.get('limits', '').format(**limits)}".rstrip()
+            for field in self.schema
+        }
+
+    def with_comments(self, rows: DataFrame, policy: Policy) -> DataFrame:
+        """Conforming rows with each column's comment attached, so that Spark writes it into the Parquet files.
+
+        The table's name goes along. Without it the optimizer may take the renaming for a repeat, and drop the comment.
+        """
+        described = {name: {"comment": comment, "table": self.name} for name, comment in self.comments(policy).items()}
+        return rows.select(*(F.expr(name).alias(name, metadata=described[name]) for name in rows.columns))
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring equal ``cluster_by`` values together, so that Parquet statistics let filters skip data.
+        """Bring partitions and equal ``cluster_by`` values together, so that filters can skip files and row groups.
 
         Rebalancing needs no sampling pass, and splits a dominant value over as many files as its size calls for.
         """
-        if not self.cluster_by:
-            return rows
-        return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        if self.partition_by:
+            placed = rows.selectExpr("*", f"{self.partition_by} AS {PARTITION}")
+            return placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.cluster_by)
+        if self.cluster_by:
+            return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        return rows
+
+
+def by_month(moment: str) -> str:
+    """Partitions for a table with only a few rows per day."""
+    return f"trunc(date({moment}), 'month')"
+
+
+def by_hash(key: str, buckets: int = 16) -> str:
+    """Partitions for a table that has no date and is updated by ``key``."""
+    return f"pmod(xxhash64({key}), {buckets})"

@@ -2,37 +2,36 @@
 
 Spark's own overwrite deletes the old files before the new ones exist. Here every write goes to a new folder, and
 counts only once its record is in place. A job that stops midway leaves the previous rows readable, and a DataFrame
-that was read earlier keeps its rows::
+that was read earlier keeps its rows. An update writes the partitions that it touches anew, so a read is one scan::
 
-    <table>/rows-<id>/            all rows, as of the last replacement
-    <table>/changes-<id>/         rows upserted since; per key, the latest one wins
-    <table>/_versions/<n>.json    one record per finished write
+    <table>/write=<id>/[part=<value>/]    the rows of one write
+    <table>/_versions/<n>.json            the folder of each partition after the n-th write
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Collection, Mapping
 from typing import TYPE_CHECKING, Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from balcao.functions.expressions import literal_rows
-from balcao.operators.dedupe import displacing_rows, keep_first
+from balcao.functions.expressions import literal_rows, named, quoted_list
 from balcao.operators.joins import join_nulls_too, key_set
+from balcao.policy import Policy
 from balcao.storage import catalog
-from balcao.storage.spec import TableSpec
+from balcao.storage.spec import PARTITION, TableSpec
 from balcao.storage.versions import Version, Versions
 
 if TYPE_CHECKING:
     from balcao.storage.namespace import Namespace
 
-# Change folders are combined when there are this many, and folded into the rows once they reach this share of them.
-MAX_CHANGE_FOLDERS = 16
-MAX_CHANGE_SHARE = 0.25
+# The only partition of a table that declares none.
+WHOLE = "all"
+
+Folders = dict[str, str]
+Notes = Mapping[str, Any]
 
 
 class MissingTableError(LookupError):
@@ -48,15 +47,11 @@ class Table:
         self._namespace = namespace
         self._spark = namespace.spark
         self._versions = Versions(namespace.folder, spec.name)
-        self._change_spec = _extended(spec, StructField("_version", LongType()), StructField("_removed", BooleanType()))
+        self._partition = catalog.partition_name(spec.partition_by or f"'{WHOLE}'")
 
     def version(self) -> Version | None:
-        """The current version, if any. Within a batch, what earlier attempts at that batch wrote is passed over."""
-        batch, attempt = self._namespace.batch, self._namespace.attempt
-        for version in self._versions.newest_first():
-            if batch is None or version.batch != batch or version.attempt == attempt:
-                return version
-        return None
+        """The current version, if any."""
+        return self._versions.get(self._versions.last_number())
 
     def require_version(self) -> Version:
         """The current version. An unpublished table is an error."""
@@ -65,126 +60,134 @@ class Table:
         raise MissingTableError(f"{self.spec.name} has not been published in {self._namespace.location}")
 
     def notes(self) -> dict[str, Any]:
-        """What was noted when the table was last replaced; empty if it never was."""
+        """What its writers noted about the table; empty if it was never published."""
         version = self.version()
         return version.notes if version else {}
 
+    def policy(self) -> Policy:
+        """The business limits that the stored rows and comments follow."""
+        return _policy_in(self.notes())
+
     def read(self) -> DataFrame:
         """The current rows. An unpublished table is an error."""
-        rows = self._rows(self.require_version())
-        return rows.drop(*self.spec.bookkeeping) if self.spec.bookkeeping else rows
-
-    def state(self) -> DataFrame:
-        """The current rows as the jobs that update them need them: with bookkeeping, and empty if unpublished."""
-        version = self.version()
-        return self._rows(version) if version else literal_rows(self._spark, [], self.spec.schema)
-
-    def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The part of ``state`` whose ``columns`` occur in ``wanted``.
-
-        The files are filtered before pending changes are laid over them, so the rest of the table is never shuffled.
-        """
-        version = self.version()
-        if version is None:
-            return self.state()
-        narrow = partial(join_nulls_too, right=key_set(wanted, columns), key=columns, how="left_semi")
-        rows = narrow(self._scan(self.spec, version.rows))
-        if not version.changes:
-            return rows
-        if set(columns) <= set(self.spec.key):
-            return self._overlay(rows, narrow(self._changes(version)))
-        return narrow(self._overlay(rows, self._changes(version)))
+        return self.scan(self.require_version().partitions, self.spec.columns)
+
+    def state(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions as updating jobs need them: with bookkeeping, and empty if unpublished."""
+        return self.scan(_only(self._folders(), partitions))
+
+    def scan(self, folders: Folders, columns: list[str] | None = None) -> DataFrame:
+        """The rows in staged or published ``folders``. A filter on the partition column skips whole folders."""
+        spec, columns = self.spec, columns or self.spec.schema.names
+        if not folders:
+            return literal_rows(self._spark, [], spec.schema).selectExpr(*columns)
+        kind = spec.schema[spec.partition_by].dataType if spec.partition_by in columns else StringType()
+        in_path = [StructField("write", StringType()), *[StructField(PARTITION, kind)] * bool(spec.partition_by)]
+        reader = self._spark.read.schema(StructType([*spec.schema, *in_path])).option("basePath", self.location)
+        rows = reader.parquet(f"{self.location}/{{{','.join(folders.values())}}}")
+        return rows.selectExpr(*(f"{PARTITION} AS {name}" if name == spec.partition_by else name for name in columns))
 
     def stored_schema(self) -> StructType:
         """The column types and comments as the stored files have them, whatever the declaration says."""
-        schema = self._spark.read.parquet(f"{self.location}/{self.require_version().rows}").schema
+        folder = next(iter(self.require_version().partitions.values()))
+        schema = self._spark.read.parquet(f"{self.location}/{folder}").schema
+        for column in schema:
+            column.metadata.pop("table", None)
         return StructType([column for column in schema if column.name not in self.spec.bookkeeping])
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self.publish(self.stage(rows), notes)
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in."""
+        return [name for (name,) in rows.selectExpr(self._partition).distinct().collect()]
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write a replacement that readers do not see until it is published."""
-        return self._write(self.spec.with_comments(self.spec.conform(rows)), "rows")
+    def partitions_unlike(self, rows: DataFrame) -> list[str]:
+        """The partitions in which the table differs from ``rows``, by their counts and sums of row hashes."""
+        both = self.state().selectExpr("*", "-1 AS sign")
+        both = both.unionByName(self.spec.conform(rows).selectExpr("*", "1 AS sign"), allowMissingColumns=True)
+        row_hash = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in self.spec.schema.names)})"
+        balances = named(rows="sum(sign)", hashes=f"sum(sign * cast({row_hash} AS decimal(19, 0)))")
+        unlike = both.groupBy(*named(name=self._partition)).agg(*balances).where("rows != 0 OR hashes != 0")
+        return [row.name for row in unlike.collect()]
 
-    def publish(self, staged: str, notes: Mapping[str, Any] | None = None) -> None:
-        """Make a staged replacement the whole table."""
-        self._commit(Version(self._versions.last_number() + 1, self.spec.comment, staged, notes=dict(notes or {})))
+    def rewritten_since(self, number: int) -> list[str]:
+        """The partitions that were written or emptied after the version ``number``."""
+        return sorted({name for name, _ in self._folders(number).items() ^ self._folders().items()})
 
-    def upsert(self, rows: DataFrame, remove_when: str = "false") -> None:
-        """Insert or replace ``rows``, which hold one row per key; those that meet ``remove_when`` delete their key.
+    def changes_since(self, number: int, *columns: str) -> DataFrame:
+        """How ``columns`` changed after the version ``number``: their values with the net number of rows in ``sign``.
 
-        Only these rows are written, so the cost follows the size of the change and not that of the table.
+        Only the partitions written since are read. A job that notes the version it has seen can thus catch up from
+        wherever it stopped.
         """
-        self._add_changes(rows, remove_when, self._change_spec)
+        rewritten = self.rewritten_since(number)
+        before = self.scan(_only(self._folders(number), rewritten)).selectExpr(*columns, "-1 AS sign")
+        both = before.union(self.state(rewritten).selectExpr(*columns, "1 AS sign"))
+        return both.groupBy(*columns).agg(*named(sign="sum(sign)")).where("sign != 0")
 
-    def merge(self, incoming: DataFrame, order_by: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
-        """Upsert, per key, the incoming row that is first in the order ``order_by``, if it is ahead of the stored row.
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self.publish(self.stage(rows, notes), notes)
 
-        Returns the rows as written, each with the row that it displaced in the struct ``previous``. ``raw`` are
-        the rows that ``incoming`` was made from, if its keys are cheaper to read there.
-        """
-        incoming, key = self.spec.conform(incoming), self.spec.key
-        winners = displacing_rows(self.matching(incoming if raw is None else raw, key), incoming, key, order_by)
-        with_previous = _extended(self._change_spec, StructField("previous", self.spec.schema))
-        written = self._add_changes(winners, "false", with_previous)
-        return self._scan(with_previous, written).drop("_version", "_removed")
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, notes: Notes | None = None) -> None:
+        """Give ``partitions`` those of ``rows`` that belong in them, and add to the notes. Other files stay."""
+        notes = {**self.notes(), **(notes or {})}
+        theirs = rows.where(f"{self._partition} IN ({quoted_list(partitions)})" if partitions else "false")
+        self.publish(self.stage(theirs, notes) if partitions or not self.version() else {}, notes, partitions)
+
+    def rewrite(self, scope: DataFrame, rows: DataFrame, notes: Notes | None = None) -> list[str]:
+        """Put ``rows`` in place of the stored rows that equal a row of ``scope`` in all its columns.
 
-    def rewrite(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Upsert ``rows``, and delete the keys in ``scope`` that they no longer have. Keys must not be null."""
-        keys = scope.selectExpr(*self.spec.key).distinct()
-        self.upsert(rows.selectExpr("*", "true AS _kept").join(keys, list(self.spec.key), "full"), "_kept IS NULL")
+        ``scope`` must tell the partition, and cover ``rows``. Returns the partitions that were written anew.
+        """
+        partitions = self.partitions_of(scope)
+        others = join_nulls_too(self.state(partitions), key_set(scope, scope.columns), scope.columns, "left_anti")
+        self.replace_partitions(
+            partitions, others.unionByName(self.spec.conform(rows), allowMissingColumns=True), notes
+        )
+        return partitions
+
+    def stage(self, rows: DataFrame, notes: Notes | None = None) -> Folders:
+        """Write rows that readers do not see until they are published."""
+        write = f"write={uuid4().hex}"
+        commented = self.spec.with_comments(self.spec.conform(rows), _policy_in(notes or {}))
+        if not self.spec.partition_by:
+            self.spec.lay_out(commented).write.parquet(f"{self.location}/{write}")
+            return {WHOLE: write}
+        self.spec.lay_out(commented).write.parquet(f"{self.location}/{write}", partitionBy=PARTITION)
+        names = self._namespace.folder.names(f"{self.spec.name}/{write}/{PARTITION}=*")
+        if not names:
+            # No rows make no partition, but the columns and their comments still need a file.
+            names = [f"{PARTITION}={catalog.NULL_PARTITION}"]
+            literal_rows(self._spark, [], commented.schema).write.parquet(f"{self.location}/{write}/{names[0]}")
+        return {name.removeprefix(f"{PARTITION}="): f"{write}/{name}" for name in names}
+
+    def publish(self, staged: Folders, notes: Notes | None = None, replacing: Collection[str] | None = None) -> None:
+        """Put staged folders in place of the whole table, or of the partitions that they are ``replacing``."""
+        current, notes = self.version(), dict(notes or {})
+        if current and replacing is not None:
+            kept = {name: folder for name, folder in current.partitions.items() if name not in replacing}
+            staged = kept | _only(staged, replacing) or staged
+        same_rows = current and staged == current.partitions
+        if not (same_rows and notes == current.notes):
+            number = current.number + 1 if current else 1
+            rows_number = current.rows_number if same_rows else number
+            self._versions.add(Version(number, rows_number, self.spec.comment, staged, notes))
+        self.register()
 
     def register(self) -> None:
         """Point the namespace's catalog database, if it has one, at the current version."""
         database = self._namespace.database
         if database and (version := self.version()):
-            catalog.register(self._spark, database, self.spec, self.location, version.rows, version.changes)
-
-    def _add_changes(self, rows: DataFrame, remove_when: str, layout: TableSpec) -> str:
-        """Commit changes and return their folder. The first changes of a table simply become its rows."""
-        number, current = self._versions.last_number() + 1, self.version()
-        changes = rows.selectExpr("*", f"{number} AS _version", f"({remove_when}) IS TRUE AS _removed")
-        if current is None:
-            written = self.stage(changes.where("NOT _removed"))
-            self.publish(written)
-            return written
-        written = self._write(layout.conform(changes), "changes")
-        version = replace(current, number=number, changes=[*current.changes, written])
-        self._commit(self._compacted(version) if len(version.changes) >= MAX_CHANGE_FOLDERS else version)
-        return written
-
-    def _rows(self, version: Version) -> DataFrame:
-        rows = self._scan(self.spec, version.rows)
-        return self._overlay(rows, self._changes(version)) if version.changes else rows
-
-    def _changes(self, version: Version) -> DataFrame:
-        return self._scan(self._change_spec, *version.changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        query = catalog.current_rows_sql(self.spec.schema.names, self.spec.key, "{rows}", "{changes}")
-        return self._spark.sql(query, rows=rows, changes=changes)
-
-    def _compacted(self, version: Version) -> Version:
-        sizes = [self._namespace.folder.size(f"{self.spec.name}/{name}") for name in (version.rows, *version.changes)]
-        if sum(sizes[1:]) >= MAX_CHANGE_SHARE * sizes[0]:
-            return replace(version, rows=self.stage(self._rows(version)), changes=[])
-        latest = keep_first(self._changes(version), self.spec.key, ["_version DESC"])
-        return replace(version, changes=[self._write(latest, "changes")])
-
-    def _scan(self, spec: TableSpec, *folders: str) -> DataFrame:
-        return self._spark.read.schema(spec.schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        folder = f"{kind}-{uuid4().hex}"
-        self.spec.lay_out(rows).write.parquet(f"{self.location}/{folder}")
-        return folder
-
-    def _commit(self, version: Version) -> None:
-        self._versions.add(replace(version, batch=self._namespace.batch, attempt=self._namespace.attempt))
-        self.register()
+            folders = {name: f"{self.location}/{folder}" for name, folder in version.partitions.items()}
+            catalog.register(self._spark, database, self.spec, _policy_in(version.notes), folders)
+
+    def _folders(self, number: int | None = None) -> Folders:
+        version = self.version() if number is None else self._versions.get(number)
+        return version.partitions if version else {}
+
+
+def _only(folders: Folders, partitions: Collection[str] | None) -> Folders:
+    return {name: folder for name, folder in folders.items() if partitions is None or name in partitions}
 
 
-def _extended(spec: TableSpec, *fields: StructField) -> TableSpec:
-    return replace(spec, schema=StructType([*spec.schema, *fields]))
+def _policy_in(notes: Notes) -> Policy:
+    return Policy.from_text(notes.get("policy", {}))

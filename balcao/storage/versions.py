@@ -1,7 +1,6 @@
-"""The numbered records of a table's finished writes."""
+"""The numbered records that point at a table's current files."""
 
 import json
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -10,45 +9,62 @@ from balcao.storage.files import Folder
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: the folder of ``rows`` and the folders of ``changes`` that make up the table after it.
+    """One finished write, with the folder that holds each of the table's ``partitions`` after it.
 
-    ``notes`` are facts about the last replacement, which upserts carry on.
+    ``rows_number`` is the latest version up to this one that changed any file; the others only changed ``notes``.
     """
 
     number: int
+    rows_number: int
     comment: str
-    rows: str
-    changes: list[str] = field(default_factory=list)
+    partitions: dict[str, str]
     notes: dict[str, Any] = field(default_factory=dict)
-    batch: str | None = None
-    attempt: str | None = None
 
 
-class Versions:
-    """The records of one table, each a small JSON file that is never changed."""
+class Records:
+    """Small JSON files in one folder, numbered from 1 and never changed."""
 
-    def __init__(self, files: Folder, table_name: str) -> None:
+    def __init__(self, files: Folder, folder: str) -> None:
         self._files = files
-        self._prefix = f"{table_name}/_versions"
+        self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the latest record; 0 if there is none."""
-        name = self._files.last_name(f"{self._prefix}/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the latest record, or 0. It is found by bisection, so the folder is never listed."""
+        present, absent = 0, 1
+        while self._files.has(self._name(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._files.has(self._name(middle)) else (present, middle)
+        return present
+
+    def read(self, number: int) -> dict[str, Any]:
+        """A record's content; empty for number 0."""
+        return json.loads(self._files.read_text(self._name(number))) if number else {}
+
+    def write(self, number: int, content: dict[str, Any]) -> None:
+        """Add a record. If another writer took that number first, this raises ``FileExistsError``."""
+        self._files.create_text(self._name(number), json.dumps(content, indent=1))
+
+    def _name(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
 
-    def newest_first(self) -> Iterator[Version]:
-        """The records, read one by one as they are asked for."""
-        for number in range(self.last_number(), 0, -1):
-            yield Version(**json.loads(self._files.read_text(self._name(number))))
+class Versions(Records):
+    """The records of one table."""
+
+    def __init__(self, files: Folder, table_name: str) -> None:
+        super().__init__(files, f"{table_name}/_versions")
+
+    def get(self, number: int) -> Version | None:
+        """A version; None for number 0."""
+        return Version(**self.read(number)) if number else None
 
     def add(self, version: Version) -> None:
-        """Record a write. If another writer took that number first, this raises ``FileExistsError``."""
-        self._files.create_text(self._name(version.number), json.dumps(asdict(version), indent=1))
+        """Record a write."""
+        self.write(version.number, asdict(version))
 
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that only versions before the latest ``keep`` use."""
-        folders = [{version.rows, *version.changes} for version in self.newest_first()]
+        folders = [set(self.get(number).partitions.values()) for number in range(self.last_number(), 0, -1)]
         return sorted(set().union(*folders) - set().union(*folders[: max(keep, 1)]))
-
-    def _name(self, number: int) -> str:
-        return f"{self._prefix}/{number:010d}.json"

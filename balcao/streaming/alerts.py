@@ -1,14 +1,12 @@
 """Daily alerts on the quality of incoming sales."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.functions.expressions import named, one_row_each, quoted, with_columns
-from balcao.operators.joins import lookup
 from balcao.quality.checks import UNLISTED_PERCENT
 from balcao.session import together
 from balcao.sources.exports import SALES_FEED
-from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.streaming.job import CatalogJob
 from balcao.tables import silver
@@ -51,29 +49,23 @@ class QualityAlerts(CatalogJob):
     name = "quality_alerts"
     sources = (SALES_FEED,)
 
-    def merge(self, namespace: Namespace, records: DataFrame) -> None:
-        daily = namespace.table(DAILY_QUALITY)
-        tested = silver.clean_sales(records).selectExpr(
-            "date(received_at) AS received_date", "product_id", f"({silver.SALES.fail_rules.all_met}) IS TRUE AS usable"
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        usable = f"({silver.SALES.fail_rules.all_met}) IS TRUE"
+        counts = named(
+            record_count="count(*)",
+            rejected_count=f"count_if(NOT {usable})",
+            unlisted_count=f"count_if({usable} AND created_at IS NULL)",
         )
-        per_product = tested.groupBy(*tested.columns).agg(*named(records="count(*)"))
-        additions = lookup(per_product, self.catalog_for(records), "product_id").selectExpr(
-            "received_date",
-            "records AS record_count",
-            "if(usable, 0, records) AS rejected_count",
-            "if(usable AND created_at IS NULL, records, 0) AS unlisted_count",
-        )
-        counts = (
-            additions.unionByName(daily.matching(tested, ["received_date"]).drop(*ALERT_RULES))
-            .groupBy("received_date")
-            .agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
-        )
-        days = checkpointed(with_columns(counts, **ALERT_RULES))
+        looked_up = self.with_catalog(silver.clean_sales(records), "record_id")
+        return self.on_update(looked_up.groupBy(*named(received_date="date(received_at)")).agg(*counts), self._store)
+
+    def _store(self, counts: DataFrame) -> None:
+        days, scope = with_columns(counts, **ALERT_RULES), counts.select("received_date")
         alerts = days.selectExpr("*", one_row_each({"rule_name": quoted(rule), "raised": rule} for rule in ALERT_RULES))
         together(
-            namespace.spark,
-            lambda: daily.upsert(days),
-            lambda: namespace.table(ALERTS).upsert(alerts, remove_when="NOT raised"),
+            self.namespace.spark,
+            lambda: self.namespace.table(DAILY_QUALITY).rewrite(scope, days),
+            lambda: self.namespace.table(ALERTS).rewrite(scope, alerts.where("raised")),
         )
 
     def result(self) -> DataFrame:

@@ -1,18 +1,16 @@
 """Watching how long sales take to reach us."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from balcao.functions.calendar import instant
 from balcao.functions.expressions import named
+from balcao.plans.views import ExportViews
 from balcao.sources.exports import SALES_FEED
-from balcao.storage.spec import TableSpec
+from balcao.storage.namespace import Namespace
+from balcao.storage.spec import TableSpec, by_month
 from balcao.streaming.job import StreamJob
 from balcao.tables.glossary import COUNT, INT, columns
 
-# We stamp the arrival time ourselves, so only a file that is overtaken by this much can fall behind the watermark.
-FILE_DISORDER = "7 days"
 STATE_STORES = 2
 
 FEED_DELAYS = TableSpec(
@@ -27,19 +25,24 @@ FEED_DELAYS = TableSpec(
         late_records=(COUNT, "Records that took more than 24 hours, which the live hourly totals set aside."),
     ),
     key=("received_date", "received_hour"),
+    partition_by=by_month("received_date"),
 )
 
 
 class FeedDelays(StreamJob):
-    """Counts delayed records in hourly windows of arrival time, held in Spark's state store until they expire."""
+    """Counts delayed records per hour of arrival. The state is one row per hour, so none ever has to expire."""
 
     name = "feed_delays"
     sources = (SALES_FEED,)
 
+    def __init__(self, namespace: Namespace, loaded: ExportViews, state_stores: int = STATE_STORES) -> None:
+        super().__init__(namespace, loaded)
+        self._state_stores = state_stores
+
     def session(self) -> SparkSession:
-        """Tasks count before the shuffle and the state is a week of hours, so it needs no more than a few stores."""
+        """Tasks count before the shuffle and the state is small, so it needs no more than a few stores."""
         spark = self.namespace.spark.newSession()
-        spark.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
+        spark.conf.set("spark.sql.shuffle.partitions", self._state_stores)
         return spark
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -50,12 +53,10 @@ class FeedDelays(StreamJob):
             slow_records="count_if(received_at > sold_at + INTERVAL 1 HOUR)",
             late_records="count_if(received_at > sold_at + INTERVAL 24 HOURS)",
         )
-        arrivals = records.select("*", *named(arrival=instant("received_at"))).withWatermark("arrival", FILE_DISORDER)
-        hours = arrivals.groupBy(F.window("arrival", "1 hour"), *hour).agg(*counts)
-        return hours.writeStream.outputMode("update").foreachBatch(self._store)
+        return self.on_update(records.groupBy(*hour).agg(*counts), self._store)
 
-    def _store(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.namespace_for(batch_id).table(FEED_DELAYS).upsert(changed_hours)
+    def _store(self, hours: DataFrame) -> None:
+        self.namespace.table(FEED_DELAYS).rewrite(hours.select(*FEED_DELAYS.key), hours)
 
     def result(self) -> DataFrame:
         return self.namespace.table(FEED_DELAYS).state()

@@ -1,13 +1,12 @@
 """Live sales totals per hour and channel."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from balcao.operators.dedupe import both_sides
-from balcao.session import together
+from balcao.functions.calendar import dates
 from balcao.sources.exports import SALES_FEED
-from balcao.storage.namespace import Namespace
-from balcao.storage.spec import TableSpec
-from balcao.streaming.job import ARRIVAL_ORDER, MergingJob
+from balcao.storage.spec import TableSpec, by_month
+from balcao.streaming.job import ARRIVAL_ORDER, StreamJob, former_places, winner_per_sale
 from balcao.tables import gold, silver
 from balcao.tables.glossary import columns
 
@@ -20,42 +19,43 @@ COUNTED_SALES = TableSpec(
     "The first on-time record of each sale, which is the one that the live hourly totals count.",
     columns("sale_id", *ARRIVAL_ORDER, *HOUR, "customer_id", "quantity", "revenue"),
     key=("sale_id",),
+    partition_by="sale_date",
 )
 HOURLY_SALES = TableSpec(
     "live_hourly_sales",
     "Live sales totals and different buyers per day, hour and channel.",
     columns(*HOUR, "sale_count", "units", "revenue", "unique_customers"),
     key=HOUR,
+    partition_by=by_month("sale_date"),
 )
 LATE_SALES = TableSpec(
     "live_late_sales",
     "Usable sales records that arrived before their sale time, or more than 24 hours after it.",
     columns(*SALES_FEED.schema.names),
     key=("record_id",),
+    partition_by="date(received_at)",
 )
 
 
-class HourlySales(MergingJob):
+class HourlySales(StreamJob):
     """Counts each sale once, by its first on-time record, and sets late records aside."""
 
     name = "hourly_sales"
     sources = (SALES_FEED,)
 
-    def merge(self, namespace: Namespace, records: DataFrame) -> None:
-        usable = silver.usable_sales(records)
-        together(
-            namespace.spark,
-            lambda: namespace.table(LATE_SALES).upsert(usable.where(f"NOT ({ON_TIME})")),
-            lambda: _count(namespace, usable.where(ON_TIME)),
-        )
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        on_time = silver.usable_sales(records).where(ON_TIME).selectExpr(*COUNTED_SALES.columns)
+        return self.on_update(winner_per_sale(on_time, "min", ARRIVAL_ORDER, "sale_date"), self._store)
 
-    def result(self) -> DataFrame:
-        return self.namespace.table(HOURLY_SALES).state()
+    def set_aside(self, records: DataFrame) -> dict[TableSpec, DataFrame]:
+        return {LATE_SALES: silver.usable_sales(records).where(f"NOT ({ON_TIME})")}
 
+    def _store(self, firsts: DataFrame) -> None:
+        """Distinct buyers do not add up, so the days that a batch touches are totalled afresh."""
+        counted = self.namespace.table(COUNTED_SALES)
+        days = counted.rewrite(former_places(firsts, "sale_date"), firsts)
+        totals = gold.hourly_sales(counted.state(days))
+        self.namespace.table(HOURLY_SALES).rewrite(dates(self.namespace.spark, days), totals)
 
-def _count(namespace: Namespace, on_time: DataFrame) -> None:
-    """Distinct buyers do not add up, so the hours that a batch touches are totalled afresh."""
-    counted = namespace.table(COUNTED_SALES)
-    firsts = counted.merge(on_time, ARRIVAL_ORDER)
-    hours = both_sides(firsts, *HOUR)
-    namespace.table(HOURLY_SALES).rewrite(hours, gold.hourly_sales(counted.matching(hours, HOUR)))
+    def result(self) -> DataFrame:
+        return self.namespace.table(HOURLY_SALES).state()

@@ -7,13 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from balcao.functions.expressions import named
-from balcao.incremental.merge import LATEST_FIRST
 from balcao.plans.views import ExportViews
-from balcao.session import together
 from balcao.sources.exports import SALES_FEED
 from balcao.storage.namespace import Namespace
 from balcao.storage.spec import TableSpec
-from balcao.streaming.job import CatalogJob, StreamJob
+from balcao.streaming.job import ARRIVAL_ORDER, CatalogJob, StreamJob, former_places, winner_per_sale
 from balcao.tables import silver
 from balcao.tables.glossary import columns
 
@@ -37,6 +35,7 @@ LIVE_SALES = TableSpec(
         "received_at",
     ),
     key=("sale_id",),
+    partition_by="sale_date",
     bookkeeping=("received_at",),
 )
 LIVE_REJECTS = replace(silver.SALES.quarantine(SALES_FEED), name="live_rejected_sales")
@@ -86,14 +85,16 @@ class SilverSales(CatalogJob):
         super().__init__(namespace, loaded)
         self._price_limit = loaded.price_limit()
 
-    def merge(self, namespace: Namespace, records: DataFrame) -> None:
-        rules, cleaned = silver.SALES.fail_rules, silver.clean_sales(records)
-        usable = silver.finish_sales(rules.passing(cleaned), self.catalog_for(records), self._price_limit)
-        together(
-            namespace.spark,
-            lambda: namespace.table(LIVE_SALES).merge(usable, LATEST_FIRST, raw=records),
-            lambda: namespace.table(LIVE_REJECTS).upsert(rules.failing(cleaned)),
-        )
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        usable = silver.SALES.fail_rules.passing(silver.clean_sales(records)).drop("raw_price")
+        return self.on_update(winner_per_sale(usable, "max", ARRIVAL_ORDER, "date(sold_at)"), self._store)
+
+    def set_aside(self, records: DataFrame) -> dict[TableSpec, DataFrame]:
+        return {LIVE_REJECTS: silver.SALES.fail_rules.failing(silver.clean_sales(records))}
+
+    def _store(self, latest: DataFrame) -> None:
+        flagged = silver.finish_sales(latest, self.catalog_for(latest), self._price_limit)
+        self.namespace.table(LIVE_SALES).rewrite(former_places(latest, "sale_date"), flagged)
 
     def result(self) -> DataFrame:
         return self.namespace.table(LIVE_SALES).state().drop("received_at")

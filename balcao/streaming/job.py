@@ -1,20 +1,48 @@
-"""What the streaming jobs share: saved progress, and micro-batches that are safe to run again."""
+"""What the streaming jobs share: saved progress, state per key, and micro-batches that are safe to run again.
+
+These jobs must honour a record however late it comes, so they set no watermark. Spark's state store keeps the count or
+the winning record of each key, and hands on the keys that a batch touched. Those are written into the partitions that
+they belong in; doing so twice changes nothing.
+"""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from balcao.functions.expressions import union_all
-from balcao.operators.joins import narrowed_to
+from balcao.functions.expressions import literal_rows, named
+from balcao.operators.joins import narrowed_to, salted_lookup
 from balcao.plans.views import ExportViews
 from balcao.sources.exports import Source
 from balcao.storage.namespace import Namespace
+from balcao.storage.scratch import checkpointed
+from balcao.storage.spec import TableSpec
 
 # The order in which feed records arrived.
 ARRIVAL_ORDER = ("received_at", "record_id")
 
 
+class RunningJob:
+    """The streaming queries of one job."""
+
+    def __init__(self, queries: Sequence[StreamingQuery]) -> None:
+        self.queries = queries
+
+    def wait(self) -> None:
+        """Block until all have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """End all queries. Their progress stays saved."""
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job that follows ``sources`` and keeps its tables, and its progress, in ``namespace``.
 
@@ -28,56 +56,52 @@ class StreamJob(ABC):
         self.namespace = namespace
         self.loaded = loaded
 
-    def start(self, landing: str, *, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(self, landing: str, *, every: str | None = None, max_files: int | None = None) -> RunningJob:
         """Carry on from the saved progress: at an interval such as '1 minute', or else just until caught up."""
         spark = self.session()
         streams = [source.stream(spark, landing, max_files) for source in self.sources]
+        writers = {self.name: self.writer(*streams)}
+        for spec, records in self.set_aside(*streams).items():
+            writers[spec.name] = self._appending(spec, records)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        progress = f"{self.namespace.location}/_progress/{self.name}"
-        return self.writer(*streams).option("checkpointLocation", progress).trigger(**trigger).start()
+        progress = f"{self.namespace.location}/_progress"
+        saving = (writer.option("checkpointLocation", f"{progress}/{name}") for name, writer in writers.items())
+        return RunningJob([writer.trigger(**trigger).start() for writer in saving])
 
     def session(self) -> SparkSession:
         """The session that the stream runs in."""
         return self.namespace.spark
 
-    def namespace_for(self, batch_id: int) -> Namespace:
-        """The namespace as one attempt at a micro-batch sees it."""
-        return self.namespace.for_batch(f"{self.name}/{batch_id}")
-
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """Where the streams go."""
 
+    def set_aside(self, *streams: DataFrame) -> dict[TableSpec, DataFrame]:
+        """Feed records that go to side tables as they are, and so need no state."""
+        return {}
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def on_update(self, state: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+        """Call ``store`` with the rows of a streaming aggregate that each batch touches."""
 
-class MergingJob(StreamJob):
-    """A job whose state is its stored tables.
+        def run_batch(touched: DataFrame, _batch_id: int) -> None:
+            # A stateful stream's session lacks adaptive execution. The union brings its rows into the job's own.
+            store(literal_rows(self.namespace.spark, [], touched.schema).union(checkpointed(touched)))
 
-    These jobs must honour a record however late it comes, so no watermark could ever expire their state. Keeping it
-    in tables leaves it open to queries, and lets adaptive execution, which stateful streams lack, split hot keys.
-    """
+        return state.writeStream.outputMode("update").foreachBatch(run_batch)
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        boxed = (
-            stream.selectExpr(f"struct(*) AS {source.name}")
-            for source, stream in zip(self.sources, streams, strict=True)
-        )
-        return union_all(boxed, fill_missing=True).writeStream.foreachBatch(self._run_batch)
+    def _appending(self, spec: TableSpec, records: DataFrame) -> DataStreamWriter:
+        def run_batch(rows: DataFrame, _batch_id: int) -> None:
+            self.namespace.table(spec).rewrite(rows.select(*ARRIVAL_ORDER), rows)
 
-    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        parts = (rows.where(f"{source.name} IS NOT NULL").selectExpr(f"{source.name}.*") for source in self.sources)
-        self.merge(self.namespace_for(batch_id), *parts)
-
-    @abstractmethod
-    def merge(self, namespace: Namespace, *batches: DataFrame) -> None:
-        """Apply one micro-batch, given as one DataFrame per source, to the tables of ``namespace``."""
+        return records.writeStream.foreachBatch(run_batch)
 
 
-class CatalogJob(MergingJob):
-    """A merging job that looks records up in the catalog of the last full load."""
+class CatalogJob(StreamJob):
+    """A job that looks records up in the catalog of the last full load."""
 
     def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
         super().__init__(namespace, loaded)
@@ -86,3 +110,22 @@ class CatalogJob(MergingJob):
     def catalog_for(self, batch: DataFrame) -> DataFrame:
         """List price and listing time of at least the products in ``batch``."""
         return narrowed_to(self._products, batch, "product_id")
+
+    def with_catalog(self, stream: DataFrame, row_id: str) -> DataFrame:
+        """A stream with list price and listing time. The products that are hot in the last load are salted."""
+        return salted_lookup(stream, self._products, "product_id", row_id, like=self.loaded.sale_keys)
+
+
+def winner_per_sale(records: DataFrame, best: str, order: Sequence[str], date: str) -> DataFrame:
+    """State per ``sale_id``: the record that is ``best`` (min or max) in ``order``, and every ``date`` that any had.
+
+    An earlier winner can only lie in the partitions of those ``dates``, so no other has to be searched.
+    """
+    ranked = ", ".join(dict.fromkeys([*order, *records.drop("sale_id").columns]))
+    state = records.groupBy("sale_id").agg(*named(winner=f"{best}(struct({ranked}))", dates=f"collect_set({date})"))
+    return state.selectExpr("sale_id", "winner.*", "dates")
+
+
+def former_places(winners: DataFrame, date: str) -> DataFrame:
+    """Each ``sale_id`` of ``winner_per_sale`` with every ``date`` under which it may be stored."""
+    return winners.selectExpr("sale_id", f"explode(dates) AS {date}")

@@ -3,19 +3,19 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.functions import labels, money
-from balcao.functions.expressions import named, with_columns
-from balcao.operators.dedupe import both_sides
-from balcao.operators.joins import lookup, with_keys_in
+from balcao.functions.expressions import named, quoted, with_columns
+from balcao.operators.joins import salted_lookup
 from balcao.operators.ordered import over_order, running_total
+from balcao.plans.marts import version_seen, versions_of
 from balcao.plans.views import ExportViews
-from balcao.session import together
 from balcao.sources.exports import SALES_FEED
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
-from balcao.storage.spec import TableSpec
-from balcao.streaming.job import ARRIVAL_ORDER, MergingJob
+from balcao.storage.spec import TableSpec, by_hash
+from balcao.streaming.job import ARRIVAL_ORDER, StreamJob, former_places, winner_per_sale
 from balcao.tables import silver
 from balcao.tables.glossary import AMOUNT, TEXT, TIME, columns
 
@@ -24,17 +24,22 @@ _START = {
     "start_revenue": (AMOUNT, "The customer's revenue at the last full load."),
 }
 
+LOADED_SALES = TableSpec(
+    "live_loaded_sales", "The sales that the opening totals include.", columns("sale_id"), key=("sale_id",)
+)
 NEW_SALES = TableSpec(
     "live_new_sales",
     "The first usable record of each sale that the last full load did not have.",
-    columns("sale_id", *ARRIVAL_ORDER, "customer_id", "revenue"),
+    columns("sale_id", *ARRIVAL_ORDER, "received_date", "customer_id", "revenue"),
     key=("sale_id",),
+    partition_by="received_date",
 )
 RUNNING_REVENUE = TableSpec(
     "live_customer_revenue",
     "The running revenue of each registered customer who was not a VIP at the last full load.",
     columns("customer_id", **_START, running_revenue=(AMOUNT, "Revenue at the last full load plus new sales since.")),
     key=("customer_id",),
+    partition_by=by_hash("customer_id"),
 )
 PROMOTIONS = TableSpec(
     "live_vip_promotions",
@@ -47,56 +52,71 @@ PROMOTIONS = TableSpec(
         revenue_at_promotion=(AMOUNT, "The running revenue including that sale."),
     ),
     key=("customer_id",),
+    partition_by=by_hash("customer_id"),
 )
 
 
-class VipPromotions(MergingJob):
+class VipPromotions(StreamJob):
     """Keeps running totals, and walks through a customer's sales in order only in the batch that crosses the line.
 
     A promotion is written once. Only a file that overtakes earlier ones can make the job correct it. The totals start
-    from the load that is current when the job first runs, and carry on from there. A sale that silver has at the
-    start of a run does not count, so let this job see a delivery before it is merged into silver.
+    from the last full load before the job's first run, as it was loaded, so merging feeds never affects them. That
+    load's sale ids enter the state once, ahead of any record, and no batch has to search for them.
     """
 
     name = "vip_promotions"
     sources = (SALES_FEED,)
 
     def __init__(self, namespace: Namespace, loaded: ExportViews) -> None:
-        super().__init__(namespace, loaded.for_many_passes())
-        totals = namespace.table(RUNNING_REVENUE)
-        if not totals.version():
-            hopefuls = self.loaded.segments.where(f"segment != '{labels.VIP}'")
-            totals.replace(
+        super().__init__(namespace, loaded)
+        if not namespace.table(RUNNING_REVENUE).version():
+            opening = loaded.as_loaded().for_many_passes()
+            hopefuls = opening.segments.where(f"segment != '{labels.VIP}'")
+            namespace.table(LOADED_SALES).replace(opening.sales)
+            namespace.table(RUNNING_REVENUE).replace(
                 with_columns(hopefuls, start_segment="segment", start_revenue="revenue", running_revenue="revenue")
             )
 
-    def merge(self, namespace: Namespace, records: DataFrame) -> None:
-        sales, totals, promotions = (namespace.table(spec) for spec in (NEW_SALES, RUNNING_REVENUE, PROMOTIONS))
-        usable = silver.usable_sales(records)
-        exported = with_keys_in(self.loaded.sales.select("sale_id"), records, NEW_SALES.key)
-        firsts = sales.merge(usable.join(exported, "sale_id", "left_anti"), ARRIVAL_ORDER, raw=records)
-
-        sides = both_sides(firsts, "customer_id", "revenue", "received_at")
-        moves = sides.groupBy("customer_id").agg(*named(delta=money.total("sign * revenue"), since="min(received_at)"))
-        promoted = promotions.matching(sides, ["customer_id"]).selectExpr("customer_id", "promoted_at")
-        before = totals.matching(sides, ["customer_id"]).join(promoted, "customer_id", "left")
-        moved = checkpointed(with_columns(before.join(moves, "customer_id"), running_revenue="running_revenue + delta"))
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        table = self.namespace.table(LOADED_SALES)
+        [folder] = table.require_version().partitions.values()
+        loaded = records.sparkSession.readStream.schema(LOADED_SALES.schema).parquet(f"{table.location}/{folder}")
+        fed = with_columns(silver.usable_sales(records), received_date="date(received_at)").select(*NEW_SALES.columns)
+        both = fed.unionByName(loaded, allowMissingColumns=True)
+        firsts = winner_per_sale(both, "min", ARRIVAL_ORDER, "received_date")
+        return self.on_update(firsts.where("record_id IS NOT NULL"), self._store)
+
+    def _store(self, firsts: DataFrame) -> None:
+        """The totals are written last and note the sales they include, so a batch that stops is never half counted."""
+        sales, totals, promotions = map(self.namespace.table, (NEW_SALES, RUNNING_REVENUE, PROMOTIONS))
+        sales.rewrite(former_places(firsts, "received_date"), firsts)
+        seen = version_seen(self.namespace, RUNNING_REVENUE, NEW_SALES)
+        if not (days := sales.rewritten_since(seen)):
+            return
+        changes = sales.changes_since(seen, *NEW_SALES.columns)
+        deltas = checkpointed(changes.groupBy("customer_id").agg(*named(delta=money.total("sign * revenue"))))
+        before = totals.state(totals.partitions_of(deltas)).join(deltas, "customer_id")
+        moved = checkpointed(with_columns(before, running_revenue="running_revenue + delta"))
 
         threshold = self.loaded.policy.vip_from
-        due = moved.where(f"if(promoted_at IS NULL, running_revenue >= {threshold}, since <= promoted_at)")
-        together(
-            namespace.spark,
-            lambda: totals.upsert(moved),
-            lambda: promotions.rewrite(due, crossings(sales.matching(due, ["customer_id"]), due, threshold)),
+        recent = sales.state().where(f"received_date >= try_cast({quoted(min(days))} AS date)")
+        recently = recent.groupBy("customer_id").agg(*named(recently=money.total("revenue")))
+        due = checkpointed(
+            moved.where(f"greatest(running_revenue, running_revenue - delta) >= {threshold}")
+            .join(recently, "customer_id", "left")
+            .selectExpr("customer_id", *_START, "running_revenue - coalesce(recently, 0) AS revenue_before")
+            .where(f"revenue_before < {threshold}")
         )
+        promotions.rewrite(due.select("customer_id"), crossings(recent, due, threshold))
+        totals.rewrite(moved.select("customer_id"), moved, versions_of(self.namespace, NEW_SALES))
 
     def result(self) -> DataFrame:
         return self.namespace.table(PROMOTIONS).state()
 
 
 def crossings(sales: DataFrame, customers: DataFrame, threshold: Decimal) -> DataFrame:
-    """For each of ``customers``, the sale that takes their revenue from below ``threshold`` to at least that."""
-    theirs = lookup(sales, customers.selectExpr("customer_id", *_START), "customer_id", "inner")
+    """For each of ``customers``, the sale that takes their ``revenue_before`` these ``sales`` up to ``threshold``."""
+    theirs = salted_lookup(sales, customers, "customer_id", "sale_id", "inner")
     running = over_order(theirs, within=["customer_id"], order_by=ARRIVAL_ORDER, added=running_total("revenue"))
-    reached = with_columns(running, promoted_at="received_at", revenue_at_promotion="start_revenue + added")
+    reached = with_columns(running, promoted_at="received_at", revenue_at_promotion="revenue_before + added")
     return reached.where(f"revenue_at_promotion >= {threshold} AND revenue_at_promotion - revenue < {threshold}")

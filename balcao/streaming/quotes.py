@@ -1,19 +1,19 @@
 """Jobs on the stream of competitor quotes, which come late, repeated and out of order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from balcao.analytics.competitors import QUOTE_MOMENT, quote_moments
-from balcao.functions import money
+from balcao.analytics.competitors import QUOTE_MOMENT
+from balcao.functions import labels, money
 from balcao.functions.expressions import named, with_columns
-from balcao.operators.dedupe import both_sides, keep_first
+from balcao.operators.dedupe import keep_first
 from balcao.operators.joins import with_keys_in
 from balcao.operators.ordered import totals_before
-from balcao.session import together
+from balcao.plans.marts import version_seen, versions_of
 from balcao.sources.exports import RAW_QUOTES, RAW_SALES
-from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpointed
-from balcao.storage.spec import TableSpec
-from balcao.streaming.job import CatalogJob
+from balcao.storage.spec import TableSpec, by_hash, by_month
+from balcao.streaming.job import CatalogJob, former_places
 from balcao.tables import gold, silver
 from balcao.tables.glossary import AMOUNT, COUNT, GLOSSARY, TIME, columns
 
@@ -22,6 +22,7 @@ STANDING_QUOTES = TableSpec(
     "Each competitor's newest quote per product. An invalid one stands too, so that no older quote takes its place.",
     columns(*RAW_QUOTES.schema.names, competitor_price=GLOSSARY["raw_price"]),
     key=RAW_QUOTES.key,
+    partition_by=by_hash("product_id"),
 )
 PRICE_POSITION = TableSpec(
     "live_price_position",
@@ -39,12 +40,14 @@ PRICE_POSITION = TableSpec(
         last_collected_at=(TIME, "When the latest of the standing quotes was collected, in UTC."),
     ),
     key=("product_id",),
+    partition_by=by_hash("product_id"),
 )
 STANDING_SALES = TableSpec(
     "live_standing_sales",
-    "The smallest raw copy of each sale seen so far, valid or not.",
-    columns(*RAW_SALES.schema.names, "sale_date", unit_price=GLOSSARY["raw_price"]),
+    "The sales whose smallest copy so far is valid.",
+    columns("sale_id", "sold_at", "sale_date", "product_id", "quantity", "revenue"),
     key=RAW_SALES.key,
+    partition_by="sale_date",
 )
 FLASH_MATCHES = TableSpec(
     "live_flash_quote_sales",
@@ -58,6 +61,7 @@ FLASH_MATCHES = TableSpec(
         revenue_after=(AMOUNT, "Our revenue in the 24 hours from the quote on."),
     ),
     key=QUOTE_MOMENT,
+    partition_by=by_month("collected_at"),
 )
 
 _PRODUCT_DAY = ("product_id", "sale_date")
@@ -65,18 +69,24 @@ _FLASH_QUOTE = (*QUOTE_MOMENT, "competitor_price", "our_price")
 
 
 class PricePosition(CatalogJob):
-    """Keeps each product's price class current, redoing only the products whose standing quotes a batch changes."""
+    """Keeps each product's price class current, redoing only the products that a batch has quotes for."""
 
     name = "price_position"
     sources = (RAW_QUOTES,)
 
-    def merge(self, namespace: Namespace, quotes: DataFrame) -> None:
-        standing = namespace.table(STANDING_QUOTES)
-        changes = standing.merge(silver.timed_quotes(quotes), silver.LATEST_QUOTE_FIRST)
-        theirs = standing.matching(changes, ["product_id"])
+    def writer(self, quotes: DataFrame) -> DataStreamWriter:
+        # The latest quote stands and, of those, the lowest; NaN is above every price, and null above that.
+        standing = "max(struct(collected_at, nanvl(-competitor_price, double('-inf')), competitor_price))"
+        state = silver.timed_quotes(quotes).groupBy(*RAW_QUOTES.key).agg(*named(standing=standing))
+        return self.on_update(state.select(*RAW_QUOTES.key, "standing.*"), self._store)
+
+    def _store(self, quotes: DataFrame) -> None:
+        standing, products = self.namespace.table(STANDING_QUOTES), quotes.select("product_id")
+        touched = standing.rewrite(quotes.select(*RAW_QUOTES.key), quotes)
+        theirs = with_keys_in(standing.state(touched), products, ["product_id"])
         valid = silver.QUOTES.fail_rules.passing(silver.clean_quotes(theirs))
-        positions = gold.market_position(self.catalog_for(changes), valid, self.loaded.policy)
-        namespace.table(PRICE_POSITION).rewrite(changes, positions)
+        positions = gold.market_position(self.catalog_for(products), valid, self.loaded.policy)
+        self.namespace.table(PRICE_POSITION).rewrite(products, positions)
 
     def result(self) -> DataFrame:
         return self.namespace.table(PRICE_POSITION).state()
@@ -91,24 +101,36 @@ class FlashQuoteSales(CatalogJob):
     name = "flash_quote_sales"
     sources = (RAW_QUOTES, RAW_SALES)
 
-    def merge(self, namespace: Namespace, quotes: DataFrame, sales: DataFrame) -> None:
-        standing, matches = namespace.table(STANDING_SALES), namespace.table(FLASH_MATCHES)
-        flagged = silver.flag_low_quotes(quote_moments(quotes), self.catalog_for(quotes), self.loaded.policy)
-        copies = with_columns(sales, sale_date="date(sold_at)")
-        flashes, changes = together(
-            namespace.spark,
-            lambda: checkpointed(flagged.where("suspicious_price").selectExpr(*_FLASH_QUOTE)),
-            lambda: standing.merge(copies, silver.smallest_first(RAW_SALES)),
+    def writer(self, quotes: DataFrame, sales: DataFrame) -> DataStreamWriter:
+        """One state serves both streams: the lowest flash price per moment, and the smallest copy per sale."""
+        valid = silver.QUOTES.fail_rules.passing(silver.clean_quotes(silver.timed_quotes(quotes)))
+        is_flash = labels.is_low_quote("competitor_price", "current_price", self.loaded.policy)
+        flashes = self.with_catalog(valid.dropna(subset=list(QUOTE_MOMENT)), "collected_at").where(is_flash)
+        copy = ", ".join(f"{name} IS NULL, {name}" for name in RAW_SALES.schema.names if name != "sale_id")
+        moments = flashes.selectExpr(*QUOTE_MOMENT, "struct(competitor_price, current_price AS our_price) AS quote")
+        copies = sales.where("sale_id IS NOT NULL").selectExpr("sale_id", f"struct({copy}) AS sale")
+        both = moments.unionByName(copies, allowMissingColumns=True)
+        smallest = named(quote="min(quote)", sale="min(sale)", dates="collect_set(date(sale.sold_at))")
+        return self.on_update(both.groupBy("sale_id", *QUOTE_MOMENT).agg(*smallest), self._store)
+
+    def _store(self, touched: DataFrame) -> None:
+        standing, matches = self.namespace.table(STANDING_SALES), self.namespace.table(FLASH_MATCHES)
+        copies = touched.where("sale IS NOT NULL").select("sale_id", "sale.*", "dates")
+        standing.rewrite(former_places(copies, "sale_date"), silver.usable_sales(copies))
+
+        seen = version_seen(self.namespace, FLASH_MATCHES, STANDING_SALES)
+        disturbed = _days_around(standing.changes_since(seen, *STANDING_SALES.columns), "sold_at")
+        stored = matches.state(matches.partitions_of(disturbed.selectExpr("sale_date AS collected_at")))
+        reopened = with_keys_in(with_columns(stored, sale_date="date(collected_at)"), disturbed, _PRODUCT_DAY)
+        flashes = touched.where("quote IS NOT NULL").select(*QUOTE_MOMENT, "quote.*")
+        due = checkpointed(
+            keep_first(flashes.union(reopened.select(*_FLASH_QUOTE)), QUOTE_MOMENT, ["competitor_price"])
         )
-
-        disturbed = _days_around(both_sides(changes, "product_id", "sold_at"), "sold_at").union(
-            flashes.selectExpr("product_id", "date(collected_at)")
+        around = _days_around(due, "collected_at")
+        nearby = with_keys_in(standing.state(standing.partitions_of(around)), around, _PRODUCT_DAY)
+        matches.rewrite(
+            due.select(*QUOTE_MOMENT), sales_around(due, nearby), versions_of(self.namespace, STANDING_SALES)
         )
-        stored = with_columns(matches.state(), sale_date="date(collected_at)")
-        reopened = with_keys_in(stored, disturbed, _PRODUCT_DAY).selectExpr(*_FLASH_QUOTE)
-        due = checkpointed(keep_first(flashes.union(reopened), QUOTE_MOMENT, ["competitor_price"]))
-        nearby = standing.matching(_days_around(due, "collected_at"), _PRODUCT_DAY)
-        matches.upsert(sales_around(due, silver.usable_sales(nearby)))
 
     def result(self) -> DataFrame:
         return self.namespace.table(FLASH_MATCHES).state()
@@ -139,4 +161,4 @@ def sales_around(quotes: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _days_around(rows: DataFrame, moment: str) -> DataFrame:
     days = f"array(date({moment}) - 1, date({moment}), date({moment}) + 1)"
-    return rows.selectExpr("product_id", f"explode({days}) AS sale_date")
+    return checkpointed(rows.selectExpr("product_id", f"explode({days}) AS sale_date").distinct())

@@ -29,5 +29,5 @@ def replay(job: StreamJob, folder: str, runs: int = 2) -> DataFrame:
             for source, part in zip(job.sources, parts, strict=True)
         )
         together(spark, *writes)
-        job.start(landing).awaitTermination()
+        job.start(landing).wait()
     return job.result()

@@ -18,10 +18,19 @@ from pyspark.sql.types import (
 
 TEXT, FLAG, DATE, TIME = StringType(), BooleanType(), DateType(), TimestampNTZType()
 INT, COUNT, REAL, BYTES = IntegerType(), LongType(), DoubleType(), BinaryType()
-PRICE, AMOUNT = DecimalType(10, 2), DecimalType(18, 2)
+PRICE, AMOUNT, FIGURE = DecimalType(10, 2), DecimalType(18, 2), DecimalType(24, 6)
 REALS = ArrayType(REAL)
 
-GLOSSARY: dict[str, tuple[DataType, str]] = {
+# What a column's comment adds about the business limits that its values follow. They are filled in when it is written.
+BAND_LIMITS = "PREMIUM is above {premium_above} reais and MEDIO above {medium_above}."
+SEGMENT_LIMITS = "VIP starts at {vip_from} reais and TOP_TIER at {top_tier_from}."
+QUOTE_LIMIT = "The limit is {low_quote_percent}% of our price."
+OUTLIER_LIMIT = "The limit is {outlier_sigmas} standard deviations above the mean."
+
+# A column's type, its comment, and its limits if it has any.
+Entry = tuple[DataType, str] | tuple[DataType, str, str]
+
+GLOSSARY: dict[str, Entry] = {
     # Products
     "product_id": (TEXT, "Product id. Group by this, because different products share names."),
     "product_name": (TEXT, "Product name from the catalog, without outer spaces."),
@@ -29,7 +38,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
     "brand": (TEXT, "Product brand, spelled as in the catalog."),
     "current_price": (PRICE, "Our list price, in reais."),
     "created_at": (TIME, "When the product was listed, in UTC."),
-    "price_band": (TEXT, "Band of the list price: PREMIUM, MEDIO or BASICO."),
+    "price_band": (TEXT, "Band of the list price: PREMIUM, MEDIO or BASICO.", BAND_LIMITS),
     # Customers
     "customer_id": (TEXT, "Customer id."),
     "original_name": (TEXT, "Customer name exactly as registered."),
@@ -39,7 +48,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
     "region": (TEXT, "The customer's region: Norte, Nordeste, Centro-Oeste, Sudeste or Sul."),
     "country": (TEXT, "The customer's country, as registered."),
     "registered_at": (TIME, "When the customer signed up, in UTC."),
-    "segment": (TEXT, "The customer's segment by total revenue: VIP, TOP_TIER or REGULAR."),
+    "segment": (TEXT, "The customer's segment by total revenue: VIP, TOP_TIER or REGULAR.", SEGMENT_LIMITS),
     "first_purchase": (DATE, "Date of the customer's first sale; null if there is none."),
     "last_purchase": (DATE, "Date of the customer's latest sale; null if there is none."),
     # Sales
@@ -52,7 +61,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
     "channel": (TEXT, "Where the sale was made: ecommerce or loja_fisica."),
     "quantity": (COUNT, "Units in the sale."),
     "unit_price": (PRICE, "Price paid per unit, in reais."),
-    "suspicious_price": (FLAG, "Whether the unit price is above the outlier limit of all sales."),
+    "suspicious_price": (FLAG, "Whether the unit price is above the outlier limit of all sales.", OUTLIER_LIMIT),
     "product_listed": (FLAG, "Whether the catalog has the product, with a listing time."),
     "sold_before_listing": (FLAG, "Whether the sale is earlier than the product's listing."),
     "sold_after_listing": (FLAG, "The opposite of sold_before_listing, so also true for unlisted products."),
@@ -62,7 +71,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
     "revenue": (AMOUNT, "Quantity times unit price, in reais. Flagged sales are included."),
     "avg_ticket": (AMOUNT, "Revenue per sale; null without sales. Recompute it from totals instead of averaging it."),
     "avg_price": (PRICE, "Mean unit price per sale, not weighted by quantity; null without sales."),
-    "suspicious_revenue": (AMOUNT, "The part of revenue that came from outlier prices."),
+    "suspicious_revenue": (AMOUNT, "The part of revenue that came from outlier prices.", OUTLIER_LIMIT),
     "unique_customers": (COUNT, "Different buyers in this row. Does not add up across rows."),
     "revenue_rank": (COUNT, "Place by revenue, 1 being the highest; ties go to the smaller id."),
     "category_rank": (COUNT, "Place by revenue within the category; ties go to the smaller id."),
@@ -82,7 +91,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
         "Our price among the quotes: MAIS_CARO_QUE_TODOS, ACIMA_DA_MEDIA, NA_MEDIA, ABAIXO_DA_MEDIA"
         " or MAIS_BARATO_QUE_TODOS.",
     ),
-    "has_suspicious_quote": (FLAG, "Whether a quote is so low that it should be confirmed before anyone reacts."),
+    "has_suspicious_quote": (FLAG, "Whether a quote is so low that it should be confirmed first.", QUOTE_LIMIT),
     # Feeds and quarantine
     "record_id": (COUNT, "Number of the feed record that this row came from."),
     "received_at": (TIME, "When that feed record arrived, in UTC."),
@@ -92,7 +101,7 @@ GLOSSARY: dict[str, tuple[DataType, str]] = {
 }
 
 
-def columns(*names: str, **own: tuple[DataType, str]) -> StructType:
+def columns(*names: str, **own: Entry) -> StructType:
     """A schema of commented columns, in the order of ``names``.
 
     ``own`` gives the type and comment of columns that the glossary lacks or describes otherwise; those that are not
@@ -100,4 +109,8 @@ def columns(*names: str, **own: tuple[DataType, str]) -> StructType:
     """
     entries = GLOSSARY | own
     ordered = dict.fromkeys([*names, *own])
-    return StructType([StructField(name, entries[name][0], metadata={"comment": entries[name][1]}) for name in ordered])
+    return StructType([_field(name, *entries[name]) for name in ordered])
+
+
+def _field(name: str, kind: DataType, comment: str, limits: str | None = None) -> StructField:
+    return StructField(name, kind, metadata={"comment": comment, **({"limits": limits} if limits else {})})

@@ -115,9 +115,11 @@ def flag_listing(sales: DataFrame, products: DataFrame, like: DataFrame | None =
     return with_columns(joined, **LISTING_FLAGS).drop("created_at")
 
 
-def finish_sales(accepted: DataFrame, products: DataFrame, limit: Column | float | None) -> DataFrame:
+def finish_sales(
+    accepted: DataFrame, products: DataFrame, limit: Column | float | None, like: DataFrame | None = None
+) -> DataFrame:
     """Accepted sales with all derived columns and flags of the silver table."""
-    return flag_outliers(describe_sales(flag_listing(accepted, products)), limit)
+    return flag_outliers(describe_sales(flag_listing(accepted, products, like)), limit)
 
 
 def flag_low_quotes(quotes: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -154,6 +156,7 @@ class Entity:
             f"Rows of {source.name} that were barred from {self.table.name}, with the rules they break.",
             columns(*source.schema.names, self.evidence, "broken_rules"),
             key=source.key if source is self.source else ("record_id",),
+            partition_by=None if source is self.source else "date(received_at)",
         )
 
 

@@ -2,8 +2,8 @@
 
 from balcao.functions.labels import UNLISTED, UNLISTED_PRODUCT
 from balcao.sources.exports import EXPORTS, Source
-from balcao.storage.spec import TableSpec
-from balcao.tables.glossary import AMOUNT, FLAG, TEXT, columns
+from balcao.storage.spec import TableSpec, by_month
+from balcao.tables.glossary import AMOUNT, BAND_LIMITS, FLAG, QUOTE_LIMIT, TEXT, columns
 
 # The feed record that last wrote a row. Rows from a full export have none.
 FEED_STAMP = ("record_id", "received_at")
@@ -51,7 +51,7 @@ SILVER_QUOTES = TableSpec(
         "competitor",
         "competitor_price",
         "collected_at",
-        suspicious_price=(FLAG, "Whether the quote is implausibly far below our list price."),
+        suspicious_price=(FLAG, "Whether the quote is implausibly far below our list price.", QUOTE_LIMIT),
     ),
     key=("product_id", "competitor"),
 )
@@ -78,6 +78,7 @@ SILVER_SALES = TableSpec(
         *FEED_STAMP,
     ),
     key=("sale_id",),
+    partition_by="sale_date",
     bookkeeping=FEED_STAMP,
 )
 SILVER = (SILVER_PRODUCTS, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_SALES)
@@ -86,7 +87,7 @@ _WITH_PLACEHOLDERS = {
     "product_name": (TEXT, f"Product name, or '{UNLISTED_PRODUCT}' if the catalog has none."),
     "category": (TEXT, f"Product category, or '{UNLISTED_PRODUCT}' if the catalog has none."),
     "brand": (TEXT, f"Product brand, or '{UNLISTED}' if the catalog has none."),
-    "price_band": (TEXT, f"Band of the list price: PREMIUM, MEDIO, BASICO, or '{UNLISTED}' outside the catalog."),
+    "price_band": (TEXT, f"Band of the list price: PREMIUM, MEDIO, BASICO, or else '{UNLISTED}'.", BAND_LIMITS),
 }
 
 GOLD_CUSTOMER_SEGMENTS = TableSpec(
@@ -139,14 +140,15 @@ GOLD_SALES_DETAIL = TableSpec(
         **_WITH_PLACEHOLDERS,
     ),
     key=("sale_id",),
-    cluster_by=("sale_date",),
+    partition_by="sale_date",
 )
 GOLD_DAILY_SALES = TableSpec(
     "gold_daily_sales",
     "Sales totals per day and channel. Days without sales have no row.",
     columns("sale_date", "channel", "sale_count", "units", "revenue", "avg_ticket", "suspicious_revenue"),
     key=("sale_date", "channel"),
-    cluster_by=("sale_date", "channel"),
+    partition_by="sale_date",
+    cluster_by=("channel",),
 )
 GOLD_HOURLY_SALES = TableSpec(
     "gold_hourly_sales",
@@ -155,6 +157,7 @@ GOLD_HOURLY_SALES = TableSpec(
         "sale_date", "weekday", "weekday_num", "hour", "channel", "sale_count", "units", "revenue", "unique_customers"
     ),
     key=("sale_date", "hour", "channel"),
+    partition_by=by_month("sale_date"),
 )
 GOLD_CUSTOMER_SALES = TableSpec(
     "gold_customer_sales",
