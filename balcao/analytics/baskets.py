@@ -35,7 +35,10 @@ def affinity_groups(sales: DataFrame, min_share: Decimal = Decimal("0.05")) -> D
     """
     baskets = _baskets(sales)
     totals = _product_totals(baskets)
-    links = _pairs(baskets, totals).where(f"shared >= {min_share} * greatest(baskets_a, baskets_b)")
+    runner_up = totals.orderBy(totals.baskets.desc()).limit(2).selectExpr("min(baskets)").scalar()
+    unlinkable = totals.withColumn("runner_up", runner_up).where(f"baskets < 2 OR {min_share} * baskets > runner_up")
+    pairs = _pairs(baskets, totals, without=unlinkable.select("item"))
+    links = pairs.where(f"shared >= {min_share} * greatest(baskets_a, baskets_b)")
     components = connected_components(links.selectExpr("item_a AS a", "item_b AS b"))
     members = checkpointed(components.withColumnRenamed("node", "item").join(totals, "item"))
     groups = members.groupBy("component").agg(
@@ -54,8 +57,8 @@ def _product_totals(baskets: Baskets) -> DataFrame:
     return measured(baskets.lines.groupBy("item").agg(*named(baskets="count(*)"), *measures("revenue")))
 
 
-def _pairs(baskets: Baskets, totals: DataFrame) -> DataFrame:
-    pairs = baskets.repeated_pairs()
+def _pairs(baskets: Baskets, totals: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    pairs = baskets.repeated_pairs(without)
     for side in "ab":
         pairs = lookup(pairs, totals.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}"), f"item_{side}")
     return pairs

@@ -105,7 +105,7 @@ def price_typos(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> DataFr
     )
 
 
-def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
+def price_elasticity(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of the price paid over the list price.
 
     The ratio is taken between whole cents, so that equal ratios give the very same double and a category without
@@ -113,7 +113,7 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     price_ratio = f"{money.cents('unit_price')} / {money.cents('current_price')}"
     return (
-        near_list_price(sales, products.where("category IS NOT NULL"))
+        near_list_price(sales, products.where("category IS NOT NULL"), like)
         .selectExpr("category", f"ln({price_ratio}) AS x", "ln(quantity) AS y")
         .groupBy("category")
         .agg(

@@ -67,7 +67,7 @@ def product_price_typos(spark: SparkSession, folder: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether people buy more when a category is marked down, as a log-log slope."""
     tables = open_tables(spark, folder)
-    return products.price_elasticity(tables.sales, tables.products)
+    return products.price_elasticity(tables.sales, tables.products, like=tables.sale_keys)
 
 
 def iterated_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def revenue_bridge(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE)
 def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
     """What markdowns cost against list prices, per category and channel."""
     tables = open_tables(spark, folder)
-    return revenue.discount_leakage(tables.sales, tables.products)
+    return revenue.discount_leakage(tables.sales, tables.products, like=tables.sale_keys)
 
 
 def checkout_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,20 +45,20 @@ def revenue_bridge(sales: DataFrame, products: DataFrame, as_of: date = EXPORT_D
     )
 
 
-def near_list_price(sales: DataFrame, products: DataFrame) -> DataFrame:
+def near_list_price(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The sales priced from half to twice their product's list price, with that price and the product's category.
 
-    Prices beyond that range count as typing errors.
+    Prices beyond that range count as typing errors. Hot products are looked for in ``like`` if that is given.
     """
     listed = products.selectExpr("product_id", "category", "current_price")
-    priced = salted_lookup(sales, listed, "product_id", "sale_id", "inner")
+    priced = salted_lookup(sales, listed, "product_id", "sale_id", "inner", like)
     return priced.where("2 * unit_price >= current_price AND unit_price <= 2 * current_price")
 
 
-def discount_leakage(sales: DataFrame, products: DataFrame) -> DataFrame:
+def discount_leakage(sales: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Per category and channel: the sales' value at list price, what markdowns took off it and what mark-ups added."""
     return (
-        near_list_price(sales, products)
+        near_list_price(sales, products, like)
         .selectExpr("*", f"{money.amount('quantity * current_price')} AS at_list")
         .groupBy("category", "channel")
         .agg(

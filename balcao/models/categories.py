@@ -8,14 +8,14 @@ product that shares a word with them.
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import named, quoted
-from balcao.operators.joins import lookup
+from balcao.operators.joins import salted_lookup
 from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import REAL, TEXT, columns
 
 # The weight of the whole catalog in a category's token frequencies, counted in tokens.
 SHRINKAGE = 100
-# A token that every product has. Its rows in the model carry what is known of a category as such.
+# The model's rows with this token carry what is known of a category as such.
 ANY_PRODUCT = "*"
 
 CATEGORY_MODEL = TableSpec(
@@ -32,23 +32,19 @@ CATEGORY_MODEL = TableSpec(
 
 
 def _tokens(products: DataFrame) -> DataFrame:
-    """One row per product and token. A name's first word is usually the kind of product, so it counts apart too."""
+    """Each product's ``tokens``. A name's first word is usually the kind of product, so it counts apart too."""
     words = "regexp_extract_all(lower(coalesce(product_name, '')), " + quoted(r"[\p{L}\p{M}\p{N}-]+") + ", 0)"
     tokens = """array_distinct(array_compact(concat(
         array('kind:' || get(words, 0), 'brand:' || lower(trim(brand)), 'price:' || floor(2 * ln(current_price))),
         transform(words, word -> 'word:' || word)
     )))"""
-    return products.selectExpr("product_id", "category", f"{words} AS words", f"{tokens} AS tokens").selectExpr(
-        "product_id",
-        "category",
-        "size(tokens) AS token_count",
-        f"explode(array_append(tokens, '{ANY_PRODUCT}')) AS token",
-    )
+    return products.selectExpr("product_id", "category", f"{words} AS words", f"{tokens} AS tokens").drop("words")
 
 
 def fit_categories(products: DataFrame) -> DataFrame:
     """Learn from products that have a category. Returns the model."""
-    counts = checkpointed(_tokens(products).groupBy("category", "token").agg(*named(products="count(*)")))
+    tokens = _tokens(products).selectExpr("category", f"explode(array_append(tokens, '{ANY_PRODUCT}')) AS token")
+    counts = checkpointed(tokens.groupBy("category", "token").agg(*named(products="count(*)")))
     is_any = f"token = '{ANY_PRODUCT}'"
     priors = counts.groupBy("category").agg(
         *named(
@@ -67,17 +63,34 @@ def fit_categories(products: DataFrame) -> DataFrame:
 
 
 def suggest_categories(products: DataFrame, model: DataFrame) -> DataFrame:
-    """Each product's likeliest category and the ``confidence`` in it. Its stored ``category`` plays no part."""
-    scores = (
-        lookup(_tokens(products).drop("category"), model, "token", "inner")
+    """Each product's likeliest category and the ``confidence`` in it. Its stored ``category`` plays no part.
+
+    Only a product's own tokens are joined. The categories' priors, one entry each, are applied as an array per row.
+    """
+    tokenized, is_prior = _tokens(products), f"token = '{ANY_PRODUCT}'"
+    tokens = tokenized.selectExpr("product_id", "explode(tokens) AS token")
+    evidence = (
+        salted_lookup(tokens, model.where(f"NOT {is_prior}"), "token", "product_id", "inner")
         .groupBy("product_id", "category")
-        .agg(*named(score="sum(weight + token_count * weight_per_token)"))
-        .selectExpr("*", "max(score) OVER (PARTITION BY product_id) AS best")
+        .agg(*named(weight="sum(weight)"))
+        .groupBy("product_id")
+        .agg(*named(evidence="map_from_entries(collect_list(struct(category, weight)))"))
     )
-    suggestions = scores.groupBy("product_id").agg(
-        *named(suggested_category="min(category) FILTER (WHERE score = best)", confidence="1 / sum(exp(score - best))")
+    priors = model.where(is_prior).selectExpr("sort_array(collect_list(struct(category, weight, weight_per_token)))")
+    score = "prior.weight + token_count * prior.weight_per_token + coalesce(evidence[prior.category], 0)"
+    return (
+        tokenized.selectExpr("product_id", "category", "size(tokens) AS token_count")
+        .join(evidence, "product_id", "left")
+        .withColumn("priors", priors.scalar())
+        .selectExpr("*", f"transform(priors, prior -> struct(-({score}) AS cost, prior.category)) AS costs")
+        .selectExpr("*", "array_min(costs) AS best")
+        .selectExpr(
+            "product_id",
+            "category",
+            "best.category AS suggested_category",
+            "try_divide(1, aggregate(costs, 0D, (total, rival) -> total + exp(best.cost - rival.cost))) AS confidence",
+        )
     )
-    return products.selectExpr("product_id", "category").join(suggestions, "product_id", "left")
 
 
 def suggestion_quality(suggestions: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def churn_quality(scored: DataFrame) -> DataFrame:
 
     def area(score: str) -> float:
         pairs = scored.selectExpr(f"double({score}) AS rawPrediction", "double(churned) AS label")
-        return BinaryClassificationEvaluator().evaluate(pairs)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(pairs)
 
     model_area, recency_area = together(
         scored.sparkSession, lambda: area("churn_probability"), lambda: area("recency_days")

@@ -1,7 +1,7 @@
 """Forecasting daily units per category: the category's level, times a weekday pattern that all categories share.
 
-Both are medians over recent weeks, so that Black Friday, Christmas and the odd bulk order do not carry into the
-forecast the way they carry into a moving average.
+Both are medians over all history, weighted towards recent days, so that Black Friday, Christmas and the odd bulk order
+do not carry into the forecast the way they carry into a moving average.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from balcao.functions.measures import measures
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import REAL, columns
 
-HISTORY_WEEKS = 12
+HALF_LIFE_DAYS = 56
 BASELINE_DAYS = 28
 
 FORECASTS = TableSpec(
@@ -35,22 +35,27 @@ def daily_units(product_sales: DataFrame) -> DataFrame:
     return product_sales.groupBy("category", "sale_date").agg(*measures("units"))
 
 
-def forecast_units(daily: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
-    """Forecast the ``days`` after ``cutoff``, from sales up to it, for each category that has sold by then."""
+def forecast_units(daily: DataFrame, cutoff: date, days: int = 14, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast the ``days`` after ``cutoff``, from all sales up to it, for each category that has sold by then.
+
+    A day's weight halves with every ``half_life`` days of age. Days on which the whole shop sold nothing do not count.
+    """
     known = daily.where(f"sale_date <= {day(cutoff)}")
-    start = f"greatest(min(sale_date), {day(cutoff)} - {7 * HISTORY_WEEKS - 1})"
+    weight = f"greatest(1L, bigint(1e9 * pow(0.5, datediff({day(cutoff)}, sale_date) / {half_life})))"
     history = (
         known.groupBy("category")
-        .agg(*named(calendar=f"sequence({start}, {day(cutoff)})"))
-        .selectExpr("category", "explode(calendar) AS sale_date")
+        .agg(*named(first_sale="min(sale_date)"))
+        .withColumn("trading_days", known.selectExpr("collect_set(sale_date)").scalar())
+        .selectExpr("category", "first_sale", "explode(trading_days) AS sale_date")
+        .where("sale_date >= first_sale")
         .join(known, ["category", "sale_date"], "left")
         .selectExpr("category", "sale_date", "coalesce(units, 0) AS units")
     )
     typical_totals = (
-        history.groupBy("sale_date")
+        known.groupBy("sale_date")
         .agg(*named(units="sum(units)"))
         .groupBy(*named(weekday="dayofweek(sale_date)"))
-        .agg(*named(typical="median(units)"))
+        .agg(*named(typical=f"percentile(units, 0.5, {weight})"))
         .selectExpr("map_from_entries(collect_list(struct(weekday, typical)))")
         .scalar()
     )
@@ -61,7 +66,7 @@ def forecast_units(daily: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
         .groupBy("category")
         .agg(
             *named(
-                share=f"median(try_divide(units, {typical}))",
+                share=f"percentile(try_divide(units, {typical}), 0.5, {weight})",
                 baseline_units=f"sum(if({recent}, units, 0)) / {BASELINE_DAYS}",
             )
         )

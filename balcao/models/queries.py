@@ -51,7 +51,7 @@ def product_recommendations(
     recommended, baseline_hits = together(
         spark,
         lambda: target.store(recommendations.RECOMMENDATIONS, recommendations.recommend(owned, shelves)),
-        lambda: recommendations.count_hits(recommendations.recommend(owned, shelves, favourites=0), later_sales),
+        lambda: recommendations.count_hits(recommendations.recommend(owned, shelves, by_category=False), later_sales),
     )
     hits = [(recommendations.count_hits(recommended, later_sales), baseline_hits)]
     report_quality(target, "recommendation", literal_rows(spark, hits, "hits bigint, baseline_hits bigint"))

@@ -1,20 +1,19 @@
 """Recommending products by category taste and popularity.
 
-The chance that a customer's next product is p is modelled as a mixture of shelves: the customer goes to one of their
-favourite categories, or to the whole shop, and there picks by popularity among all buyers. Only the top of a shelf can
-win, so each customer is scored on a few dozen products and never against the catalog.
+The chance that a customer's next product is p is modelled as a mixture of shelves: the customer goes to any category
+that they have bought in, or to the whole shop, and there picks by popularity among all buyers. Only the top of a shelf
+can win, so the exact best products are found without scoring a customer against the catalog.
 """
 
 from pyspark.sql import DataFrame
 
 from balcao.functions.expressions import named, quoted
-from balcao.operators.joins import lookup, salted_lookup
+from balcao.operators.joins import salted_lookup
 from balcao.operators.ordered import group_total, over_order, position
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import COUNT, INT, REAL, TEXT, columns
 
 WHOLE_SHOP = "*"
-FAVOURITE_CATEGORIES = 3
 # The pull of the whole shop, in products: as if the customer had bought this many there, plus a share of their own.
 SHOP_PULL = 2
 SHOP_SHARE = 0.1
@@ -30,6 +29,7 @@ SHELVES = TableSpec(
         shelf=(TEXT, f"'{WHOLE_SHOP}' for the whole shop, or 'category:' and the category."),
         place=(COUNT, "The product's place on the shelf by number of different buyers, from 1."),
         share=(REAL, "The product's share of the shelf's buyers."),
+        shop_share=(REAL, "Its share on the shelf of the whole shop."),
     ),
     key=("shelf", "place"),
 )
@@ -62,45 +62,52 @@ def fit_shelves(owned: DataFrame) -> DataFrame:
     ranked = over_order(
         buyers, within=["shelf"], order_by=["-buyers", "product_id"], place=position(), everyone=group_total("buyers")
     )
-    return ranked.selectExpr("*", "buyers / everyone AS share")
+    ranked = ranked.withColumn("whole_shop", owned.selectExpr("count(*)").scalar())
+    return ranked.selectExpr("*", "buyers / everyone AS share", "buyers / whole_shop AS shop_share")
 
 
-def tastes(owned: DataFrame, favourites: int = FAVOURITE_CATEGORIES) -> DataFrame:
-    """Per customer, the whole shop and their favourite categories: the products ``owned`` there, and a ``weight``."""
-    is_shop = f"shelf = {quoted(WHOLE_SHOP)}"
-    shop_then_favourites = f"{is_shop} DESC, owned DESC, shelf"
+def tastes(owned: DataFrame, by_category: bool = True) -> DataFrame:
+    """Per customer and shelf that they have bought from: the products ``owned`` there, and the mixture's weights.
+
+    ``weight`` is that of a category's shelf, and ``shop_weight`` that of the whole shop.
+    """
+    is_shop, per_customer = f"shelf = {quoted(WHOLE_SHOP)}", "OVER (PARTITION BY customer_id)"
+    weights = named(
+        weight=f"if({is_shop}, 0, pull) / sum(pull) {per_customer}",
+        shop_weight=f"sum(if({is_shop}, pull, 0)) {per_customer} / sum(pull) {per_customer}",
+    )
     return (
         owned.selectExpr("customer_id", _ON_SHELVES)
+        .where("true" if by_category else is_shop)
         .groupBy("customer_id", "shelf")
         .agg(*named(owned="count(*)"))
-        .selectExpr("*", f"row_number() OVER (PARTITION BY customer_id ORDER BY {shop_then_favourites}) AS liking")
-        .where(f"liking <= {favourites + 1}")
         .selectExpr("*", f"if({is_shop}, {SHOP_PULL} + {SHOP_SHARE}D * owned, owned) AS pull")
-        .selectExpr("customer_id", "shelf", "owned", "pull / sum(pull) OVER (PARTITION BY customer_id) AS weight")
+        .select("customer_id", "shelf", "owned", *weights)
     )
 
 
-def recommend(
-    owned: DataFrame, shelves: DataFrame, count: int = 10, favourites: int = FAVOURITE_CATEGORIES
-) -> DataFrame:
+def recommend(owned: DataFrame, shelves: DataFrame, count: int = 10, by_category: bool = True) -> DataFrame:
     """The ``count`` likeliest products that each customer does not own, or all that remain if fewer.
 
-    Going down a shelf by ``count`` places more than the customer owns there is sure to find enough. With no
-    ``favourites`` this is the plain best-seller list that serves as the baseline.
+    A product more than ``count`` places beyond what the customer owns on a shelf is beaten by enough others, since both
+    of its terms fall along its category's shelf. Without ``by_category`` this is the plain best-seller list that serves
+    as the baseline.
     """
-    step = _PLACES_PER_STEP
+    step, spot = _PLACES_PER_STEP, "shelf || ' ' || place AS spot"
     places = (
-        tastes(owned, favourites)
+        tastes(owned, by_category)
         .selectExpr("*", f"explode(sequence(1L, owned + {count}, {step})) AS start")
         .repartition("customer_id", "start")
         .selectExpr("*", f"explode(sequence(start, least(start + {step - 1}, owned + {count}))) AS place")
+        .selectExpr("customer_id", "weight", "shop_weight", spot)
     )
+    stocked = shelves.selectExpr("product_id", "share", "shop_share", spot)
     return (
-        lookup(places, shelves, ["shelf", "place"], "inner")
-        .selectExpr("customer_id", "product_id", "weight * share AS chance")
+        salted_lookup(places, stocked, "spot", "customer_id", "inner")
+        .selectExpr("customer_id", "product_id", "weight * share + shop_weight * shop_share AS chance")
         .unionByName(owned.selectExpr("customer_id", "product_id"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(*named(score="sum(chance)", is_owned="bool_or(chance IS NULL)"))
+        .agg(*named(score="max(chance)", is_owned="bool_or(chance IS NULL)"))
         .where("NOT is_owned")
         .selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS slot")
         .where(f"slot <= {count}")

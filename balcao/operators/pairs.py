@@ -6,7 +6,7 @@ from balcao.functions.expressions import named
 from balcao.operators.joins import lookup
 from balcao.storage.scratch import checkpointed, measured
 
-# Baskets with more items than this are "wide": they are pruned, and what is left is paired in blocks of this size.
+# Baskets with more items than this are "wide": only items that share two of them are paired, in blocks of this size.
 BLOCK_SIZE = 64
 
 
@@ -21,48 +21,86 @@ class Baskets:
         self._wide = checkpointed(sizes.where(f"size > {block_size}"))
         self.count: int = census.get["baskets"]
 
-    def repeated_pairs(self) -> DataFrame:
-        """The pairs ``item_a < item_b`` that share at least two baskets, with their number of ``shared`` baskets."""
+    def repeated_pairs(self, without: DataFrame | None = None) -> DataFrame:
+        """The pairs ``item_a < item_b`` that share at least two baskets, with their number of ``shared`` baskets.
+
+        ``without`` lists each ``item`` whose pairs are of no interest.
+        """
+        lines = self.lines if without is None else lookup(self.lines, without, "item", "left_anti")
         if self._wide.isEmpty():
-            counts = _count(_pairs_in_small_baskets(self.lines))
+            counts = _count(_pairs_in_small_baskets(lines))
         else:
-            counts = _count_with_wide_baskets(self.lines, measured(self._wide), self._block_size)
+            counts = _count_with_wide_baskets(lines, measured(self._wide), self._block_size)
         return counts.where("shared >= 2")
 
 
 def _count_with_wide_baskets(lines: DataFrame, wide_baskets: DataFrame, block_size: int) -> DataFrame:
     """Exact counts for a set of pairs that includes all that share two baskets.
 
-    Such a pair also meets in a basket that is the widest of neither item. So each item is taken out of its widest
-    basket before pairing, and that basket is checked afterwards, for the pairs found elsewhere only. A single basket
-    that holds the whole catalog thus adds no pairs at all.
+    Such a pair meets in a narrow basket or in two wide ones. Its wide baskets are counted afterwards, by going through
+    those of the item that has fewer. A basket that holds the whole catalog thus adds no pairs at all.
     """
     narrow = lookup(lines, wide_baskets, "basket", "left_anti")
-    wide = checkpointed(
-        lookup(lines, wide_baskets, "basket", "inner").selectExpr("item", "struct(size, basket AS id) AS basket")
-    )
-    widest = wide.groupBy("item").agg(*named(widest="max(basket)"))
-    pruned = checkpointed(lookup(wide, widest, "item").where("basket != widest").drop("widest"))
-    found = _count(_pairs_in_small_baskets(narrow).union(_pairs_in_blocks(pruned, block_size)))
+    wide = lookup(lines.select("basket", "item"), wide_baskets, "basket", "inner")
+    degrees = measured(wide.groupBy("item").agg(*named(degree="count(*)")))
+    wide = measured(lookup(wide, degrees, "item"))
+    met = _pairs_in_small_baskets(narrow).selectExpr("*", "1L AS shared")
+    found = measured(_total(met.union(pairs_in_two_baskets(wide, block_size).selectExpr("*", "0L"))))
 
+    probes = found
     for side in "ab":
-        found = lookup(found, widest.selectExpr(f"item AS item_{side}", f"widest AS widest_{side}"), f"item_{side}")
-    # Of a pair's two widest baskets only the lesser can hold both items, and pairing skipped it.
-    probes = found.selectExpr(
-        "item_a",
-        "item_b",
-        "shared",
-        "if(widest_a <= widest_b, widest_a, widest_b) AS basket",
-        "if(widest_a <= widest_b, item_b, item_a) AS item",
+        probes = lookup(
+            probes, degrees.selectExpr(f"item AS item_{side}", f"degree AS of_{side}"), f"item_{side}", "inner"
+        )
+    probes = probes.selectExpr(
+        "item_a", "item_b", "if(of_a <= of_b, item_a, item_b) AS rarer", "if(of_a <= of_b, item_b, item_a) AS item"
     )
-    checked = lookup(probes, wide.selectExpr("*", "1 AS skipped"), ["basket", "item"])
-    return checked.selectExpr("item_a", "item_b", "shared + coalesce(skipped, 0) AS shared")
+    visits = lookup(probes, wide.selectExpr("item AS rarer", "basket"), "rarer", "inner")
+    together = lookup(visits, wide.select("basket", "item"), ["basket", "item"], "left_semi")
+    return _total(found.union(together.selectExpr("item_a", "item_b", "1L")))
+
+
+def pairs_in_two_baskets(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pairs of items that include all those that share two baskets, some more than once (Chiba and Nishizeki, 1985).
+
+    ``lines`` have their basket's ``size`` and their item's ``degree``, its number of baskets. Two items in two baskets
+    form a cycle, which is found from its member with the most neighbours. Each step from there is taken through a
+    member with fewer, so neither a huge basket nor a best seller is ever expanded.
+    """
+    lesser_items = lines.selectExpr("basket", "item AS other", "degree AS other_degree")
+    from_items = (
+        lookup(lines.where("degree > size"), lesser_items, "basket", "inner")
+        .where("other_degree < degree OR other_degree = degree AND other < item")
+        .selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b")
+    )
+    lesser_baskets = lines.selectExpr("item", "basket AS other", "size AS other_size")
+    overlaps = measured(
+        lookup(lines.where("size >= degree"), lesser_baskets, "item", "inner")
+        .where("other_size < size OR other_size = size AND other < basket")
+        .select("basket", "other", "size", "item")
+    )
+    # Where a basket's overlaps repeat each other, pairing all of their items at once is the smaller job.
+    repetitive = (
+        overlaps.groupBy("basket", "size", "other")
+        .agg(*named(work="pow(count(*), 2)"))
+        .groupBy("basket", "size")
+        .agg(*named(at_once="sum(work) > pow(size, 2)"))
+        .where("at_once")
+        .select("basket", "at_once")
+    )
+    group = "named_struct('basket', basket, 'other', if(at_once, basket, other)) AS basket"
+    groups = checkpointed(lookup(overlaps, repetitive, "basket").selectExpr(group, "item").distinct())
+    return _count(from_items).where("shared >= 2").drop("shared").union(_pairs_in_blocks(groups, block_size))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(*named(shared="count(*)"))
 
 
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
+
+
 def _pair_up(rows: DataFrame, left: str, right: str) -> DataFrame:
     return (
         rows.selectExpr(f"explode({left}) AS item_a", right)
@@ -78,7 +116,7 @@ def _pairs_in_small_baskets(lines: DataFrame) -> DataFrame:
 
 
 def _pairs_in_blocks(lines: DataFrame, block_size: int) -> DataFrame:
-    """Pairs from what pruning left of the wide baskets. A basket's blocks meet in many tasks, two blocks at a time."""
+    """Pairs from groups of any size. A group's blocks meet in many tasks, two blocks at a time."""
     layouts = lines.groupBy("basket").agg(*named(blocks=f"ceil(count(*) / {block_size})"))
     blocks = (
         lookup(lines, layouts, "basket")
