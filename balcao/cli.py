@@ -6,8 +6,8 @@ import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
-from datetime import date
+from dataclasses import fields, replace
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from balcao.analytics import queries as analytics_queries
 from balcao.incremental import queries as incremental_queries
 from balcao.incremental.job import apply_feeds
+from balcao.incremental.reload import Reload
+from balcao.incremental.restatement import LABELS, label_moves, restate
 from balcao.models import queries as model_queries
 from balcao.plans import queries as plan_queries
 from balcao.plans import refresh, summary
-from balcao.plans.views import open_tables, published_policy
-from balcao.policy import Policy
-from balcao.quality import checks
+from balcao.plans.views import ExportViews, open_tables, published_policy
+from balcao.policy import EXPORT_DATE, Policy
+from balcao.quality import checks, drift
 from balcao.quality import queries as quality_queries
 from balcao.reports import queries as report_queries
-from balcao.reports.filters import NO_FILTERS, Filters
-from balcao.reports.questions import QuestionError, answer
-from balcao.session import session_builder
-from balcao.sources.exports import SourceError
+from balcao.reports.filters import NO_FILTERS, FilterError, Filters
+from balcao.reports.questions import answer
+from balcao.reports.wording import QuestionError
+from balcao.session import STREAM_SETTINGS, session_builder
+from balcao.sources.exports import EXPORT_PREFIX, SourceError
 from balcao.storage.namespace import Namespace
 from balcao.storage.table import MissingTableError
 from balcao.streaming import alerts, delays, hourly, ingest, promotions, quotes
@@ -68,7 +71,15 @@ class UsageError(Exception):
     """The arguments do not fit the command."""
 
 
-EXPECTED_ERRORS = (checks.QualityError, SourceError, MissingTableError, QuestionError, refresh.ResumeError, UsageError)
+EXPECTED_ERRORS = (
+    checks.QualityError,
+    FilterError,
+    MissingTableError,
+    QuestionError,
+    refresh.ResumeError,
+    SourceError,
+    UsageError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -113,16 +124,48 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the exports."""
-    namespace = _namespace(spark, args)
-    policy = Policy(**{limit.name: getattr(args, limit.name) for limit in fields(Policy)})
+    _run_load(refresh.Refresh, spark, args, Policy())
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the next exports by what differs from the published tables, and log every change."""
+    _run_load(Reload, spark, args, published_policy(_namespace(spark, args)))
+
+
+def _run_load(job: type[refresh.Refresh], spark: SparkSession, args: argparse.Namespace, usual: Policy) -> None:
     targets = [TABLES[name] for name in args.only] if args.only else refresh.PUBLISHED_TABLES
-    outcomes = refresh.Refresh(namespace, args.source, policy, strict=args.strict, resume=args.resume).run(targets)
+    options = {name: getattr(args, name) for name in ("strict", "resume", "prefix", "taken_at")}
+    outcomes = job(_namespace(spark, args), args.source, _limits(args, usual), **options).run(targets)
     _show(summary.outcome_report(spark, outcomes))
     refresh.require_published(outcomes)
     if args.check:
         _check(spark, args)
 
 
+def _limits(args: argparse.Namespace, usual: Policy) -> Policy:
+    given = {limit.name: getattr(args, limit.name) for limit in fields(Policy)}
+    try:
+        return replace(usual, **{name: value for name, value in given.items() if value is not None})
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move business limits, restate the tables that depend on them, and show how many rows change their label."""
+    namespace = _namespace(spark, args)
+    before = {spec: namespace.read(spec) for spec in LABELS}
+    restate(namespace, _limits(args, published_policy(namespace)))
+    _show(label_moves(namespace, before).drop("comment").orderBy("table_name", "column_name", "old_value"))
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record the figures of a load, and show those that changed suddenly since the load recorded before it."""
+    namespace = _namespace(spark, args)
+    exports = ExportViews(spark, args.source, published_policy(namespace), args.prefix)
+    if drift.record_load(namespace, args.name or f"{args.source}/{args.prefix}", exports) > 1:
+        _show(drift.drift_report(namespace, args.max_rate_change, args.max_relative_change).where("alert"))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the 18 checks on the published tables, store and print the report, and only then fail."""
     namespace = _namespace(spark, args)
@@ -146,15 +189,17 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a delivery of feeds into the published tables."""
-    apply_feeds(_namespace(spark, args), args.feeds)
+    """Merge a delivery of feeds into the published tables, and print the checks."""
+    _show(apply_feeds(_namespace(spark, args), args.feeds).orderBy("status", "check_id"))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the files that arrive in a landing folder."""
     namespace = _namespace(spark, args)
+    for name, value in STREAM_SETTINGS.items():
+        spark.conf.set(name, spark.sparkContext.getConf().get(name, value))
     job = STREAM_JOBS[args.job](namespace, open_tables(spark, namespace.location))
-    job.start(args.landing, every=args.every, max_files=args.max_files).awaitTermination()
+    job.start(args.landing, every=args.every, max_files=args.max_files).wait()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,7 +221,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a business question in Portuguese from the published marts."""
-    query, rows = answer(args.question, _namespace(spark, args).read)
+    query, rows = answer(args.question, _namespace(spark, args).read, args.as_of)
     print(query)
     _deliver(rows, args)
 
@@ -195,14 +240,21 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", _load).add_argument("--source", required=True, help="folder of the exports")
 
-    sub = command("refresh", _refresh)
-    sub.add_argument("--source", required=True, help="folder of the exports")
-    sub.add_argument("--strict", action="store_true", help="block a table on any broken fail rule")
-    sub.add_argument("--resume", action="store_true", help="finish the latest load instead of starting a new one")
-    sub.add_argument("--check", action="store_true", help="run the checks afterwards")
-    sub.add_argument("--only", nargs="+", choices=TABLES, metavar="TABLE", help="these tables and their inputs")
-    for limit in fields(Policy):
-        sub.add_argument(_option(limit.name), type=_number, default=limit.default, help="default: %(default)s")
+    for sub in (command("refresh", _refresh), command("reload", _reload)):
+        _add_source_options(sub)
+        sub.add_argument("--taken-at", type=datetime.fromisoformat, help="when the exports were made, in UTC")
+        sub.add_argument("--strict", action="store_true", help="block a table on any broken fail rule")
+        sub.add_argument("--resume", action="store_true", help="finish the latest load instead of starting a new one")
+        sub.add_argument("--check", action="store_true", help="run the checks afterwards")
+        sub.add_argument("--only", nargs="+", choices=TABLES, metavar="TABLE", help="these tables and their inputs")
+        _add_limit_options(sub)
+    _add_limit_options(command("restate", _restate))
+
+    sub = command("drift", _drift)
+    _add_source_options(sub)
+    sub.add_argument("--name", help="name to record the load under (default: its folder)")
+    sub.add_argument("--max-rate-change", type=_number, default=drift.MAX_RATE_CHANGE)
+    sub.add_argument("--max-relative-change", type=_number, default=drift.MAX_RELATIVE_CHANGE)
 
     command("check", _check)
     command("describe", _describe)
@@ -226,10 +278,21 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("ask", _ask)
     sub.add_argument("question")
+    sub.add_argument("--as-of", type=date.fromisoformat, default=EXPORT_DATE, help="the day that counts as today")
     _add_output_options(sub)
     return parser
 
 
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder of the exports")
+    command.add_argument("--prefix", default=EXPORT_PREFIX, help="what their file names start with")
+
+
+def _add_limit_options(command: argparse.ArgumentParser) -> None:
+    for limit in fields(Policy):
+        command.add_argument(_option(limit.name), type=_number, help=f"usually {limit.default}")
+
+
 def _add_output_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="write all rows to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="rows to print otherwise")

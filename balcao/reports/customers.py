@@ -9,16 +9,17 @@ from balcao.functions.expressions import choose, named, quoted_list, with_column
 from balcao.functions.measures import measures
 from balcao.operators.ordered import group_total, over_order, position, top
 from balcao.reports.filters import NO_FILTERS, Filters, totals_by_selection
-from balcao.reports.widgets import LARGEST_FIRST, Widget, dashboard
+from balcao.reports.widgets import ALL, LARGEST_FIRST, Widget, dashboard
 from balcao.sources.states import states
 
 IS_VIP = f"segment = '{labels.VIP}'"
+_VIP_SHARE = f"try_divide({money.amount('vip_revenue')}, {money.amount('all_revenue')})"
 
 WIDGETS = (
     Widget("customer_count", "customer_count"),
     Widget("vip_count", "vip_count"),
     Widget("avg_ticket", f"try_divide({money.amount('tickets')}, customer_count)"),
-    Widget("vip_revenue_share", f"try_divide({money.amount('vip_revenue')}, {money.amount('revenue')})"),
+    Widget("vip_revenue_share", f"if(customer_count > 0, {_VIP_SHARE}, NULL)"),
     Widget("customers_by_segment", "customer_count", label="segment"),
     Widget("revenue_by_segment", "revenue", label="segment"),
     Widget("revenue_by_region", "revenue", label="region"),
@@ -39,14 +40,20 @@ def company_vip_share(segments: DataFrame) -> Column:
 
 
 def customer_dashboard(segments: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
-    """The customer counters, and customers and revenue by segment and region, under a segment and region filter."""
+    """The customer counters, and customers and revenue by segment and region, under a segment and region filter.
+
+    The VIP revenue share stays that of the whole company, and is null if nobody passes.
+    """
     segment_order = f"int(array_position(array({quoted_list(labels.SEGMENTS)}), label))"
     orders = {
         "customers_by_segment": segment_order,
         "revenue_by_segment": segment_order,
         "revenue_by_region": LARGEST_FIRST,
     }
-    cells = dashboard(segments.where(filters.condition()), ["segment", "region"], WIDGETS, **_TERMS)
+    # Customers who do not pass add only to the two sums behind the company's share.
+    terms = {name: f"if({filters.condition()}, {term}, NULL)" for name, term in _TERMS.items()}
+    terms |= {"vip_revenue": _TERMS["vip_revenue"], "all_revenue": "revenue"}
+    cells = dashboard(segments, ["segment", "region"], WIDGETS, **terms).where(f"label = '{ALL}' OR customer_count > 0")
     return cells.selectExpr("widget", "label", "value", f"coalesce({choose('widget', orders)}, 1) AS sort_order")
 
 

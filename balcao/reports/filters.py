@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,10 @@ from balcao.functions.calendar import within
 from balcao.functions.expressions import named, one_row_each, quoted, quoted_list
 
 
+class FilterError(ValueError):
+    """A report was given a filter that it does not have."""
+
+
 @dataclass(frozen=True)
 class Filters:
     """A selection. A row must pass every filter that is set; text matches exactly, and null passes no filter.
@@ -36,6 +41,12 @@ class Filters:
             conditions["sale_date"] = within("sale_date", self.period)
         return conditions
 
+    def only(self, *offered: str) -> Self:
+        """This selection, for a report that has the filters ``offered``. Setting any other raises ``FilterError``."""
+        if others := [name for name, values in vars(self).items() if values and name not in offered]:
+            raise FilterError(f"this report filters by {', '.join(offered)}, not by {', '.join(others)}")
+        return self
+
     def condition(self, on: Collection[str] | None = None) -> str:
         """The SQL condition of the whole selection, or of just its filters ``on`` these columns."""
         return " AND ".join(sql for column, sql in self.by_column().items() if on is None or column in on) or "true"

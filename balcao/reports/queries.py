@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import labels
 from balcao.functions.expressions import union_all
-from balcao.plans.views import open_tables
+from balcao.plans.refresh import trial_namespace
+from balcao.plans.views import PublishedViews, open_tables
 from balcao.policy import EXPORT_DATE
 from balcao.reports import commercial, customers, pricing, questions
 from balcao.reports.filters import NO_FILTERS, Filters, facet_counts
+from balcao.tables import specs
+
+PRODUCT_FILTERS = ("category", "brand")
+SALES_FILTERS = ("period", "channel", *PRODUCT_FILTERS)
+CUSTOMER_FILTERS = ("segment", "region")
+PRICING_FILTERS = (*PRODUCT_FILTERS, "price_class")
 
 LAST_30_DAYS = (date(2025, 12, 13), EXPORT_DATE)
 SOUTH = ("Sudeste", "Sul")
@@ -56,44 +63,59 @@ STANDING_QUESTIONS = (
     "Quais são os 5 estados com mais unidades vendidas?",
     "Quais as 3 melhores categorias dos clientes VIP no Nordeste?",
 )
+BENCHMARK_QUESTIONS = (
+    "Qual a receita em SP?",
+    "Qual a receita nos últimos 30 dias?",
+    "Qual a receita de segunda a sexta?",
+    "Qual a receita total de informática e telefonia?",
+    "Qual a receita total em novembro e dezembro de 2025?",
+    "Quantos produtos vendemos?",
+    "Qual o percentual da receita dos clientes VIP?",
+    "Quais os 5 clientes que mais compraram?",
+    "Qual o produto monitorado mais caro?",
+)
 
 
-def _chosen(filters: Filters | None, saved: dict[str, Filters]) -> dict[str, Filters]:
-    return saved if filters is None else {"custom": filters}
+def _chosen(filters: Filters | None, saved: dict[str, Filters], offered: Sequence[str]) -> dict[str, Filters]:
+    return saved if filters is None else {"custom": filters.only(*offered)}
 
 
 def commercial_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """Everything on the sales team's screen, from one pass: four counters and four revenue charts."""
-    return commercial.commercial_dashboard(open_tables(spark, folder).product_sales, filters)
+    return commercial.commercial_dashboard(open_tables(spark, folder).product_sales, filters.only(*SALES_FILTERS))
 
 
 def customer_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """Everything on the customer team's screen: how many VIPs there are and where revenue comes from."""
-    return customers.customer_dashboard(open_tables(spark, folder).segments, filters)
+    return customers.customer_dashboard(open_tables(spark, folder).segments, filters.only(*CUSTOMER_FILTERS))
 
 
 def pricing_dashboard(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """Everything on the pricing team's screen: how products spread over the classes, and the gaps."""
-    return pricing.pricing_dashboard(open_tables(spark, folder).price_position, filters)
+    return pricing.pricing_dashboard(open_tables(spark, folder).price_position, filters.only(*PRICING_FILTERS))
 
 
 def executive_kpis(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """The board's five sales figures, for the caller's filters or else for each saved selection."""
-    return commercial.executive_kpis(open_tables(spark, folder).sales_detail, _chosen(filters, EXECUTIVE_SELECTIONS))
+    selections = _chosen(filters, EXECUTIVE_SELECTIONS, SALES_FILTERS + CUSTOMER_FILTERS)
+    return commercial.executive_kpis(open_tables(spark, folder).sales_detail, selections)
 
 
 def customer_kpis_filtered(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Size and ticket of a slice of the customer base, beside the company's reliance on VIPs."""
-    return customers.customer_kpis(open_tables(spark, folder).segments, _chosen(filters, CUSTOMER_SELECTIONS))
+    selections = _chosen(filters, CUSTOMER_SELECTIONS, CUSTOMER_FILTERS)
+    return customers.customer_kpis(open_tables(spark, folder).segments, selections)
 
 
 def pricing_kpis_filtered(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """How many products in a slice of the catalog need a pricing decision, and their revenue."""
-    return pricing.pricing_kpis(open_tables(spark, folder).price_position, _chosen(filters, PRICING_SELECTIONS))
+    selections = _chosen(filters, PRICING_SELECTIONS, PRICING_FILTERS)
+    return pricing.pricing_kpis(open_tables(spark, folder).price_position, selections)
 
 
 def filter_facet_counts(spark: SparkSession, folder: str, filters: Filters = FACET_SELECTION) -> DataFrame:
     """The numbers beside each option of a filter menu, which warn of choices that lead nowhere."""
+    filters.only("period", "channel", *CUSTOMER_FILTERS, "category", "price_class")
     tables = open_tables(spark, folder)
     dashboards = [
         (tables.sales, ["sale_date", "channel"]),
@@ -140,7 +162,7 @@ def revenue_by_region_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_overview(spark: SparkSession, folder: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """How broad the range is and how much of it sells, in all and for each category and brand."""
-    return commercial.catalog_overview(open_tables(spark, folder).catalog_sales, filters)
+    return commercial.catalog_overview(open_tables(spark, folder).catalog_sales, filters.only(*PRODUCT_FILTERS))
 
 
 def sales_metric_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +202,14 @@ def repricing_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def natural_language_questions(
-    spark: SparkSession, folder: str, asked: Sequence[str] = STANDING_QUESTIONS
+    spark: SparkSession, folder: str, asked: Sequence[str] = STANDING_QUESTIONS, as_of: date = EXPORT_DATE
 ) -> DataFrame:
     """Answers to questions put in Portuguese, each with the SQL that produced it."""
-    return questions.answer_sheet(asked, open_tables(spark, folder).for_many_passes().unranked)
+    return questions.answer_sheet(asked, open_tables(spark, folder).for_many_passes().unranked, as_of)
+
+
+def question_benchmark(spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Nine everyday questions put to the stored marts, to confirm that their wordings are understood."""
+    tables = open_tables(spark, folder)
+    read_mart = tables.table if isinstance(tables, PublishedViews) else trial_namespace(spark, folder, *specs.GOLD).read
+    return questions.numbered_answers(BENCHMARK_QUESTIONS, read_mart, as_of)

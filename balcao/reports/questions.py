@@ -6,26 +6,29 @@ outside the vocabulary is refused, because ignoring them would answer a differen
 """
 
 import re
-import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from balcao.functions import money
-from balcao.functions.calendar import day
-from balcao.functions.expressions import one_row_each, quoted, quoted_list, union_all
+from balcao.functions.calendar import WEEKDAYS
+from balcao.functions.expressions import named, one_row_each, quoted, quoted_list, union_all
+from balcao.policy import EXPORT_DATE
 from balcao.reports import vocabulary as words
+from balcao.reports.periods import period_conditions
+from balcao.reports.wording import QuestionError, Wording
 from balcao.storage.spec import TableSpec
+from balcao.tables import specs
 
 DEFAULT_TOP = 10
-_DATE = r"(\d\d?)/(\d\d?)/(\d{4})"
 
-
-class QuestionError(ValueError):
-    """A question cannot be answered from the marts."""
+ReadMart = Callable[[TableSpec], DataFrame]
+# Gives the catalog's spelling of each value of a column that occurs in a text.
+FindNames = Callable[[str, str], list[str]]
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,17 @@ class Ranking:
 
 @dataclass(frozen=True)
 class Reading:
-    """What a question asks for. ``conditions`` pairs each SQL condition with the column that it tests."""
+    """What a question asks for. ``conditions`` pairs each SQL condition with the column that it tests.
+
+    With ``as_share`` the answer is a percentage: of the rows that pass the conditions other than the period or, if
+    there are none, of each group.
+    """
 
     measures: list[str]
     dimensions: list[str]
     conditions: list[tuple[str, str]]
     ranking: Ranking | None
+    as_share: bool = False
 
     @property
     def mart(self) -> TableSpec:
@@ -55,128 +63,165 @@ class Reading:
                 return mart
         raise QuestionError(f"no mart has {', '.join([*self.measures, *sorted(columns)])} together")
 
+    @property
+    def headings(self) -> list[str]:
+        """What the answer calls its measures."""
+        return [f"{name}_percent" if self.as_share else name for name in self.measures]
+
     def sql(self, table: str | None = None) -> str:
         """The query that answers the question."""
         shown = [f"{words.DERIVED[name]} AS {name}" if name in words.DERIVED else name for name in self.dimensions]
-        shown += [f"{words.MEASURES_BY_MART[self.mart][name]} AS {name}" for name in self.measures]
-        clauses = [f"SELECT {', '.join(shown)} FROM {table or self.mart.name}"]
-        if self.conditions:
-            clauses.append("WHERE " + " AND ".join(condition for _, condition in self.conditions))
+        parts = [sql for column, sql in self.conditions if self.as_share and column != "sale_date"]
+        filters = " AND ".join(sql for _, sql in self.conditions if sql not in parts)
+        source = f"FROM {table or self.mart.name}" + (f" WHERE {filters}" if filters else "")
+        for name, heading in zip(self.measures, self.headings, strict=True):
+            figure = words.MEASURES_BY_MART[self.mart][name]
+            if parts:
+                figure = f"try_divide(100D * coalesce({figure} FILTER (WHERE {parts[0]}), 0), {figure})"
+            elif self.as_share:
+                figure = f"try_divide(100D * {figure}, (SELECT {figure} {source}))"
+            elif figure.startswith("sum") and not self.dimensions:
+                figure = f"coalesce({figure}, 0)"
+            shown.append(f"{figure} AS {heading}")
+        clauses = [f"SELECT {', '.join(shown)} {source}"]
         if self.dimensions:
             clauses.append("GROUP BY ALL")
         query, ranking = " ".join(clauses), self.ranking
         if not ranking:
             return query
-        order = f"ORDER BY {self.measures[0]} {ranking.direction} NULLS LAST, {', '.join(self.dimensions)}"
+        order = f"ORDER BY {self.headings[0]} {ranking.direction} NULLS LAST, {', '.join(self.dimensions)}"
         if not ranking.per:
             return f"{query} {order} LIMIT {ranking.count}"
         placed = f"SELECT *, row_number() OVER (PARTITION BY {', '.join(ranking.per)} {order}) AS place FROM ({query})"
         return f"SELECT * EXCEPT (place) FROM ({placed}) WHERE place <= {ranking.count}"
 
 
-class _Text:
-    """A question without case or accents, from which each recognised phrase is struck out."""
-
-    def __init__(self, question: str) -> None:
-        self.original = unicodedata.normalize("NFC", question)
-        self.rest = words.plain(self.original)
-
-    def take(self, pattern: str, as_written: bool = False) -> Iterator[re.Match]:
-        """Strike out and yield the whole-word matches of a pattern."""
-        for match in list(re.finditer(rf"\b(?:{pattern})(?!\w)", self.original if as_written else self.rest)):
-            self.rest = self.rest[: match.start()] + " " * len(match[0]) + self.rest[match.end() :]
-            yield match
-
-    def take_terms(self, vocabulary: dict[str, Any]) -> list[tuple[re.Match, Any]]:
-        """Strike out the phrases of a vocabulary, and give them with their meanings in the order of the question."""
-        found = [(match, meaning) for pattern, meaning in vocabulary.items() for match in self.take(pattern)]
-        return sorted(found, key=lambda item: item[0].start())
-
-
-def read_question(question: str) -> Reading:
-    """Interpret a question, or raise ``QuestionError``."""
-    text = _Text(question)
-    conditions = [*_named_conditions(text), *_date_conditions(text), *_coded_conditions(text)]
-    directions = [order for pattern, order in words.SUPERLATIVES.items() if re.search(pattern, text.rest)]
+def read_question(question: str, today: date = EXPORT_DATE, find_names: FindNames | None = None) -> Reading:
+    """Interpret a question, or raise ``QuestionError``. Names are looked up only if the vocabulary is not enough."""
+    try:
+        return _read(Wording(question), today, {"category": words.CATEGORIES})
+    except QuestionError:
+        if not find_names:
+            raise
+    text = Wording(question)
+    names = {column: find_names(column, text.rest) for column in words.NAMED_FILTERS}
+    return _read(text, today, {**names, "category": [*words.CATEGORIES, *names["category"]]})
+
+
+def _read(text: Wording, today: date, names: dict[str, Iterable[str]]) -> Reading:
+    wanted: dict[str, list[str]] = defaultdict(list)
+    for column, value in _named_values(text, names):
+        wanted[column].append(value)
+    conditions = [("sale_date", sql) for sql in period_conditions(text, today)]
+    conditions += [condition for _, condition in text.take_terms(words.CONDITION_WORDS)]
+    for column, value in _coded_values(text):
+        wanted[column].append(value)
+    conditions += [(column, f"{column} IN ({quoted_list(values)})") for column, values in wanted.items()]
+
+    directions = [order for pattern, order in words.SUPERLATIVES.items() if text.has(pattern)]
+    as_share = bool(list(text.take(words.SHARE)))
     measures = list(dict.fromkeys(name for _, name in text.take_terms(words.MEASURE_WORDS)))
     subjects = text.take_terms(words.DIMENSION_WORDS)
     ranking = _ranking(text, directions, subjects) if directions else None
-
-    if unknown := [word for word in re.findall(r"\w+", text.rest) if word not in words.FILLERS]:
-        raise QuestionError(f"not understood in {question!r}: {', '.join(unknown)}")
-    if not (measures or subjects):
-        raise QuestionError(f"{question!r} does not say what to measure")
-    dimensions = list(dict.fromkeys(name for _, names in subjects for name in names))
-    return Reading(measures or ["revenue"], dimensions, conditions, ranking)
-
-
-def _ranking(text: _Text, directions: list[str], subjects: list[tuple[re.Match, list[str]]]) -> Ranking:
+    about_sales = words.NOT_ABOUT_SALES.isdisjoint(measures) and list(text.take(words.SELLING))
+
+    if unknown := [word for word in re.findall(r"\w+|[%<>=]", text.rest) if word not in words.FILLERS]:
+        raise QuestionError(f"not understood in {text.original!r}: {', '.join(unknown)}")
+    if not (measures or subjects or about_sales):
+        raise QuestionError(f"{text.original!r} does not say what to measure")
+    if {"state", "region"} <= wanted.keys():
+        raise QuestionError(f"{text.original!r} mixes states and regions; ask for one or the other")
+    parts = sum(column != "sale_date" for column, _ in conditions)
+    if as_share and not (measures and words.ADDITIVE.issuperset(measures) and (parts == 1 or subjects and not parts)):
+        raise QuestionError(f"{text.original!r} does not say clearly what is a share of what")
+    dimensions = list(dict.fromkeys(name for _, columns in subjects for name in columns))
+    return Reading(measures or ["revenue"], dimensions, conditions, ranking, as_share)
+
+
+def _ranking(text: Wording, directions: list[str], subjects: list[tuple[re.Match, list[str]]]) -> Ranking:
     """A superlative ranks the subjects, anew for each of those that follow "por" or "cada"."""
     groups = [subject for subject in subjects if re.search(r"\b(?:por|cada) +$", text.rest[: subject[0].start()])]
     ranked = [subject for subject in subjects if subject not in groups]
-    counts = [int(match[0]) for match in text.take(r"(?<!de )(?<!que )[1-9]\d{0,2}")]
-    counts += [count for _, count in text.take_terms(words.NUMBER_WORDS)]
+    counts = [words.number(match[0]) for match in text.take(f"(?<!de )(?<!que )(?:{words.NUMBER})")]
     if not ranked or len(directions) > 1 or len(counts) > 1:
         raise QuestionError(f"{text.original!r} does not say clearly what to measure and rank")
     usual_count = DEFAULT_TOP if words.is_plural(ranked[0][0].group()) else 1
     return Ranking(directions[0], counts[0] if counts else usual_count, [name for _, names in groups for name in names])
 
 
-def _named_conditions(text: _Text) -> Iterator[tuple[str, str]]:
-    """A category or brand is named in quotes or in capitals, and compared without regard to case or accents."""
-    name = r"[A-ZÀ-Ý][\w-]*"
-    for word, column in words.NAMED_FILTERS.items():
-        for match in text.take(rf"(?i:{word}) (?:\"([\w &-]+)\"|({name}(?: (?:e )?{name})*))", as_written=True):
-            yield column, f"{column} COLLATE UNICODE_CI_AI = {quoted(match[1] or match[2])}"
-
+def _named_values(text: Wording, names: dict[str, Iterable[str]]) -> Iterator[tuple[str, str]]:
+    """Categories and brands: in quotes exactly as written, and otherwise in any case and with or without accents."""
+    for column, keyword in words.NAMED_FILTERS.items():
+        yield from ((column, match[1]) for match in text.take(rf'(?i:{keyword}) "([\w &-]+)"', as_written=True))
+        for name in sorted(names.get(column, ()), key=len, reverse=True):
+            # A name that is also an everyday word counts only after its keyword.
+            optional = "" if words.plain(name) in words.FILLERS else "?"
+            if list(text.take(f"(?:{keyword} (?:de )?){optional}{re.escape(words.plain(name))}")):
+                yield column, name
 
-def _date_conditions(text: _Text) -> Iterator[tuple[str, str]]:
-    for match in text.take(rf"(?:entre|de) {_DATE} (?:e|a|ate) {_DATE}"):
-        yield "sale_date", f"sale_date BETWEEN {_date(*match.groups()[:3])} AND {_date(*match.groups()[3:])}"
-    for match in text.take(rf"(desde|ate|em|no dia) {_DATE}"):
-        comparison = {"desde": ">=", "ate": "<="}.get(match[1], "=")
-        yield "sale_date", f"sale_date {comparison} {_date(*match.groups()[1:])}"
-    months = [
-        f"month(sale_date) = {words.MONTHS.index(match[1]) + 1}"
-        + (f" AND year(sale_date) = {match[2]}" if match[2] else "")
-        for match in text.take(rf"(?:mes de )?({'|'.join(words.MONTHS)})(?: de (\d{{4}}))?(?! a )")
-    ]
-    years = [f"year(sale_date) = {match[1]}" for match in text.take(r"(?:em|no ano de) (\d{4})")]
-    for alternatives in filter(None, (months, years)):
-        yield "sale_date", f"({' OR '.join(alternatives)})"
 
+def _coded_values(text: Wording) -> Iterator[tuple[str, str]]:
+    yield from (value for _, value in text.take_terms(words.FILTER_WORDS))
+    codes = f"(?:{words.STATE_CODE.lower()})"
+    for match in text.take(rf"(?:(?:estados?|ufs?) (?:d[eoa] )?|(?:em|n[oa]|d[eoa]) )({codes}(?:(?:,| e) {codes}\b)*)"):
+        yield from (("state", code.upper()) for code in re.findall(r"\w\w", match[1]))
+    yield from (("state", match[0]) for match in text.take(words.STATE_CODE, as_written=True))
 
-def _date(day_of_month: str, month: str, year: str) -> str:
-    try:
-        return day(date(int(year), int(month), int(day_of_month)))
-    except ValueError as error:
-        raise QuestionError(f"{day_of_month}/{month}/{year} is not a date") from error
+    names = [words.plain(name) for name in WEEKDAYS]
+    for match in text.take(
+        f"entre {words.WEEKDAY} e {words.WEEKDAY}|{words.WEEKDAY}(?: (?:a|ao|ate) {words.WEEKDAY})?"
+    ):
+        ends = [names.index(name) for name in match.groups() if name]
+        first, last = ends[0], ends[-1]
+        yield from (("weekday", WEEKDAYS[(first + step) % 7]) for step in range((last - first) % 7 + 1))
+    yield from (("weekday", name) for _, group in text.take_terms(words.WEEKDAY_GROUPS) for name in group)
 
 
-def _coded_conditions(text: _Text) -> Iterator[tuple[str, str]]:
-    yield from (condition for _, condition in text.take_terms(words.CONDITION_WORDS))
-    values: dict[str, list[str]] = {}
-    for _, (column, value) in text.take_terms(words.FILTER_WORDS):
-        values.setdefault(column, []).append(value)
-    for column, wanted in values.items():
-        yield column, f"{column} IN ({quoted_list(wanted)})"
+def catalog_names(read_mart: ReadMart, column: str, text: str) -> list[str]:
+    """The categories or brands that occur in a text, each in its commonest spelling."""
+    loosely = f"{column} COLLATE UNICODE_CI_AI"
+    occurring = f"{column} RLIKE '^\\\\S(.*\\\\S)?$' AND contains({quoted(text)}, {loosely})"
+    spellings = read_mart(specs.GOLD_CATALOG_SALES).groupBy(column).count().where(occurring).collect()
+    return [name for name, _ in sorted(spellings, key=lambda row: (-row["count"], row[column]))]
 
 
-def answer(question: str, read_mart: Callable[[TableSpec], DataFrame]) -> tuple[str, DataFrame]:
+def answer(question: str, read_mart: ReadMart, today: date = EXPORT_DATE) -> tuple[str, DataFrame]:
     """The query behind a question, and its result."""
-    reading = read_question(question)
-    mart = read_mart(reading.mart)
-    return reading.sql(), mart.sparkSession.sql(reading.sql("{mart}"), mart=mart)
+    reading, rows = _answered(question, read_mart, today)
+    return reading.sql(), rows
 
 
-def answer_sheet(questions: Iterable[str], read_mart: Callable[[TableSpec], DataFrame]) -> DataFrame:
+def answer_sheet(questions: Iterable[str], read_mart: ReadMart, today: date = EXPORT_DATE) -> DataFrame:
     """Several answers in one shape: ``question``, ``query``, and one ``value`` per ``subject`` and ``measure``."""
     sheets = []
     for question in questions:
-        reading = read_question(question)
-        query, rows = answer(question, read_mart)
+        reading, rows = _answered(question, read_mart, today)
         labels = ", ".join(f"coalesce(string({name}), '?')" for name in reading.dimensions) or "'total'"
-        values = one_row_each({"measure": quoted(name), "value": money.amount(name)} for name in reading.measures)
-        heading = [f"{quoted(question)} AS question", f"{quoted(query)} AS query"]
+        values = one_row_each({"measure": quoted(name), "value": money.amount(name)} for name in reading.headings)
+        heading = [f"{quoted(question)} AS question", f"{quoted(reading.sql())} AS query"]
         sheets.append(rows.selectExpr(*heading, f"concat_ws(' | ', {labels}) AS subject", values))
     return union_all(sheets)
+
+
+def numbered_answers(questions: Iterable[str], read_mart: ReadMart, today: date = EXPORT_DATE) -> DataFrame:
+    """Questions for one figure or one top list, by ``question_id``: each ``position`` with its label and value."""
+    sheets = []
+    for number, question in enumerate(questions, 1):
+        reading, rows = _answered(question, read_mart, today)
+        ranking = reading.ranking
+        if reading.dimensions and (not ranking or ranking.per):
+            raise QuestionError(f"{question!r} asks for more than a figure or a top list")
+        value, label = f"double({reading.headings[0]})", f"string({[*reading.dimensions, 'NULL'][0]})"
+        order = f"-{value}" if ranking and ranking.direction == "DESC" else value
+        listed = rows.selectExpr(
+            f"posexplode(sort_array(collect_list(struct({order}, {label} AS label, {value} AS value))))"
+        )
+        columns = named(question_id=number, position="pos + 1", label="col.label", value="col.value")
+        sheets.append(listed.select(*columns, *named(query_text=quoted(reading.sql()))))
+    return union_all(sheets)
+
+
+def _answered(question: str, read_mart: ReadMart, today: date) -> tuple[Reading, DataFrame]:
+    reading = read_question(question, today, partial(catalog_names, read_mart))
+    mart = read_mart(reading.mart)
+    return reading, mart.sparkSession.sql(reading.sql("{mart}"), mart=mart)

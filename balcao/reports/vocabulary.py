@@ -3,6 +3,7 @@
 Phrases are regular expressions over text without case or accents. Within a table, earlier phrases are tried first.
 """
 
+import re
 import unicodedata
 
 from balcao.functions import labels
@@ -16,6 +17,11 @@ def plain(text: str) -> str:
     return "".join(unicodedata.normalize("NFD", letter.lower())[0] for letter in text)
 
 
+def number(phrase: str) -> int:
+    """The value of a phrase that matches ``NUMBER``."""
+    return int(phrase) if phrase.isdigit() else next(n for name, n in _NUMBERS.items() if re.fullmatch(name, phrase))
+
+
 def is_plural(phrase: str) -> bool:
     """Whether a dimension was asked for in the plural."""
     noun = phrase.split()[0]
@@ -32,13 +38,16 @@ MEASURES_BY_MART = {
     specs.GOLD_HOURLY_SALES: _TOTALS,
     specs.GOLD_CUSTOMER_SEGMENTS: {**_TICKET, "customer_count": "count(*)", "buyer_count": "count_if(sale_count > 0)"},
     specs.GOLD_CUSTOMER_SALES: {**_TOTALS, "customer_count": "count(*)"},
-    specs.GOLD_PRODUCT_RANKING: _TOTALS,
+    specs.GOLD_PRODUCT_RANKING: {**_TOTALS, "sold_product_count": "count(*)"},
     specs.GOLD_CATALOG_SALES: {**_TOTALS, "product_count": "count(*)"},
+    # Of the marts only the next one has list prices, and only for the products that competitors quote.
+    specs.SILVER_PRODUCTS: {"list_price": "avg(current_price)"},
     specs.GOLD_PRICE_POSITION: {
         **_REVENUE,
         "units": "sum(units)",
         "product_count": "count(*)",
         "gap_vs_avg_pct": "avg(gap_vs_avg_pct)",
+        "list_price": "avg(our_price)",
     },
     specs.GOLD_SALES_DETAIL: {
         **_REVENUE,
@@ -49,6 +58,7 @@ MEASURES_BY_MART = {
         "customer_count": "count(DISTINCT customer_id)",
         "buyer_count": "count(DISTINCT customer_id)",
         "product_count": "count(DISTINCT product_id)",
+        "sold_product_count": "count(DISTINCT product_id)",
     },
 }
 
@@ -59,12 +69,20 @@ MEASURE_WORDS = {
     "preco medio": "avg_price",
     "diferenca(?: media)? de precos?": "gap_vs_avg_pct",
     f"{_HOW_MANY} (?:vendas|compras|transacoes)": "sale_count",
-    f"(?:{_HOW_MANY} )?(?:compradores|clientes (?:unicos|distintos|compraram))": "buyer_count",
+    f"(?:{_HOW_MANY} )?(?:compradores|clientes +(?:unicos|distintos|(?:que )?compraram(?! m[ae])))": "buyer_count",
+    f"{_HOW_MANY} produtos +(?:diferentes |distintos )?(?:foram )?vend(?:idos|emos|eu|eram)": "sold_product_count",
+    "mais (?:car|barat)[oa]s?|precos? de (?:lista|tabela)": "list_price",
     f"{_HOW_MANY} clientes": "customer_count",
     f"{_HOW_MANY} produtos": "product_count",
     "(?:unidades|itens)(?: vendid[oa]s)?|(?:mais|menos) vendid[oa]s?|quantidade vendida": "units",
     "receitas?|faturamento|fatur(?:a|am|ou|aram|amos)|gast(?:ou|aram)|quanto vende(?:mos|u)": "revenue",
+    "(?:mais|menos) compr(?:a|am|ou|aram)|compr(?:a|am|ou|aram) (?:mais|menos)": "revenue",
 }
+# Words for selling mean revenue if nothing else is measured. They cannot qualify these other measures.
+SELLING = "vendas|vende(?:m|mos|u|ram)?"
+NOT_ABOUT_SALES = {"customer_count", "product_count", "list_price"}
+SHARE = "percentual|porcentagem|participacao|fatia"
+ADDITIVE = {"revenue", "suspicious_revenue", "sale_count", "units", "customer_count", "product_count"}
 
 DIMENSION_WORDS = {
     "dias? da semana": ["weekday"],
@@ -80,7 +98,7 @@ DIMENSION_WORDS = {
     "dias?|datas?|diari[ao]": ["sale_date"],
     "mes(?:es)?|mensal": ["month"],
     "produtos?": ["product_id", "product_name"],
-    "clientes?": ["customer_id", "customer_name"],
+    "clientes?|quem": ["customer_id", "customer_name"],
 }
 DERIVED = {"month": "trunc(sale_date, 'month')"}
 DERIVED_FROM = {"month": "sale_date"}
@@ -100,35 +118,55 @@ FILTER_WORDS = {
     "(?:faixa |dos produtos )?premium": ("price_band", labels.PREMIUM),
     "(?:faixa |dos produtos )?basic[oa]s?": ("price_band", labels.BASIC),
     "faixa media": ("price_band", labels.MEDIUM),
-    # A state needs its preposition, which tells Pará from "para". Longer names go first: Mato Grosso do Sul.
+    # Pará needs its preposition, which tells it from "para". Longer names go first: Mato Grosso do Sul.
     **{
-        f"(?:estado )?(?:em|n[oa]|d[eoa]) {name}": ("state", _STATE_CODES[name])
+        f"(?:estados? )?(?:(?:em|n[oa]|d[eoa]) ){'' if name == 'para' else '?'}{name}": ("state", _STATE_CODES[name])
         for name in sorted(_STATE_CODES, key=len, reverse=True)
     },
     **{f"(?:regi(?:ao|oes) )?{plain(region)}": ("region", region) for region in STATES_BY_REGION},
-    **{f"{plain(weekday)}s?(?:-feiras?)?(?! m[ae])": ("weekday", weekday) for weekday in WEEKDAYS},
 }
+STATE_CODE = "|".join(_STATE_CODES.values())
+WEEKDAY = f"({'|'.join(map(plain, WEEKDAYS))})s?(?:[- ]feiras?)?(?! m[ae])"
+WEEKDAY_GROUPS = {"dias uteis": WEEKDAYS[1:6], "fi(?:m|ns|nal|nais) de semana": (WEEKDAYS[6], WEEKDAYS[0])}
 CONDITION_WORDS = {
     "nunca compr(?:ou|aram)|sem compras": ("first_purchase", "first_purchase IS NULL"),
     "nunca (?:foram |foi )?vendidos?|nunca vende(?:u|ram)|sem vendas": ("avg_price", "avg_price IS NULL"),
     "(?:d(?:e|os) produtos )?nao cadastrados?": ("product_listed", "NOT product_listed"),
+    "monitorados?": ("competitor_count", "competitor_count > 0"),
     "(?:precos?|cotac(?:ao|oes)) suspeit[oa]s?": ("has_suspicious_quote", "has_suspicious_quote"),
 }
-NAMED_FILTERS = {"categoria": "category", "marca": "brand"}
+NAMED_FILTERS = {"category": "categorias?", "brand": "marcas?"}
+# The shop's categories. Any other name is looked up in the catalog.
+CATEGORIES = (
+    "Áudio e Vídeo",
+    "Beleza",
+    "Brinquedos",
+    "Calçados",
+    "Cozinha",
+    "Eletroportáteis",
+    "Esporte e Lazer",
+    "Informática",
+    "Móveis",
+    "Papelaria",
+    "Telefonia",
+    "Vestuário",
+)
 
 MONTHS = "janeiro fevereiro marco abril maio junho julho agosto setembro outubro novembro dezembro".split()
 SUPERLATIVES = {
-    r"\b(?:menos|menor(?:es)?|pior(?:es)?)\b": "ASC",
-    r"\b(?:mais|maior(?:es)?|melhor(?:es)?|principais|top)\b": "DESC",
+    "menos|menor(?:es)?|pior(?:es)?|mais(?= barat)": "ASC",
+    "mais(?! barat)|maior(?:es)?|melhor(?:es)?|principais|top": "DESC",
 }
-NUMBER_WORDS = {"dois|duas": 2, "tres": 3, "quatro": 4, "cinco": 5, "dez": 10, "vinte": 20}
+_NUMBERS = {"dois|duas": 2, "tres": 3, "quatro": 4, "cinco": 5, "seis": 6, "sete": 7, "oito": 8, "nove": 9, "dez": 10}
+_NUMBERS |= {"doze": 12, "quinze": 15, "vinte": 20, "trinta": 30, "sessenta": 60, "noventa": 90, "cem": 100}
+NUMBER = rf"[1-9]\d{{0,2}}|{'|'.join(_NUMBERS)}"
 
 # Words that carry no meaning of their own once the phrases above are accounted for.
 FILLERS = frozenset(
     """
-    a as o os ao aos da das de do dos e em na nas no nos pela pelo por para com cada que qual quais quanto quem
-    foi foram sao somos esta estao estamos existem ha houve tem temos teve tivemos fizemos vendemos vende vendem
-    seu seus sua suas nossa nossas nosso nossos total totais geral liste mostre me vendas
+    a as o os ao aos da das de do dos e em na nas no nos pela pelo por para com cada que qual quais quanto
+    foi foram sao somos esta estao estamos existem ha houve tem temos teve tivemos fizemos
+    seu seus sua suas nossa nossas nosso nossos total totais geral liste mostre me
     mais menos maior maiores menor menores melhor melhores pior piores principais top
     """.split()
 )
