@@ -94,13 +94,21 @@ def write_awkward_exports(folder, seed=7):
         delay = timedelta(seconds=shop.pick([0, 600, 3600, 86400], [-1, 86401, 900000], 0.2))
         return shop.pick([shop.sale((1350, 1700), at - delay)], sales, 0.15)
 
+    def later(rows, make):
+        return [row for row in rows if shop.random.random() < 0.8] + [make() for _ in range(len(rows) // 5)]
+
+    quotes = shop.with_repeats([shop.quote() for _ in range(260)])
     return write_exports(
         folder,
         raw_sales=sales,
         raw_products=products,
         raw_customers=customers,
-        raw_competitor_prices=shop.with_repeats([shop.quote() for _ in range(260)]),
+        raw_competitor_prices=quotes,
         sales_feed=shop.feed(400, fed_sale),
         product_feed=shop.feed(90, lambda _: shop.pick([shop.product([*PRODUCT_IDS[:12], "late1"])], products, 0.2)),
         customer_feed=shop.feed(50, lambda _: shop.pick([shop.customer(["c1", "c2", "stranger"])], customers, 0.5)),
+        later_sales=later(sales, lambda: shop.sale((1200, 1800), shop.moment(20))),
+        later_products=later(products, lambda: shop.product([*PRODUCT_IDS, "late2"])),
+        later_customers=later(customers, lambda: shop.customer([*CUSTOMER_IDS, "stranger"])),
+        later_competitor_prices=later(quotes, shop.quote),
     )

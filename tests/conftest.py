@@ -9,11 +9,23 @@ from balcao.plans.refresh import Refresh
 from balcao.session import session_builder
 from balcao.storage.namespace import Namespace
 from tests.awkward import write_awkward_exports
+from tests.plan_guard import ExecutedPlans
 from tests.support import settings, write_exports
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def executed_plans(tmp_path_factory):
+    return ExecutedPlans(tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, executed_plans):
     home = tmp_path_factory.mktemp("spark")
     session = (
         session_builder("balcao-tests")
@@ -25,6 +37,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.checkpoint.dir", str(home / "checkpoints"))
+        .config(map=executed_plans.settings)
         # No result may depend on the session's zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()
@@ -36,17 +49,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

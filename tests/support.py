@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,10 +12,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from balcao import crosscheck
-from balcao.sources.exports import CUSTOMER_FEED, EXPORTS, PRODUCT_FEED, SALES_FEED
+from balcao.plans.refresh import PUBLISHED_TABLES
+from balcao.session import together
+from balcao.sources.exports import CUSTOMER_FEED, EXPORTS, NEXT_EXPORT_PREFIX, PRODUCT_FEED, SALES_FEED
 from balcao.storage.files import Folder
 
-SOURCES = (*EXPORTS, SALES_FEED, PRODUCT_FEED, CUSTOMER_FEED)
+LATER_EXPORTS = tuple(source.under(NEXT_EXPORT_PREFIX) for source in EXPORTS)
+SOURCES = (*EXPORTS, *LATER_EXPORTS, SALES_FEED, PRODUCT_FEED, CUSTOMER_FEED)
 NOON = datetime(2025, 12, 14, 12)
 LONG_AGO = datetime(2024, 1, 1)
 
@@ -106,6 +110,19 @@ def assert_matches_sql(result, name, folder):
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def assert_tables_match_sql(namespace, folder, prefix=""):
+    """All twelve published tables equal their SQL definitions, or the variants of those under ``prefix``."""
+    checks = (
+        partial(assert_matches_sql, namespace.read(spec), prefix + spec.name, folder) for spec in PUBLISHED_TABLES
+    )
+    together(namespace.spark, *checks)
+
+
+def files_of(namespace):
+    """The folders that hold each published table."""
+    return {spec.name: namespace.table(spec).version().partitions for spec in PUBLISHED_TABLES}
+
+
 def final_plan(result):
     """Run a query and return the physical plan that it ended up with."""
     result.collect()

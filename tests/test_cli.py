@@ -45,8 +45,16 @@ def test_a_day_at_the_shop(spark, run, tmp_path):
     assert run("stream", "hourly_sales", "--landing", f"{tmp_path}/landing")[0] == 0
     assert rows_of(spark.table("test_a_day_at_the_shop.live_hourly_sales"), "units") == [(7,)]
 
+    assert run("restate", "--vip-from", "500")[0] == 0
+    for table in ("customer_totals", "gold_customer_segments"):
+        assert rows_of(spark.table(f"test_a_day_at_the_shop.{table}"), "segment") == [("TOP_TIER",)]
+
     assert run("load", "--source", folder)[0] == 0
-    assert len(run("unused", "--keep", "1")[1].splitlines()) == 4
+    assert run("unused", "--keep", "1")[1].count("/bronze_") == 4
+
+    assert run("reload", "--source", folder, "--check")[0] == 0
+    log = spark.table("test_a_day_at_the_shop.silver_sales_changes")
+    assert rows_of(log, "row_id", "change_type") == [("s3", "deleted")]
 
 
 def test_failures_are_reported_in_full_and_end_with_an_error(run, tmp_path):

@@ -1,26 +1,38 @@
 """Feeds give the same tables however they are split, ordered, repeated or interrupted."""
 
 import random
+import re
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from balcao.incremental import listings, marts
 from balcao.incremental.job import apply_feeds
 from balcao.incremental.merge import FEED_OF, SUBSTANCE, merge_feed, merge_outcomes
-from balcao.incremental.price_history import PRICE_HISTORY, extend_price_history, open_price_history
+from balcao.incremental.price_history import PRICE_HISTORY, extend_price_history, record_loaded_prices
+from balcao.incremental.queries import FORMER_POLICY
+from balcao.incremental.reload import Reload, change_log
+from balcao.incremental.restatement import restate
 from balcao.plans.refresh import Refresh, ResumeError, trial_namespace
-from balcao.sources.exports import PRODUCT_FEED, SALES_FEED
+from balcao.plans.views import ExportViews, published_policy
+from balcao.policy import DEFAULT_POLICY
+from balcao.quality import drift
+from balcao.quality.checks import CHECK_REPORT, column_catalog
+from balcao.sources.exports import NEXT_EXPORT_PREFIX, PRODUCT_FEED, SALES_FEED
 from balcao.storage.table import MissingTableError
 from balcao.tables import silver, specs
 from tests.support import (
     NOON,
     Outage,
     assert_matches_sql,
+    assert_tables_match_sql,
     connect,
     fed,
+    files_of,
     frame,
     in_order,
+    mapping,
     outage_before_commit,
     product,
     read_records,
@@ -47,10 +59,17 @@ def test_shuffled_interrupted_and_repeated_deliveries_change_nothing(published,
         apply_feeds(published_copy, second)
     with pytest.raises(ResumeError, match="delivery1 stopped midway"):
         apply_feeds(published_copy, first)
+    with outage_before_commit("gold_hourly_sales"), pytest.raises(Outage):
+        apply_feeds(published_copy, second)
     apply_feeds(published_copy, second)
+    files = files_of(published_copy)
     # A repeat must be harmless even after a delivery that wrote only some of its tables.
     apply_feeds(published_copy, write_exports(tmp_path / "resend", product_feed=feeds["product_feed"], only_given=True))
     apply_feeds(published_copy, second)
+    assert files_of(published_copy) == files
+    assert_tables_match_sql(published_copy, awkward, "merged_")
+    statuses = mapping(published_copy.read(CHECK_REPORT), "check_id", "status")
+    assert [statuses[check] for check in ("1d", "G6", "G7", "G8", "G9", "G10")] == ["PASS"] * 6
 
     def outcomes(entity):
         after = published_copy.table(entity.table).state()
@@ -63,9 +82,8 @@ def test_shuffled_interrupted_and_repeated_deliveries_change_nothing(published,
     assert_matches_sql(published_copy.read(PRICE_HISTORY), "product_price_history", awkward)
     assert_matches_sql(marts.segment_moves(published_copy), "segment_changes_incremental", awkward)
 
-    database = connect(awkward, "daily_sales_incremental", "usable_sales_records", "sales_upsert", "product_upsert")
+    database = connect(awkward, "usable_sales_records", "sales_upsert", "product_upsert")
     for stored, sql in [
-        (published_copy.read(specs.GOLD_DAILY_SALES), "SELECT * EXCLUDE (refreshed) FROM daily_sales_incremental"),
         (
             published_copy.read(silver.SALES.quarantine(SALES_FEED)).select("record_id"),
             "SELECT record_id FROM sales_feed ANTI JOIN usable_sales_records USING (record_id)",
@@ -81,20 +99,21 @@ def test_shuffled_interrupted_and_repeated_deliveries_change_nothing(published,
 
 
 def test_only_changed_dates_are_rewritten_and_emptied_groups_disappear(spark, tmp_path):
-    exported = [sale("moves"), sale("resent", sold_at=NOON - DAY)]
+    exported = [sale("moves"), sale("resent", sold_at=NOON - DAY), sale("idle", sold_at=NOON - 2 * DAY)]
     namespace = trial_namespace(spark, write_exports(tmp_path, raw_sales=exported), specs.GOLD_DAILY_SALES)
     feed = [fed(1, ARRIVAL, sale("moves", sold_at=NOON + DAY)), fed(2, ARRIVAL, exported[1])]
-    dates = marts.update_daily_sales(namespace, merge_feed(namespace, silver.SALES, frame(spark, SALES_FEED, feed)))
+    merge_feed(namespace, silver.SALES, frame(spark, SALES_FEED, feed))
+    dates = marts.update_daily_sales(namespace)
 
     mart = namespace.table(specs.GOLD_DAILY_SALES)
-    written = spark.read.parquet(f"{mart.location}/{mart.version().changes[0]}")
-    assert rows_of(dates, "day(sale_date)") == rows_of(written, "day(sale_date)") == [(14,), (15,)]
-    assert rows_of(mart.read(), "day(sale_date)", "sale_count") == [(13, 1), (15, 1)]
+    assert namespace.table(specs.SILVER_SALES).rewritten_since(1) == ["2025-12-13", "2025-12-14", "2025-12-15"]
+    assert (rows_of(dates, "day(sale_date)"), mart.rewritten_since(1)) == ([(14,), (15,)], ["2025-12-14", "2025-12-15"])
+    assert rows_of(mart.read(), "day(sale_date)", "sale_count") == [(12, 1), (13, 1), (15, 1)]
 
 
 def test_a_record_out_of_order_can_add_and_remove_price_versions(spark, tmp_path):
     namespace = trial_namespace(spark, write_exports(tmp_path, raw_products=[product("p")]), specs.SILVER_PRODUCTS)
-    open_price_history(namespace)
+    record_loaded_prices(namespace)
     for record_id, received_at, price, expected in [
         (3, ARRIVAL + DAY, 100.0, [(1, 100, True)]),
         (1, ARRIVAL, 80.0, [(1, 100, False), (2, 80, False), (3, 100, True)]),
@@ -114,3 +133,75 @@ def test_feeds_wait_for_an_unfinished_refresh(published_copy, awkward):
     Refresh(published_copy, awkward).run([specs.SILVER_PRODUCTS])
     with pytest.raises(ResumeError, match="finish the refresh"):
         apply_feeds(published_copy, awkward)
+
+
+def test_the_price_history_follows_a_second_load(spark, tmp_path):
+    folder = write_exports(
+        tmp_path,
+        raw_products=[product("moves"), product("stays")],
+        later_products=[product("moves", current_price=150.0), product("stays"), product("new")],
+    )
+    namespace = trial_namespace(spark, folder, specs.SILVER_PRODUCTS)
+    record_loaded_prices(namespace)
+    Refresh(namespace, folder, prefix=NEXT_EXPORT_PREFIX, taken_at=ARRIVAL).run([specs.SILVER_PRODUCTS])
+    cut = fed(1, ARRIVAL + DAY, product("moves", current_price=120.0))
+    extend_price_history(namespace, frame(spark, PRODUCT_FEED, [cut]))
+    assert rows_of(namespace.read(PRICE_HISTORY).drop("price_band")) == [
+        ("moves", 1, 100, None, ARRIVAL, False),
+        ("moves", 2, 150, ARRIVAL, ARRIVAL + DAY, False),
+        ("moves", 3, 120, ARRIVAL + DAY, None, True),
+        ("new", 1, 100, ARRIVAL, None, True),
+        ("stays", 1, 100, None, None, True),
+    ]
+
+
+def test_an_interrupted_and_repeated_reload_equals_a_refresh_and_logs_each_change_once(published_copy, awkward):
+    def reload():
+        Reload(published_copy, awkward, prefix=NEXT_EXPORT_PREFIX).run()
+
+    with outage_before_commit("silver_sales"), pytest.raises(Outage):
+        reload()
+    reload()
+    files = files_of(published_copy)
+    reload()
+    assert files_of(published_copy) == files
+    assert_tables_match_sql(published_copy, awkward, "later_")
+    assert_matches_sql(change_log(published_copy).drop("run", "changed_version"), "incremental_reload", awkward)
+
+
+def test_a_restatement_rewrites_only_what_depends_on_a_limit_and_says_so_in_the_comments(namespace, awkward):
+    def stated_limits():
+        comments = mapping(column_catalog(namespace), "column_name", "comment")
+        return [re.findall(r"\d+", comments[name]) for name in ("segment", "price_band", "has_suspicious_quote")]
+
+    Refresh(namespace, awkward, FORMER_POLICY, bronze=False).run()
+    assert stated_limits() == [["10000", "5000"], ["800", "300"], ["50"]]
+    before = files_of(namespace)
+    with outage_before_commit("gold_sales_detail"), pytest.raises(Outage):
+        restate(namespace, DEFAULT_POLICY)
+    restate(namespace, DEFAULT_POLICY)
+
+    assert stated_limits() == [["22000", "17000"], ["1000", "500"], ["60"]]
+    assert published_policy(namespace) == DEFAULT_POLICY
+    assert_tables_match_sql(namespace, awkward)
+    assert {name for name, files in files_of(namespace).items() if files == before[name]} == {
+        "silver_customers",
+        "silver_sales",
+        "gold_daily_sales",
+        "gold_hourly_sales",
+        "gold_customer_sales",
+        "gold_catalog_sales",
+    }
+
+
+def test_drift_alerts_need_more_than_the_limit_and_a_load_counts_once(spark, namespace, tmp_path):
+    sales = [sale(str(number)) for number in range(11)]
+    folder = write_exports(tmp_path / "exports", raw_sales=sales[:10], later_sales=sales)
+    later = ExportViews(spark, folder, prefix=NEXT_EXPORT_PREFIX)
+    for name, exports in [("first", ExportViews(spark, folder)), ("second", later), ("second", later)]:
+        drift.record_load(namespace, name, exports)
+    assert rows_of(drift.drift_report(namespace), "count(*)", "count_if(alert)") == [(29, 0)]
+    strict = drift.drift_report(namespace, max_relative_change=Decimal("0.09")).where("alert")
+    assert mapping(strict, "metric", "difference") == {
+        "raw_rows": 1, "clean_rows": 1, "revenue": 10, "daily_revenue": 10
+    }

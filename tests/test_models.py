@@ -1,14 +1,15 @@
 """The models beat their baselines on held-out data, never look past their cutoff, and cope with next to no data."""
 
+import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pytest
 
-from balcao.models import clusters, queries, recommendations
+from balcao.models import forecast, clusters, queries, recommendations
 from balcao.models.evaluation import quality_table
 from balcao.session import together
 from balcao.sources.exports import RAW_PRODUCTS, RAW_SALES
@@ -81,7 +82,7 @@ def test_churn_keeps_up_with_recency_and_beats_a_constant(spark, namespace, requ
     area = area_under_curve(scores.churn_probability, scores.churned)
     assert area >= area_under_curve(scores.recency_days, scores.churned) - 0.03
     assert ((scores.churn_probability - scores.churned) ** 2).mean() < scores.churned.var(ddof=0)
-    assert figures(namespace, "churn")["auc"] == pytest.approx(area, abs=0.005)
+    assert figures(namespace, "churn")["auc"] == pytest.approx(area, abs=1e-9)
 
 
 @pytest.mark.parametrize("sample", ["medium_sample", "large_sample"])
@@ -112,6 +113,34 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_best_sellers(spark, n
     assert figures(namespace, "recommendation") == {"hits": hits, "baseline_hits": baseline_hits}
 
 
+def test_recommendations_are_the_exact_best_of_the_mixture_over_all_categories(spark):
+    rng = random.Random(2)
+    bought = {(f"c{buyer}", int(80 * rng.random() ** 2)) for buyer in range(30) for _ in range(12)}
+    buyers = Counter(item for _, item in bought)
+    on_shelf = Counter(item % 8 for _, item in bought)
+    owned = spark.createDataFrame([(buyer, str(item), str(item % 8)) for buyer, item in bought])
+    owned = owned.toDF("customer_id", "product_id", "category")
+    recommended = rows_of(recommendations.recommend(owned, recommendations.fit_shelves(owned)), "customer_id", "score")
+
+    for buyer in {buyer for buyer, _ in bought}:
+        taste = Counter(item % 8 for owner, item in bought if owner == buyer)
+        shop = recommendations.SHOP_PULL + recommendations.SHOP_SHARE * taste.total()
+        chances = [
+            count * (shop / len(bought) + taste[item % 8] / on_shelf[item % 8]) / (shop + taste.total())
+            for item, count in buyers.items()
+            if (buyer, item) not in bought
+        ]
+        assert sorted(score for owner, score in recommended if owner == buyer) == pytest.approx(sorted(chances)[-10:])
+
+
+def test_the_forecast_learns_from_all_history_with_falling_weights(spark):
+    daily = spark.range(365).selectExpr("'A' AS category", "DATE '2025-12-28' - int(id) AS sale_date", "id")
+    daily = daily.selectExpr("category", "sale_date", "if(id < 100, 10L, 50L) AS units")
+    for half_life, expected in [(56, 10), (1000, 50)]:
+        predicted = forecast.forecast_units(daily, date(2025, 12, 28), half_life=half_life)
+        assert set(rows_of(predicted, "predicted_units")) == {(expected,)}
+
+
 def test_a_buyer_of_nearly_everything_gets_what_remains(spark):
     walk_in = spark.range(9000).selectExpr("'walk-in' AS customer_id", "string(id) AS product_id", "'A' AS category")
     owned = walk_in.union(spark.sql("VALUES ('other', 'x', NULL), ('other', 'y', 'B')"))
@@ -186,7 +215,7 @@ def test_without_examples_there_is_no_suggestion(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("model", "rows"), list(zip(MODELS, [1, 1, 0, 14, 1], strict=True)))
-def test_models_cope_with_awkward_single_and_empty_inputs(spark, awkward, empty, tmp_path, model, rows):
+def test_models_cope_with_awkward_single_and_empty_inputs(spark, executed_plans, awkward, empty, tmp_path, model, rows):
     single = write_exports(
         tmp_path,
         raw_sales=[sale("s", sold_at=datetime(2025, 11, 1))],
@@ -195,7 +224,8 @@ def test_models_cope_with_awkward_single_and_empty_inputs(spark, awkward, empty,
     )
 
     def predictions(folder):
-        return rows_of(model(spark, folder).drop("category"))
+        with executed_plans.all_scalable(spark):
+            return rows_of(model(spark, folder).drop("category"))
 
     from_awkward, from_single, from_empty = together(
         spark, *(partial(predictions, folder) for folder in (awkward, single, empty))

@@ -11,10 +11,10 @@ import pytest
 from balcao.functions.expressions import literal_rows
 from balcao.operators import ordered
 from balcao.operators.components import connected_components
-from balcao.operators.dedupe import both_sides, displacing_rows, keep_first
+from balcao.operators.dedupe import displacing_rows, keep_first
 from balcao.operators.frequent import frequent_values
 from balcao.operators.joins import lookup, with_keys_in
-from balcao.operators.pairs import Baskets
+from balcao.operators.pairs import Baskets, pairs_in_two_baskets
 from balcao.operators.quantiles import exact_quantiles
 from tests.support import in_order, mapping, rows_of, settings
 
@@ -105,9 +105,7 @@ def test_only_better_rows_displace_stored_ones(spark):
     stored = literal_rows(spark, [("beaten", 5), ("holds", 5), ("tied", 5), ("idle", 5), (None, 5)], "k string, v int")
     incoming = [("beaten", 4), ("beaten", 3), ("holds", 6), ("tied", 5), ("new", 9), (None, 1)]
     changes = displacing_rows(stored, literal_rows(spark, incoming, "k string, v int"), ["k"], ["v"])
-    assert rows_of(both_sides(changes, "k", "v")) == in_order(
-        [(1, "beaten", 3), (-1, "beaten", 5), (1, "new", 9), (1, None, 1), (-1, None, 5)]
-    )
+    assert rows_of(changes, "k", "v", "previous.v") == in_order([("beaten", 3, 5), ("new", 9, None), (None, 1, 5)])
 
 
 def test_null_keys_match_in_key_filters_but_not_in_lookups(spark):
@@ -135,6 +133,14 @@ def test_a_basket_with_the_whole_catalog_is_counted_without_being_paired(spark):
     assert rows_of(Baskets(everything.union(small)).repeated_pairs()) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
+def test_wide_baskets_make_no_more_candidates_than_results(spark):
+    central = spark.range(1000).selectExpr("-1L AS basket", "id AS item", "1000 AS size", "2 AS degree")
+    shared = spark.range(1000).selectExpr("id % 20", "id", "1050", "2")
+    lines = central.union(shared).union(spark.range(1000, 21_000).selectExpr("id % 20", "id", "1050", "1"))
+    assert pairs_in_two_baskets(lines).count() == 24_500
+    assert Baskets(lines.select("basket", "item")).repeated_pairs().where("shared = 2").count() == 24_500
+
+
 def test_components_span_long_chains_and_stars(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:], strict=False), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2001)]

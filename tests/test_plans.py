@@ -7,12 +7,14 @@ import pytest
 
 from balcao.functions.expressions import named
 from balcao.operators.dedupe import displacing_rows
-from balcao.operators.joins import lookup, salted_lookup
+from balcao.operators.joins import lookup, salted_lookup, with_keys_in
 from balcao.operators.ordered import rank_by
+from balcao.plans.queries import gold_customer_segments
 from balcao.plans.views import ExportViews
 from balcao.reports import queries as reports
 from balcao.reports.filters import Filters
 from balcao.storage.spec import TableSpec
+from balcao.tables import gold
 from balcao.tables.glossary import columns
 from tests.support import final_plan, rows_of, settings
 
@@ -91,7 +93,7 @@ def test_dashboard_filters_and_columns_reach_the_scan(spark, published):
     filters = Filters((date(2025, 12, 1), date(2025, 12, 31)), channel="ecommerce")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = final_plan(reports.commercial_dashboard(spark, published.location, filters))
-    assert re.search(r"PushedFilters: .*EqualTo\(channel,ecommerce\).*GreaterThanOrEqual\(sale_date", plan)
+    assert re.search(r"PartitionFilters: .*>= 2025-12-01.*PushedFilters: .*EqualTo\(channel,ecommerce\)", plan)
     assert "customer_name" not in plan
 
 
@@ -101,6 +103,13 @@ def test_a_stored_table_is_filtered_without_a_shuffle_when_the_keys_measure_smal
     table.replace(spark.range(50_000).selectExpr("string(id) AS sale_id"))
     overestimated = table.read().join(table.read(), "sale_id").where(f"int(sale_id) < {keys}")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
-        found = table.matching(overestimated, ["sale_id"])
+        found = with_keys_in(table.read(), overestimated, ["sale_id"])
         assert ("Exchange hashpartitioning" not in final_plan(found)) == broadcast
         assert found.count() == keys
+
+
+def test_the_plan_guard_sees_a_one_task_window_behind_a_stored_table(spark, executed_plans, awkward, monkeypatch):
+    rank = "row_number() OVER (ORDER BY revenue DESC, customer_id) AS revenue_rank"
+    monkeypatch.setattr(gold, "rank_by", lambda rows, *_: rows.selectExpr("*", rank))
+    with pytest.raises(AssertionError, match="unscalable.*Window"), executed_plans.all_scalable(spark):
+        gold_customer_segments(spark, awkward)

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from balcao.reports import queries
-from balcao.reports.filters import Filters
-from balcao.reports.questions import QuestionError, answer, read_question
+from balcao.reports.filters import FilterError, Filters
+from balcao.reports.questions import answer, read_question
+from balcao.reports.wording import QuestionError
 from tests.support import assert_same_rows, connect, mapping, rows_of
 
 DECEMBER = "sale_date BETWEEN '2025-12-01' AND '2025-12-31'"
@@ -40,6 +41,20 @@ def test_customer_filters_reach_every_widget(spark, published, marts):
     assert totals["revenue_by_region"] == totals["revenue_by_segment"] == revenue
 
 
+def test_the_vip_share_stays_company_wide_under_filters(spark, published):
+    def share(**selection):
+        dashboard = queries.customer_dashboard(spark, published.location, Filters(**selection))
+        return widget_totals(dashboard)["vip_revenue_share"]
+
+    assert share(segment="REGULAR") == share() > 0
+    assert share(region="nowhere") is None
+
+
+def test_a_filter_that_a_dashboard_lacks_is_refused(spark, awkward):
+    with pytest.raises(FilterError, match="not by region"):
+        queries.commercial_dashboard(spark, awkward, Filters(region="Sul"))
+
+
 def test_a_filter_that_nothing_passes_leaves_only_zero_counters(spark, published):
     dashboard = queries.pricing_dashboard(spark, published.location, Filters(category="' OR true OR '"))
     assert rows_of(dashboard, "label", "value") == [("all", 0)] * 4
@@ -105,6 +120,11 @@ def test_questions_get_the_answer_of_hand_written_sql(published, marts, question
         ("Receita em 31/11/2025", "not a date"),
         ("Qual o produto com maior receita e menor ticket?", "rank"),
         ("Qual é o melhor?", "what to measure"),
+        ("Para quantos clientes vendemos?", "vendemos"),
+        ("Qual a receita em SP e no Sul?", "states and regions"),
+        ("Qual o percentual da receita dos clientes VIP no Sul?", "share of what"),
+        ("Qual a receita em dezembro do ano passado?", "passado"),
+        ("Qual a receita da categoria Foguetes?", "foguetes"),
     ],
 )
 def test_questions_beyond_the_vocabulary_are_refused(question, reason):

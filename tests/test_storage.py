@@ -1,7 +1,8 @@
-"""Publishing, upserting and the catalog."""
+"""Publishing, rewriting partitions and the catalog."""
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,24 +11,30 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from balcao.functions.expressions import literal_rows
-from balcao.storage import table as table_module
+from balcao.storage.files import Folder
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import checkpoint_root
-from balcao.storage.spec import TableSpec
+from balcao.storage.spec import TableSpec, by_hash
 from balcao.storage.table import MissingTableError
 from balcao.storage.versions import Versions
 from balcao.tables.glossary import columns
-from tests.support import Outage, mapping, outage_before_commit, rows_of
+from tests.support import Outage, final_plan, mapping, outage_before_commit, rows_of, settings
 
 STOCK = TableSpec("stock", "The shop's stock.", columns("product_id", "units"), key=("product_id",))
+BUCKETED = replace(STOCK, partition_by=by_hash("product_id", 3))
+BY_UNITS = replace(STOCK, partition_by="units")
 
 
 def stock(spark, **units):
     return literal_rows(spark, units.items(), "product_id string, units int")
 
 
-def stored(namespace):
-    return mapping(namespace.read(STOCK), "product_id", "units")
+def upsert(table, rows):
+    table.rewrite(rows.select("product_id"), rows.where("units > 0"))
+
+
+def stored(namespace, spec=STOCK):
+    return mapping(namespace.read(spec), "product_id", "units")
 
 
 def test_an_unpublished_table_is_an_error_to_read_but_empty_as_state(namespace):
@@ -58,7 +65,7 @@ def test_a_failed_write_leaves_the_previous_rows(spark, namespace):
     with pytest.raises(SparkRuntimeException, match="lost"):
         namespace.store(STOCK, failing)
     with outage_before_commit("stock"), pytest.raises(Outage):
-        namespace.table(STOCK).upsert(stock(spark, a=2))
+        upsert(namespace.table(STOCK), stock(spark, a=2))
     assert stored(namespace) == {"a": 1}
 
 
@@ -68,56 +75,50 @@ def test_two_writers_cannot_both_take_a_version(spark, namespace):
         Versions(namespace.folder, "stock").add(namespace.table(STOCK).version())
 
 
-@pytest.mark.parametrize("change_share", [0, 1000])
-def test_upserts_and_removals_survive_both_kinds_of_compaction(spark, namespace, monkeypatch, change_share):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 3)
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SHARE", change_share)
-    rng, table, expected = random.Random(1), namespace.table(STOCK), {}
+@pytest.mark.parametrize("spec", [STOCK, BUCKETED], ids=["whole", "bucketed"])
+def test_rewrites_add_replace_and_remove_keys_and_leave_a_plain_scan(spark, namespace, spec):
+    rng, table, expected = random.Random(1), namespace.table(spec), {}
     for _ in range(7):
         batch = {key: rng.randrange(3) for key in rng.sample(["a", "b", "c", "d", "e", None], 4)}
-        table.upsert(literal_rows(spark, batch.items(), STOCK.schema), remove_when="units = 0")
+        upsert(table, literal_rows(spark, batch.items(), STOCK.schema))
         expected = {key: units for key, units in (expected | batch).items() if units}
-        assert stored(namespace) == expected
-        assert len(table.version().changes) < 3
-
-
-def test_merges_report_what_they_displaced_and_stay_readable_in_the_catalog(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
-    table = Namespace.named(spark, "merged", str(tmp_path)).table(STOCK)
-    for incoming, displaced, current in [
-        ({"a": 1, "b": 5}, {"a": None, "b": None}, {"a": 1, "b": 5}),
-        ({"a": 2, "b": 4}, {"a": 1}, {"a": 2, "b": 5}),
-        ({"a": 3, "c": 1}, {"a": 2, "c": None}, {"a": 3, "b": 5, "c": 1}),
-        ({"a": 3}, {}, {"a": 3, "b": 5, "c": 1}),
-    ]:
-        changes = table.merge(stock(spark, **incoming), ["units DESC"])
-        assert mapping(changes, "product_id", "previous.units") == displaced
-        assert mapping(spark.table("merged.stock"), "product_id", "units") == current
+        assert stored(namespace, spec) == expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(table.read())
+    assert (plan.count("FileScan"), "Join" in plan, "Exchange" in plan) == (1, False, False)
 
 
-def test_an_upsert_writes_only_its_own_rows(spark, namespace):
-    table = namespace.table(STOCK)
-    table.replace(stock(spark, a=1, b=1, c=1), {"load": "x"})
+def test_a_rewrite_writes_only_the_partitions_that_it_touches(spark, namespace):
+    table = namespace.table(BY_UNITS)
+    table.replace(stock(spark, a=1, b=1, c=2, d=3), {"load": "x"})
     before = table.version()
-    table.rewrite(scope=stock(spark, a=0, b=0), rows=stock(spark, a=5))
-    after = table.version()
-    assert (after.rows, after.notes) == (before.rows, {"load": "x"})
-    assert spark.read.parquet(f"{table.location}/{after.changes[0]}").count() == 2
-    assert stored(namespace) == {"a": 5, "c": 1}
+    table.rewrite(scope=stock(spark, a=1, d=3).union(stock(spark, a=5)), rows=stock(spark, a=5))
+    assert (table.version().partitions["2"], table.notes()) == (before.partitions["2"], {"load": "x"})
+    assert table.rewritten_since(before.number) == ["1", "3", "5"]
+    assert rows_of(table.changes_since(before.number, *STOCK.columns)) == [("a", 1, -1), ("a", 5, 1), ("d", 3, -1)]
+    assert stored(namespace, BY_UNITS) == {"a": 5, "b": 1, "c": 2}
 
 
-def test_a_repeated_batch_starts_from_the_tables_before_it(spark, namespace):
-    namespace.store(STOCK, stock(spark, a=1))
-    for batch in ("first", "first", "second", "second"):
-        table = namespace.for_batch(batch).table(STOCK)
-        table.upsert(table.read().selectExpr("product_id", "units + 10 AS units"))
-    assert stored(namespace) == {"a": 21}
+def test_a_table_that_loses_its_last_partition_keeps_its_columns(spark, namespace):
+    table = namespace.table(BY_UNITS)
+    table.replace(stock(spark, a=1))
+    table.rewrite(stock(spark, a=1), stock(spark))
+    assert (stored(namespace, BY_UNITS), table.stored_schema()) == ({}, STOCK.schema)
+
+
+def test_the_latest_version_is_found_without_listing_the_others(namespace, monkeypatch):
+    records, probed, has = Versions(namespace.folder, "stock"), [], Folder.has
+    for number in range(1, 101):
+        records.write(number, {})
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probed.append(name) or has(folder, name))
+    assert (records.last_number(), len(probed)) == (100, 14)
 
 
 def test_clustered_files_are_sorted(spark, namespace):
     table = namespace.table(replace(STOCK, cluster_by=("units",)))
     table.replace(spark.range(500).selectExpr("string(id) AS product_id", "id * 37 % 11 AS units"))
-    for file in Path(table.location.removeprefix("file:")).glob("rows-*/*.parquet"):
+    for file in Path(table.location.removeprefix("file:")).glob("write=*/*.parquet"):
         units = pq.read_table(file)["units"].to_pylist()
         assert units == sorted(units)
 
@@ -125,21 +126,24 @@ def test_clustered_files_are_sorted(spark, namespace):
 def test_only_superseded_folders_are_listed_as_unused(spark, namespace):
     table = namespace.table(STOCK)
     table.replace(stock(spark, a=1))
-    first = table.version().rows
+    [first] = table.version().partitions.values()
     table.replace(stock(spark, a=2))
     assert namespace.unused_folders(keep=2) == []
-    table.upsert(stock(spark, b=1))
+    upsert(table, stock(spark, b=1))
     assert namespace.unused_folders(keep=2) == [f"{table.location}/{first}"]
 
 
-def test_the_catalog_follows_replacements_upserts_and_new_declarations(spark, tmp_path):
-    namespace = Namespace.named(spark, "shop", str(tmp_path))
-    table = namespace.table(STOCK)
+@pytest.mark.parametrize("spec", [STOCK, BUCKETED], ids=["whole", "bucketed"])
+def test_the_catalog_follows_every_write_and_never_drops_its_entry(spark, tmp_path, monkeypatch, spec):
+    namespace, statements, run = Namespace.named(spark, "shop", str(tmp_path)), [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    table = namespace.table(spec)
     for write, units, expected in [
         (table.replace, {"a": 1}, [("a", 1)]),
+        (table.replace, {}, []),
         (table.replace, {"a": 2}, [("a", 2)]),
-        (table.upsert, {"b": 3}, [("a", 2), ("b", 3)]),
-        (table.upsert, {"a": 4}, [("a", 4), ("b", 3)]),
+        (partial(upsert, table), {"b": 3}, [("a", 2), ("b", 3)]),
+        (partial(upsert, table), {"a": 4}, [("a", 4), ("b", 3)]),
         (table.replace, {"c": 5}, [("c", 5)]),
     ]:
         write(stock(spark, **units))
@@ -149,6 +153,7 @@ def test_the_catalog_follows_replacements_upserts_and_new_declarations(spark, tm
 
     namespace.store(replace(STOCK, schema=columns("product_id")), stock(spark, d=1))
     assert rows_of(spark.table("shop.stock")) == [("d",)]
+    assert all(statement.startswith("CREATE OR REPLACE VIEW") for statement in statements)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from balcao.incremental.job import apply_feeds
 from balcao.plans.views import open_tables
+from balcao.session import STREAM_SETTINGS
 from balcao.sources.exports import SALES_FEED
-from balcao.streaming import alerts, hourly, ingest, promotions, quotes
+from balcao.storage.namespace import Namespace
+from balcao.streaming import alerts, delays, hourly, ingest, promotions, quotes
 from balcao.streaming.replay import deliveries, replay
 from tests.support import (
     arrow_table,
@@ -32,6 +35,7 @@ JOBS = [
     (ingest.SilverSales, ingest.LIVE_SALES),
     (hourly.HourlySales, hourly.HOURLY_SALES),
     (alerts.QualityAlerts, alerts.ALERTS),
+    (delays.FeedDelays, delays.FEED_DELAYS),
     (promotions.VipPromotions, promotions.PROMOTIONS),
     (quotes.PricePosition, quotes.PRICE_POSITION),
     (quotes.FlashQuoteSales, quotes.FLASH_MATCHES),
@@ -73,9 +77,9 @@ def test_shuffled_files_and_a_crash_between_writes(spark, namespace, published,
             land(landing, source, shuffled_thirds(awkward, source)[part])
         if part == 1:
             with outage_before_commit(interrupted.name), pytest.raises(StreamingQueryException, match="Outage"):
-                job(namespace, loaded).start(landing).awaitTermination()
+                job(namespace, loaded).start(landing).wait()
         else:
-            job(namespace, loaded).start(landing).awaitTermination()
+            job(namespace, loaded).start(landing).wait()
 
     assert_matches_sql(job(namespace, loaded).result(), f"stream_{job.name}", awkward)
     if job in SIDE_TABLES:
@@ -84,6 +88,34 @@ def test_shuffled_files_and_a_crash_between_writes(spark, namespace, published,
         assert rows_of(namespace.read(spec), *spec.key) == in_order(expected)
 
 
+def test_promotions_are_the_same_before_between_and_after_a_feed_merge(spark, published_copy, awkward, tmp_path):
+    def run(name, parts):
+        for records in parts:
+            land(tmp_path / name / "landing", SALES_FEED, records)
+        namespace = Namespace(spark, str(tmp_path / name / "tables"))
+        job = promotions.VipPromotions(namespace, open_tables(spark, published_copy.location))
+        job.start(str(tmp_path / name / "landing")).wait()
+        return job.result()
+
+    first, *others = shuffled_thirds(awkward, SALES_FEED)
+    run("between", [first])
+    apply_feeds(published_copy, awkward)
+    for result in (run("between", others), run("after", [first, *others])):
+        assert not result.isEmpty()
+        assert_matches_sql(result, "stream_vip_promotions", awkward)
+
+
+def test_a_batch_of_one_day_rewrites_only_that_day_with_its_state_on_disk(spark, namespace, empty, tmp_path):
+    landing, job = str(tmp_path / "landing"), hourly.HourlySales(namespace, open_tables(spark, empty))
+    with settings(spark, STREAM_SETTINGS):
+        for days in ([12, 13, 14], [15]):
+            noons = [datetime(2026, 1, day, 12) for day in days]
+            land(landing, SALES_FEED, [fed(at.day, at, sale(str(at.day), sold_at=at)) for at in noons])
+            job.start(landing).wait()
+    assert namespace.table(hourly.COUNTED_SALES).rewritten_since(1) == ["2026-01-15"]
+    assert rows_of(job.result(), "day(sale_date)", "sale_count") == [(12, 1), (13, 1), (14, 1), (15, 1)]
+
+
 def test_a_job_gives_the_same_result_when_nothing_is_small_enough_to_broadcast(spark, namespace, awkward):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         result = replay(ingest.SilverSales(namespace, open_tables(spark, awkward)), awkward, runs=3)
@@ -94,13 +126,13 @@ def test_bronze_holds_each_record_once_when_a_batch_is_redone(spark, namespace,
     landing, job = str(tmp_path / "landing"), ingest.BronzeIngest(namespace, open_tables(spark, awkward))
     first, *others = shuffled_thirds(awkward, SALES_FEED)
     land(landing, SALES_FEED, first)
-    job.start(landing).awaitTermination()
+    job.start(landing).wait()
     # As if the job had died after writing the batch but before noting its progress.
     for note in (tmp_path / "tables" / "_progress" / job.name / "commits").iterdir():
         note.unlink()
     for records in others:
         land(landing, SALES_FEED, records)
-    job.start(landing, max_files=1).awaitTermination()
+    job.start(landing, max_files=1).wait()
 
     as_text = f"to_json(struct({', '.join(SALES_FEED.schema.names)}))"
     assert rows_of(job.stored(), as_text) == rows_of(SALES_FEED.read(spark, awkward), as_text)
@@ -110,11 +142,11 @@ def test_an_alert_is_withdrawn_when_the_day_recovers(spark, namespace, tmp_path)
     loaded = open_tables(spark, write_exports(tmp_path / "exports", raw_products=[product("p1")]))
     landing, job, today = str(tmp_path / "landing"), alerts.QualityAlerts(namespace, loaded), datetime(2026, 1, 12)
     land(landing, SALES_FEED, [fed(n, today, sale(str(n), quantity=n)) for n in range(20)])
-    job.start(landing).awaitTermination()
+    job.start(landing).wait()
     assert rows_of(namespace.read(alerts.ALERTS), "rule_name") == [("rejected_alert",)]
 
     land(landing, SALES_FEED, [fed(20, today, sale("20"))])
-    job.start(landing).awaitTermination()
+    job.start(landing).wait()
     assert rows_of(namespace.read(alerts.ALERTS)) == []
 
 
