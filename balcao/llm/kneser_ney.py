@@ -97,9 +97,8 @@ class KneserNeyModel:
         crossing_files, unigrams = _gathered(summed, word_shards, 8)
 
         discounts = [_discounts(*counts) for counts in np.reshape(unigrams[4:] + counts_of_counts, (order, 4)).tolist()]
-        model = cls(
-            order, tokens, distinct, layout.salt_tokens, word_files, ngram_files, crossing_files, discounts, unigrams[:4]
-        )
+        files = word_files, ngram_files, crossing_files
+        model = cls(order, tokens, distinct, layout.salt_tokens, *files, discounts, unigrams[:4])
         home.create_text("model.json", json.dumps(asdict(model)))
         return model
 
@@ -274,7 +273,8 @@ def _store_ngrams(folder: str, crossing_shards: int, shard: int, ngrams: Tally)
 def _store_crossing(folder: str, shard: int, sums: Tally) -> Iterable[dict]:
     unigrams = sums.counts[0][sums.items[0] >= 0]
     figures = [*(column.sum() for column in _as_totals(unigrams)), *_counts_of_counts(unigrams)]
-    return [{"shard": shard, "file": write_hash_array(folder, sums.items[0], np.stack(sums.counts).T), "figures": figures}]
+    file = write_hash_array(folder, sums.items[0], np.stack(sums.counts).T)
+    return [{"shard": shard, "file": file, "figures": figures}]
 
 
 def _as_totals(counts: np.ndarray) -> list[np.ndarray]:

@@ -122,7 +122,7 @@ def _rarities(documents: DataFrame, counters: int) -> DataFrame:
 
 
 def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rule: _Rule) -> DataFrame:
-    """Lines without words, and the first line with each set of words: its place, ``size``, ``prefix`` and ``bitmap``."""
+    """Lines without words, and the first line with each set of words: its place, size, prefix and bitmaps."""
     # A word's sort key has its counter's level in the top byte, above its hash.
     hashes = f"array_remove(array_distinct(transform({_split('content')}, word -> xxhash64(word))), xxhash64(''))"
     key = f"shiftleft(bigint(levels[int(hash & {counters - 1}L)]), 56) | shiftrightunsigned(hash, 8)"

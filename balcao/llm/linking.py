@@ -86,7 +86,9 @@ def compare_in_tiles(
     The result has a row per tile and linked ``node``: the ``root`` of its connected part of the tile, and the number
     of documents that it is linked with there.
     """
-    seats = members.selectExpr("explode(cells) AS cell", f"least({block_sets}, 1 + size DIV {ELEMENTS_PER_SEAT}) AS seats")
+    seats = members.selectExpr(
+        "explode(cells) AS cell", f"least({block_sets}, 1 + size DIV {ELEMENTS_PER_SEAT}) AS seats"
+    )
     large = seats.groupBy("cell").agg(*named(blocks=f"ceil(sum(seats) / {block_sets})")).where("blocks > 1")
     wanted = side_table(members, "octet_length(to_json(struct(*)))")
     with_text = join_nulls_too(texts, wanted, DOCUMENT, "inner").dropDuplicates(["node"])
@@ -119,7 +121,9 @@ def classify(signed: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame
     if not bridges.isEmpty():
         merged = connected_components(bridges).withColumnRenamed("node", "root")
         nodes = lookup(nodes, merged, "root").withColumn("root", F.coalesce("component", "root"))
-    nodes = stored(nodes.join(sets, "node").select("digest", "root", "links", F.struct("unnumbered", *DOCUMENT).alias("own")))
+    nodes = stored(
+        nodes.join(sets, "node").select("digest", "root", "links", F.struct("unnumbered", *DOCUMENT).alias("own"))
+    )
     classes = lookup(nodes, nodes.groupBy("root").agg(*named(first="min(own)")), "root").drop("own")
     per_set = sets.join(classes, "digest", "left").selectExpr(
         "digest",

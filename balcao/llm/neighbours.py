@@ -186,7 +186,9 @@ class Cell:
             a, b = queries[query[some]], self._vectors[row[some]]
             scores[some] = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
         best = _top(query, self.ids[row], scores, k)
-        return pa.record_batch([query_ids[query[best]], self.ids[row[best]], scores[best]], ["query_id", "vec_id", "score"])
+        return pa.record_batch(
+            [query_ids[query[best]], self.ids[row[best]], scores[best]], ["query_id", "vec_id", "score"]
+        )
 
     def _column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         rotated = _unit(vectors) @ self._rotation
@@ -219,7 +221,9 @@ def _scan_cells(rotation: np.ndarray, k: int, batches: Iterator[pa.RecordBatch])
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     rows = vectors.select(*named(vec_id="bigint(vec_id)", vector="cast(embedding AS array<double>)"))
-    return keep_first(rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)"), ["vec_id"], ["vector"])
+    return keep_first(
+        rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)"), ["vec_id"], ["vector"]
+    )
 
 
 def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:

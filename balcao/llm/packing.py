@@ -55,9 +55,8 @@ def pack(tokenized: DataFrame, pools: int, sequence_length: int = SEQUENCE_LENGT
     piece = f"named_struct('start', start, 'ids', substring(ids, int(start * {width} + 1), {sequence_length * width}))"
     cuts = f"transform(sequence(0L, {tokens} - 1, {sequence_length}L), start -> {piece})"
     pieces = tokenized.selectExpr("doc_id", f"{tokens} AS doc_tokens", f"inline(if({tokens} > 0, {cuts}, NULL))")
-    pooled = pieces.selectExpr(
-        "doc_id", "start", f"{tokens} AS length", "ids", "doc_tokens", f"pmod(xxhash64(doc_id, start, ids), {pools}) AS pool"
-    )
+    pool = f"pmod(xxhash64(doc_id, start, ids), {pools}) AS pool"
+    pooled = pieces.selectExpr("doc_id", "start", f"{tokens} AS length", "ids", "doc_tokens", pool)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
@@ -78,7 +77,9 @@ def pack(tokenized: DataFrame, pools: int, sequence_length: int = SEQUENCE_LENGT
 
 def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """What a trainer reads: each ``sequence_id`` with its padded ``ids``, and ``piece_lengths`` for attention masks."""
-    ordered = pieces.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, length, ids))) AS parts"))
+    ordered = pieces.groupBy("sequence_id").agg(
+        F.expr("array_sort(collect_list(struct(offset, length, ids))) AS parts")
+    )
     joined = F.expr("aggregate(parts, X'', (so_far, part) -> concat(so_far, part.ids))")
     padded = F.rpad(joined, sequence_length * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes()))
     return ordered.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("piece_lengths"))

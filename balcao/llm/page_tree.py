@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 # Elements that do not break a run of text, that have no end tag, and whose content is never shown as prose.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
+    "strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio button canvas datalist math noscript object select svg template video".split())

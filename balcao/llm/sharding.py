@@ -63,9 +63,12 @@ def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id", s
     return placed.select(*others, table["slot"], table["shard"])
 
 
-def write_shards(rows: DataFrame, path: str, shards: Sequence[str], key: str = "doc_id", size: int = TABLE_SIZE) -> None:
+def write_shards(
+    rows: DataFrame, path: str, shards: Sequence[str], key: str = "doc_id", size: int = TABLE_SIZE
+) -> None:
     """Write one Parquet folder per shard under the new ``path``. A large shard is written by several tasks."""
-    assign_shards(rows, shards, key, size).drop("slot").hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    placed = assign_shards(rows, shards, key, size).drop("slot")
+    placed.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
 
 
 def _draw(shard: str, purpose: bytes) -> int:

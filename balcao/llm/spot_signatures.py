@@ -95,7 +95,9 @@ class SpotSignatures:
             lookup(spots, spots.groupBy("spot").agg(*named(holders="count(*)")), "spot")
             .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders, spot) AS place")
             .where(f"holders > 1 AND (size - place + 1) / size >= {threshold}D")
-            .selectExpr("node", f"explode(array(xxhash64(spot, {partition}), xxhash64(spot, {partition} + 1))) AS bucket")
+            .selectExpr(
+                "node", f"explode(array(xxhash64(spot, {partition}), xxhash64(spot, {partition} + 1))) AS bucket"
+            )
         )
         cells = linking.with_cells(postings).groupBy("node").agg(*named(cells="collect_set(cell)"))
         members = stored(cells.join(sets.select("node", *linking.DOCUMENT, "size", "copies"), "node"))

@@ -70,7 +70,9 @@ class Tally:
         columns, shards = np.stack([column[order] for column in (*self.items, *self.counts)]), shards[order]
         edges = run_offsets(shards)
         compressor = zstandard.ZstdCompressor(level=1)
-        parcels = [_packed(columns[:, start:stop], len(self.items), compressor) for start, stop in zip(edges, edges[1:])]
+        parcels = [
+            _packed(columns[:, start:stop], len(self.items), compressor) for start, stop in zip(edges, edges[1:])
+        ]
         return pa.record_batch({"shard": shards[edges[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 

@@ -235,7 +235,8 @@ def _most_marked(blocks: list[Block]) -> list[Block]:
 def _is_furniture(node: Node, page: Node, marked: int) -> bool:
     """Markup is not believed of a frame around the headline and most of the page, nor of an article's own header."""
     kind = node.kind
-    frames_page = kind.tag in ("div", "section", "form", "main", "article") and node.headed and 2 * node.size > page.size
+    holds_page = node.headed and 2 * node.size > page.size
+    frames_page = holds_page and kind.tag in ("div", "section", "form", "main", "article")
     return (kind.furniture or kind.header and not marked) and not frames_page
 
 

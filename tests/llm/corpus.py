@@ -53,7 +53,9 @@ def jaccard(first, second):
 
 def classes_of(ids, sets, threshold):
     """By brute force: each row's id, the smallest id that it is connected to, and its number of links."""
-    links = [[j for j, other in enumerate(sets) if i != j and jaccard(own, other) >= threshold] for i, own in enumerate(sets)]
+    links = [
+        [j for j, other in enumerate(sets) if i != j and jaccard(own, other) >= threshold] for i, own in enumerate(sets)
+    ]
     for row, own_id in enumerate(ids):
         reached, frontier = {row}, {row}
         while frontier := {j for i in frontier for j in links[i]} - reached:

@@ -28,7 +28,8 @@ def examples():
 
 @pytest.fixture(scope="module")
 def profiles(spark, examples):
-    rows = [(lang, text) for lang, texts in examples.items() for text in texts] + [(None, "xyz"), ("none", None), ("digits", "1")]
+    rows = [(lang, text) for lang, texts in examples.items() for text in texts]
+    rows += [(None, "xyz"), ("none", None), ("digits", "1")]
     return learn_profiles(spark.createDataFrame(rows, "lang string, text string"), size=200)
 
 
@@ -48,7 +49,8 @@ def test_each_text_gets_the_profile_in_which_its_ngrams_are_least_out_of_place(s
             for lang, known in profiles.items()
         )
         expected.append((doc_id, lang, 1 - distance / (200 * len(own))))
-    given = documents(spark, [*enumerate(texts), (None, None), (None, ""), (None, "12 ́ !?")]).selectExpr("*", "'old' AS score")
+    given = documents(spark, [*enumerate(texts), (None, None), (None, ""), (None, "12 ́ !?")])
+    given = given.selectExpr("*", "'old' AS score")
     assert_same_rows(rows_of(identify_languages(given, profiles, 50), "doc_id", "lang_pred", "score"), expected)
 
 

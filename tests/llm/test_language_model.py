@@ -29,7 +29,8 @@ class Textbook:
                 self.followers[ngram[:-1]][ngram[-1]] = count
             seen = Counter(counts.values())
             for k in (1, 2, 3):
-                estimate = seen[1] and seen[k] and k - (k + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[k + 1] / seen[k]
+                singles = seen[1] and seen[1] / (seen[1] + 2 * seen[2])
+                estimate = singles and seen[k] and k - (k + 1) * singles * seen[k + 1] / seen[k]
                 self.discounts[length, k] = estimate if 0 < estimate < k else k / 2
             counts = Counter(ngram[1:] for ngram in counts)
         self.totals = {
@@ -85,8 +86,10 @@ def test_a_saved_model_prefers_held_out_text_in_the_order_that_it_learned(spark,
     rng, folder = random.Random(1), str(tmp_path / "model")
     phrases = [prose(rng, 4) for _ in range(30)]
     held_out, *learned = (" ".join(rng.choices(phrases, k=20)) for _ in range(60))
-    assert KneserNeyModel.train(documents(spark, enumerate(learned)), folder=folder) == KneserNeyModel.load(spark, folder)
-    scored = KneserNeyModel.load(spark, folder).score(documents(spark, enumerate([held_out, " ".join(held_out.split()[::-1])])))
+    trained = KneserNeyModel.train(documents(spark, enumerate(learned)), folder=folder)
+    loaded = KneserNeyModel.load(spark, folder)
+    assert loaded == trained
+    scored = loaded.score(documents(spark, enumerate([held_out, " ".join(held_out.split()[::-1])])))
     fluent, backwards = scored.orderBy("doc_id").collect()
     assert fluent.score > fluent.base_score
     assert 5 * fluent.perplexity < backwards.perplexity

@@ -23,7 +23,9 @@ def brute_force(rows, threshold):
 
 
 def cleaned(spark, rows, **options):
-    return rows_of(dedupe_lines(documents(spark, rows), **{"counter_bits": 8, **options}), "doc_id", "text", "lines_removed")
+    return rows_of(
+        dedupe_lines(documents(spark, rows), **{"counter_bits": 8, **options}), "doc_id", "text", "lines_removed"
+    )
 
 
 @pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 12), (0.6, 2), (1, 8)])
@@ -33,7 +35,9 @@ def test_the_removed_lines_are_those_of_brute_force(spark, executed_plans, thres
     lines = with_copies(rng, 150, [1, 2, 5, 9, 30, 90], 7) + [edited(rng, long, edits) for edits in range(0, 200, 10)]
     lines += ["", " ", lines[0].replace(" ", "\t") + "\r", f"  {lines[1]}"] * 3
     rng.shuffle(lines)
-    rows = list(enumerate([*("\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)), *AWKWARD_TEXTS]))
+    rows = list(
+        enumerate([*("\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)), *AWKWARD_TEXTS])
+    )
     with executed_plans.all_scalable(spark):
         found = cleaned(spark, rows, threshold=threshold, counter_bits=counter_bits)
     assert found == in_order(brute_force(rows, threshold))
@@ -41,7 +45,9 @@ def test_the_removed_lines_are_those_of_brute_force(spark, executed_plans, thres
 
 def test_chains_ties_and_null_ids_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("balcao.llm.runtime.BROADCAST_BYTES", -1)
-    rows = [(1, "a b c d\nd c b a"), (1, "a b c d\nd c b a"), (2, "a b c d e"), (3, "b c d e\n\na b c"), (None, "c b a")]
+    rows = [
+        (1, "a b c d\nd c b a"), (1, "a b c d\nd c b a"), (2, "a b c d e"), (3, "b c d e\n\na b c"), (None, "c b a")
+    ]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = cleaned(spark, rows)
     assert found == in_order([(1, "a b c d", 1), (1, "a b c d", 1), (2, "", 1), (3, "\na b c", 1), (None, "", 1)])

@@ -32,7 +32,10 @@ def spots(text, distance=1, chain=3):
     anchors, skipped = set(ANCHORS.split()), set(f"{ANCHORS} {FUNCTION_WORDS}".split())
     places = [place for place, word in enumerate(words) if word in anchors] or range(len(words))
     signatures = Counter(
-        (words[place], *[word for word in words[place + 1 : place + 60] if word not in skipped][distance - 1 :: distance][:chain])
+        (
+            words[place],
+            *[word for word in words[place + 1 : place + 60] if word not in skipped][distance - 1 :: distance][:chain],
+        )
         for place in places
     )
     return {(signature, repeat) for signature, count in signatures.items() for repeat in range(count)}
@@ -64,7 +67,9 @@ def test_classes_and_link_counts_equal_brute_force_however_cells_are_cut(spark,
 def test_one_unchanged_row_of_each_class_stays_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("balcao.llm.runtime.BROADCAST_BYTES", -1)
     eight, nine, ten = (" ".join("abcdefghij"[:size]) for size in (8, 9, 10))
-    rows = [(4, eight), (3, nine.upper()), (5, ten), (3, nine.upper()), (6, "a b c d e f"), (7, None), (8, ""), (None, "y")]
+    rows = [
+        (4, eight), (3, nine.upper()), (5, ten), (3, nine.upper()), (6, "a b c d e f"), (7, None), (8, ""), (None, "y")
+    ]
     given = documents(spark, rows)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         kept = JaccardJoin().drop_near_duplicates(given)
@@ -77,14 +82,16 @@ def test_likeness_is_the_jaccard_similarity_of_the_spot_signatures(spark, rows,
     texts = sorted(text or "" for _, text in rows)
     pairs = [(None, ""), *zip(texts, texts[1:])]
     fingerprint = SpotSignatures(distance=distance, chain=chain).fingerprint
-    compared = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a"), fingerprint("b")).toDF("a", "b")
+    compared = spark.createDataFrame(pairs, "a string, b string").select(likeness(fingerprint("a"), fingerprint("b")))
     expected = [(spots(a, distance, chain), spots(b, distance, chain)) for a, b in pairs]
-    assert [row[0] for row in compared.select(likeness("a", "b")).collect()] == [jaccard(a, b) or a == b for a, b in expected]
+    assert [row[0] for row in compared.collect()] == [jaccard(a, b) or a == b for a, b in expected]
 
 
 def test_a_fingerprint_ignores_text_without_anchors_around_the_prose():
     story = "the quick fox jumps over a lazy dog today again"
-    bare, framed = SpotSignatures().of(pa.array([story, f"Home | News | Login\n{story.upper()}.\nCopyright"])).per_text()
+    bare, framed = SpotSignatures().of(
+        pa.array([story, f"Home | News | Login\n{story.upper()}.\nCopyright"])
+    ).per_text()
     assert len(bare) == 2
     assert bare.tolist() == framed.tolist()
 

@@ -9,13 +9,15 @@ from tests.support import assert_same_rows, rows_of
 
 
 def vectors(spark, rows):
-    return literal_rows(spark, rows, "vec_id bigint, embedding array<double>").selectExpr("*", "0 AS vector", "0 AS list")
+    table = literal_rows(spark, rows, "vec_id bigint, embedding array<double>")
+    return table.selectExpr("*", "0 AS vector", "0 AS list")
 
 
 @pytest.mark.parametrize("spread", [0, 3], ids=["uniform", "clustered"])
 def test_recall_is_at_least_nine_in_ten_and_scores_are_exact(spark, executed_plans, spread):
     rng = np.random.default_rng(1)
-    points = (rng.standard_normal((3000, 72)) + spread * rng.standard_normal((20, 72))[np.arange(3000) % 20]) * rng.random((3000, 1))
+    points = rng.standard_normal((3000, 72)) + spread * rng.standard_normal((20, 72))[np.arange(3000) % 20]
+    points *= rng.random((3000, 1))
     table = vectors(spark, enumerate(points.tolist())).repartition(3)
     queries = table.where("vec_id % 21 = 0")
     with executed_plans.all_scalable(spark):
@@ -28,7 +30,9 @@ def test_recall_is_at_least_nine_in_ten_and_scores_are_exact(spark, executed_pla
     recall = sum(row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found) / (5 * 143)
     assert len(found) == 5 * 143
     assert 0.9 <= recall == index.recall(queries, result, 5)
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-14)
+    assert [row.score for row in found] == pytest.approx(
+        [cosines[row.query_id, row.vec_id] for row in found], abs=1e-14
+    )
     assert not spread or index.probes_for(5) < 10
 
 

@@ -26,7 +26,9 @@ def test_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, small_samp
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER)), []
     for row in table(small_sample, "documents"):
         ids = np.array(tokenizer.encode(row["text"], add_special_tokens=False).ids, ID)
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))))
+        expected.append(
+            (row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())))
+        )
     assert rows_of(queries.bpe_round_trip(spark, small_sample)) == in_order(expected)
 
 
@@ -50,9 +52,13 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark):
     words = vocabulary()
     first, second, third = (" ".join(words[start : start + 80]) for start in (0, 80, 160))
     rewrapped = first.replace(f" {words[40]} ", f"\n{words[40]} ")
-    texts = [f"{first}\ncaged badge", f"{second}\nbadge caged", first, rewrapped, third, "чужой язык", *AWKWARD_TEXTS[:5]]
+    texts = [
+        f"{first}\ncaged badge", f"{second}\nbadge caged", first, rewrapped, third, "чужой язык", *AWKWARD_TEXTS[:5]
+    ]
     docs = documents(spark, [*enumerate(texts), (4, third), (None, " ".join(words[500:] * 9))])
-    docs = docs.selectExpr("*", "if(doc_id < 4, 'made-up', NULL) AS lang", "NULL::bigint AS n_chars", "7 AS lines_removed")
+    docs = docs.selectExpr(
+        "*", "if(doc_id < 4, 'made-up', NULL) AS lang", "NULL::bigint AS n_chars", "7 AS lines_removed"
+    )
     columns, survivors = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, ""))

@@ -22,7 +22,9 @@ def test_removing_a_shard_moves_few_slots_of_the_others():
     assert moved < 0.01 * 65_537
 
 
-@pytest.mark.parametrize(("shards", "size"), [([], 7), (["a", "a"], 7), (["a"], 9), (shard_names(8), 7), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [([], 7), (["a", "a"], 7), (["a"], 9), (shard_names(8), 7), (["a"], 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError, match="shards"):
         fill_table(shards, size)

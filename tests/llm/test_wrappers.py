@@ -18,7 +18,8 @@ def unmarked_page(number):
     links = "".join(f'<div><a href="/{n}">{prose(rng, 3)}</a></div>' for n in range(rng.randint(2, 5)))
     html = f"""<div class=a>Gazette of Nowhere</div>{"<div class=b>Closed on Sundays</div>" * (number % 3 > 0)}
         <div class=c><h1>{title}</h1><div class=d>{"".join(f"<p>{text}" for text in paragraphs)}</div>
-        <div class=e>Pass it on</div></div><div class=f>{links}</div><div class=g>Visitor {number}</div>All rights kept"""
+        <div class=e>Pass it on</div></div><div class=f>{links}</div>
+        <div class=g>Visitor {number}</div>All rights kept"""
     return html, " ".join([title, *paragraphs])
 
 
@@ -48,8 +49,14 @@ def test_tree_matching_pairs_the_most_nodes_that_keep_their_order():
     [
         ("<p>a&amp;b &lt;i&gt; &#233;&nbsp; \n c<b>d</b>e<br>f<p>g < h", "a&b <i> é cde f g < h"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept', "kept"),
-        ("<header>h</header><nav>n</nav><main><article><header><h1>T</h1></header>x<footer>f</footer></article></main>", "T x"),
-        ("<div class='cookie-notice'>c</div><div id=sideBar2 role=complementary>s</div><p>x<form>f</form><aside>a", "x"),
+        (
+            "<header>h</header><nav>n</nav><main><article><header><h1>T</h1></header>x<footer>f</footer></main>",
+            "T x",
+        ),
+        (
+            "<div class='cookie-notice'>c</div><div id=sideBar2 role=complementary>s</div><p>x<form>f</form><aside>a",
+            "x",
+        ),
         ("<article><p>x<div class=ad>ad</div><p>y</article><section id=comments><article>c</article></section>", "x y"),
         ("<p>x<span hidden>h</span><button>b</button><svg><text>s</text></svg>y<p style='display: none'>z", "xy"),
         ("<form><div class=has-sidebar><h1>T</h1><p>the whole page</div></form>", "T the whole page"),
@@ -68,7 +75,8 @@ def test_every_row_is_extracted_when_one_host_and_one_page_dominate(spark, execu
     rows = [(n, f"HTTP://user@big.example:80/{n}", *unmarked_page(n)) for n in range(200)]
     rows += [(n, f"https://small.example/{n}", *unmarked_page(n)) for n in range(200, 206)]
     rows += [(None, None, "<p>alone", "alone")] * 100 + [(300, "http://big.example", None, ""), (301, "", "", "")]
-    pages = literal_rows(spark, rows, "page_id bigint, url string, html string, text string").selectExpr("*", "1 AS host", "2 AS group")
+    pages = literal_rows(spark, rows, "page_id bigint, url string, html string, text string")
+    pages = pages.selectExpr("*", "1 AS host", "2 AS group")
     with executed_plans.all_scalable(spark):
         found = rows_of(extract_main_text(pages.repartition(3), group_pages=25))
     assert found == in_order((page_id, url, text) for page_id, url, _, text in rows)
