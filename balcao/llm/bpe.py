@@ -10,8 +10,9 @@ import json
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse, islice
 from pathlib import Path
 from typing import Self
 
@@ -25,12 +26,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from balcao.llm.arrays import flat_bytes, offsets_of, portions, ranges
 from balcao.llm.runtime import ship_library
-from balcao.llm.token_ids import ID, Encoder, WordMemory, encoded_portions, encoding_column
+from balcao.llm.token_ids import ID, Encoder, encoded_portions, encoding_column
 
 # How byte-level tokenizers cut a text into words, which no merge crosses.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The pair-compatibility table is filled as pairs turn up, and starts afresh at this many.
 MAX_PAIRS = 500_000
+# How many words a worker remembers the ids of, and the longest that it will remember.
+REMEMBERED_WORDS = 650_000
+LONGEST_REMEMBERED = 48
 
 _NEVER = 1 << 62
 _POSSIBLY_NEW = re.compile("[\u0370-\U0010ffff]")
@@ -38,7 +42,7 @@ _PORTION_BYTES = 1 << 18
 
 
 def encode(text: Column | str, tokenizer_path: str) -> Column:
-    """The ids of the whole ``text`` under a byte-level BPE ``tokenizer.json``, in the form that ``token_ids`` describes.
+    """The ids of the whole ``text`` under a byte-level BPE ``tokenizer.json``, as ``token_ids`` describes them.
 
     Added tokens are recognised in the text, and none is put in. Null and empty texts give no ids. Each value is encoded
     on its own, so other columns, repeated rows and the number of rows have no bearing.
@@ -98,6 +102,28 @@ class Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
 
+class WordMemory:
+    """Encodes texts word by word, and runs ``encode_words`` only on words that it does not remember."""
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]) -> None:
+        self._encode_words = encode_words
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its words."""
+        if len(self._known) > REMEMBERED_WORDS:
+            # Frequent words are met early, so the older part is the one worth keeping.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
+        known = self._known
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
+        known.update(zip(new, self._encode_words(new)))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return encoded
+
+
 class BacktrackingEncoder:
     """Encodes texts with one vocabulary. Bytes are handled as Latin-1 characters, which the automaton can match."""
 
@@ -126,9 +152,9 @@ class BacktrackingEncoder:
             self._automaton.add_word(text, (token, len(text) - 1))
         self._automaton.make_automaton()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The binary ids of each text."""
-        return self._memory.encode([self._words(text) for text in texts])
+        return pa.array(self._memory.encode([self._words(text) for text in texts.to_pylist()]), pa.binary())
 
     def encode_word(self, word: bytes) -> list[int]:
         """The tokens that the merges make of ``word``."""
@@ -214,7 +240,7 @@ class OffsetTable:
 
 
 def _split(text: str) -> list[str]:
-    """The words of a text. Libraries disagree on the newest Unicode letters, so for those the tokenizer's own decides."""
+    """The words of a text. Libraries disagree on the newest Unicode letters, so there the tokenizer's decides."""
     if text.isascii() or all(unicodedata.category(rare) != "Cn" for rare in set(_POSSIBLY_NEW.findall(text))):
         return WORD.findall(text)
     return [text[start:stop] for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]

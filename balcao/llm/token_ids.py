@@ -5,10 +5,8 @@ map into memory, and Spark can cut and hash it without touching each id.
 """
 
 import os
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -17,17 +15,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from balcao.llm.arrays import flat_bytes, portions
+from balcao.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges
 from balcao.llm.runtime import ship_library
+from balcao.llm.words import split_words
 
 ID = np.dtype("<u4")
-# How many words a worker remembers the ids of, and the longest that it will remember.
-REMEMBERED_WORDS = 650_000
-LONGEST_REMEMBERED = 48
+# A worker's table of words has this many slots, each for a word of up to this many ids.
+WORD_SLOTS = 1 << 22
+IDS_PER_SLOT = 8
 
 _PORTION_BYTES = 1 << 18
+_DIVIDER, _WORDS_PER_CALL = "~", 128
 
-Encoder = Callable[[list[str]], list[bytes]]
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,33 +37,66 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class WordMemory:
-    """Encodes texts word by word, and runs ``encode_words`` only on words that it does not remember."""
+class WordTable:
+    """Encodes texts whose words, split at spaces, get the same ids wherever they stand.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+    A word's hash picks its slot in a table of fixed size, and a new word takes the slot over. Only words that are not
+    in their slot become Python strings and go to the tokenizer.
+    """
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its words."""
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older part is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        known = self._known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        known.update(zip(new, self._encode_words(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
+    def __init__(self, tokenizer: Tokenizer, slots: int = WORD_SLOTS) -> None:
+        self._tokenizer = tokenizer
+        [self._divider] = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self._hashes = np.zeros(slots, np.uint64)
+        self._counts = np.zeros(slots, np.uint8)
+        self._ids = np.zeros(slots * IDS_PER_SLOT, np.min_scalar_type(max(tokenizer.get_vocab().values())))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The binary ids of each text."""
+        words = split_words(texts, b" ")
+        hashes = words.hashes()
+        slots = (hashes % np.uint64(len(self._hashes))).view(np.int64)
+        missed = np.flatnonzero(self._hashes[slots] != hashes)
+        _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        new_ids, new_starts, new_counts = self._tokenize(words.spelled(new))
+
+        counts = self._counts[slots].astype(np.int64)
+        counts[missed] = new_counts[which]
+        offsets = offsets_of(counts)
+        ids = self._ids.take(ranges(slots * IDS_PER_SLOT, counts), mode="clip").astype(ID)
+        ids[ranges(offsets[missed], counts[missed])] = new_ids[ranges(new_starts[which], counts[missed])]
+
+        fitting = np.flatnonzero(new_counts <= IDS_PER_SLOT)
+        taken, winners = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[winners]
+        self._hashes[taken], self._counts[taken] = hashes[new[kept]], new_counts[kept]
+        self._ids[ranges(taken * IDS_PER_SLOT, new_counts[kept])] = new_ids[ranges(new_starts[kept], new_counts[kept])]
+        return binary_array(ids, offsets[words.offsets] * ID.itemsize).cast(pa.binary())
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and the start and count of each word's. Many words go in one text, with a one-token word after each."""
+        all_ids, counts = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            [ids] = _library_ids(self._tokenizer, [f" {_DIVIDER} ".join([*some, ""])])
+            ends = [place for place, token in enumerate(ids) if token == self._divider]
+            if len(ends) == len(some):
+                counts += [end - before - 1 for before, end in zip([-1, *ends], ends)]
+            else:
+                singly = _library_ids(self._tokenizer, some)
+                counts += map(len, singly)
+                ids = [token for own in singly for token in (*own, self._divider)]
+            all_ids += ids
+        counts = np.array(counts, np.int64)
+        return np.array(all_ids, ID), offsets_of(counts + 1)[:-1], counts
 
 
 def encoded_portions(encode: Encoder, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The ids of all texts in order, a few texts at a time. Null is encoded as empty."""
     for texts in batches:
         for portion in portions(texts, _PORTION_BYTES):
-            yield pa.array(encode(texts[portion].fill_null("").to_pylist()), pa.binary())
+            yield encode(texts[portion].fill_null(""))
 
 
 def encoding_column(text: Column | str, path: str, load: Callable[[str], Encoder]) -> Column:
@@ -106,14 +139,13 @@ def library_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
     marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
     spaced_tokens = any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if not marks_word_ends or spaced_tokens or encode_each([" a  b . "]) != [b"".join(encode_each(["a", "b", "."]))]:
-        return encode_each
-    memory = WordMemory(encode_each)
-    return lambda texts: memory.encode([text.split(" ") for text in texts])
+    together, letter, divider = _library_ids(tokenizer, [f" a  {_DIVIDER} a ", "a", _DIVIDER])
+    if marks_word_ends and not spaced_tokens and len(divider) == 1 and together == letter + divider + letter:
+        return WordTable(tokenizer).encode
+    return lambda texts: pa.array([np.array(ids, ID).tobytes() for ids in _library_ids(tokenizer, texts.to_pylist())])
+
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

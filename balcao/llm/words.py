@@ -29,7 +29,31 @@ class Hashes(NamedTuple):
         return [self.values[start:stop] for start, stop in zip(edges, edges[1:])]
 
 
+class Words(NamedTuple):
+    """Words as spans of ``data``. Those of text ``i`` are the ones from ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    data: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """The 64-bit hash of each word."""
+        return _hash_spans(self.data, self.starts, self.lengths)
+
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        """Some of the words as text."""
+        spans = zip(self.starts[chosen].tolist(), self.lengths[chosen].tolist())
+        return [self.data[start : start + length].decode() for start, length in spans]
+
+
 def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Hashes:
+    """The hashes of ``split_words``."""
+    words = split_words(texts, separators)
+    return Hashes(words.hashes(), words.offsets)
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """The words of each text in order: its longest runs without any of the ASCII ``separators``. Null has none."""
     data, offsets = flat_bytes(texts)
     # A separator goes before each text, and enough of them after the last to read eight bytes from anywhere.
@@ -38,7 +62,7 @@ def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Hashes:
     in_word = np.frombuffer(spaced.translate(bytes(code not in separators for code in range(256))), bool)
     changes = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, lengths = changes[::2].copy(), changes[1::2] - changes[::2]
-    return Hashes(_hash_spans(spaced, starts, lengths), np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return Words(spaced, starts, lengths, np.searchsorted(starts, offsets + np.arange(len(offsets))))
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
