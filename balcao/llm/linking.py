@@ -17,7 +17,7 @@ from balcao.functions.expressions import named
 from balcao.llm.arrays import groups, offsets_of, owners_of, ranges, run_offsets
 from balcao.llm.runtime import side_table, stored
 from balcao.operators.components import connected_components
-from balcao.operators.joins import join_nulls_too, lookup
+from balcao.operators.joins import join_nulls_too, lookup, salted_lookup
 
 # What identifies a document, even where ids are null or repeated.
 DOCUMENT = ["doc_id", "text_hash"]
@@ -75,7 +75,7 @@ def distinct_sets(signed: DataFrame, *alike: str) -> DataFrame:
 def with_cells(postings: DataFrame) -> DataFrame:
     """The ``postings`` of a ``node`` in a ``bucket`` that holds another one, each with the bucket's ``cell``."""
     cells = postings.groupBy("bucket").agg(*named(cell="min(node)", nodes="count(*)")).where("nodes > 1")
-    return lookup(postings, cells.drop("nodes"), "bucket", "inner")
+    return salted_lookup(postings, cells.drop("nodes"), "bucket", "node", "inner")
 
 
 def compare_in_tiles(
@@ -124,13 +124,13 @@ def classify(signed: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame
     nodes = stored(
         nodes.join(sets, "node").select("digest", "root", "links", F.struct("unnumbered", *DOCUMENT).alias("own"))
     )
-    classes = lookup(nodes, nodes.groupBy("root").agg(*named(first="min(own)")), "root").drop("own")
+    classes = salted_lookup(nodes, nodes.groupBy("root").agg(*named(first="min(own)")), "root", "digest").drop("own")
     per_set = sets.join(classes, "digest", "left").selectExpr(
         "digest",
         f"coalesce(first, struct(unnumbered, {', '.join(DOCUMENT)})) AS first",
         "copies - 1 + coalesce(links, 0) AS n_links",
     )
-    return lookup(signed, per_set, "digest").selectExpr(
+    return salted_lookup(signed, per_set, "digest", "doc_id").selectExpr(
         *DOCUMENT,
         "coalesce(first.doc_id, doc_id) AS class_id",
         "coalesce(n_links, 0) AS n_links",
