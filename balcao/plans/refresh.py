@@ -5,6 +5,7 @@ the load it belongs to, which is all that a restart needs to tell finished table
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -178,7 +179,9 @@ class Refresh:
             lambda: table.stage(accepted, self._notes),
             lambda: quarantine.replace(rules.failing(candidates), self._notes),
         )
-        counts += _rule_counts(entity, "warn", entity.warn_rules, warnings.get)
+        # Spark drops an observation that no row reaches.
+        warned = warnings.get if tally["checked_rows"] > tally["violating_rows"] else Counter()
+        counts += _rule_counts(entity, "warn", entity.warn_rules, warned)
         noted = {name: tally[name] for name in statistics}
         self._publish_silver(table, staged, {**self._notes, "rules": counts, **noted})
         return outcome_as(Status.PUBLISHED)

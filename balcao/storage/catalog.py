@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from balcao.functions.expressions import quoted, quoted_list
-from balcao.policy import Policy
 from balcao.storage.spec import PARTITION, TableSpec
 
 # What Spark calls the folder of a partition whose value is null.
@@ -18,29 +17,29 @@ def partition_name(value: str) -> str:
     return f"coalesce(string({value}), '{NULL_PARTITION}')"
 
 
-def register(spark: SparkSession, database: str, spec: TableSpec, policy: Policy, folders: Mapping[str, str]) -> None:
-    """Expose the ``folders`` of a table's partitions as a view. One statement replaces it, so it is never missing."""
-    comments = spec.comments(policy)
-    columns = ", ".join(f"{name} COMMENT {quoted(comments[name])}" for name in spec.columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW `{database}`.{spec.name} ({columns}) COMMENT {quoted(spec.comment)}"
-        f" AS {_scan_sql(spec, folders)}"
-    )
+def register(spark: SparkSession, database: str, spec: TableSpec, folders: Mapping[str, str]) -> None:
+    """Expose the ``folders`` of a table's partitions as a view. It is altered in place, so it is never missing."""
+    name, query = f"`{database}`.{spec.name}", _scan_sql(spec, folders)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} COMMENT {quoted(spec.comment)} AS {query}")
 
 
 def _scan_sql(spec: TableSpec, folders: Mapping[str, str]) -> str:
-    def typed(value: str, name: str) -> str:
-        return f"cast({value} AS {spec.schema[name].dataType.simpleString()}) AS {name}"
-
-    if not folders:
-        return f"SELECT {', '.join(typed('NULL', name) for name in spec.columns)} WHERE false"
-    select = ", ".join(typed(PARTITION, name) if name == spec.partition_by else name for name in spec.columns)
+    """The view takes its column comments from the files of its first scan, which for partitions adds no rows."""
+    described = f"SELECT {', '.join(spec.columns)} FROM parquet.`{next(iter(folders.values()))}`"
     if not spec.partition_by:
-        return f"SELECT {select} FROM parquet.`{next(iter(folders.values()))}`"
-    by_write = defaultdict(list)
+        return described
+    columns = (
+        f"cast({PARTITION} AS {spec.schema[name].dataType.simpleString()})" if name == spec.partition_by else name
+        for name in spec.columns
+    )
+    select, by_write = ", ".join(columns), defaultdict(list)
     for name, folder in folders.items():
         by_write[folder.rpartition("/")[0]].append(name)
-    return " UNION ALL ".join(
+    scans = (
         f"SELECT {select} FROM parquet.`{write}` WHERE {partition_name(PARTITION)} IN ({quoted_list(names)})"
         for write, names in by_write.items()
     )
+    return " UNION ALL ".join([f"{described} WHERE false", *scans])

@@ -178,7 +178,7 @@ class Table:
         database = self._namespace.database
         if database and (version := self.version()):
             folders = {name: f"{self.location}/{folder}" for name, folder in version.partitions.items()}
-            catalog.register(self._spark, database, self.spec, _policy_in(version.notes), folders)
+            catalog.register(self._spark, database, self.spec, folders)
 
     def _folders(self, number: int | None = None) -> Folders:
         version = self.version() if number is None else self._versions.get(number)

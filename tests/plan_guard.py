@@ -10,6 +10,10 @@ from uuid import uuid4
 
 _NEVER = re.compile("Cartesian|NestedLoopJoin|BatchEvalPython")
 _ON_THE_WAY = re.compile("Sort$|Project|WindowGroupLimit|WholeStageCodegen|InputAdapter|ShuffleQueryStage")
+_UNREAD_EVENTS = [
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 def unscalable_steps(node):
@@ -43,9 +47,7 @@ class ExecutedPlans:
             "spark.eventLog.dir": str(folder),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
-            "spark.eventLog.excludedPatterns": ",".join(
-                f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted")
-            ),
+            "spark.eventLog.excludedPatterns": ",".join(_UNREAD_EVENTS),
             "spark.sql.ui.explainMode": "simple",
         }
         self._folder, self._position, self._lock = folder, 0, Lock()

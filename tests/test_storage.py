@@ -1,6 +1,7 @@
 """Publishing, rewriting partitions and the catalog."""
 
 import random
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -153,7 +154,15 @@ def test_the_catalog_follows_every_write_and_never_drops_its_entry(spark, tmp_pa
 
     namespace.store(replace(STOCK, schema=columns("product_id")), stock(spark, d=1))
     assert rows_of(spark.table("shop.stock")) == [("d",)]
-    assert all(statement.startswith("CREATE OR REPLACE VIEW") for statement in statements)
+    assert all(statement.startswith("ALTER VIEW") for statement in statements[1:])
+
+
+def test_a_filter_on_the_catalog_view_skips_partitions_and_their_column_keeps_its_comment(spark, tmp_path):
+    Namespace.named(spark, "depot", str(tmp_path)).store(BY_UNITS, stock(spark, a=1, b=2))
+    assert all(column.description for column in spark.catalog.listColumns("depot.stock"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(spark.table("depot.stock").where("units = 2"))
+    assert re.search(r"PartitionFilters: .*part#\d+ = 2", plan)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
