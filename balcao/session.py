@@ -25,8 +25,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A few years of daily partitions are listed faster than a job to list them could start.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.ui.enabled": "false",
 }
 # State per sale outgrows any heap, so long-running streams keep it on disk and checkpoint only its changes.

@@ -13,6 +13,8 @@ from balcao.storage.spec import TableSpec
 from balcao.storage.table import Table
 from balcao.storage.versions import Versions
 
+_LISTING_JOB_FROM = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 class Namespace:
     """The tables under one folder. The files are the truth, so a namespace lasts with or without a metastore."""
@@ -22,6 +24,9 @@ class Namespace:
         self.folder = Folder(spark, location)
         self.location = self.folder.uri
         self.database = database
+        # On a mounted disk, years of daily partitions are listed faster than a job to list them could start.
+        if self.location.startswith("file:") and not spark.conf.get(_LISTING_JOB_FROM, None):
+            spark.conf.set(_LISTING_JOB_FROM, 4096)
         if database:
             if not re.fullmatch(r"\w+", database, re.ASCII):
                 raise ValueError(f"a namespace is named with letters, digits and underscores, not {database!r}")

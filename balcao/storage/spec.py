@@ -18,7 +18,8 @@ class TableSpec:
 
     ``partition_by`` is a column, or an expression, whose values each get a folder that can be replaced on its own.
     ``cluster_by`` names other columns that readers usually filter on. ``bookkeeping`` names optional columns of
-    ``schema`` that jobs keep for themselves and readers do not see.
+    ``schema`` that jobs keep for themselves and readers do not see. ``tiny_partitions`` says that each holds only a
+    few rows at any scale.
     """
 
     name: str
@@ -26,6 +27,7 @@ class TableSpec:
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    tiny_partitions: bool = False
     cluster_by: tuple[str, ...] = ()
     bookkeeping: tuple[str, ...] = ()
 
@@ -64,7 +66,12 @@ class TableSpec:
         """
         if self.partition_by:
             placed = rows.selectExpr("*", f"{self.partition_by} AS {PARTITION}")
-            return placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.cluster_by)
+            if self.tiny_partitions:
+                # By their size, one task would create all their files in turn.
+                placed = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, PARTITION)
+            else:
+                placed = placed.hint("rebalance", PARTITION)
+            return placed.sortWithinPartitions(PARTITION, *self.cluster_by)
         if self.cluster_by:
             return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
         return rows

@@ -148,6 +148,7 @@ GOLD_DAILY_SALES = TableSpec(
     columns("sale_date", "channel", "sale_count", "units", "revenue", "avg_ticket", "suspicious_revenue"),
     key=("sale_date", "channel"),
     partition_by="sale_date",
+    tiny_partitions=True,
     cluster_by=("channel",),
 )
 GOLD_HOURLY_SALES = TableSpec(
