@@ -118,18 +118,21 @@ def _rarities(documents: DataFrame, counters: int) -> DataFrame:
     hits = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id").union(documents.sparkSession.range(counters))
     levels = hits.groupBy("id").agg(*named(level="bigint(2 * log2(count(*)))"))
     in_order = "transform(sort_array(collect_list(id * 128 + level)), entry -> tinyint(entry % 128))"
-    return stored(levels.selectExpr(f"{in_order} AS levels"))
+    # With room for all counters in Spark's first-level hash map, a word costs one lookup and not two.
+    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(min(max(counters.bit_length() - 1, 16), 20))}
+    return stored(levels.selectExpr(f"{in_order} AS levels"), room)
 
 
 def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rule: _Rule) -> DataFrame:
     """Lines without words, and the first line with each set of words: its place, size, prefix and bitmaps."""
-    # A word's sort key has its counter's level in the top byte, above its hash.
-    hashes = f"array_remove(array_distinct(transform({_split('content')}, word -> xxhash64(word))), xxhash64(''))"
-    key = f"shiftleft(bigint(levels[int(hash & {counters - 1}L)]), 56) | shiftrightunsigned(hash, 8)"
+    # A word's sort key has its counter's level in the top byte, above its hash. Spark sorts keys that cannot be null
+    # as plain numbers.
+    hashes = f"array_remove(transform({_split('content')}, word -> xxhash64(word)), xxhash64(''))"
+    key = f"shiftleft(coalesce(bigint(levels[int(hash & {counters - 1}L)]), 0L), 56) | shiftrightunsigned(hash, 8)"
     lines = (
         keyed.selectExpr(*_DOCUMENT, rf"posexplode(split({_spaced('text')}, '\n')) AS (number, content)")
         .withColumn("levels", rarities.scalar())
-        .selectExpr(*_DOCUMENT, "number", f"sort_array(transform({hashes}, hash -> {key})) AS words")
+        .selectExpr(*_DOCUMENT, "number", f"sort_array(array_distinct(transform({hashes}, hash -> {key}))) AS words")
         .selectExpr(
             *_DOCUMENT,
             "number",

@@ -3,6 +3,7 @@
 import io
 import threading
 import zipfile
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,20 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder and read them back. The shuffles behind them are freed at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+def stored(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared checkpoint folder and read them back. The shuffles behind them are freed at once.
+
+    ``settings`` hold in the session for as long as that takes.
+    """
+    session, settings = rows.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {name: session.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            session.set(name, value)
         return measured(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            session.set(name, value)
 
 
 def side_table(rows: DataFrame, row_bytes: str) -> DataFrame:
