@@ -5,7 +5,7 @@ word within short prefixes, so only prefixes are joined. Length and positional f
 out nearly all chance meetings, and the Jaccard similarity of the rest is verified on the words themselves. No filter
 can lose a match. All of it is Spark SQL.
 
-Groups of copies never turn into all their pairs. Equal sets are reduced to their first line before the shuffle, and a
+Groups of copies never turn into all their pairs. Equal lines are reduced to the first one before the shuffle, and a
 line is tried against the first line of each of its prefix words before it is tried against all of them.
 """
 
@@ -22,15 +22,19 @@ THRESHOLD = 0.8
 # Words are counted in a counter chosen by this many bits of their hash, which bounds what every task must hold.
 # Words that share a counter seem less rare than they are; that costs candidates and never changes the result.
 COUNTER_BITS = 19
+MAX_COUNTER_BITS = 24
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _POSTING = ["word", "line", "size", "position", "bitmap", "half_bitmap"]
+# Lines of up to so many distinct words are copies whatever their order, repeats and spacing. Longer ones must be
+# spelled alike; the join finds the others.
+_SHORT_LINE = 8
 # One bitmap says little about long lines. They get a second one of half their words, and must share one more prefix
 # word for every so many words.
 _LONG_LINE = 64
 _WORDS_PER_EXTRA_MATCH = 64
-# The sort keys of words that occur a thousand times or more start here.
-_CROWDED_WORDS = 20 << 56
+# Words that occur this often have crowded lists.
+_CROWDED = 1024
 
 
 def dedupe_lines(documents: DataFrame, threshold: float = THRESHOLD, counter_bits: int = COUNTER_BITS) -> DataFrame:
@@ -45,11 +49,13 @@ def dedupe_lines(documents: DataFrame, threshold: float = THRESHOLD, counter_bit
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rule, counters = _Rule(threshold), 1 << counter_bits
+    if not 1 <= counter_bits <= MAX_COUNTER_BITS:
+        raise ValueError(f"counter_bits must lie between 1 and {MAX_COUNTER_BITS}")
+    rule, order = _Rule(threshold), _WordOrder(documents, counter_bits)
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("row"))
-    firsts = stored(_first_of_each_set(keyed, _rarities(documents, counters), counters, rule))
+    firsts = stored(_first_copies(keyed, order, rule))
     kept = (
-        firsts.join(side_table(_later_matches(keyed, firsts, rule), "24"), "line", "left_anti")
+        firsts.join(side_table(_later_matches(keyed, firsts, order, rule), "24"), "line", "left_anti")
         .groupBy(*_DOCUMENT)
         .agg(*named(numbers="sort_array(collect_list(number))"))
     )
@@ -105,62 +111,90 @@ def _split(line: str) -> str:
     return f"split({line}, ' ')"
 
 
+def _word_set(line: str) -> str:
+    return f"array_except({_split(line)}, array(''))"
+
+
 def _spaced(text: str) -> str:
     """Text with a space for each tab and carriage return."""
     replaced = rf"replace(replace({text}, '\t', ' '), '\r', ' ')"
     return rf"if(contains({text}, '\t') OR contains({text}, '\r'), {replaced}, {text})"
 
 
-def _rarities(documents: DataFrame, counters: int) -> DataFrame:
-    """One row with an array that gives each counter's number of words in the corpus, on a logarithmic scale."""
-    one_line = rf"replace({_spaced('text')}, '\n', ' ')"
-    words = documents.selectExpr(f"explode({_split(one_line)}) AS word")
-    hits = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id").union(documents.sparkSession.range(counters))
-    levels = hits.groupBy("id").agg(*named(level="bigint(2 * log2(count(*)))"))
-    in_order = "transform(sort_array(collect_list(id * 128 + level)), entry -> tinyint(entry % 128))"
-    # With room for all counters in Spark's first-level hash map, a word costs one lookup and not two.
-    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(min(max(counters.bit_length() - 1, 16), 20))}
-    return stored(levels.selectExpr(f"{in_order} AS levels"), room)
-
-
-def _first_of_each_set(keyed: DataFrame, rarities: DataFrame, counters: int, rule: _Rule) -> DataFrame:
-    """Lines without words, and the first line with each set of words: its place, size, prefix and bitmaps."""
-    # A word's sort key has its counter's level in the top byte, above its hash. Spark sorts keys that cannot be null
-    # as plain numbers.
-    hashes = f"array_remove(transform({_split('content')}, word -> xxhash64(word)), xxhash64(''))"
-    key = f"shiftleft(coalesce(bigint(levels[int(hash & {counters - 1}L)]), 0L), 56) | shiftrightunsigned(hash, 8)"
-    lines = (
-        keyed.selectExpr(*_DOCUMENT, rf"posexplode(split({_spaced('text')}, '\n')) AS (number, content)")
-        .withColumn("levels", rarities.scalar())
-        .selectExpr(*_DOCUMENT, "number", f"sort_array(array_distinct(transform({hashes}, hash -> {key}))) AS words")
-        .selectExpr(
-            *_DOCUMENT,
-            "number",
-            "size(words) AS size",
-            f"slice(words, 1, {rule.prefix_length('size(words)')}) AS prefix",
-            f"{_bitmap('1L')} AS bitmap",
-            f"if(size(words) > {_LONG_LINE}, {_bitmap('shiftright(word, 6) & 1')}, NULL) AS half_bitmap",
-            "if(size(words) > 0, xxhash64(words), xxhash64(doc_id, text_hash, number)) AS digest",
+class _WordOrder:
+    """The words of a corpus from rare to common, as 32-bit sort keys.
+
+    The top bits of a word's hash choose its counter, and its key is that hash with the counter's rank in their place.
+    Words with equal keys stay separate elements of a line. They look alike to the filters, which only adds candidates.
+    """
+
+    def __init__(self, documents: DataFrame, counter_bits: int) -> None:
+        counters, self._low_bits = 1 << counter_bits, 32 - counter_bits
+        one_line = rf"replace({_spaced('text')}, '\n', ' ')"
+        words = documents.selectExpr(f"explode({_split(one_line)}) AS word")
+        hits = words.selectExpr(f"{self._counter('hash(word)')} AS id").union(documents.sparkSession.range(counters))
+        counts = hits.groupBy("id").agg(*named(seen=f"least(count(*), {(1 << 62) // counters})"))
+        # Each two numbers are packed into one, because Spark sorts plain numbers many times faster than structs.
+        by_rarity = f"sort_array(collect_list(seen * {counters} + id))"
+        by_counter = f"sort_array(transform({by_rarity}, (entry, rank) -> entry % {counters} * {counters} + rank))"
+        flipped = f"shiftleft(int(entry % {counters} - {counters // 2}) ^ id, {self._low_bits})"
+        table = counts.selectExpr(
+            f"transform({by_counter}, (entry, id) -> {flipped}) AS flips", f"count_if(seen < {_CROWDED}) AS uncrowded"
         )
+        # With room for all counters in Spark's first-level hash map, a word costs one lookup and not two.
+        room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(min(max(counter_bits, 16), 20))}
+        self._table = stored(table, room)
+        self.first_crowded = (self._table.select("uncrowded").first()[0] - counters // 2) << self._low_bits
+
+    def with_keys(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with the ascending ``keys`` of the distinct words in their ``content``."""
+        # Spark sorts keys as plain numbers only if they cannot be null.
+        key = f"hash ^ coalesce(flips[{self._counter('hash')}], 0)"
+        keys = f"sort_array(transform(transform({_word_set('content')}, word -> hash(word)), hash -> {key}))"
+        # The two projections must merge, or each line gets a copy of the table. They do if content is a plain column.
+        flips = self._table.select("flips").scalar()
+        return lines.withColumn("flips", flips).selectExpr(*lines.columns, f"{keys} AS keys")
+
+    def _counter(self, hashed: str) -> str:
+        return f"shiftrightunsigned({hashed}, {self._low_bits})"
+
+
+def _first_copies(keyed: DataFrame, order: _WordOrder, rule: _Rule) -> DataFrame:
+    """Lines without words, and the first of each group of copies: its place, size, prefix and bitmaps."""
+    lines = keyed.selectExpr(*_DOCUMENT, rf"posexplode(split({_spaced('text')}, '\n')) AS (number, content)")
+    digest = f"""CASE
+        WHEN size(keys) = 0 THEN xxhash64(doc_id, text_hash, number)
+        WHEN size(keys) <= {_SHORT_LINE} THEN xxhash64(sort_array({_word_set('content')}))
+        ELSE xxhash64(content)
+    END"""
+    described = order.with_keys(lines).selectExpr(
+        *_DOCUMENT,
+        "number",
+        "size(keys) AS size",
+        f"slice(keys, 1, {rule.prefix_length('size(keys)')}) AS prefix",
+        f"{_bitmap('1L')} AS bitmap",
+        f"if(size(keys) > {_LONG_LINE}, {_bitmap('if(key & 64 = 0, 0L, 1L)')}, NULL) AS half_bitmap",
+        f"{digest} AS digest",
     )
     place = "row_number() OVER (PARTITION BY digest, bitmap ORDER BY doc_id NULLS LAST, text_hash, number)"
-    firsts = lines.selectExpr("*", f"{place} AS place").where("place = 1")
+    firsts = described.selectExpr("*", f"{place} AS place").where("place = 1")
     return firsts.drop("place", "digest").withColumn("line", F.monotonically_increasing_id())
 
 
 def _bitmap(counts: str) -> str:
-    """64 bits, one of which is flipped for each of the ``words`` that ``counts``."""
-    return f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({counts}, int(word & 63)))"
+    """64 bits, one of which is flipped for each of the ``keys`` that ``counts``. A shift reads a key's low six bits."""
+    return f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({counts}, key))"
 
 
-def _later_matches(keyed: DataFrame, firsts: DataFrame, rule: _Rule) -> DataFrame:
+def _later_matches(keyed: DataFrame, firsts: DataFrame, order: _WordOrder, rule: _Rule) -> DataFrame:
     """Each ``line`` of ``firsts`` that is similar to an earlier one."""
     # With no nulls to filter, the two sides of the join are the same and share one shuffle.
     exploded = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)")
     postings = exploded.select(*_POSTING).fillna(0, _POSTING[:-1])
     # A semi join stops at the first partner, so it finds the few postings that matter without listing any pair.
     # In a crowded list it is let off the positional filter, or each of many near copies would try all the others.
-    partners = f"{rule.may_match()} AND a.line != b.line AND ({rule.in_position()} OR a.word >= {_CROWDED_WORDS})"
+    crowded = f"a.word >= {order.first_crowded}"
+    partners = f"{rule.may_match()} AND a.line != b.line AND ({rule.in_position()} OR {crowded})"
     partnered = postings.alias("a").join(postings.alias("b"), F.expr(partners), "left_semi")
     places = firsts.selectExpr("line", "struct(doc_id IS NULL AS unnumbered, doc_id, text_hash, number) AS place")
     suspects = stored(partnered.join(places, "line"))

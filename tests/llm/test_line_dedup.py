@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from balcao.llm.line_dedup import dedupe_lines
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, jaccard, prose, with_copies
@@ -59,6 +60,25 @@ def test_a_long_document_of_near_copies_keeps_one_of_them(spark):
     assert (kept.count("a b c"), removed) == (1, 19_999)
 
 
+def test_words_with_equal_sort_keys_stay_different_words(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word", "hash(word) AS key")
+    one, other = words.groupBy("key").agg(F.min("word"), F.max("word")).where("`min(word)` < `max(word)`").first()[1:]
+    texts = [one, other, f"{one} a b", f"{other} a b", f"{one} {other} c d", f"{one} {other} c d e"]
+    assert cleaned(spark, list(enumerate(texts))) == [*((n, text, 0) for n, text in enumerate(texts[:5])), (5, "", 1)]
+
+
+def test_order_repeats_and_spacing_do_not_hide_a_copy(spark):
+    rng, sets = random.Random(3), [list("abc"), list("defghijklmnopqrstuvw")]
+    rows = [(n, "  ".join(rng.sample(sets[n % 2] * 2, 2 * len(sets[n % 2])))) for n in range(200)]
+    assert [doc_id for doc_id, text, _ in cleaned(spark, rows) if text] == [0, 1]
+
+
+@pytest.mark.parametrize("options", [{"threshold": 0}, {"threshold": 1.1}, {"counter_bits": 0}, {"counter_bits": 25}])
+def test_parameters_out_of_range_are_refused(spark, options):
+    with pytest.raises(ValueError, match="must"):
+        dedupe_lines(documents(spark, []), **options)
+
+
 def test_other_columns_pass_and_no_python_runs(spark):
     given = documents(spark, [])
     result = dedupe_lines(given, counter_bits=4)
