@@ -36,7 +36,7 @@ def salted_lookup(
     Their facts are salted by ``row_id``, and only their dimension rows are repeated, once per salt. ``like`` is
     sampled in place of the facts if it has the same keys and is cheaper to read. The sample never affects the result.
     """
-    hot = [] if _fits_broadcast(dimension) else _hot_keys(facts if like is None else like, key)
+    hot = [] if _fits_broadcast(dimension) else hot_keys(facts if like is None else like, key)
     if not hot:
         return lookup(facts, dimension, key, how)
 
@@ -52,6 +52,15 @@ def salted_lookup(
     return lookup(spread, repeated, [key, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+    return [(hashed, SALTS_PER_TASK * tasks * seen // total) for hashed, seen in counts.items() if tasks * seen > total]
+
+
 def join_nulls_too(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A join on equal ``key`` columns in which null matches null. The result has the left side's key columns."""
     return _join(left, right, key, "<=>", how)
@@ -95,12 +104,3 @@ def _broadcast_limit(rows: DataFrame) -> int:
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within that limit."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
-    """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
-    total = counts.pop(None, 0)
-    return [(hashed, SALTS_PER_TASK * tasks * seen // total) for hashed, seen in counts.items() if tasks * seen > total]
