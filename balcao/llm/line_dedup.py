@@ -6,7 +6,8 @@ out nearly all chance meetings, and the Jaccard similarity of the rest is verifi
 can lose a match. All of it is Spark SQL.
 
 Groups of copies never turn into all their pairs. Equal lines are reduced to the first one before the shuffle, and a
-line is tried against the first line of each of its prefix words before it is tried against all of them.
+line is tried against the first line of each of its prefix words before it is tried against all of them. The list of a
+word that would fill more than one task is salted, so no task holds a whole group.
 """
 
 from fractions import Fraction
@@ -14,9 +15,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.expressions import named
+from balcao.functions.expressions import literal_rows, named
 from balcao.llm.runtime import side_table, stored
-from balcao.operators.joins import join_nulls_too, lookup
+from balcao.operators.joins import hot_keys, join_nulls_too, lookup
 
 THRESHOLD = 0.8
 # Words are counted in a counter chosen by this many bits of their hash, which bounds what every task must hold.
@@ -25,7 +26,7 @@ COUNTER_BITS = 19
 MAX_COUNTER_BITS = 24
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_POSTING = ["word", "line", "size", "position", "bitmap", "half_bitmap"]
+_POSTING = ["list", "line", "size", "position", "bitmap", "half_bitmap"]
 # Lines of up to so many distinct words are copies whatever their order, repeats and spacing. Longer ones must be
 # spelled alike; the join finds the others.
 _SHORT_LINE = 8
@@ -96,7 +97,7 @@ class _Rule:
         whole, half = "a.bitmap ^ b.bitmap", "a.half_bitmap ^ b.half_bitmap"
         few_enough = f"* {under + over}L <= (bigint(a.size) + b.size) * {under - over}"
         return f"""
-            a.word = b.word
+            a.list = b.list
             AND bit_count({whole}) {few_enough}
             AND coalesce(bit_count({half}) + bit_count({whole} ^ {half}), 0) {few_enough}
             AND a.size * {under}L >= b.size * {over}L AND b.size * {under}L >= a.size * {over}L
@@ -159,6 +160,36 @@ class _WordOrder:
         return f"shiftrightunsigned({hashed}, {self._low_bits})"
 
 
+class _Lists:
+    """Where postings meet. A ``list`` is one number: a word's key, then a salt that is 0 unless the word is hot.
+
+    Hot words are found from a sample, which affects only the layout. There is at most one per shuffle partition.
+    """
+
+    WORD = "int(shiftright(list, 32))"
+
+    def __init__(self, words: DataFrame) -> None:
+        hot = hot_keys(words, "word")
+        self._salts = F.broadcast(literal_rows(words.sparkSession, hot, "hot bigint, salts bigint")) if hot else None
+        self.is_hot = "shiftleft(list, 32) != 0" if hot else "false"
+
+    def spread(self, words: DataFrame) -> DataFrame:
+        """A posting for each ``word`` of a line, in one of that word's lists."""
+        return self._listed(words, "coalesce(1 + pmod(xxhash64(line), salts), 0)").select(*_POSTING)
+
+    def repeated(self, postings: DataFrame) -> DataFrame:
+        """Each posting in every list of its word."""
+        words = postings.withColumn("word", F.expr(self.WORD))
+        return self._listed(words, "explode(coalesce(sequence(1L, salts), array(0L)))")
+
+    def _listed(self, words: DataFrame, salt: str) -> DataFrame:
+        if self._salts is None:
+            salted = words.withColumn("salt", F.lit(0))
+        else:
+            salted = words.join(self._salts, F.expr("xxhash64(word) = hot"), "left").withColumn("salt", F.expr(salt))
+        return salted.withColumn("list", F.expr("shiftleft(bigint(word), 32) | salt"))
+
+
 def _first_copies(keyed: DataFrame, order: _WordOrder, rule: _Rule) -> DataFrame:
     """Lines without words, and the first of each group of copies: its place, size, prefix and bitmaps."""
     lines = keyed.selectExpr(*_DOCUMENT, rf"posexplode(split({_spaced('text')}, '\n')) AS (number, content)")
@@ -188,25 +219,31 @@ def _bitmap(counts: str) -> str:
 
 def _later_matches(keyed: DataFrame, firsts: DataFrame, order: _WordOrder, rule: _Rule) -> DataFrame:
     """Each ``line`` of ``firsts`` that is similar to an earlier one."""
+    words = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)")
+    lists = _Lists(words)
     # With no nulls to filter, the two sides of the join are the same and share one shuffle.
-    exploded = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)")
-    postings = exploded.select(*_POSTING).fillna(0, _POSTING[:-1])
+    postings = lists.spread(words).fillna(0, _POSTING[:-1])
     # A semi join stops at the first partner, so it finds the few postings that matter without listing any pair.
     # In a crowded list it is let off the positional filter, or each of many near copies would try all the others.
-    crowded = f"a.word >= {order.first_crowded}"
+    crowded = f"shiftright(a.list, 32) >= {order.first_crowded}"
     partners = f"{rule.may_match()} AND a.line != b.line AND ({rule.in_position()} OR {crowded})"
     partnered = postings.alias("a").join(postings.alias("b"), F.expr(partners), "left_semi")
+    # A hot word's postings all stay suspect, since their partners may lie under another salt.
+    hot = postings.where(lists.is_hot).withColumn("partnered", F.lit(False))
     places = firsts.selectExpr("line", "struct(doc_id IS NULL AS unnumbered, doc_id, text_hash, number) AS place")
-    suspects = stored(partnered.join(places, "line"))
+    placed = stored(partnered.withColumn("partnered", F.lit(True)).union(hot).join(places, "line"))
+    suspects = placed.where(f"partnered != ({lists.is_hot})").drop("partnered")
 
     wanted = suspects.select("place.*", "line").distinct().groupBy(*_DOCUMENT)
     located = _with_lines(keyed, wanted.agg(*named(numbers="collect_list(struct(number, line))")), "inner")
     picked = "transform(numbers, wanted -> struct(wanted.line, lines[wanted.number] AS content))"
     contents = stored(located.selectExpr(f"inline_outer({picked})").withColumn("content", F.expr(_spaced("content"))))
 
-    leaders = suspects.groupBy("word").agg(*named(first=f"min(struct(place, {', '.join(_POSTING)}))")).select("first.*")
-    settled = stored(_verified(suspects, leaders, contents, rule))
-    return settled.union(_verified(suspects.join(settled, "line", "left_anti"), suspects, contents, rule))
+    by_word = placed.where("partnered").groupBy(F.expr(lists.WORD))
+    leaders = by_word.agg(*named(first=f"min(struct(place, {', '.join(_POSTING)}))")).select("first.*")
+    settled = stored(_verified(suspects, lists.repeated(leaders), contents, rule))
+    unsettled = suspects.join(settled, "line", "left_anti")
+    return settled.union(_verified(lists.repeated(unsettled), suspects, contents, rule))
 
 
 def _verified(later: DataFrame, earlier: DataFrame, contents: DataFrame, rule: _Rule) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from balcao.llm.line_dedup import dedupe_lines
+from balcao.llm.line_dedup import _Lists, dedupe_lines
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, jaccard, prose, with_copies
 from tests.support import final_plan, in_order, rows_of, settings
 
@@ -44,6 +44,24 @@ def test_the_removed_lines_are_those_of_brute_force(spark, executed_plans, thres
     assert found == in_order(brute_force(rows, threshold))
 
 
+def test_matches_are_found_across_the_salts_of_hot_words(spark, monkeypatch):
+    def half_of_all_words(words, key):
+        return rows_of(words.where(f"{key} % 2 = 0").selectExpr(f"xxhash64({key}) AS hot", "5 AS salts").distinct())
+
+    monkeypatch.setattr("balcao.llm.line_dedup.hot_keys", half_of_all_words)
+    rows = list(enumerate(with_copies(random.Random(5), 80, [2, 5, 9, 30, 70], 4)))
+    assert cleaned(spark, rows) == in_order(brute_force(rows, 0.8))
+
+
+def test_a_word_in_a_third_of_the_postings_is_spread_over_several_lists(spark):
+    others = (f"1 AS {name}" for name in ("size", "position", "bitmap", "half_bitmap"))
+    words = spark.range(90_000).selectExpr("int(if(id % 3 = 0, -7, id)) AS word", "id AS line", *others)
+    with settings(spark, {"spark.sql.shuffle.partitions": 12}):
+        sizes = _Lists(words).spread(words).groupBy("list").count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 90_000 and largest < total / 12
+
+
 def test_chains_ties_and_null_ids_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("balcao.llm.runtime.BROADCAST_BYTES", -1)
     rows = [
