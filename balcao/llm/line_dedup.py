@@ -222,7 +222,7 @@ def _later_matches(keyed: DataFrame, firsts: DataFrame, order: _WordOrder, rule:
     words = firsts.selectExpr("*", "posexplode(prefix) AS (position, word)")
     lists = _Lists(words)
     # With no nulls to filter, the two sides of the join are the same and share one shuffle.
-    postings = lists.spread(words).fillna(0, _POSTING[:-1])
+    postings = lists.spread(words).fillna(0, ["list", "line", "size", "bitmap"])
     # A semi join stops at the first partner, so it finds the few postings that matter without listing any pair.
     # In a crowded list it is let off the positional filter, or each of many near copies would try all the others.
     crowded = f"shiftright(a.list, 32) >= {order.first_crowded}"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from balcao.llm.line_dedup import _Lists, dedupe_lines
+from balcao.llm.runtime import stored
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, jaccard, prose, with_copies
 from tests.support import final_plan, in_order, rows_of, settings
 
@@ -62,6 +63,22 @@ def test_a_word_in_a_third_of_the_postings_is_spread_over_several_lists(spark):
     assert total == 90_000 and largest < total / 12
 
 
+@pytest.mark.parametrize("hot", [[], [(1, 4)]])
+def test_both_sides_of_the_prefix_join_share_one_shuffle(spark, monkeypatch, hot):
+    plans = []
+
+    def noting_plans(rows, *options):
+        if "partnered" in rows.columns:
+            plans.append(final_plan(rows))
+        return stored(rows, *options)
+
+    monkeypatch.setattr("balcao.llm.line_dedup.hot_keys", lambda *_: hot)
+    monkeypatch.setattr("balcao.llm.line_dedup.stored", noting_plans)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        dedupe_lines(documents(spark, [(1, "a b c d e\na b c d")]), counter_bits=4)
+    assert re.search(r"ReusedExchange \[list#", plans[0])
+
+
 def test_chains_ties_and_null_ids_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("balcao.llm.runtime.BROADCAST_BYTES", -1)
     rows = [
