@@ -142,9 +142,14 @@ class _WordOrder:
         table = counts.selectExpr(
             f"transform({by_counter}, (entry, id) -> {flipped}) AS flips", f"count_if(seen < {_CROWDED}) AS uncrowded"
         )
-        # With room for all counters in Spark's first-level hash map, a word costs one lookup and not two.
-        room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(min(max(counter_bits, 16), 20))}
-        self._table = stored(table, room)
+        counting = {
+            # With room for all counters in Spark's first-level hash map, a word costs one lookup in plain arrays.
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(min(max(counter_bits + 1, 16), 20)),
+            "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+            # Every task hands on nearly all counters however little it reads, so it should read much.
+            "spark.sql.files.maxPartitionBytes": "512m",
+        }
+        self._table = stored(table, counting)
         self.first_crowded = (self._table.select("uncrowded").first()[0] - counters // 2) << self._low_bits
 
     def with_keys(self, lines: DataFrame) -> DataFrame:
