@@ -17,9 +17,10 @@ from balcao.llm.runtime import stored
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``docs`` are labelled with.
 
-    A document's own ``lang`` may be null. If all are, no language is known and nothing stays.
+    A document's own ``lang`` may be null. If all are, no language counts as foreign, and all texts with a letter stay.
     """
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_identified(docs, profiles) if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
