@@ -70,6 +70,12 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark):
     assert [tokens == packed for _, tokens, packed in rows_of(pieces)] == [True] * 4
 
 
+def test_a_corpus_without_labels_keeps_its_texts_that_have_letters(spark):
+    docs = documents(spark, enumerate(["caged badge", "漢字", "123 !", "", None]))
+    docs = docs.selectExpr("*", "NULL::string AS lang")
+    assert rows_of(corpus_pipeline.filter_languages(spark, docs, "")) == rows_of(docs.where("doc_id < 2"))
+
+
 @pytest.mark.parametrize("condition", ["true", "false"])
 def test_the_pipeline_packs_the_sample_and_an_empty_table(spark, small_sample, tmp_path, condition):
     docs = spark.read.parquet(f"{small_sample}/documents.parquet").where(condition)
