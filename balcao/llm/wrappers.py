@@ -6,12 +6,13 @@ Slots that vary are content, unless they are furniture that also varies: rotatin
 give themselves away by their markup, by being mostly links, or by lying outside the region with the prose.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ MAIN_REGION_SHARE = 0.8
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _MAX_GROUP_CHARACTERS = 1 << 24
-# Lists of children that would need a larger matching table are aligned by position.
-_MAX_TABLE = 4096
+# How many cells of a matching table, and how many subtree scores, are held at once. The others are computed again.
+_HELD_CELLS = 1 << 22
+_HELD_SCORES = 1 << 18
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
@@ -178,8 +180,10 @@ class TreeMatcher:
         if slot.kind != node.kind:
             return 0
         if (slot, node.shape) not in self._scores:
-            pairs = self._align(slot.children, [run[0] for run in _repeats(node)])
-            self._scores[slot, node.shape] = 1 + sum(score for _, _, score in pairs)
+            total = _Alignment(slot.children, _repeats(node), self.score).total() if node.children else 0
+            if len(self._scores) >= _HELD_SCORES:
+                self._scores.clear()
+            self._scores[slot, node.shape] = 1 + total
         return self._scores[slot, node.shape]
 
     def merge(self, slot: Slot, node: Node) -> Iterator[tuple[Slot, list[Node]]]:
@@ -187,7 +191,7 @@ class TreeMatcher:
         runs = _repeats(node)
         if (slot, node.shape) not in self._merged:
             old = slot.children
-            matched = {run: place for place, run, _ in self._align(old, [run[0] for run in runs])}
+            matched = _Alignment(old, runs, self.score).matches() if old else {}
             slot.children, chosen, passed = [], [], 0
             for number, run in enumerate(runs):
                 if number in matched:
@@ -200,26 +204,84 @@ class TreeMatcher:
             self._merged[slot, node.shape] = chosen
         return zip(self._merged[slot, node.shape], runs)
 
-    def _align(self, slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int, int]]:
-        """The matched places in ``slots`` and ``nodes``, with the score of each match."""
-        if len(slots) * len(nodes) > _MAX_TABLE:
-            scores = map(self.score, slots, nodes)
-            return [(place, place, score) for place, score in enumerate(scores) if score]
-        scores = [[self.score(slot, node) for node in nodes] for slot in slots]
-        best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-        for i in reversed(range(len(slots))):
-            for j in reversed(range(len(nodes))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + scores[i][j])
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            if scores[i][j] and best[i][j] == best[i + 1][j + 1] + scores[i][j]:
-                pairs.append((i, j, scores[i][j]))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
+
+class _Alignment:
+    """The best matching of slots with runs of nodes that keeps both in order, in memory far below the full table.
+
+    Cell ``j`` of the table's row ``i`` is the best total score of the slots from ``i`` on and the runs from ``j`` on.
+    """
+
+    def __init__(self, slots: list[Slot], runs: list[list[Node]], score: Callable[[Slot, Node], int]) -> None:
+        self._nodes, self._score = [run[0] for run in runs], score
+        self._alike: dict[Kind, dict[int, list[int]]] = defaultdict(dict)
+        for number, node in enumerate(self._nodes):
+            self._alike[node.kind].setdefault(node.shape, []).append(number)
+        self._places = [place for place, slot in enumerate(slots) if slot.kind in self._alike]
+        self._slots = [slots[place] for place in self._places]
+
+        # Leading pairs in which neither side has a better partner belong to a best matching, and need no table.
+        highest: dict[Slot | int, int] = defaultdict(int)
+        for slot in self._slots:
+            for shape, numbers in self._alike[slot.kind].items():
+                gain = score(slot, self._nodes[numbers[0]])
+                highest[slot], highest[shape] = max(highest[slot], gain), max(highest[shape], gain)
+        self._settled = self._settled_total = 0
+        for slot, node in zip(self._slots, self._nodes):
+            if not score(slot, node) == highest[slot] == highest[node.shape]:
+                break
+            self._settled, self._settled_total = self._settled + 1, self._settled_total + highest[slot]
+        self._open = self._slots[self._settled :] if self._settled < len(runs) else []
+        if self._open:
+            self._models = np.array([self._alike[node.kind][node.shape][0] for node in self._nodes[self._settled :]])
+
+    def total(self) -> int:
+        """The sum of the scores of the matched pairs."""
+        if not self._open:
+            return self._settled_total
+        row = np.zeros(len(self._models) + 1, np.int32)
+        for slot in reversed(self._open):
+            row = _row_above(row, self._gains(slot))
+        return self._settled_total + int(row[0])
+
+    def matches(self) -> dict[int, int]:
+        """For the number of each matched run, the place of its slot. Of equally good pairs the first is taken."""
+        matched, j = dict(enumerate(self._places[: self._settled])), 0
+        places = self._places[self._settled :]
+        for slot, place, (row, below) in zip(self._open, places, pairwise(self._rows())):
+            gains = self._gains(slot)
+            while row[j]:
+                if gains[j] and row[j] == below[j + 1] + gains[j]:
+                    matched[self._settled + j] = place
+                    j += 1
+                    break
+                if row[j] == below[j]:
+                    break
                 j += 1
-        return pairs
+        return matched
+
+    def _rows(self) -> Iterator[np.ndarray]:
+        """The rows from the top. Each follows from the one below, so halfway rows are kept to start again from."""
+        held = [(len(self._open), np.zeros(len(self._models) + 1, np.int32))]
+        for wanted in range(len(self._open) + 1):
+            while held[-1][0] > wanted:
+                known, row = held[-1]
+                kept = known - 1 if (known - wanted) * len(row) <= _HELD_CELLS else (wanted + known) // 2
+                for slot in reversed(self._open[kept:known]):
+                    row = _row_above(row, self._gains(slot))
+                held.append((kept, row))
+            yield held.pop()[1]
+
+    def _gains(self, slot: Slot) -> np.ndarray:
+        gains = np.zeros(len(self._nodes), np.int32)
+        for numbers in self._alike[slot.kind].values():
+            gains[numbers[0]] = self._score(slot, self._nodes[numbers[0]])
+        return gains[self._models]
+
+
+def _row_above(below: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    row = below.copy()
+    np.maximum(below[:-1], below[1:] + gains, out=row[:-1])
+    return np.maximum.accumulate(row[::-1])[::-1]
 
 
 def _repeats(node: Node) -> list[list[Node]]:

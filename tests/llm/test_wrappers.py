@@ -1,12 +1,13 @@
 """Wrapper induction on made-up sites."""
 
 import random
+from itertools import groupby, product
 
 import pytest
 
 from balcao.functions.expressions import literal_rows
 from balcao.llm.page_tree import Kind, parse
-from balcao.llm.wrappers import Slot, TreeMatcher, extract_main_text, main_texts
+from balcao.llm.wrappers import Slot, TreeMatcher, Wrapper, extract_main_text, main_texts
 from tests.llm.corpus import prose
 from tests.support import in_order, rows_of
 
@@ -44,6 +45,39 @@ def test_tree_matching_pairs_the_most_nodes_that_keep_their_order():
     assert [TreeMatcher().score(root, page) for page in (first, parse("<p>y</p><ul><li>y</ul><h2>y</h2>"))] == [8, 4]
 
 
+@pytest.mark.parametrize("lengths", [(3, 5, 4), (40, 55, 47, 34, 8), (700, 900, 800)], ids=str)
+def test_a_constant_block_after_articles_of_unequal_length_is_template(lengths):
+    rng = random.Random(0)
+    articles = [[(f"part {length}.{n}", prose(rng, 20)) for n in range(length)] for length in lengths]
+    bodies = ["".join(f"<h2>{title}</h2><p>{text}</p>" for title, text in sections) for sections in articles]
+    pages = [f"<div class=c>{body}<div class=e>Pass it on</div></div>" for body in bodies]
+    assert main_texts(pages) == [" ".join(map(" ".join, sections)) for sections in articles]
+
+
+@pytest.mark.parametrize("held", [1, 500, 1 << 20])
+def test_wide_lists_are_matched_as_by_the_full_table_however_little_is_held(monkeypatch, held):
+    def full_table(slot, node):
+        if slot.kind != node.kind:
+            return 0
+        nodes = [next(run) for _, run in groupby(node.children, lambda child: child.shape)]
+        best = [[0] * (len(nodes) + 1) for _ in range(len(slot.children) + 1)]
+        for (i, inner), (j, child) in product(enumerate(slot.children), enumerate(nodes)):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + full_table(inner, child))
+        return 1 + best[-1][-1]
+
+    monkeypatch.setattr("balcao.llm.wrappers._HELD_CELLS", held)
+    monkeypatch.setattr("balcao.llm.wrappers._HELD_SCORES", held)
+    rng, wrapper = random.Random(0), Wrapper()
+    parts = ["<h2>x</h2>", "<p>x</p>", "<div>x</div>", "<div><p>x</p>x</div>", "<div><h2>x</h2><p>x</p></div>"]
+    *_, root = wrapper.learn(parse("".join(rng.choices(parts, k=100))))[0].slot.lineage()
+    for width in (120, 3, 90):
+        page, old = parse("".join(rng.choices(parts, k=width))), set(root.children)
+        best = full_table(root, page)
+        assert TreeMatcher().score(root, page) == best
+        merged = TreeMatcher().merge(root, page)
+        assert 1 + sum(full_table(slot, run[0]) for slot, run in merged if slot in old) == best
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
