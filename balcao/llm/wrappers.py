@@ -4,33 +4,47 @@ Pages of one host come from one template. Their trees are aligned by simple tree
 a wrapper, in which repeated siblings share a slot. Text that stays constant in its slot from page to page is template.
 Slots that vary are content, unless they are furniture that also varies: rotating adverts, menus and reader comments
 give themselves away by their markup, by being mostly links, or by lying outside the region with the prose.
+
+A large host is aligned in slices, whose wrappers are then aligned with each other. All counts are taken over the whole
+host, on the slots of that merged wrapper.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
-from operator import attrgetter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, count, groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from balcao.functions.expressions import named
+from balcao.llm.arrays import portions
 from balcao.llm.page_tree import PROSE, TEXT, Kind, Node, parse
-from balcao.llm.runtime import ship_library, side_table
+from balcao.llm.runtime import ship_library, side_table, stored
 from balcao.operators.joins import lookup
 
-# A host with more pages is split by hash into groups of about this many, and each group induces its own wrapper.
+# A host with more pages is split by hash into slices of about this many, which are aligned side by side.
 GROUP_PAGES = 64
 # Articles do quote each other, so a paragraph is template only if nearly all of at least this many pages have it.
 MIN_PAGES_FOR_PROSE = 5
+PROSE_SHARE = 0.9
+# A page is a copy if earlier pages had more than this share of its article or, where none is marked, of its text.
+COPIED_ARTICLE_SHARE = 0.5
+COPIED_PAGE_SHARE = 0.95
 # The share of the varying text that a slot must hold for everything outside it to count as furniture.
 MAIN_REGION_SHARE = 0.8
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_PAGE = ("site", "page")
 _MAX_GROUP_CHARACTERS = 1 << 24
+_BATCH_ROWS = 10_000
 # How many cells of a matching table, and how many subtree scores, are held at once. The others are computed again.
 _HELD_CELLS = 1 << 22
 _HELD_SCORES = 1 << 18
@@ -46,21 +60,26 @@ def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataF
     ship_library(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"))
     large = hosted.where("host != ''").groupBy("host").agg(*named(parts=f"ceil(count(*) / {group_pages})"))
+    keyed = hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    keyed = keyed.withColumn("site", F.expr("if(host != '', xxhash64(host), page)"))
     grouped = (
-        lookup(hosted, side_table(large.where("parts > 1"), "48 + octet_length(host)"), "host")
-        .withColumn("draw", F.xxhash64("page_id", "url", "html"))
-        .withColumn("group", F.expr("if(host != '', xxhash64(host, pmod(draw, parts)), draw)"))
-        .select("page_id", "url", "html", "group", "draw")
+        lookup(keyed, side_table(large.where("parts > 1"), "48 + octet_length(host)"), "host")
+        .selectExpr("site", "page", "html", "xxhash64(site, pmod(page, parts)) AS group")
         .repartition("group")
-        .sortWithinPartitions("group", "draw")
+        .sortWithinPartitions("group", "page")
     )
+    unwanted = side_table(_unwanted_blocks(*_host_slots(grouped, 2 * group_pages)), "64 + 4 * size(unwanted)")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _bounded_groups(batches, 2 * group_pages):
-            texts = main_texts(group["html"].fill_null("").to_pylist())
-            yield group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        for batch in batches:
+            for portion in portions(batch["html"], _MAX_GROUP_CHARACTERS):
+                rows = batch[portion]
+                texts = list(map(_text_without, rows["html"].fill_null("").to_pylist(), rows["unwanted"].to_pylist()))
+                yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    return grouped.mapInArrow(extract, f"{pages.select('page_id', 'url').schema.toDDL()}, text string")
+    # The pages are parsed a second time, which spares storing their text while the counts are taken.
+    judged = lookup(keyed, unwanted, _PAGE).select("page_id", "url", "html", "unwanted")
+    return judged.mapInArrow(extract, f"{pages.select('page_id', 'url').schema.toDDL()}, text string")
 
 
 def main_texts(pages: list[str]) -> list[str]:
@@ -105,7 +124,7 @@ class Wrapper:
         self._root = Slot(Kind("#page"), None)
         self._seen: set[str] = set()
 
-    def learn(self, page: Node) -> list[Block]:
+    def align(self, page: Node) -> list[Block]:
         """Align a page with the wrapper, add the slots that it lacks, and return the page's blocks."""
         blocks: list[Block] = []
         matcher = TreeMatcher()
@@ -121,8 +140,35 @@ class Wrapper:
                         descend(child_slot, child, marked)
 
         descend(self._root, page, 0)
+        return blocks
+
+    def outline(self) -> tuple[dict[Slot, int], str]:
+        """A number for each slot, level by level, and as JSON the parent and kind of each but the root."""
+        slots = [self._root]
+        for slot in slots:
+            slots += slot.children
+        numbers = {slot: number for number, slot in enumerate(slots)}
+        return numbers, json.dumps([(numbers[slot.parent], *slot.kind) for slot in slots[1:]])
+
+    def absorb(self, outline: str) -> list[Slot]:
+        """Align another wrapper's outline as if it were a page, and return the slot here for each of its numbers."""
+        nodes = [Node(self._root.kind)]
+        for parent, *kind in json.loads(outline):
+            nodes.append(Node(Kind(*kind)))
+            nodes[parent].children.append(nodes[-1])
+        for node in reversed(nodes):
+            for place, child in enumerate(node.children):
+                # Neighbouring slots stay apart even if they have the same structure.
+                child.shape = hash((child.kind, place % 2, *(inner.shape for inner in child.children)))
+        matcher, pairs = TreeMatcher(), [(self._root, nodes[0])]
+        for slot, node in pairs:
+            pairs += [(child_slot, child) for child_slot, (child,) in matcher.merge(slot, node)]
+        return [slot for slot, _ in pairs]
+
+    def learn(self, page: Node) -> list[Block]:
+        """Align a page and, unless it is a copy, count its blocks in their slots."""
+        blocks = self.align(page)
         if not self._is_copy(blocks):
-            self._seen.update(block.text for block in blocks)
             for slot in {block.slot for block in blocks}:
                 slot.pages += 1
             for slot, text, linked, _ in set(blocks):
@@ -130,12 +176,16 @@ class Wrapper:
                 slot.blocks += 1
                 slot.characters += len(text)
                 slot.linked += linked
+        self._seen.update(block.text for block in blocks)
         return blocks
 
     def contents(self, pages: list[list[Block]]) -> Iterator[list[Block]]:
         """Of the blocks of each learned page, those that are content."""
         varying = [[block for block in _most_marked(blocks) if not _is_template(block)] for blocks in pages]
-        region = self._main_region([block for blocks in varying for block in blocks if block.marked < 2])
+        in_slot: Counter[Slot] = Counter()
+        for block in (block for blocks in varying for block in blocks if block.marked < 2):
+            in_slot[block.slot] += len(block.text)
+        region = _main_region(self._root, in_slot)
         for blocks in varying:
             inside = [block for block in blocks if block.marked == 2 or region in block.slot.lineage()]
             yield inside or blocks
@@ -144,28 +194,8 @@ class Wrapper:
         """Whether most of a page's article was seen before or, where none is marked, nearly all of the page."""
         own = _most_marked(blocks)
         known = sum(len(block.text) for block in own if block.text in self._seen)
-        return known > (0.5 if own and own[0].marked == 2 else 0.95) * sum(len(block.text) for block in own)
-
-    def _main_region(self, blocks: list[Block]) -> Slot:
-        """The innermost container that holds most of the varying text and the headlines, and has no prose beside it."""
-        in_slot, characters, headlines = Counter(), Counter(), Counter()
-        for block in blocks:
-            in_slot[block.slot] += len(block.text)
-        for leaf, size in in_slot.items():
-            for slot in leaf.lineage():
-                characters[slot] += size
-                headlines[slot] += leaf.parent.kind.tag == "h1"
-        region = self._root
-        while blocks:
-            inner = max(region.children, key=characters.__getitem__)
-            holds_most = characters[inner] >= MAIN_REGION_SHARE * characters[self._root]
-            beside_prose = any(characters[slot] for slot in region.children if slot.kind.tag in PROSE | {TEXT.tag})
-            if beside_prose or not holds_most or headlines[inner] < headlines[region]:
-                break
-            region = inner
-        while region.parent and region.kind.tag not in ("div", "section", "main", "td"):
-            region = region.parent
-        return region if any(child.kind is not TEXT for child in region.children) else region.parent or region
+        share = COPIED_ARTICLE_SHARE if own and own[0].marked == 2 else COPIED_PAGE_SHARE
+        return known > share * sum(len(block.text) for block in own)
 
 
 class TreeMatcher:
@@ -302,17 +332,175 @@ def _is_furniture(node: Node, page: Node, marked: int) -> bool:
     return (kind.furniture or kind.header and not marked) and not frames_page
 
 
+def _main_region(root: Slot, in_slot: Mapping[Slot, int]) -> Slot:
+    """The innermost container that holds most of the varying text and the headlines, and has no prose beside it."""
+    characters, headlines = Counter(), Counter()
+    for leaf, size in in_slot.items():
+        for slot in leaf.lineage():
+            characters[slot] += size
+            headlines[slot] += leaf.parent.kind.tag == "h1"
+    region = root
+    while in_slot:
+        inner = max(region.children, key=characters.__getitem__)
+        holds_most = characters[inner] >= MAIN_REGION_SHARE * characters[root]
+        beside_prose = any(characters[slot] for slot in region.children if slot.kind.tag in PROSE | {TEXT.tag})
+        if beside_prose or not holds_most or headlines[inner] < headlines[region]:
+            break
+        region = inner
+    while region.parent and region.kind.tag not in ("div", "section", "main", "td"):
+        region = region.parent
+    return region if any(child.kind != TEXT for child in region.children) else region.parent or region
+
+
+def _is_plain_prose(slot: Slot) -> bool:
+    return slot.parent.kind.tag in PROSE and not slot.parent.kind.name
+
+
 def _is_template(block: Block) -> bool:
     slot = block.slot
     pages_with_it, tag = slot.texts[block.text], slot.parent.kind.tag
-    if tag in PROSE and not slot.parent.kind.name and (block.marked == 2 or slot.blocks > slot.pages):
-        constant = pages_with_it >= max(MIN_PAGES_FOR_PROSE, 0.9 * slot.pages)
+    if _is_plain_prose(slot) and (block.marked == 2 or slot.blocks > slot.pages):
+        constant = pages_with_it >= max(MIN_PAGES_FOR_PROSE, PROSE_SHARE * slot.pages)
     else:
         constant = pages_with_it >= 2 and 2 * pages_with_it > slot.pages
     lists_links = block.marked < 2 and tag != "h1" and 2 * slot.linked > slot.characters
     return constant or lists_links
 
 
+def _host_slots(grouped: DataFrame, max_pages: int) -> tuple[DataFrame, DataFrame]:
+    """Every page's blocks with their ``slot`` in the wrapper of the whole host, and the tree of those slots."""
+    sliced = _stored_rows(
+        grouped,
+        lambda batches: _sliced_blocks(_bounded_groups(batches, max_pages)),
+        "site bigint, layout bigint, outline string, page bigint, number int, text bigint, size int, linked int, "
+        "marked int, place int, prose boolean, headline boolean, new_text boolean, new_slot boolean",
+    )
+    outlines = sliced.where("outline IS NOT NULL").select("site", "layout", "outline").distinct()
+    slots = _stored_rows(
+        outlines.repartition("site").sortWithinPartitions("site", "layout"),
+        _merged_slots,
+        "site bigint, layout bigint, number int, slot int, parent int, tag string",
+    )
+    key = ("site", "layout", "number")
+    blocks = lookup(sliced.drop("outline"), slots.select(*key, "slot"), key).drop("layout", "number")
+    return stored(blocks), slots.select("site", "slot", "parent", "tag").distinct()
+
+
+def _unwanted_blocks(blocks: DataFrame, tree: DataFrame) -> DataFrame:
+    """The places of each page's blocks that are not content: ``Wrapper.contents`` on the counts of whole hosts."""
+    in_host, in_slot, slot = ("site", "text"), ("site", "slot", "text"), ("site", "slot")
+    shared = blocks.groupBy(*in_host).agg(*named(earliest="min(page)", latest="max(page)")).where("earliest < latest")
+    own = blocks.where("place IS NOT NULL")
+    share = f"if(max(marked) = 2, {COPIED_ARTICLE_SHARE}D, {COPIED_PAGE_SHARE}D)"
+    copied = named(copied=f"sum(if(earliest < page, size, 0)) > {share} * sum(size)")
+    copies = lookup(own, shared, in_host).groupBy(*_PAGE).agg(*copied).where("copied")
+
+    sums = named(pages="count_if(new_slot)", characters="sum(size)", in_links="sum(linked)")
+    originals = lookup(blocks.where("new_text"), copies, _PAGE, "left_anti")
+    texts = stored(originals.groupBy(*in_slot).agg(*named(holders="count(*)"), *sums))
+    slots = texts.groupBy(*slot).agg(
+        *named(pages="sum(pages)", repeats="sum(holders) > sum(pages)", links="2 * sum(in_links) > sum(characters)")
+    )
+    counted = lookup(lookup(own, texts.where("holders > 1").select(*in_slot, "holders"), in_slot), slots, slot)
+    constant = f"""if(prose AND (marked = 2 OR repeats),
+        holders >= greatest({MIN_PAGES_FOR_PROSE}, {PROSE_SHARE}D * pages), 2 * holders > pages)"""
+    template = f"coalesce({constant} OR marked < 2 AND NOT headline AND links, false) AS template"
+    judged = stored(counted.selectExpr(*_PAGE, "slot", "place", "size", "marked", template))
+
+    varying = judged.where("NOT template AND marked < 2").groupBy(*slot).agg(*named(size="sum(size)"))
+    sized = lookup(tree, varying, slot).repartition("site").sortWithinPartitions(*slot)
+    outside = _stored_rows(sized, _outside_slots, "site bigint, slot int, outside boolean")
+    places = named(
+        templates="collect_list(if(template, place, NULL))",
+        outsiders="collect_list(if(NOT template AND outside, place, NULL))",
+        has_inside="bool_or(NOT template AND outside IS NULL)",
+    )
+    return (
+        lookup(judged, outside, slot)
+        .groupBy(*_PAGE)
+        .agg(*places)
+        .selectExpr(*_PAGE, "if(has_inside, concat(templates, outsiders), templates) AS unwanted")
+        .where("size(unwanted) > 0")
+    )
+
+
+def _sliced_blocks(slices: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A row per block, with its slot's number in the wrapper of its slice. A slice's first row has the outline.
+
+    Only the most marked blocks of a page can be content, so only they have a place. Repeated rows count once.
+    """
+    last = None
+    for rows in slices:
+        wrapper, aligned = Wrapper(), {}
+        for site, page, html in zip(*(rows[name].to_pylist() for name in (*_PAGE, "html"))):
+            if (site, page) != last:
+                aligned[site, page] = wrapper.align(parse(html or ""))
+            last = site, page
+        numbers, outline = wrapper.outline()
+        layout = _digest(outline)
+        for (site, page), blocks in aligned.items():
+            mark, places = max((block.marked for block in blocks), default=0), count()
+            seen: set[Block | Slot] = set()
+            for block in blocks:
+                slot, text, linked, marked = block
+                place = next(places) if marked == mark else None
+                measures = numbers[slot], _digest(text), len(text), linked, int(marked), place
+                flags = _is_plain_prose(slot), slot.parent.kind.tag == "h1", block not in seen, slot not in seen
+                yield site, layout, outline, page, *measures, *flags
+                seen.update((block, slot))
+                outline = None
+
+
+def _merged_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each slot of each outline, its slot in the host's wrapper. Parents have lower numbers than their children."""
+    for site, rows in _per_site(batches):
+        wrapper, slots = Wrapper(), {}
+        for row in rows:
+            for number, slot in enumerate(wrapper.absorb(row["outline"])):
+                slots.setdefault(slot, len(slots))
+                yield site, row["layout"], number, slots[slot], slots.get(slot.parent), slot.kind.tag
+
+
+def _outside_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The slots with varying text that lie outside their host's main region."""
+    for site, rows in _per_site(batches):
+        slots, in_slot = {}, {}
+        for row in rows:
+            slot = slots[row["slot"]] = Slot(Kind(row["tag"]), slots.get(row["parent"]))
+            if slot.parent:
+                slot.parent.children.append(slot)
+            if row["size"]:
+                in_slot[slot] = row["size"]
+        region = _main_region(slots[0], in_slot)
+        for number, slot in slots.items():
+            if slot in in_slot and region not in slot.lineage():
+                yield site, number, True
+
+
+def _text_without(html: str, unwanted: list[int] | None) -> str:
+    blocks, places = _most_marked(Wrapper().align(parse(html))), set(unwanted or ())
+    return " ".join(block.text for place, block in enumerate(blocks) if place not in places)
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _per_site(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("site"))
+
+
+def _stored_rows(table: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], ddl: str) -> DataFrame:
+    """Store the ``rows`` that are made of each partition's batches."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows(batches), _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return stored(table.mapInArrow(convert, ddl))
+
+
 def _bounded_groups(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
     """The runs of equal ``group``, cut wherever repeated rows or huge pages would make one too large to hold."""
     held, current, characters = [], None, 0

@@ -115,3 +115,32 @@ def test_every_row_is_extracted_when_one_host_and_one_page_dominate(spark, execu
         found = rows_of(extract_main_text(pages.repartition(3), group_pages=25))
     assert found == in_order((page_id, url, text) for page_id, url, _, text in rows)
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def host_texts(spark, pages, group_pages):
+    rows = [(number, f"https://big.example/{number}", html) for number, html in enumerate(pages)]
+    found = extract_main_text(literal_rows(spark, rows, "page_id bigint, url string, html string"), group_pages)
+    return [text for _, text in sorted(found.select("page_id", "text").collect())]
+
+
+@pytest.mark.parametrize("group_pages", [1, 8, 1000])
+def test_the_constant_blocks_of_a_rare_layout_are_template_however_the_host_is_sliced(spark, group_pages):
+    pages, articles = map(list, zip(*map(unmarked_page, range(200))))
+    for number in range(0, 200, 50):
+        pages[number] = pages[number].replace("<div class=d>", "<div class=d><div>From our archive</div>")
+    assert host_texts(spark, pages, group_pages) == main_texts(pages) == articles
+
+
+def test_copies_and_chance_repeats_in_different_slices_are_not_template(spark, monkeypatch):
+    monkeypatch.setattr("balcao.llm.runtime.BROADCAST_BYTES", -1)
+    rng = random.Random(0)
+    parts = [(f"desk {number % 5}", prose(rng, 30)) for number in range(40)]
+    parts += [(f"reprint {number % 50}", parts[0][1]) for number in range(100)]
+    pages = [f"<article><div class=a>{desk}</div><div class=b>{story}</div></article>" for desk, story in parts]
+    assert host_texts(spark, pages, 4) == [" ".join(part) for part in parts]
+
+
+def test_the_main_part_of_sliced_pages_is_judged_without_what_is_around_it(spark):
+    pages, articles = zip(*map(unmarked_page, range(12)))
+    pages = [f"<p>aside {number}</p><main>{html}</main>" for number, html in enumerate(pages)]
+    assert host_texts(spark, pages, 3) == list(articles)
