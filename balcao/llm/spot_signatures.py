@@ -45,13 +45,15 @@ class SpotSignatures:
     """Chains of ``chain`` content words, each ``distance`` content words on from the last, after every anchor.
 
     Words are lower-cased and end at ASCII white space and punctuation. A chain is cut short by the end of the text.
-    In a text without any anchor every word serves as one, so that lists and other languages get a fingerprint too.
+    A word also serves as an anchor if there is none with a whole chain within ``reach`` words on either side. So lists
+    and other languages count in a fingerprint wherever they stand, while a short menu beside prose does not.
     """
 
     anchors: str = ANCHORS
     function_words: str = FUNCTION_WORDS
     distance: int = 1
     chain: int = 3
+    reach: int = 20
 
     def fingerprint(self, text: Column | str) -> Column:
         """The spot signatures of the whole ``text`` as a sorted array of hashes; each repeat has a hash of its own.
@@ -91,10 +93,12 @@ class SpotSignatures:
         sets = linking.distinct_sets(signed, "spots")
         spots = sets.selectExpr("node", "size", "explode(spots) AS spot")
         partition = f"floor(log({1.001 / threshold}, size))"
-        postings = (
-            lookup(spots, spots.groupBy("spot").agg(*named(holders="count(*)")), "spot")
-            .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders, spot) AS place")
-            .where(f"holders > 1 AND (size - place + 1) / size >= {threshold}D")
+        # A signature with one holder meets nothing and is rarer than all others, so it changes nobody's ``remaining``.
+        shared = stored(spots.groupBy("spot").agg(*named(holders="count(*)")).where("holders > 1"))
+        postings = stored(
+            lookup(spots, shared, "spot", "inner")
+            .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, spot DESC) AS remaining")
+            .where(f"remaining / size >= {threshold}D")
             .selectExpr(
                 "node", f"explode(array(xxhash64(spot, {partition}), xxhash64(spot, {partition} + 1))) AS bucket"
             )
@@ -113,9 +117,14 @@ class SpotSignatures:
         listed = pc.index_in(words, pa.array(np.concatenate([anchors, others]))).fill_null(-1).to_numpy()
         owner, is_content = owners_of(offsets), listed < 0
         is_anchor = ~is_content & (listed < len(anchors))
-        spots = np.flatnonzero(is_anchor | (np.bincount(owner[is_anchor], minlength=len(texts)) == 0)[owner])
-
         content, content_before = np.append(words[is_content], np.uint64(0)), offsets_of(is_content)
+
+        places, start, stop = np.arange(len(words)), offsets[owner], offsets[owner + 1]
+        has_chain = content_before[stop] - content_before[1:] >= self.distance * self.chain
+        chains_before = offsets_of(is_anchor & has_chain)
+        left, right = np.maximum(places - self.reach, start), np.minimum(places + self.reach + 1, stop)
+        spots = np.flatnonzero(is_anchor | (chains_before[left] == chains_before[right]))
+
         owner, signatures = owner[spots], words[spots]
         link, text_end = content_before[spots + 1] - 1, content_before[offsets[owner + 1]]
         for _ in range(self.chain):

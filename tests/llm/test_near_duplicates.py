@@ -27,16 +27,18 @@ def ngrams(text):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
 
 
-def spots(text, distance=1, chain=3):
+def spots(text, distance=1, chain=3, reach=20):
     words = re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII)
     anchors, skipped = set(ANCHORS.split()), set(f"{ANCHORS} {FUNCTION_WORDS}".split())
-    places = [place for place, word in enumerate(words) if word in anchors] or range(len(words))
+    chains = [
+        [word for word in words[place + 1 : place + 60] if word not in skipped][distance - 1 :: distance][:chain]
+        for place in range(len(words))
+    ]
+    whole = [word in anchors and len(links) == chain for word, links in zip(words, chains)]
     signatures = Counter(
-        (
-            words[place],
-            *[word for word in words[place + 1 : place + 60] if word not in skipped][distance - 1 :: distance][:chain],
-        )
-        for place in places
+        (word, *chains[place])
+        for place, word in enumerate(words)
+        if word in anchors or not any(whole[max(place - reach, 0) : place + reach + 1])
     )
     return {(signature, repeat) for signature, count in signatures.items() for repeat in range(count)}
 
@@ -96,6 +98,19 @@ def test_a_fingerprint_ignores_text_without_anchors_around_the_prose():
     assert bare.tolist() == framed.tolist()
 
 
+def test_one_line_with_an_anchor_is_not_the_whole_fingerprint_of_a_list():
+    # The licence line and the lists are made up.
+    line = "shared under the open badge licence"
+    first, second = ([f"{name}{number}" for number in range(300)] for name in ("bolt", "seed"))
+    lists = [[line, *first], [line, *second], [line, *first[:150], *second[:150]], first]
+    texts = [*map(" ".join, lists), "caged badge the", "faded cabbage the"]
+    own, other, half, bare, short, other_short = map(set, SpotSignatures().of(pa.array(texts)).per_text())
+    assert jaccard(own, other) < 0.01
+    assert 0.25 < jaccard(own, half) < 0.4
+    assert jaccard(own, bare) > 0.9
+    assert jaccard(short, other_short) < 0.5
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_fingerprint_classes_equal_brute_force(spark, executed_plans, rows, threshold):
     ids, texts = zip(*rows)
