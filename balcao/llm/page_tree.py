@@ -1,6 +1,7 @@
 """A forgiving reading of HTML as a tree of block elements, with runs of text as its leaves."""
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -22,8 +23,6 @@ FURNITURE_WORDS = frozenset(
     "comment comments reply replies cookie cookies consent gdpr notice alert dialog modal popup "
     "newsletter subscribe signup login".split()
 )
-# Elements nested deeper than this are read as part of their ancestor, as browsers do.
-MAX_DEPTH = 200
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
@@ -90,11 +89,15 @@ class _Open(NamedTuple):
     owns_block: bool
     muted: bool
     in_link: bool
+    embedded: bool
 
 
 class _Builder:
     def __init__(self) -> None:
-        self._stack = [_Open("#page", Node(Kind("#page")), True, False, False)]
+        self._stack = [_Open("#page", Node(Kind("#page")), True, False, False, False)]
+        # Where the open blocks and the open elements of each tag are in the stack, so that it is never searched.
+        self._block_depths = [0]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._linked = 0
 
@@ -108,8 +111,7 @@ class _Builder:
         if tag in ("html", "head", "body"):
             return
         kind = _kind(tag, attributes)
-        embedded = self._stack[-1].muted and any(outer.tag in UNSEEN for outer in self._stack)
-        inline = tag in INLINE or tag in UNSEEN or embedded
+        inline = tag in INLINE or tag in UNSEEN or self._stack[-1].embedded
         if tag in VOID or inline and attributes.endswith(("'/", '"/', " /")):
             self.text(" " if tag in ("br", "hr") else "")
             return
@@ -118,36 +120,36 @@ class _Builder:
         if tag == "a":
             self.end(tag)
         top = self._stack[-1]
-        if len(self._stack) >= MAX_DEPTH:
-            self.text("" if inline else " ")
-        elif inline:
+        self._depths[tag].append(len(self._stack))
+        if inline:
             muted = top.muted or kind.unseen or kind.furniture
-            self._stack.append(_Open(tag, top.block, False, muted, top.in_link or tag == "a" and "href" in attributes))
+            in_link = top.in_link or tag == "a" and "href" in attributes
+            self._stack.append(_Open(tag, top.block, False, muted, in_link, top.embedded or tag in UNSEEN))
         else:
             self._end_run()
-            self._stack.append(_Open(tag, Node(kind), True, top.muted or kind.unseen, top.in_link))
+            self._block_depths.append(len(self._stack))
+            self._stack.append(_Open(tag, Node(kind), True, top.muted or kind.unseen, top.in_link, False))
 
     def end(self, tag: str) -> None:
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag == tag:
-                self._close_from(depth)
-                return
-            if tag in INLINE and tag != "a" and self._stack[depth].owns_block:
-                return
-        self.text("" if tag in INLINE else " ")
+        if not (depths := self._depths.get(tag)):
+            self.text("" if tag in INLINE else " ")
+        elif tag not in INLINE or tag == "a" or depths[-1] > self._block_depths[-1]:
+            self._close_from(depths[-1])
 
     def finish(self) -> Node:
         self._close_from(1)
         self._end_run()
-        return _completed(self._stack[0].block)
+        return completed(self._stack[0].block)
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
             if self._stack[-1].owns_block:
                 self._end_run()
+                self._block_depths.pop()
             closed = self._stack.pop()
+            self._depths[closed.tag].pop()
             if closed.owns_block and closed.block.children:
-                self._stack[-1].block.children.append(_completed(closed.block))
+                self._stack[-1].block.children.append(completed(closed.block))
 
     def _end_run(self) -> None:
         if self._run:
@@ -156,7 +158,8 @@ class _Builder:
             self._run, self._linked = [], 0
 
 
-def _completed(node: Node) -> Node:
+def completed(node: Node) -> Node:
+    """``node`` with its size, headline mark and shape taken from its children, once it has them all."""
     shapes = []
     for child in node.children:
         node.size += child.size

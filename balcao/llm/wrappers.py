@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from balcao.functions.expressions import named
 from balcao.llm.arrays import portions
-from balcao.llm.page_tree import PROSE, TEXT, Kind, Node, parse
+from balcao.llm.page_tree import PROSE, TEXT, Kind, Node, completed, parse
 from balcao.llm.runtime import ship_library, side_table, stored
 from balcao.operators.joins import lookup
 
@@ -40,6 +40,8 @@ COPIED_ARTICLE_SHARE = 0.5
 COPIED_PAGE_SHARE = 0.95
 # The share of the varying text that a slot must hold for everything outside it to count as furniture.
 MAIN_REGION_SHARE = 0.8
+# Matching recurses, so blocks nested deeper than this are aligned as siblings. They keep their text and their marks.
+MAX_DEPTH = 200
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = ("site", "page")
@@ -129,17 +131,19 @@ class Wrapper:
         blocks: list[Block] = []
         matcher = TreeMatcher()
 
-        def descend(slot: Slot, node: Node, marked: int) -> None:
+        def descend(slot: Slot, node: Node, marked: int, depth: int) -> None:
             kind = node.kind
             if kind is TEXT:
                 blocks.append(Block(slot, node.text, node.linked, marked))
             elif not _is_furniture(node, page, marked):
                 marked = max(marked, 2 * kind.article, kind.main)
+                if depth == MAX_DEPTH:
+                    node = _flattened(node, page, marked)
                 for child_slot, children in matcher.merge(slot, node):
                     for child in children:
-                        descend(child_slot, child, marked)
+                        descend(child_slot, child, marked, depth + 1)
 
-        descend(self._root, page, 0)
+        descend(self._root, page, 0, 0)
         return blocks
 
     def outline(self) -> tuple[dict[Slot, int], str]:
@@ -332,6 +336,21 @@ def _is_furniture(node: Node, page: Node, marked: int) -> bool:
     return (kind.furniture or kind.header and not marked) and not frames_page
 
 
+def _flattened(node: Node, page: Node, marked: int) -> Node:
+    """``node`` with a child for each run of text outside furniture, marked as the elements around that text are."""
+    flat, pending = Node(node.kind), [(child, node.kind, marked) for child in reversed(node.children)]
+    while pending:
+        inner, around, mark = pending.pop()
+        if inner.kind is TEXT:
+            holder = Node(Kind(around.tag, around.name, article=mark == 2, main=mark == 1))
+            holder.children.append(inner)
+            flat.children.append(completed(holder))
+        elif not _is_furniture(inner, page, mark):
+            mark = max(mark, 2 * inner.kind.article, inner.kind.main)
+            pending += [(child, inner.kind, mark) for child in reversed(inner.children)]
+    return completed(flat)
+
+
 def _main_region(root: Slot, in_slot: Mapping[Slot, int]) -> Slot:
     """The innermost container that holds most of the varying text and the headlines, and has no prose beside it."""
     characters, headlines = Counter(), Counter()

@@ -105,6 +105,15 @@ def test_markup_is_read_forgivingly(html, text):
     assert main_texts([html, html]) == [text, text]
 
 
+@pytest.mark.parametrize("depth", [198, 199, 200, 5000])
+@pytest.mark.parametrize("opener", ["<div>", "<b>", "<section><font>"])
+def test_markup_counts_at_any_depth(opener, depth):
+    furnished = "<nav>n</nav><p>x<span hidden>h</span></p><div class=ad><p>ad</div><p>y</p><footer>f</footer>"
+    marked = "<header>h</header>beside<article><header><h1>T</h1></header><p>x<svg><g>s</g></svg></article>"
+    for html, text in [(furnished, "x y"), (marked, "T x")]:
+        assert main_texts([opener * depth + html] * 2) == [text] * 2
+
+
 def test_every_row_is_extracted_when_one_host_and_one_page_dominate(spark, executed_plans):
     rows = [(n, f"HTTP://user@big.example:80/{n}", *unmarked_page(n)) for n in range(200)]
     rows += [(n, f"https://small.example/{n}", *unmarked_page(n)) for n in range(200, 206)]
