@@ -2,11 +2,11 @@
 
 import pytest
 
-from balcao.incremental.differences import change_summary
+from balcao.incremental.differences import change_summary, changed_rows
 from balcao.operators import joins
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import columns
-from tests.support import mapping, rows_of, settings
+from tests.support import in_order, mapping, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
 PAIRS = TableSpec(
@@ -61,3 +61,12 @@ def test_gathered_lookups_shuffle_the_facts_once_and_divide_a_hot_key(spark, mon
         assert rows_shuffled_with(joined, "id") == 30_000
         tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
         assert max(mapping(tasks, "task", "count").values()) < 4000
+
+
+def test_only_updated_rows_are_shuffled_whole_for_the_change_log(changed_pairs):
+    changes = changed_rows(PAIRS, *changed_pairs)
+    assert rows_of(changes) == in_order(
+        [("p1", None, "updated", "brand,category"), (None, None, "deleted", None), ("new", None, "inserted", None)]
+    )
+    # The unchanged key (None, "p1") has the updated key's hash, so it is compared too.
+    assert rows_shuffled_with(changes, "before") == 2
