@@ -1,10 +1,15 @@
 """Large tables cross the network seldom and narrow, and give the same results as small ones."""
 
+from decimal import Decimal
+
 import pytest
 
 from balcao.incremental.differences import change_summary, changed_rows
+from balcao.incremental.restatement import restate
 from balcao.operators import joins
+from balcao.policy import Policy
 from balcao.storage.spec import TableSpec
+from balcao.tables import specs
 from balcao.tables.glossary import columns
 from tests.support import in_order, mapping, rows_of, settings
 
@@ -70,3 +75,26 @@ def test_only_updated_rows_are_shuffled_whole_for_the_change_log(changed_pairs):
     )
     # The unchanged key (None, "p1") has the updated key's hash, so it is compared too.
     assert rows_shuffled_with(changes, "before") == 2
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """By table, the rows of its latest write as they went to the files."""
+    latest, lay_out = {}, TableSpec.lay_out
+
+    def recorded(spec, *arguments):
+        latest[spec] = lay_out(spec, *arguments)
+        return latest[spec]
+
+    monkeypatch.setattr(TableSpec, "lay_out", recorded)
+    return latest
+
+
+def assert_sales_travel_once_and_narrow(detail):
+    [carried] = [carried for carried, _ in shuffles(detail) if "sale_id" in carried]
+    assert not carried & {"product_name", "customer_name", "weekday", "revenue"}
+
+
+def test_a_restatement_does_not_shuffle_the_wide_detail(published_copy, written):
+    restate(published_copy, Policy(vip_from=Decimal(50000)))
+    assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
