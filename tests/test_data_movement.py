@@ -7,11 +7,13 @@ import pytest
 from balcao.incremental.differences import change_summary, changed_rows
 from balcao.incremental.restatement import restate
 from balcao.operators import joins
+from balcao.plans.refresh import Refresh, Status
 from balcao.policy import Policy
+from balcao.sources.exports import RAW_SALES
 from balcao.storage.spec import TableSpec
 from balcao.tables import specs
 from balcao.tables.glossary import columns
-from tests.support import in_order, mapping, rows_of, settings
+from tests.support import in_order, mapping, rows_of, sale, settings, write_exports
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
 PAIRS = TableSpec(
@@ -98,3 +100,15 @@ def assert_sales_travel_once_and_narrow(detail):
 def test_a_restatement_does_not_shuffle_the_wide_detail(published_copy, written):
     restate(published_copy, Policy(vip_from=Decimal(50000)))
     assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+
+
+def test_a_blocked_table_costs_no_scratch_copy_of_its_export(spark, namespace, tmp_path, monkeypatch):
+    sales = [sale(f"s{number}", quantity=number) for number in range(300)]
+    folder = write_exports(tmp_path / "exports", raw_sales=[*sales, sale("s5", quantity=-1)])
+    unused = [str(tmp_path / "scratch" / str(number)) for number in range(9)]
+    monkeypatch.setattr("balcao.storage.scratch.scratch_folder", lambda _spark: unused.pop())
+    with settings(spark, NO_BROADCAST):
+        outcome = Refresh(namespace, folder, strict=True).run([specs.SILVER_SALES])[specs.SILVER_SALES]
+    assert (outcome.status, outcome.violating_rows) == (Status.FAILED, 2)
+    copied = spark.read.schema(RAW_SALES.schema).parquet(str(tmp_path / "scratch" / "*" / "rows"))
+    assert rows_of(copied, "sale_id", "quantity") == [("s5", -1)]
