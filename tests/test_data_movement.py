@@ -9,6 +9,7 @@ from balcao.incremental.restatement import restate
 from balcao.operators import joins
 from balcao.plans.refresh import Refresh, Status
 from balcao.policy import Policy
+from balcao.quality.checks import check_report
 from balcao.sources.exports import RAW_SALES
 from balcao.storage.spec import TableSpec
 from balcao.tables import specs
@@ -112,3 +113,14 @@ def test_a_blocked_table_costs_no_scratch_copy_of_its_export(spark, namespace, t
     assert (outcome.status, outcome.violating_rows) == (Status.FAILED, 2)
     copied = spark.read.schema(RAW_SALES.schema).parquet(str(tmp_path / "scratch" / "*" / "rows"))
     assert rows_of(copied, "sale_id", "quantity") == [("s5", -1)]
+
+
+def test_the_key_checks_shuffle_only_the_ids_that_may_repeat(spark, published_copy):
+    sales = published_copy.read(specs.SILVER_SALES)
+    first = sales.orderBy("sale_id").limit(1)
+    published_copy.store(specs.SILVER_SALES, sales.union(first).union(first))
+    with settings(spark, NO_BROADCAST):
+        report = check_report(published_copy)
+        problems = mapping(report, "check_id", "problem_count")
+        assert [problems[check] for check in ("1d", "G9", "G10")] == [1, 2, 0]
+        assert rows_shuffled_with(report, "sale_id") <= 3
