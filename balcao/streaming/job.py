@@ -2,7 +2,8 @@
 
 These jobs must honour a record however late it comes, so they set no watermark. Spark's state store keeps the count or
 the winning record of each key, and hands on the keys that a batch touched. Those are written into the partitions that
-they belong in; doing so twice changes nothing.
+they belong in; doing so twice changes nothing. The sales of a full export are too many for the state store, so what a
+job must remember of those is kept in a table.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +17,7 @@ from balcao.operators.joins import narrowed_to, salted_lookup
 from balcao.plans.views import ExportViews
 from balcao.sources.exports import Source
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import checkpointed, measured
 from balcao.storage.spec import TableSpec
 
 # The order in which feed records arrived.
@@ -93,6 +94,14 @@ class StreamJob(ABC):
 
         return state.writeStream.outputMode("update").foreachBatch(run_batch)
 
+    def on_batch(self, records: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+        """Call ``store`` with each batch of a stream without state, as a scratch table in the job's own session."""
+
+        def run_batch(batch: DataFrame, _batch_id: int) -> None:
+            store(measured(literal_rows(self.namespace.spark, [], batch.schema).union(batch)))
+
+        return records.writeStream.foreachBatch(run_batch)
+
     def _appending(self, spec: TableSpec, records: DataFrame) -> DataStreamWriter:
         def run_batch(rows: DataFrame, _batch_id: int) -> None:
             self.namespace.table(spec).rewrite(rows.select(*ARRIVAL_ORDER), rows)

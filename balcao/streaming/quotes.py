@@ -5,15 +5,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.analytics.competitors import QUOTE_MOMENT
 from balcao.functions import labels, money
+from balcao.functions.calendar import dates
 from balcao.functions.expressions import named, with_columns
-from balcao.operators.dedupe import keep_first
-from balcao.operators.joins import with_keys_in
+from balcao.operators.dedupe import displacing_rows, keep_first, repeats_in
+from balcao.operators.joins import KeyFilter, with_keys_in, without_keys_in
 from balcao.operators.ordered import totals_before
 from balcao.plans.marts import version_seen, versions_of
 from balcao.sources.exports import RAW_QUOTES, RAW_SALES
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import checkpointed, measured
 from balcao.storage.spec import TableSpec, by_hash, by_month
-from balcao.streaming.job import CatalogJob, former_places
+from balcao.streaming.job import CatalogJob
 from balcao.tables import gold, silver
 from balcao.tables.glossary import AMOUNT, COUNT, GLOSSARY, TIME, columns
 
@@ -44,8 +45,8 @@ PRICE_POSITION = TableSpec(
 )
 STANDING_SALES = TableSpec(
     "live_standing_sales",
-    "The sales whose smallest copy so far is valid.",
-    columns("sale_id", "sold_at", "sale_date", "product_id", "quantity", "revenue"),
+    "The smallest copy so far of each sale. An invalid one stands too, without a date, so that no other counts.",
+    columns(*RAW_SALES.schema.names, "sale_date", unit_price=GLOSSARY["raw_price"]),
     key=RAW_SALES.key,
     partition_by="sale_date",
 )
@@ -95,43 +96,56 @@ class PricePosition(CatalogJob):
 class FlashQuoteSales(CatalogJob):
     """Matches flash prices with our sales around them, whichever stream runs ahead.
 
-    A batch redoes its own flash quotes, and the stored ones within a day of a sale that it adds, moves or voids.
+    A batch redoes its own flash quotes, and the stored ones on or next to a day whose sales it changes.
     """
 
     name = "flash_quote_sales"
     sources = (RAW_QUOTES, RAW_SALES)
 
     def writer(self, quotes: DataFrame, sales: DataFrame) -> DataStreamWriter:
-        """One state serves both streams: the lowest flash price per moment, and the smallest copy per sale."""
+        """The tables are the only state: the lowest flash price per moment, and the smallest copy per sale."""
         valid = silver.QUOTES.fail_rules.passing(silver.clean_quotes(silver.timed_quotes(quotes)))
         is_flash = labels.is_low_quote("competitor_price", "current_price", self.loaded.policy)
         flashes = self.with_catalog(valid.dropna(subset=list(QUOTE_MOMENT)), "collected_at").where(is_flash)
-        copy = ", ".join(f"{name} IS NULL, {name}" for name in RAW_SALES.schema.names if name != "sale_id")
-        moments = flashes.selectExpr(*QUOTE_MOMENT, "struct(competitor_price, current_price AS our_price) AS quote")
-        copies = sales.where("sale_id IS NOT NULL").selectExpr("sale_id", f"struct({copy}) AS sale")
-        both = moments.unionByName(copies, allowMissingColumns=True)
-        smallest = named(quote="min(quote)", sale="min(sale)", dates="collect_set(date(sale.sold_at))")
-        return self.on_update(both.groupBy("sale_id", *QUOTE_MOMENT).agg(*smallest), self._store)
-
-    def _store(self, touched: DataFrame) -> None:
+        moments = flashes.withColumnRenamed("current_price", "our_price").select(*_FLASH_QUOTE)
+        both = moments.unionByName(sales.where("sale_id IS NOT NULL"), allowMissingColumns=True)
+        return self.on_batch(both, self._store)
+
+    def _store(self, batch: DataFrame) -> None:
         standing, matches = self.namespace.table(STANDING_SALES), self.namespace.table(FLASH_MATCHES)
-        copies = touched.where("sale IS NOT NULL").select("sale_id", "sale.*", "dates")
-        standing.rewrite(former_places(copies, "sale_date"), silver.usable_sales(copies))
+        self._keep_smallest(batch.where("sale_id IS NOT NULL").select(*RAW_SALES.schema.names))
 
         seen = version_seen(self.namespace, FLASH_MATCHES, STANDING_SALES)
-        disturbed = _days_around(standing.changes_since(seen, *STANDING_SALES.columns), "sold_at")
+        changed = dates(self.namespace.spark, standing.rewritten_since(seen))
+        disturbed = changed.selectExpr(_each_day_around("sale_date"))
         stored = matches.state(matches.partitions_of(disturbed.selectExpr("sale_date AS collected_at")))
-        reopened = with_keys_in(with_columns(stored, sale_date="date(collected_at)"), disturbed, _PRODUCT_DAY)
-        flashes = touched.where("quote IS NOT NULL").select(*QUOTE_MOMENT, "quote.*")
+        reopened = with_keys_in(with_columns(stored, sale_date="date(collected_at)"), disturbed, ["sale_date"])
+        flashes = batch.where("sale_id IS NULL").select(*_FLASH_QUOTE)
         due = checkpointed(
-            keep_first(flashes.union(reopened.select(*_FLASH_QUOTE)), QUOTE_MOMENT, ["competitor_price"])
+            keep_first(flashes.union(reopened.select(*_FLASH_QUOTE)), QUOTE_MOMENT, ["competitor_price", "our_price"])
         )
-        around = _days_around(due, "collected_at")
-        nearby = with_keys_in(standing.state(standing.partitions_of(around)), around, _PRODUCT_DAY)
+        around = checkpointed(due.selectExpr("product_id", _each_day_around("collected_at")).distinct())
+        nearby = silver.usable_sales(with_keys_in(standing.state(standing.partitions_of(around)), around, _PRODUCT_DAY))
         matches.rewrite(
             due.select(*QUOTE_MOMENT), sales_around(due, nearby), versions_of(self.namespace, STANDING_SALES)
         )
 
+    def _keep_smallest(self, copies: DataFrame) -> None:
+        """Store the copies that are the smallest of their sale. Only sales that come more than once are compared."""
+        standing, key = self.namespace.table(STANDING_SALES), RAW_SALES.key
+        if_valid = f"if({silver.SALES.fail_rules.all_met}, date(sold_at), NULL)"
+        dated = with_columns(silver.clean_sales(copies), sale_date=if_valid, unit_price="raw_price")
+        known, _ = KeyFilter.of(copies, key).split(standing.state(), key)
+        repeats = repeats_in(copies.select(*key).union(known.select(*key)), key)
+        contested, alone = repeats.split(dated.select(*STANDING_SALES.columns), key)
+        holders, _ = repeats.split(known, key)
+        winners = measured(displacing_rows(holders, contested, key, silver.smallest_first(RAW_SALES)))
+
+        entering = alone.unionByName(winners.drop("previous"))
+        leaving = winners.where("previous IS NOT NULL").select("previous.*")
+        days = standing.partitions_of(entering.unionByName(leaving))
+        standing.replace_partitions(days, without_keys_in(standing.state(days), leaving, key).unionByName(entering))
+
     def result(self) -> DataFrame:
         return self.namespace.table(FLASH_MATCHES).state()
 
@@ -159,6 +173,5 @@ def sales_around(quotes: DataFrame, sales: DataFrame) -> DataFrame:
     return probed.groupBy(*quotes.columns).agg(*spans)
 
 
-def _days_around(rows: DataFrame, moment: str) -> DataFrame:
-    days = f"array(date({moment}) - 1, date({moment}), date({moment}) + 1)"
-    return checkpointed(rows.selectExpr("product_id", f"explode({days}) AS sale_date").distinct())
+def _each_day_around(moment: str) -> str:
+    return f"explode(array(date({moment}) - 1, date({moment}), date({moment}) + 1)) AS sale_date"

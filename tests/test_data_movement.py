@@ -1,5 +1,6 @@
 """Large tables cross the network seldom and narrow, and give the same results as small ones."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -8,13 +9,16 @@ from balcao.incremental.differences import change_summary, changed_rows
 from balcao.incremental.restatement import restate
 from balcao.operators import joins
 from balcao.plans.refresh import Refresh, Status
+from balcao.plans.views import open_tables
 from balcao.policy import Policy
 from balcao.quality.checks import check_report
-from balcao.sources.exports import RAW_SALES
+from balcao.sources.exports import RAW_QUOTES, RAW_SALES
 from balcao.storage.spec import TableSpec
+from balcao.streaming import quotes
 from balcao.tables import specs
 from balcao.tables.glossary import columns
-from tests.support import in_order, mapping, rows_of, sale, settings, write_exports
+from tests.support import in_order, mapping, product, quote, rows_of, sale, settings, write_exports
+from tests.test_streaming import land
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
 PAIRS = TableSpec(
@@ -124,3 +128,20 @@ def test_the_key_checks_shuffle_only_the_ids_that_may_repeat(spark, published_co
         problems = mapping(report, "check_id", "problem_count")
         assert [problems[check] for check in ("1d", "G9", "G10")] == [1, 2, 0]
         assert rows_shuffled_with(report, "sale_id") <= 3
+
+
+def keys_in_state_after_a_run(job, landing):
+    running = job.start(str(landing))
+    running.wait()
+    return sum(state.numRowsTotal for query in running.queries for state in query.lastProgress.stateOperators)
+
+
+def test_flash_matches_follow_the_smallest_copy_without_state_per_sale(spark, namespace, tmp_path):
+    loaded = open_tables(spark, write_exports(tmp_path / "exports", raw_products=[product("p1")]))
+    job, noon = quotes.FlashQuoteSales(namespace, loaded), datetime(2025, 12, 1, 12)
+    land(tmp_path, RAW_QUOTES, [quote("p1", "a", 10.0)])
+    # A smaller invalid copy voids a sale, and keeps out a larger valid one that comes later.
+    for quantities, units in [({"s1": 5, "s2": 20, "s3": 0}, 25), ({"s1": 3, "s2": -1, "s3": 7, "s4": 100}, 103)]:
+        land(tmp_path, RAW_SALES, [sale(key, sold_at=noon, quantity=value) for key, value in quantities.items()])
+        assert keys_in_state_after_a_run(job, tmp_path) == 0
+        assert rows_of(job.result(), "units_after") == [(units,)]
