@@ -17,7 +17,7 @@ from balcao.storage.spec import TableSpec
 from balcao.streaming import quotes
 from balcao.tables import specs
 from balcao.tables.glossary import columns
-from tests.support import in_order, mapping, product, quote, rows_of, sale, settings, write_exports
+from tests.support import customer, in_order, mapping, product, quote, rows_of, sale, settings, write_exports
 from tests.test_streaming import land
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
@@ -145,3 +145,16 @@ def test_flash_matches_follow_the_smallest_copy_without_state_per_sale(spark, na
         land(tmp_path, RAW_SALES, [sale(key, sold_at=noon, quantity=value) for key, value in quantities.items()])
         assert keys_in_state_after_a_run(job, tmp_path) == 0
         assert rows_of(job.result(), "units_after") == [(units,)]
+
+
+@pytest.fixture
+def one_sale(tmp_path):
+    return write_exports(
+        tmp_path / "exports", raw_sales=[sale("s1")], raw_products=[product("p1")], raw_customers=[customer("c1")]
+    )
+
+
+def test_a_resumed_refresh_does_not_shuffle_the_wide_detail(namespace, one_sale, written):
+    Refresh(namespace, one_sale).run([specs.GOLD_CUSTOMER_SEGMENTS])
+    Refresh(namespace, one_sale, resume=True).run([specs.GOLD_SALES_DETAIL])
+    assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
