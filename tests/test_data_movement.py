@@ -17,7 +17,18 @@ from balcao.storage.spec import TableSpec
 from balcao.streaming import quotes
 from balcao.tables import specs
 from balcao.tables.glossary import columns
-from tests.support import customer, in_order, mapping, product, quote, rows_of, sale, settings, write_exports
+from tests.support import (
+    assert_tables_match_sql,
+    customer,
+    in_order,
+    mapping,
+    product,
+    quote,
+    rows_of,
+    sale,
+    settings,
+    write_exports,
+)
 from tests.test_streaming import land
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1}
@@ -158,3 +169,11 @@ def test_a_resumed_refresh_does_not_shuffle_the_wide_detail(namespace, one_sale,
     Refresh(namespace, one_sale).run([specs.GOLD_CUSTOMER_SEGMENTS])
     Refresh(namespace, one_sale, resume=True).run([specs.GOLD_SALES_DETAIL])
     assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+
+
+def test_a_refresh_gives_the_same_tables_when_nothing_is_small_enough_to_broadcast(spark, namespace, awkward, written):
+    with settings(spark, NO_BROADCAST):
+        Refresh(namespace, awkward).run()
+        assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+        assert rows_shuffled_with(written[specs.SILVER_SALES], "weekday") == 0
+    assert_tables_match_sql(namespace, awkward)
