@@ -12,6 +12,7 @@ from balcao.plans.refresh import Refresh, Status
 from balcao.plans.views import open_tables
 from balcao.policy import Policy
 from balcao.quality.checks import check_report
+from balcao.reports.queries import question_benchmark
 from balcao.sources.exports import RAW_QUOTES, RAW_SALES
 from balcao.storage.spec import TableSpec
 from balcao.streaming import quotes
@@ -177,3 +178,8 @@ def test_a_refresh_gives_the_same_tables_when_nothing_is_small_enough_to_broadca
         assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
         assert rows_shuffled_with(written[specs.SILVER_SALES], "weekday") == 0
     assert_tables_match_sql(namespace, awkward)
+
+
+def test_the_marts_behind_the_questions_are_built_without_shuffling_the_wide_detail(spark, one_sale, written):
+    question_benchmark(spark, one_sale)
+    assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
