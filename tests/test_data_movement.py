@@ -8,6 +8,7 @@ import pytest
 from balcao.incremental.differences import change_summary, changed_rows
 from balcao.incremental.restatement import restate
 from balcao.operators import joins
+from balcao.plans import queries
 from balcao.plans.refresh import Refresh, Status
 from balcao.plans.views import open_tables
 from balcao.policy import Policy
@@ -183,3 +184,8 @@ def test_a_refresh_gives_the_same_tables_when_nothing_is_small_enough_to_broadca
 def test_the_marts_behind_the_questions_are_built_without_shuffling_the_wide_detail(spark, one_sale, written):
     question_benchmark(spark, one_sale)
     assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+
+
+def test_the_gathered_detail_keeps_its_column_comments(spark, one_sale, written):
+    assert set(rows_of(queries.gold_column_catalog(spark, one_sale), "documented")) == {(True,)}
+    assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
