@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.functions import labels, money
 from balcao.functions.expressions import named, quoted, with_columns
-from balcao.operators.joins import salted_lookup
+from balcao.operators.joins import KeyFilter, lookup, salted_lookup
 from balcao.operators.ordered import over_order, running_total
 from balcao.plans.marts import version_seen, versions_of
 from balcao.plans.views import ExportViews
@@ -61,7 +61,7 @@ class VipPromotions(StreamJob):
 
     A promotion is written once. Only a file that overtakes earlier ones can make the job correct it. The totals start
     from the last full load before the job's first run, as it was loaded, so merging feeds never affects them. That
-    load's sale ids enter the state once, ahead of any record, and no batch has to search for them.
+    load's sale ids stay in a table, so the state grows with the feed alone.
     """
 
     name = "vip_promotions"
@@ -78,17 +78,19 @@ class VipPromotions(StreamJob):
             )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        table = self.namespace.table(LOADED_SALES)
-        [folder] = table.require_version().partitions.values()
-        loaded = records.sparkSession.readStream.schema(LOADED_SALES.schema).parquet(f"{table.location}/{folder}")
         fed = with_columns(silver.usable_sales(records), received_date="date(received_at)").select(*NEW_SALES.columns)
-        both = fed.unionByName(loaded, allowMissingColumns=True)
-        firsts = winner_per_sale(both, "min", ARRIVAL_ORDER, "received_date")
-        return self.on_update(firsts.where("record_id IS NOT NULL"), self._store)
+        return self.on_update(winner_per_sale(fed, "min", ARRIVAL_ORDER, "received_date"), self._store)
 
-    def _store(self, firsts: DataFrame) -> None:
+    def _not_loaded(self, records: DataFrame) -> DataFrame:
+        """The records of sales that the last full load lacks. Its ids are scanned, and only likely matches shuffled."""
+        key = LOADED_SALES.key
+        likely, _ = KeyFilter.of(records, key).split(self.namespace.read(LOADED_SALES), key)
+        return checkpointed(lookup(records, likely, key, "left_anti"))
+
+    def _store(self, touched: DataFrame) -> None:
         """The totals are written last and note the sales they include, so a batch that stops is never half counted."""
         sales, totals, promotions = map(self.namespace.table, (NEW_SALES, RUNNING_REVENUE, PROMOTIONS))
+        firsts = self._not_loaded(touched)
         sales.rewrite(former_places(firsts, "received_date"), firsts)
         seen = version_seen(self.namespace, RUNNING_REVENUE, NEW_SALES)
         if not (days := sales.rewritten_since(seen)):

@@ -14,14 +14,15 @@ from balcao.plans.views import open_tables
 from balcao.policy import Policy
 from balcao.quality.checks import check_report
 from balcao.reports.queries import question_benchmark
-from balcao.sources.exports import RAW_QUOTES, RAW_SALES
+from balcao.sources.exports import RAW_QUOTES, RAW_SALES, SALES_FEED
 from balcao.storage.spec import TableSpec
-from balcao.streaming import quotes
+from balcao.streaming import promotions, quotes
 from balcao.tables import specs
 from balcao.tables.glossary import columns
 from tests.support import (
     assert_tables_match_sql,
     customer,
+    fed,
     in_order,
     mapping,
     product,
@@ -189,3 +190,12 @@ def test_the_marts_behind_the_questions_are_built_without_shuffling_the_wide_det
 def test_the_gathered_detail_keeps_its_column_comments(spark, one_sale, written):
     assert set(rows_of(queries.gold_column_catalog(spark, one_sale), "documented")) == {(True,)}
     assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+
+
+def test_the_state_of_the_promotions_holds_only_fed_sales(spark, namespace, tmp_path):
+    sales = [sale(f"s{number}") for number in range(100)]
+    loaded = open_tables(spark, write_exports(tmp_path / "exports", raw_sales=sales, raw_customers=[customer("c1")]))
+    job, today = promotions.VipPromotions(namespace, loaded), datetime(2026, 1, 12)
+    land(tmp_path, SALES_FEED, [fed(1, today, sale("s1", quantity=9000)), fed(2, today, sale("new", quantity=2100))])
+    assert keys_in_state_after_a_run(job, tmp_path) == 2
+    assert rows_of(job.result(), "sale_id", "revenue_at_promotion") == [("new", 22000)]
