@@ -54,7 +54,9 @@ def gold_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_sales_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Sales joined to product and customer once, so that dashboards can filter on anything without joins."""
-    return _gold(spark, folder, specs.GOLD_SALES_DETAIL)
+    table = Namespace.scratch(spark).table(specs.GOLD_SALES_DETAIL)
+    table.replace(ExportViews(spark, folder).detail_by_day, gathered=True)
+    return table.read()
 
 
 def gold_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

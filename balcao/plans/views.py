@@ -68,12 +68,13 @@ class ExportViews:
         return getattr(self, _VIEW_OF[spec])
 
     def for_many_passes(self) -> ExportViews:
-        """The same views with the sales cleaned once, now, instead of once for each reader."""
+        """The same views with the repeated sales settled once, now, instead of once for each reader."""
         if self._sales_are_stored:
             return self
         views = ExportViews(self.spark, self.folder, self.policy, self.prefix)
         views._raw = self._raw
-        views._accepted_sales = measured(self._accepted_sales)
+        candidates = silver.SALES.stored_candidates(self.raw(RAW_SALES), self.policy)
+        views._accepted_sales = silver.SALES.fail_rules.passing(candidates).drop("raw_price")
         views._sales_are_stored = True
         return views
 
@@ -145,8 +146,17 @@ class ExportViews:
     def sales_detail(self) -> DataFrame:
         """``product_sales`` with the buyer's attributes. The segments need all sales first, so this view runs jobs."""
         views = self.for_many_passes()
-        buyers = measured(views.segments.selectExpr(*gold.BUYER_COLUMNS))
-        return gold.with_customer(views.product_sales, buyers, like=self.sale_keys)
+        return gold.with_customer(views.product_sales, views._buyers, like=self.sale_keys)
+
+    @cached_property
+    def detail_by_day(self) -> DataFrame:
+        """The rows of ``sales_detail``, gathered by day to be stored."""
+        views = self.for_many_passes()
+        return gold.detail_by_day(views.sales, views.products, views._buyers)
+
+    @cached_property
+    def _buyers(self) -> DataFrame:
+        return measured(self.segments.selectExpr(*gold.BUYER_COLUMNS))
 
     @cached_property
     def sales_by_customer(self) -> DataFrame:

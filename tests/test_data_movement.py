@@ -20,6 +20,7 @@ from balcao.streaming import promotions, quotes
 from balcao.tables import specs
 from balcao.tables.glossary import columns
 from tests.support import (
+    assert_matches_sql,
     assert_tables_match_sql,
     customer,
     fed,
@@ -199,3 +200,9 @@ def test_the_state_of_the_promotions_holds_only_fed_sales(spark, namespace, tmp_
     land(tmp_path, SALES_FEED, [fed(1, today, sale("s1", quantity=9000)), fed(2, today, sale("new", quantity=2100))])
     assert keys_in_state_after_a_run(job, tmp_path) == 2
     assert rows_of(job.result(), "sale_id", "revenue_at_promotion") == [("new", 22000)]
+
+
+def test_the_detail_is_stored_from_the_exports_with_one_narrow_shuffle_of_the_sales(spark, awkward, written):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(queries.gold_sales_detail(spark, awkward), "gold_sales_detail", awkward)
+        assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
