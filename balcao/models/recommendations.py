@@ -6,10 +6,12 @@ can win, so the exact best products are found without scoring a customer against
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.expressions import named, quoted
 from balcao.operators.joins import salted_lookup
 from balcao.operators.ordered import group_total, over_order, position
+from balcao.storage.scratch import measured
 from balcao.storage.spec import TableSpec
 from balcao.tables.glossary import COUNT, INT, REAL, TEXT, columns
 
@@ -19,6 +21,8 @@ SHOP_PULL = 2
 SHOP_SHARE = 0.1
 # A heavy buyer's long walk down a shelf is spread over tasks in steps of this many places.
 _PLACES_PER_STEP = 4096
+# Most walks end near the front of a shelf. This many places of all shelves together are broadcast; the rest are joined.
+_FRONT_PLACES = 100_000
 
 SHELVES = TableSpec(
     "recommendation_model",
@@ -47,6 +51,8 @@ RECOMMENDATIONS = TableSpec(
 )
 
 _ON_SHELVES = f"explode(array_compact(array({quoted(WHOLE_SHOP)}, 'category:' || category))) AS shelf"
+_CHANCE = "weight * share + shop_weight * shop_share"
+_WEIGHTS = ("weight", "shop_weight", "to_beat")
 
 
 def ownership(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,17 +100,26 @@ def recommend(owned: DataFrame, shelves: DataFrame, count: int = 10, by_category
     as the baseline.
     """
     step, spot = _PLACES_PER_STEP, "shelf || ' ' || place AS spot"
-    places = (
-        tastes(owned, by_category)
-        .selectExpr("*", f"explode(sequence(1L, owned + {count}, {step})) AS start")
-        .repartition("customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {step - 1}, owned + {count}))) AS place")
-        .selectExpr("customer_id", "weight", "shop_weight", spot)
+    depth = _FRONT_PLACES // max(shelves.where("place = 1").count(), 1)
+    front = F.broadcast(shelves.where(f"place <= {depth}").drop("category"))
+    walks = tastes(owned, by_category).selectExpr("*", f"owned + {count} AS reach")
+    steps = (
+        measured(_with_score_to_beat(walks, front))
+        .selectExpr("*", f"explode(sequence(1L, reach, {step})) AS start")
+        .selectExpr("customer_id", "shelf", *_WEIGHTS, "start", f"least(start + {step - 1}, reach) AS stop")
     )
-    stocked = shelves.selectExpr("product_id", "share", "shop_share", spot)
+
+    def places(taken: DataFrame) -> DataFrame:
+        return taken.selectExpr("*", "explode(sequence(start, stop)) AS place")
+
+    near = places(steps.where(f"start <= {depth}")).join(front, ["shelf", "place"])
+    beyond = places(steps.where(f"stop > {depth}").repartition("customer_id", "start")).where(f"place > {depth}")
+    back = shelves.where(f"place > {depth}").selectExpr("product_id", "share", "shop_share", spot)
+    far = salted_lookup(beyond.selectExpr("customer_id", *_WEIGHTS, spot), back, "spot", "customer_id", "inner")
     return (
-        salted_lookup(places, stocked, "spot", "customer_id", "inner")
-        .selectExpr("customer_id", "product_id", "weight * share + shop_weight * shop_share AS chance")
+        near.unionByName(far, allowMissingColumns=True)
+        .where(f"{_CHANCE} >= to_beat")
+        .selectExpr("customer_id", "product_id", f"{_CHANCE} AS chance")
         .unionByName(owned.selectExpr("customer_id", "product_id"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(*named(score="max(chance)", is_owned="bool_or(chance IS NULL)"))
@@ -115,6 +130,15 @@ def recommend(owned: DataFrame, shelves: DataFrame, count: int = 10, by_category
     )
 
 
+def _with_score_to_beat(walks: DataFrame, front: DataFrame) -> DataFrame:
+    """Add ``to_beat``, below which no product makes the customer's list.
+
+    A walk passes a whole list of unowned products, and each is at least as likely as the product at its ``reach``.
+    """
+    ends = walks.join(front.withColumnRenamed("place", "reach"), ["shelf", "reach"], "left")
+    return ends.selectExpr(*walks.columns, f"coalesce(max({_CHANCE}) OVER (PARTITION BY customer_id), 0) AS to_beat")
+
+
 def count_hits(recommended: DataFrame, later_sales: DataFrame) -> int:
     """How many of the recommendations the customer went on to buy."""
     purchase = ["customer_id", "product_id"]

@@ -7,6 +7,7 @@ import pytest
 
 from balcao.incremental.differences import change_summary, changed_rows
 from balcao.incremental.restatement import restate
+from balcao.models import recommendations
 from balcao.operators import joins
 from balcao.plans import queries
 from balcao.plans.refresh import Refresh, Status
@@ -206,3 +207,17 @@ def test_the_detail_is_stored_from_the_exports_with_one_narrow_shuffle_of_the_sa
     with settings(spark, NO_BROADCAST):
         assert_matches_sql(queries.gold_sales_detail(spark, awkward), "gold_sales_detail", awkward)
         assert_sales_travel_once_and_narrow(written[specs.GOLD_SALES_DETAIL])
+
+
+def test_products_that_cannot_make_a_list_are_not_shuffled(spark, monkeypatch):
+    bought = [(f"c{buyer}", str(item), str(item % 8)) for item in range(160) for buyer in range(160 - item)]
+    owned = spark.createDataFrame(bought, "customer_id string, product_id string, category string")
+    shelves, theirs = recommendations.fit_shelves(owned), owned.where("customer_id = 'c152'")
+    recommended = recommendations.recommend(theirs, shelves)
+    shop = (recommendations.SHOP_PULL + recommendations.SHOP_SHARE * 8) / len(bought)
+    likeliest = sorted(range(8, 160), key=lambda item: (item - 160) * (shop + 1 / sum(range(160 - item % 8, 0, -8))))
+    assert mapping(recommended, "slot", "int(product_id)") == dict(enumerate(likeliest[:10], 1))
+    assert rows_shuffled_with(recommended, "customer_id", "product_id") < 60
+
+    monkeypatch.setattr(recommendations, "_FRONT_PLACES", 18)
+    assert rows_of(recommendations.recommend(theirs, shelves)) == rows_of(recommended)
