@@ -221,3 +221,14 @@ def test_products_that_cannot_make_a_list_are_not_shuffled(spark, monkeypatch):
 
     monkeypatch.setattr(recommendations, "_FRONT_PLACES", 18)
     assert rows_of(recommendations.recommend(theirs, shelves)) == rows_of(recommended)
+
+
+@pytest.mark.parametrize(("words", "most_shuffled"), [(2**20, 600), (1, 10_000)], ids=["roomy", "overfull"])
+def test_many_keys_select_exactly_and_leave_other_rows_in_place(spark, monkeypatch, words, most_shuffled):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(10_000).selectExpr("string(nullif(id, 0)) AS sale_id", "id")
+    with settings(spark, NO_BROADCAST):
+        for select, expected in [(joins.with_keys_in, "id < 500"), (joins.without_keys_in, "id >= 500")]:
+            selected = select(rows, rows.where("id < 500"), ["sale_id"])
+            assert rows_of(selected) == rows_of(rows.where(expected))
+            assert rows_shuffled_with(selected, "id") <= most_shuffled
