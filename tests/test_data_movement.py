@@ -212,10 +212,12 @@ def test_the_detail_is_stored_from_the_exports_with_one_narrow_shuffle_of_the_sa
 def test_products_that_cannot_make_a_list_are_not_shuffled(spark, monkeypatch):
     bought = [(f"c{buyer}", str(item), str(item % 8)) for item in range(160) for buyer in range(160 - item)]
     owned = spark.createDataFrame(bought, "customer_id string, product_id string, category string")
-    shelves, theirs = recommendations.fit_shelves(owned), owned.where("customer_id = 'c152'")
+    items = (*range(8), 8, 16, 24, 32)
+    shelves, theirs = recommendations.fit_shelves(owned), owned.where(f"customer_id = 'c0' AND product_id IN {items}")
     recommended = recommendations.recommend(theirs, shelves)
-    shop = (recommendations.SHOP_PULL + recommendations.SHOP_SHARE * 8) / len(bought)
-    likeliest = sorted(range(8, 160), key=lambda item: (item - 160) * (shop + 1 / sum(range(160 - item % 8, 0, -8))))
+    shop = (recommendations.SHOP_PULL + recommendations.SHOP_SHARE * len(items)) / len(bought)
+    taste = [sum(item % 8 == shelf for item in items) / sum(range(160 - shelf, 0, -8)) for shelf in range(8)]
+    likeliest = sorted(set(range(160)) - set(items), key=lambda item: (item - 160) * (shop + taste[item % 8]))
     assert mapping(recommended, "slot", "int(product_id)") == dict(enumerate(likeliest[:10], 1))
     assert rows_shuffled_with(recommended, "customer_id", "product_id") < 60
 
