@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from balcao.incremental.differences import change_summary, changed_rows
+from balcao.incremental.queries import segment_changes_incremental
 from balcao.incremental.restatement import restate
 from balcao.models import recommendations
 from balcao.operators import joins
@@ -234,3 +235,8 @@ def test_many_keys_select_exactly_and_leave_other_rows_in_place(spark, monkeypat
             selected = select(rows, rows.where("id < 500"), ["sale_id"])
             assert rows_of(selected) == rows_of(rows.where(expected))
             assert rows_shuffled_with(selected, "id") <= most_shuffled
+
+
+def test_segment_changes_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(segment_changes_incremental(spark, awkward), "segment_changes_incremental", awkward)
