@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from balcao.functions import labels
-from balcao.functions.expressions import named, one_row_each, quoted, union_all, with_columns
+from balcao.functions.expressions import named, one_row_each, quoted, row_hash, union_all, with_columns
 from balcao.incremental import flags, marts
 from balcao.incremental.differences import side_by_side
 from balcao.incremental.price_history import PRICE_HISTORY
@@ -16,8 +16,9 @@ from balcao.plans.views import record_policy
 from balcao.policy import Policy
 from balcao.session import together
 from balcao.storage.namespace import Namespace
+from balcao.storage.scratch import checkpointed
 from balcao.storage.spec import TableSpec
-from balcao.tables import specs
+from balcao.tables import gold, specs
 
 # The mart columns that carry a label which the limits decide.
 LABELS = {
@@ -53,8 +54,25 @@ def restate(namespace: Namespace, policy: Policy) -> None:
         PRICE_HISTORY: partial(relabel, PRICE_HISTORY, banded("price")),
         marts.CUSTOMER_TOTALS: partial(relabel, marts.CUSTOMER_TOTALS, partial(marts.with_segments, policy=policy)),
     }
+    stored, affected = Marts(namespace, policy), list(filter(is_affected, specs.GOLD))
+    only_labels = all(map(stored.is_current, affected)) and not is_affected(specs.SILVER_SALES)
     together(namespace.spark, *(step for spec, step in steps.items() if is_affected(spec)))
-    Marts(namespace, policy).update_all(filter(is_affected, specs.GOLD))
+    if not only_labels:
+        stored.update_all(affected)
+        return
+
+    # The totals, ranks and joins of marts that were in step with silver still hold.
+    low_quote = labels.is_low_quote("competitor_min", "our_price", policy)
+    relabellers = {
+        specs.GOLD_CUSTOMER_SEGMENTS: partial(gold.customer_segments, policy=policy),
+        specs.GOLD_PRODUCT_RANKING: partial(gold.with_price_band, products=stored.products),
+        specs.GOLD_PRICE_POSITION: partial(with_columns, has_suspicious_quote=low_quote),
+    }
+    due = (partial(stored.relabel, spec, how) for spec, how in relabellers.items() if spec in affected)
+    together(namespace.spark, *due)
+    if specs.GOLD_SALES_DETAIL in affected:
+        stored.relabel_detail()
+    stored.update_all(filter(is_affected, specs.GOLD))
 
 
 def label_moves(namespace: Namespace, before: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -72,7 +90,30 @@ def label_moves(namespace: Namespace, before: Mapping[TableSpec, DataFrame]) ->
             }
             for name in names
         )
-        moves.append(side_by_side(spec, before[spec], namespace.read(spec)).selectExpr(pairs))
+        moves.append(_paired(namespace, spec, before[spec]).selectExpr(pairs, "row_count"))
     move = ("table_name", "column_name", "old_value", "new_value")
-    counted = union_all(moves).groupBy(*move, "comment").agg(*named(row_count="count(*)"))
+    counted = union_all(moves).groupBy(*move, "comment").agg(*named(row_count="sum(row_count)"))
     return counted.select(*move, "row_count", "comment")
+
+
+def _paired(namespace: Namespace, spec: TableSpec, before: DataFrame) -> DataFrame:
+    """The labels ``before`` and ``after`` as structs, with the ``row_count`` that each pair stands for."""
+    after = namespace.read(spec)
+    if spec is specs.GOLD_SALES_DETAIL:
+        # If relabelling the former sales gives the stored ones, by count and sum of row hashes, no join is needed.
+        totals = named(row_count="count(*)", hashes=f"sum(cast({row_hash([*spec.key, *LABELS[spec]])} AS decimal(19)))")
+        pairs = checkpointed(_relabelled_sales(namespace, before).groupBy("before", "after").agg(*totals))
+        if pairs.selectExpr("sum(row_count)", "sum(hashes)").first() == after.select(*totals).first():
+            return pairs
+    return side_by_side(spec, before, after).selectExpr("*", "1L AS row_count")
+
+
+def _relabelled_sales(namespace: Namespace, detail: DataFrame) -> DataFrame:
+    """Each sale of a former detail with its present labels, and those ``before`` and ``after`` as structs."""
+    products, segments = namespace.read(specs.SILVER_PRODUCTS), namespace.read(specs.GOLD_CUSTOMER_SEGMENTS)
+    certain, doubtful = gold.relabelled_detail(detail, products, segments)
+    joined = gold.with_customer(gold.with_product(doubtful, products, like=detail), segments, like=detail)
+    names = LABELS[specs.GOLD_SALES_DETAIL]
+    former = ", ".join(f"former_{name} AS {name}" for name in names)
+    pair = named(before=f"struct({former})", after=f"struct({', '.join(names)})")
+    return union_all(rows.select("sale_id", *names, *pair) for rows in (certain, joined))

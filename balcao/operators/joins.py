@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from balcao.functions.expressions import literal_rows, named, union_all
+from balcao.functions.expressions import literal_rows, named, quoted, union_all
 from balcao.storage.scratch import checkpointed
 
 # The share of the facts that is sampled for hot keys, and how many salts a hot key gets per task's worth of rows.
@@ -40,6 +40,25 @@ class KeyFilter:
         passes = f"(_bits & {mask}) <=> {mask}"
         return marked.where(passes).drop("_word", "_bits"), marked.where(f"NOT {passes}").drop("_word", "_bits")
 
+    @classmethod
+    def tell_labels(cls, rows: DataFrame, members: DataFrame, key: str, label: str) -> DataFrame:
+        """Add the column ``label`` as ``members`` have it for each row's key, without shuffling the rows.
+
+        Labels are a few texts, never null, and each gets a filter of its keys. A member that passes only one has that
+        label for certain; one that passes several gets null. For a key that is no member the result means nothing.
+        """
+        texts = sorted(text for (text,) in members.select(label).distinct().collect())
+        if not texts:
+            return rows.selectExpr("*", f"string(NULL) AS {label}")
+        word, mask = cls._word(key_hash([key])), cls._mask(key_hash([key]))
+        filters = {f"_bits_{number}": quoted(text) for number, text in enumerate(texts)}
+        filled = named(**{bits: f"bit_or(if({label} = {text}, {mask}, 0L))" for bits, text in filters.items()})
+        words = F.broadcast(checkpointed(members.groupBy(*named(_word=word)).agg(*filled)))
+        marked = rows.selectExpr("*", f"{mask} AS _mask").join(words, F.expr(f"{word} = _word"), "left")
+        passed = " + ".join(f"int(({bits} & _mask) = _mask)" for bits in filters)
+        cases = " ".join(f"WHEN ({bits} & _mask) = _mask THEN {text}" for bits, text in filters.items())
+        return marked.selectExpr(*rows.columns, f"CASE WHEN {passed} > 1 THEN NULL {cases} END AS {label}")
+
     @staticmethod
     def _word(hashed: str) -> str:
         return f"shiftright({hashed}, 12) % {FILTER_WORDS}"

@@ -15,7 +15,7 @@ from balcao.plans.views import SilverViews
 from balcao.policy import Policy
 from balcao.session import together
 from balcao.storage.namespace import Namespace
-from balcao.storage.scratch import checkpointed
+from balcao.storage.scratch import checkpointed, measured
 from balcao.storage.spec import TableSpec
 from balcao.storage.table import Folders, Notes
 from balcao.tables import gold, specs
@@ -82,6 +82,23 @@ class Marts(SilverViews):
         if specs.GOLD_SALES_DETAIL in marts:
             self.update(specs.GOLD_SALES_DETAIL)
 
+    def is_current(self, spec: TableSpec) -> bool:
+        """Whether a mart was built from the present rows of its inputs."""
+        return self.namespace.table(spec).notes().get("inputs") == self._notes(spec, None)["inputs"]
+
+    def relabel(self, spec: TableSpec, relabelled: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a mart with a function of its stored rows that makes them equal to a rebuild."""
+        mart = self.namespace.table(spec)
+        mart.replace(relabelled(mart.read()), self._notes(spec, None))
+
+    def relabel_detail(self) -> None:
+        """Update a detail whose inputs have changed in nothing but their segments and price bands."""
+        mart = self.namespace.table(specs.GOLD_SALES_DETAIL)
+        segments = self.namespace.read(specs.GOLD_CUSTOMER_SEGMENTS)
+        certain, doubtful = gold.relabelled_detail(mart.read(), self.products, segments)
+        joined, notes = gold.detail_by_day(measured(doubtful), self.products, segments), self._notes(mart.spec, None)
+        mart.publish(mart.stage(joined, notes, gathered=True, copied=certain), notes)
+
     @property
     def sales_by_customer(self) -> DataFrame:
         return self._by_customer()

@@ -11,6 +11,7 @@ that was read earlier keeps its rows. An update writes the partitions that it to
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from threading import Lock
 from typing import TYPE_CHECKING, Any
 from uuid import uuid4
 
@@ -30,6 +31,10 @@ if TYPE_CHECKING:
 
 # The only partition of a table that declares none.
 WHOLE = "all"
+# With Spark's default split sizes a task reads fewer files than this, so it copies them without sorting.
+OPEN_FILES = 34
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_COPYING = Lock()
 
 Folders = dict[str, str]
 Notes = Mapping[str, Any]
@@ -146,8 +151,14 @@ class Table:
         )
         return partitions
 
-    def stage(self, rows: DataFrame, notes: Notes | None = None, *, gathered: bool = False) -> Folders:
-        """Write rows that readers do not see until they are published. If ``gathered`` by partition, they stay put."""
+    def stage(
+        self, rows: DataFrame, notes: Notes | None = None, *, gathered: bool = False, copied: DataFrame | None = None
+    ) -> Folders:
+        """Write rows that readers do not see until they are published. If ``gathered`` by partition, they stay put.
+
+        ``copied`` are more rows, read straight from the files of this partitioned table. They are already laid out, so
+        they are neither shuffled nor sorted.
+        """
         write = f"write={uuid4().hex}"
         commented = self.spec.with_comments(self.spec.conform(rows), _policy_in(notes or {}))
         writer = self.spec.lay_out(commented, gathered).write.option("compression", COMPRESSION)
@@ -155,6 +166,8 @@ class Table:
             writer.parquet(f"{self.location}/{write}")
             return {WHOLE: write}
         writer.parquet(f"{self.location}/{write}", partitionBy=PARTITION)
+        if copied is not None:
+            self._copy(self.spec.with_comments(self.spec.conform(copied), _policy_in(notes or {})), write)
         names = self._namespace.folder.names(f"{self.spec.name}/{write}/{PARTITION}=*")
         if not names:
             # No rows make no partition, but the columns and their comments still need a file.
@@ -182,6 +195,16 @@ class Table:
             folders = {name: f"{self.location}/{folder}" for name, folder in version.partitions.items()}
             catalog.register(self._spark, database, self.spec, folders)
 
+    def _copy(self, rows: DataFrame, write: str) -> None:
+        placed, session = rows.selectExpr("*", f"{self.spec.partition_by} AS {PARTITION}"), self._spark.conf
+        with _COPYING:
+            before = session.get(_OPEN_FILES_SETTING)
+            session.set(_OPEN_FILES_SETTING, max(OPEN_FILES, int(before)))
+            try:
+                placed.write.parquet(f"{self.location}/{write}", "append", PARTITION, COMPRESSION)
+            finally:
+                session.set(_OPEN_FILES_SETTING, before)
+
     def _folders(self, number: int | None = None) -> Folders:
         version = self.version() if number is None else self._versions.get(number)
         return version.partitions if version else {}

@@ -12,7 +12,7 @@ from balcao.functions import labels, money
 from balcao.functions.calendar import weekday_name
 from balcao.functions.expressions import named, quoted, with_columns
 from balcao.functions.measures import measures
-from balcao.operators.joins import gathered_lookups, join_nulls_too, salted_lookup
+from balcao.operators.joins import KeyFilter, gathered_lookups, join_nulls_too, salted_lookup
 from balcao.operators.ordered import rank_by
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.tables import silver
@@ -68,6 +68,24 @@ def detail_by_day(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     return with_columns(silver.describe_sales(joined), **_OR_PLACEHOLDER, **flags)
 
 
+def relabelled_detail(detail: DataFrame, products: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A stored detail of these products and customers, split without a shuffle.
+
+    First come the rows that could be given their present segment and price band, then the few that need a join for
+    that. Both keep the stored labels as ``former_segment`` and ``former_price_band``.
+    """
+    told = detail.withColumnsRenamed({"segment": "former_segment", "price_band": "former_price_band"})
+    told = KeyFilter.tell_labels(told, segments, "customer_id", "segment")
+    told = KeyFilter.tell_labels(told, products, "product_id", "price_band")
+    told = with_columns(
+        told,
+        segment="if(former_segment IS NULL, NULL, segment)",
+        price_band=f"if(former_price_band = {quoted(labels.UNLISTED)}, former_price_band, price_band)",
+    )
+    certain = "price_band IS NOT NULL AND (segment IS NOT NULL OR former_segment IS NULL)"
+    return told.where(certain), told.where(f"NOT ({certain})").drop(*_OR_PLACEHOLDER, *BUYER_COLUMNS[1:])
+
+
 def customer_segments(customer_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Place customers in their segment. Non-buyers stay in, with a ticket of 0: they are the ones to activate."""
     return with_columns(customer_sales, avg_ticket="coalesce(avg_ticket, 0)", segment=labels.segment("revenue", policy))
@@ -84,6 +102,12 @@ def sold_products(by_product: DataFrame, products: DataFrame) -> DataFrame:
     return with_columns(described, **_OR_PLACEHOLDER, product_listed="created_at IS NOT NULL").drop("created_at")
 
 
+def with_price_band(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Sold products with the price band that the catalog has for them now."""
+    banded = sold.drop("price_band").join(products.select("product_id", "price_band"), "product_id", "left")
+    return with_columns(banded, price_band=_OR_PLACEHOLDER["price_band"])
+
+
 def rank_products(sold: DataFrame) -> DataFrame:
     """Add each product's ``revenue_rank`` overall and its ``category_rank``."""
     overall = rank_by(sold, "revenue", "product_id", "revenue_rank")

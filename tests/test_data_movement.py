@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from balcao.incremental.differences import change_summary, changed_rows
-from balcao.incremental.queries import segment_changes_incremental
-from balcao.incremental.restatement import restate
+from balcao.incremental.differences import change_summary, changed_rows, side_by_side
+from balcao.incremental.queries import FORMER_POLICY, segment_changes_incremental
+from balcao.incremental.restatement import LABELS, label_moves, restate
 from balcao.models import recommendations
 from balcao.operators import joins
 from balcao.plans import queries
+from balcao.plans.marts import Marts
 from balcao.plans.refresh import Refresh, Status
 from balcao.plans.views import open_tables
 from balcao.policy import Policy
@@ -240,3 +241,31 @@ def test_many_keys_select_exactly_and_leave_other_rows_in_place(spark, monkeypat
 def test_segment_changes_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward):
     with settings(spark, NO_BROADCAST):
         assert_matches_sql(segment_changes_incremental(spark, awkward), "segment_changes_incremental", awkward)
+
+
+def assert_detail_moves_are_those_of_a_join(moves, before, after):
+    both = side_by_side(specs.GOLD_SALES_DETAIL, before, after)
+    for name in LABELS[specs.GOLD_SALES_DETAIL]:
+        counted = moves.where(f"table_name = 'gold_sales_detail' AND column_name = '{name}'")
+        expected = both.selectExpr(f"before.{name} AS old", f"after.{name} AS new").groupBy("old", "new").count()
+        assert rows_of(counted, "old_value", "new_value", "row_count") == rows_of(expected)
+
+
+@pytest.mark.parametrize("words", [2**20, 1], ids=["roomy", "overfull"])
+def test_a_restatement_shuffles_only_sales_whose_labels_are_in_doubt(published_copy, written, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    if words == 1:
+        monkeypatch.setattr(joins, "key_hash", lambda key: f"(xxhash64({', '.join(key)}) & 3)")
+    detail, before = specs.GOLD_SALES_DETAIL, {spec: published_copy.read(spec) for spec in LABELS}
+    restate(published_copy, FORMER_POLICY)
+    after, moves = published_copy.read(detail), label_moves(published_copy, before)
+    assert rows_of(after) == rows_of(Marts(published_copy, FORMER_POLICY).table(detail))
+    assert_detail_moves_are_those_of_a_join(moves, before[detail], after)
+    assert (rows_shuffled_with(written[detail], "sale_id") > 0) == (words == 1)
+    assert not any(detail.name in path for path in moves.inputFiles())
+
+
+def test_label_moves_count_sales_that_the_former_detail_lacked(published):
+    detail, before = specs.GOLD_SALES_DETAIL, {spec: published.read(spec) for spec in LABELS}
+    before[detail] = before[detail].where("xxhash64(sale_id) > 0")
+    assert_detail_moves_are_those_of_a_join(label_moves(published, before), before[detail], published.read(detail))
