@@ -1,10 +1,12 @@
 """Choosing one row per key, from scratch or against rows that are already stored."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-from balcao.operators.joins import KeyFilter, key_hash
+from balcao.functions.expressions import union_all
+from balcao.operators.joins import KEYS_PER_ROW, KeyFilter, hot_keys, key_hash, rows_per_task
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -18,7 +20,24 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
 
 def repeats_in(rows: DataFrame, key: Sequence[str]) -> KeyFilter:
     """A filter that holds every key which occurs more than once. Only the keys' hashes are shuffled to find them."""
-    return KeyFilter(rows.selectExpr(f"{key_hash(key)} AS hash").groupBy("hash").count().where("count > 1"))
+    return KeyFilter(count_copies(rows.selectExpr(f"{key_hash(key)} AS hash")).where("count > 1"))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row with its ``count``, for narrow rows that mostly differ and are cheap to read again.
+
+    Counting many such rows before the shuffle saves little and spills them to disk, and the few large tasks that their
+    compressed size calls for spill them again. So they are first dealt to as many tasks as can count them in memory.
+    Only very frequent rows are counted where they lie.
+    """
+    spark, names = rows.sparkSession, rows.columns
+    tasks = ceil(rows.count() / (KEYS_PER_ROW * rows_per_task(spark)))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.groupBy(*names).count()
+    hashes = ", ".join(str(hashed) for hashed, _ in hot_keys(rows, ", ".join(names)))
+    hot = f"xxhash64({', '.join(names)}) IN ({hashes})" if hashes else "false"
+    parts = rows.where(f"NOT {hot}").repartition(tasks, *names), rows.where(hot)
+    return union_all(part.groupBy(*names).count() for part in parts)
 
 
 def displacing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from math import ceil
+from statistics import median_low
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.functions.expressions import literal_rows, named, quoted, union_all
@@ -14,8 +15,11 @@ HOT_KEY_SAMPLE = 0.01
 SALTS_PER_TASK = 4
 # The size of a ``KeyFilter`` in 64-bit words, however many keys it holds.
 FILTER_WORDS = 2**20
-# As many wide rows as one task sorts in memory.
-ROWS_PER_TASK = 750_000
+# The most and the fewest wide rows that a task is sized for, and the memory that joining and sorting one may take.
+ROWS_PER_TASK, MIN_ROWS_PER_TASK = 750_000, 50_000
+BYTES_PER_ROW = 1024
+# As many keys are counted in the memory of one wide row.
+KEYS_PER_ROW = 3
 
 
 class KeyFilter:
@@ -158,6 +162,15 @@ def _with_task(facts: DataFrame, group: str, spread: str, row_id: str) -> tuple[
     return planned.selectExpr(*facts.columns, task), max(tasks, 1)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """As many wide rows as fit in one core's share of the memory that Spark manages on the executors."""
+    context = spark.sparkContext
+    sizes = [process.totalOnHeapStorageMemory() for process in context._jsc.sc().statusTracker().getExecutorInfos()]
+    # Unless it is the only one, one of these processes runs no tasks.
+    share = median_low(sizes or [0]) * max(len(sizes) - 1, 1) // context.defaultParallelism
+    return min(ROWS_PER_TASK, max(MIN_ROWS_PER_TASK, share // BYTES_PER_ROW))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """The hash of each key with more than one shuffle partition's share of the rows, and the salts it needs."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

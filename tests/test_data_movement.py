@@ -9,7 +9,7 @@ from balcao.incremental.differences import change_summary, changed_rows, side_by
 from balcao.incremental.queries import FORMER_POLICY, segment_changes_incremental
 from balcao.incremental.restatement import LABELS, label_moves, restate
 from balcao.models import recommendations
-from balcao.operators import joins
+from balcao.operators import dedupe, joins
 from balcao.plans import queries
 from balcao.plans.marts import Marts
 from balcao.plans.refresh import Refresh, Status
@@ -269,3 +269,18 @@ def test_label_moves_count_sales_that_the_former_detail_lacked(published):
     detail, before = specs.GOLD_SALES_DETAIL, {spec: published.read(spec) for spec in LABELS}
     before[detail] = before[detail].where("xxhash64(sale_id) > 0")
     assert_detail_moves_are_those_of_a_join(label_moves(published, before), before[detail], published.read(detail))
+
+
+def largest_task(rows):
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(mapping(tasks, "task", "count").values())
+
+
+def test_repeated_ids_are_counted_in_bounded_tasks_and_a_hot_id_where_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(dedupe, "KeyFilter", lambda hashes: hashes)
+    ids = spark.range(50_000).selectExpr("CASE WHEN id < 20000 THEN id DIV 2 WHEN id < 25000 THEN id END AS sale_id")
+    repeated = dedupe.repeats_in(ids, ["sale_id"])
+    assert sorted(rows_of(repeated, "count")) == [(2,)] * 10_000 + [(25_000,)]
+    assert largest_task(repeated) < 300
+    assert rows_shuffled_with(repeated, "hash") < 26_000
