@@ -129,8 +129,9 @@ def gathered_lookups(facts: DataFrame, group: str, spread: str, row_id: str, **d
         if fits_broadcast(dimension):
             joined = lookup(joined, dimension, key)
         else:
-            asked_for = _asked_for(placed, dimension, key)
-            joined = lookup(joined, asked_for.repartitionById(tasks, "_task"), [key, "_task"])
+            # A task gets no more of these rows than it has facts. Hashing them spares the facts a sort for each join.
+            asked_for = _asked_for(placed, dimension, key).repartitionById(tasks, "_task")
+            joined = lookup(joined, asked_for.hint("shuffle_hash"), [key, "_task"])
     return joined.drop("_task")
 
 
@@ -145,7 +146,7 @@ def _with_task(facts: DataFrame, group: str, spread: str, row_id: str) -> tuple[
     sizes = facts.groupBy(*named(_group=group)).count()
     counted = sorted(sizes.selectExpr("string(_group)", "xxhash64(_group)", "count").collect(), key=str)
     cores = facts.sparkSession.sparkContext.defaultParallelism
-    room = min(ROWS_PER_TASK, ceil(sum(rows for *_, rows in counted) / cores))
+    room = min(rows_per_task(facts.sparkSession), ceil(sum(rows for *_, rows in counted) / cores))
     places, tasks, free = [], 0, 0
     for _, hashed, rows in counted:
         pieces = ceil(rows / room)

@@ -27,6 +27,7 @@ from tests.support import (
     assert_tables_match_sql,
     customer,
     fed,
+    final_plan,
     in_order,
     mapping,
     product,
@@ -284,3 +285,11 @@ def test_repeated_ids_are_counted_in_bounded_tasks_and_a_hot_id_where_it_lies(sp
     assert sorted(rows_of(repeated, "count")) == [(2,)] * 10_000 + [(25_000,)]
     assert largest_task(repeated) < 300
     assert rows_shuffled_with(repeated, "hash") < 26_000
+
+
+def test_a_resumed_refresh_sorts_the_sales_of_the_detail_only_once(spark, namespace, one_sale, written):
+    Refresh(namespace, one_sale).run([specs.GOLD_CUSTOMER_SEGMENTS])
+    with settings(spark, NO_BROADCAST):
+        Refresh(namespace, one_sale, resume=True).run([specs.GOLD_SALES_DETAIL])
+        steps = final_plan(written[specs.GOLD_SALES_DETAIL]).splitlines()
+    assert ["ShuffledHashJoin" in step for step in steps if "Join" in step and "_other__task" in step] == [True, True]
