@@ -123,7 +123,7 @@ def gathered_lookups(facts: DataFrame, group: str, spread: str, row_id: str, **d
     the rows that it asks for, so a hot key costs one row per task. The expression ``group`` has few values, such as
     weeks. A group that is too large for one task is divided by the key ``spread``, or by ``row_id`` where that is hot.
     """
-    placed, tasks = _with_task(facts, group, spread, row_id)
+    placed, tasks = with_task(facts, group, spread, row_id)
     joined = placed.repartitionById(tasks, "_task")
     for key, dimension in dimensions.items():
         if fits_broadcast(dimension):
@@ -141,7 +141,7 @@ def _asked_for(placed: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return dimension.join(askers, key).selectExpr(*dimension.columns, "explode(_tasks) AS _task")
 
 
-def _with_task(facts: DataFrame, group: str, spread: str, row_id: str) -> tuple[DataFrame, int]:
+def with_task(facts: DataFrame, group: str, spread: str, row_id: str) -> tuple[DataFrame, int]:
     """The facts with the number of their ``_task``, and how many tasks there are. Neighbouring groups share a task."""
     sizes = facts.groupBy(*named(_group=group)).count()
     counted = sorted(sizes.selectExpr("string(_group)", "xxhash64(_group)", "count").collect(), key=str)

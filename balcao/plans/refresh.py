@@ -19,8 +19,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions import money
-from balcao.functions.expressions import with_columns
+from balcao.functions.expressions import union_all, with_columns
 from balcao.incremental.price_history import PRICE_HISTORY, record_loaded_prices
+from balcao.operators.joins import fits_broadcast, with_task
 from balcao.plans.marts import MART_INPUTS, Marts
 from balcao.plans.views import ExportViews
 from balcao.policy import DEFAULT_POLICY, Policy
@@ -32,7 +33,7 @@ from balcao.storage.files import Folder
 from balcao.storage.namespace import Namespace
 from balcao.storage.scratch import measured
 from balcao.storage.spec import TableSpec
-from balcao.storage.table import Folders, Notes, Table
+from balcao.storage.table import Folders, Notes, Table, long_runs, run_id
 from balcao.storage.versions import Records
 from balcao.tables import silver, specs
 
@@ -171,14 +172,11 @@ class Refresh:
             return outcome_as(Status.SKIPPED)
 
         table, quarantine = self._namespace.table(entity.table), self._namespace.table(entity.quarantine())
-        accepted, warnings = entity.warn_rules.watch(self._flagged(entity, rules.passing(candidates), tally))
-        staged, _ = together(
+        (staged, warned), _ = together(
             self._namespace.spark,
-            lambda: table.stage(accepted, self._notes, gathered=entity is silver.SALES),
+            lambda: self._stage_silver(entity, raw, rules.passing(candidates), tally),
             lambda: quarantine.replace(rules.failing(candidates), self._notes),
         )
-        # Spark drops an observation that no row reaches.
-        warned = warnings.get if tally["checked_rows"] > tally["violating_rows"] else Counter()
         counts += _rule_counts(entity, "warn", entity.warn_rules, warned)
         noted = {name: tally[name] for name in statistics}
         self._publish_silver(table, staged, {**self._notes, "rules": counts, **noted})
@@ -197,15 +195,42 @@ class Refresh:
         accepted_price = f"if({entity.fail_rules.all_met}, unit_price, NULL)"
         return {"price_limit": money.outlier_limit(accepted_price, self._policy.outlier_sigmas)}
 
-    def _flagged(self, entity: silver.Entity, accepted: DataFrame, tally: dict[str, Any]) -> DataFrame:
+    def _stage_silver(
+        self, entity: silver.Entity, raw: DataFrame, accepted: DataFrame, tally: dict[str, Any]
+    ) -> tuple[Folders, dict[str, Any]]:
+        """Write the accepted rows with their flags, and count those that break a warn rule."""
+        table = self._namespace.table(entity.table)
         if entity is silver.SALES:
-            # The days are brought together before the derived columns widen the rows.
-            listed = with_columns(silver.flag_stored_listing(accepted, self._marts.products), sale_date="date(sold_at)")
-            described = silver.describe_sales(listed.hint("rebalance", "sale_date"))
-            return silver.flag_outliers(described, tally["price_limit"])
+            staged = self._stage_sales(table, raw, accepted, tally["price_limit"])
+            return staged, entity.warn_rules.tally(table.scan(staged))
         if entity is silver.QUOTES:
-            return silver.flag_low_quotes(accepted, self._marts.products, self._policy)
-        return accepted
+            accepted = silver.flag_low_quotes(accepted, self._marts.products, self._policy)
+        watched, warnings = entity.warn_rules.watch(accepted)
+        staged = table.stage(watched, self._notes)
+        # Spark drops an observation that no row reaches.
+        return staged, warnings.get if tally["checked_rows"] > tally["violating_rows"] else Counter()
+
+    def _stage_sales(self, table: Table, raw: DataFrame, accepted: DataFrame, limit: float | None) -> Folders:
+        """Bring each day's sales together before the derived columns widen them, unless they already lie together.
+
+        Tasks are sized by rows, because the compressed size of a shuffle says little about the memory a sort takes.
+        """
+
+        def finished(listed: DataFrame) -> DataFrame:
+            return silver.flag_outliers(silver.describe_sales(listed), limit)
+
+        day, products, copied = "date(sold_at)", self._marts.products, None
+        dealt = partial(with_task, group=day, spread="sold_at", row_id="sale_id")
+        if fits_broadcast(raw) or (runs := long_runs(raw, day)) is None:
+            placed, tasks = dealt(accepted)
+            scattered = silver.flag_stored_listing(placed, products)
+        else:
+            unmoved, *joined = silver.flag_stored_parts(with_columns(accepted, _run=run_id(day)), products)
+            copied = finished(unmoved.join(runs, "_run", "left_semi"))
+            others = union_all([unmoved.join(runs, "_run", "left_anti"), *joined])
+            scattered, tasks = dealt(measured(others.drop("_run", "raw_price")))
+        gathered = finished(scattered.repartitionById(tasks, "_task"))
+        return table.stage(gathered, self._notes, gathered=True, copied=copied)
 
 
 def _next_run(runs: Records, setup: dict[str, Any], resume: bool) -> dict[str, Any]:

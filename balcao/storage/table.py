@@ -16,13 +16,14 @@ from typing import TYPE_CHECKING, Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from balcao.functions.expressions import literal_rows, named, quoted_list, row_hash
 from balcao.operators.joins import without_keys_in
 from balcao.policy import Policy
 from balcao.storage import catalog
-from balcao.storage.scratch import COMPRESSION
+from balcao.storage.scratch import COMPRESSION, checkpointed
 from balcao.storage.spec import PARTITION, TableSpec
 from balcao.storage.versions import Version, Versions
 
@@ -35,6 +36,8 @@ WHOLE = "all"
 OPEN_FILES = 34
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _COPYING = Lock()
+# The fewest rows that are worth a file of their own.
+RUN_ROWS = 50_000
 
 Folders = dict[str, str]
 Notes = Mapping[str, Any]
@@ -156,8 +159,8 @@ class Table:
     ) -> Folders:
         """Write rows that readers do not see until they are published. If ``gathered`` by partition, they stay put.
 
-        ``copied`` are more rows, read straight from the files of this partitioned table. They are already laid out, so
-        they are neither shuffled nor sorted.
+        ``copied`` are more rows, read straight from files that each hold few of this table's partitions. They are
+        neither shuffled nor sorted.
         """
         write = f"write={uuid4().hex}"
         commented = self.spec.with_comments(self.spec.conform(rows), _policy_in(notes or {}))
@@ -210,6 +213,23 @@ class Table:
         return version.partitions if version else {}
 
 
+def run_id(partition: str) -> str:
+    """The number of a row's run: the rows of its input file that have the same value of ``partition``."""
+    return f"xxhash64(input_file_name(), {partition})"
+
+
+def long_runs(stored: DataFrame, partition: str) -> DataFrame | None:
+    """In ``_run``, the ``run_id`` of each run that is worth copying as it lies; None unless those hold most rows.
+
+    They are broadcast, since each input file has fewer than ``OPEN_FILES`` of them.
+    """
+    sizes = stored.select(*named(file="input_file_name()", _run=run_id(partition))).groupBy("file", "_run").count()
+    place = "row_number() OVER (PARTITION BY file ORDER BY count DESC, _run) AS place"
+    runs = checkpointed(sizes.where(f"count >= {RUN_ROWS}").selectExpr("*", place).where(f"place < {OPEN_FILES}"))
+    held = runs.selectExpr("sum(count)").first()[0] or 0
+    return F.broadcast(runs.select("_run")) if 2 * held > stored.count() else None
+
+
 def _only(folders: Folders, partitions: Collection[str] | None) -> Folders:
     return {name: folder for name, folder in folders.items() if partitions is None or name in partitions}
 

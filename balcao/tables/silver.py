@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions import labels, money
 from balcao.functions.calendar import utc_time, weekday_name
-from balcao.functions.expressions import named, quoted_list, with_columns
+from balcao.functions.expressions import named, quoted_list, union_all, with_columns
 from balcao.functions.text import tidy_name
 from balcao.operators.dedupe import keep_first, repeats_in
 from balcao.operators.joins import KeyFilter, fits_broadcast, lookup, salted_lookup
@@ -117,17 +117,22 @@ def flag_listing(sales: DataFrame, products: DataFrame, like: DataFrame | None =
 
 
 def flag_stored_listing(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """``flag_listing`` for sales that are cheap to read again.
+    """``flag_listing`` for sales that are cheap to read again."""
+    return union_all(flag_stored_parts(sales, products))
+
+
+def flag_stored_parts(sales: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """The rows of ``flag_stored_listing``: first those that stay where they are, then any that a join shuffles.
 
     If a product was listed by its first sale, all its sales have the same flags. Only the others are looked up.
     """
     listings, key = products.select("product_id", "created_at"), ["product_id"]
     if fits_broadcast(listings):
-        return flag_listing(sales, listings)
+        return [flag_listing(sales, listings)]
     sold = sales.groupBy(*key).agg(*named(first_sale="min(sold_at)")).join(listings, key, "left")
     doubtful, clear = KeyFilter.of(sold.where("(created_at <= first_sale) IS NOT TRUE"), key).split(sales, key)
     in_order = with_columns(clear, product_listed="true", sold_before_listing="false", sold_after_listing="true")
-    return in_order.unionByName(flag_listing(doubtful, listings))
+    return [in_order, flag_listing(doubtful, listings)]
 
 
 def finish_sales(

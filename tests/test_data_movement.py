@@ -293,3 +293,28 @@ def test_a_resumed_refresh_sorts_the_sales_of_the_detail_only_once(spark, namesp
         Refresh(namespace, one_sale, resume=True).run([specs.GOLD_SALES_DETAIL])
         steps = final_plan(written[specs.GOLD_SALES_DETAIL]).splitlines()
     assert ["ShuffledHashJoin" in step for step in steps if "Join" in step and "_other__task" in step] == [True, True]
+
+
+def test_a_busy_day_is_sorted_in_tasks_of_bounded_size(namespace, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    sales = [sale(f"s{number}", sold_at=datetime(2025, 12, 1, 12, *divmod(number, 60))) for number in range(2000)]
+    Refresh(namespace, write_exports(tmp_path / "exports", raw_sales=sales), strict=True).run([specs.SILVER_SALES])
+    assert namespace.read(specs.SILVER_SALES).count() == 2000
+    assert largest_task(written[specs.SILVER_SALES]) < 300
+
+
+@pytest.mark.parametrize(("run_rows", "shuffled"), [(100, 4), (1000, 603)], ids=["long runs", "short runs"])
+def test_sales_that_lie_together_by_day_are_not_shuffled(
+    spark, namespace, tmp_path, written, monkeypatch, run_rows, shuffled
+):
+    monkeypatch.setattr("balcao.storage.table.RUN_ROWS", run_rows)
+    sales = [sale(f"s{number}", sold_at=datetime(2025, 12, 1 + number % 3)) for number in range(600)]
+    strays = [sale("stray"), sale("early", sold_at=datetime(1970, 1, 1)), sale("timeless", sold_at=None)]
+    doubtful = [{**sales[0], "quantity": 2}, {**sales[0], "sale_id": "unlisted", "product_id": "p2"}]
+    folder = write_exports(tmp_path / "exports", raw_sales=[*sales, *strays, *doubtful], raw_products=[product("p1")])
+    with settings(spark, NO_BROADCAST):
+        Refresh(namespace, folder).run([specs.SILVER_SALES])
+        assert rows_shuffled_with(written[specs.SILVER_SALES], "sale_id", "product_listed") == shuffled
+    table = namespace.table(specs.SILVER_SALES)
+    assert_matches_sql(table.read(), "silver_sales", folder)
+    assert ["product_listed", "warn", 603, 1] in table.notes()["rules"]
