@@ -124,13 +124,15 @@ def flag_stored_listing(sales: DataFrame, products: DataFrame) -> DataFrame:
 def flag_stored_parts(sales: DataFrame, products: DataFrame) -> list[DataFrame]:
     """The rows of ``flag_stored_listing``: first those that stay where they are, then any that a join shuffles.
 
-    If a product was listed by its first sale, all its sales have the same flags. Only the others are looked up.
+    If a product was listed by its first sale of a year, all its sales of that year have the same flags. Only the others
+    are looked up, so one sale with a far-off date does not send all those of a best seller through the join.
     """
-    listings, key = products.select("product_id", "created_at"), ["product_id"]
+    listings, year = products.select("product_id", "created_at"), "year(sold_at)"
     if fits_broadcast(listings):
         return [flag_listing(sales, listings)]
-    sold = sales.groupBy(*key).agg(*named(first_sale="min(sold_at)")).join(listings, key, "left")
-    doubtful, clear = KeyFilter.of(sold.where("(created_at <= first_sale) IS NOT TRUE"), key).split(sales, key)
+    sold = sales.groupBy("product_id", *named(year=year)).agg(*named(first_sale="min(sold_at)"))
+    early = sold.join(listings, "product_id", "left").where("(created_at <= first_sale) IS NOT TRUE")
+    doubtful, clear = KeyFilter.of(early, ["product_id", "year"]).split(sales, ["product_id", year])
     in_order = with_columns(clear, product_listed="true", sold_before_listing="false", sold_after_listing="true")
     return [in_order, flag_listing(doubtful, listings)]
 

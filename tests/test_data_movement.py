@@ -17,10 +17,10 @@ from balcao.plans.views import open_tables
 from balcao.policy import Policy
 from balcao.quality.checks import check_report
 from balcao.reports.queries import question_benchmark
-from balcao.sources.exports import RAW_QUOTES, RAW_SALES, SALES_FEED
+from balcao.sources.exports import RAW_PRODUCTS, RAW_QUOTES, RAW_SALES, SALES_FEED
 from balcao.storage.spec import TableSpec
 from balcao.streaming import promotions, quotes
-from balcao.tables import specs
+from balcao.tables import silver, specs
 from balcao.tables.glossary import columns
 from tests.support import (
     assert_matches_sql,
@@ -28,6 +28,7 @@ from tests.support import (
     customer,
     fed,
     final_plan,
+    frame,
     in_order,
     mapping,
     product,
@@ -318,3 +319,13 @@ def test_sales_that_lie_together_by_day_are_not_shuffled(
     table = namespace.table(specs.SILVER_SALES)
     assert_matches_sql(table.read(), "silver_sales", folder)
     assert ["product_listed", "warn", 603, 1] in table.notes()["rules"]
+
+
+def test_a_misdated_sale_does_not_put_all_sales_of_its_product_in_doubt(spark):
+    records = [sale("early", sold_at=datetime(1970, 1, 1)), *(sale(f"s{number}") for number in range(500))]
+    sales, products = frame(spark, RAW_SALES, records), frame(spark, RAW_PRODUCTS, [product("p1")])
+    with settings(spark, NO_BROADCAST):
+        flagged = silver.flag_stored_listing(sales, products)
+        assert rows_of(flagged.where("sold_before_listing"), "sale_id") == [("early",)]
+        assert flagged.where("product_listed AND sold_after_listing").count() == 500
+        assert rows_shuffled_with(flagged, "sale_id") == 1
