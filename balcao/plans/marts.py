@@ -107,6 +107,10 @@ class Marts(SilverViews):
     def sales_by_product(self) -> DataFrame:
         return self._by_product()
 
+    @property
+    def hourly_sales(self) -> DataFrame:
+        return gold.hourly_sales(self.sales, stored=True)
+
     @property
     def sales_detail(self) -> DataFrame:
         segments = self.namespace.read(specs.GOLD_CUSTOMER_SEGMENTS)

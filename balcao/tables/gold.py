@@ -12,6 +12,7 @@ from balcao.functions import labels, money
 from balcao.functions.calendar import weekday_name
 from balcao.functions.expressions import named, quoted, with_columns
 from balcao.functions.measures import measures
+from balcao.operators.dedupe import count_copies
 from balcao.operators.joins import KeyFilter, gathered_lookups, join_nulls_too, salted_lookup
 from balcao.operators.ordered import rank_by
 from balcao.policy import DEFAULT_POLICY, Policy
@@ -119,11 +120,13 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sale_date", "channel").agg(*measures(*_ADDITIVE, "avg_ticket", "suspicious_revenue"))
 
 
-def hourly_sales(sales: DataFrame) -> DataFrame:
-    """Totals and the exact number of buyers per day, hour and channel."""
+def hourly_sales(sales: DataFrame, stored: bool = False) -> DataFrame:
+    """Totals and the exact number of buyers per day, hour and channel. ``stored`` sales are cheap to read again."""
     key = ["sale_date", "hour", "channel"]
     # In one aggregation, the sums would cross the network once per buyer.
-    buyers = sales.groupBy(*key).agg(*measures("unique_customers"))
+    purchases = sales.select(*key, "customer_id")
+    visits = count_copies(purchases) if stored else purchases.distinct()
+    buyers = visits.groupBy(*key).agg(*named(unique_customers="count(customer_id)"))
     totals = join_nulls_too(sales.groupBy(*key).agg(*measures(*_ADDITIVE)), buyers, key, "inner")
     return with_columns(totals, weekday=weekday_name("sale_date"), weekday_num="dayofweek(sale_date)")
 

@@ -329,3 +329,12 @@ def test_a_misdated_sale_does_not_put_all_sales_of_its_product_in_doubt(spark):
         assert rows_of(flagged.where("sold_before_listing"), "sale_id") == [("early",)]
         assert flagged.where("product_listed AND sold_after_listing").count() == 500
         assert rows_shuffled_with(flagged, "sale_id") == 1
+
+
+def test_many_hourly_buyers_are_dealt_out_before_they_are_counted(spark, namespace, tmp_path, monkeypatch):
+    sales = [sale(f"s{number}", customer_id=f"c{number % 200}") for number in range(600)]
+    Refresh(namespace, write_exports(tmp_path / "exports", raw_sales=sales)).run([specs.SILVER_SALES])
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    hourly = Marts(namespace, Policy()).table(specs.GOLD_HOURLY_SALES)
+    assert rows_of(hourly, "sale_count", "unique_customers") == [(600, 200)]
+    assert any("customer_id" in step and "REPARTITION_BY_NUM" in step for step in final_plan(hourly).splitlines())
