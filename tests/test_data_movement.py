@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from balcao.incremental.differences import change_summary, changed_rows, side_by_side
-from balcao.incremental.queries import FORMER_POLICY, segment_changes_incremental
+from balcao.incremental.merge import merge_feed
+from balcao.incremental.queries import FORMER_POLICY, sales_upsert, segment_changes_incremental
 from balcao.incremental.restatement import LABELS, label_moves, restate
 from balcao.models import recommendations
 from balcao.operators import dedupe, joins
@@ -338,3 +339,26 @@ def test_many_hourly_buyers_are_dealt_out_before_they_are_counted(spark, namespa
     hourly = Marts(namespace, Policy()).table(specs.GOLD_HOURLY_SALES)
     assert rows_of(hourly, "sale_count", "unique_customers") == [(600, 200)]
     assert any("customer_id" in step and "REPARTITION_BY_NUM" in step for step in final_plan(hourly).splitlines())
+
+
+@pytest.mark.parametrize(("spare_files", "shuffled"), [(1000, 2), (0, 501)], ids=["compact", "fragmented"])
+def test_a_merge_shuffles_other_sales_only_to_unite_small_files(
+    spark, namespace, tmp_path, written, monkeypatch, spare_files, shuffled
+):
+    monkeypatch.setattr("balcao.storage.table.SPARE_FILES", spare_files)
+    others, today = [sale(f"s{number}") for number in range(500)], datetime(2026, 1, 12)
+    folder = write_exports(tmp_path / "exports", raw_sales=[*others, sale("moved", sold_at=datetime(2025, 8, 1))])
+    Refresh(namespace, folder).run([specs.SILVER_SALES])
+    records = [fed(1, today, sale("s0", quantity=2)), fed(2, today, sale("moved", sold_at=today))]
+    with settings(spark, NO_BROADCAST):
+        merge_feed(namespace, silver.SALES, frame(spark, SALES_FEED, records))
+        assert rows_shuffled_with(written[specs.SILVER_SALES], "sale_id", "part") == shuffled
+    table = namespace.table(specs.SILVER_SALES)
+    expected = [("moved", 1), ("s0", 2), *((row["sale_id"], 1) for row in others[1:])]
+    assert rows_of(table.read(), "sale_id", "quantity") == in_order(expected)
+    assert sorted(table.version().partitions) == ["2025-12-14", "2026-01-12"]
+
+
+def test_merged_sales_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(sales_upsert(spark, awkward), "sales_upsert", awkward)
