@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from balcao.incremental import marts
 from balcao.incremental.differences import change_summary, changed_rows, side_by_side
 from balcao.incremental.merge import merge_feed
 from balcao.incremental.queries import FORMER_POLICY, sales_upsert, segment_changes_incremental
@@ -362,3 +363,17 @@ def test_a_merge_shuffles_other_sales_only_to_unite_small_files(
 def test_merged_sales_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward):
     with settings(spark, NO_BROADCAST):
         assert_matches_sql(sales_upsert(spark, awkward), "sales_upsert", awkward)
+
+
+def test_changes_of_revenue_are_totalled_per_customer_before_the_shuffle(spark, namespace, tmp_path, monkeypatch):
+    sales = [sale(f"s{number}", quantity=number) for number in range(1, 501)]
+    folder = write_exports(tmp_path / "exports", raw_sales=sales, raw_customers=[customer("c1")])
+    Refresh(namespace, folder).run([specs.GOLD_CUSTOMER_SEGMENTS])
+    marts.open_customer_totals(namespace)
+    correction = fed(1, datetime(2026, 1, 12), sale("s1", quantity=2))
+    merge_feed(namespace, silver.SALES, frame(spark, SALES_FEED, [correction]))
+    deltas = []
+    monkeypatch.setattr(marts, "checkpointed", lambda rows: deltas.append(rows) or rows)
+    marts.update_customer_totals(namespace)
+    assert rows_of(namespace.read(marts.CUSTOMER_TOTALS), "revenue - loaded_revenue") == [(10,)]
+    assert rows_shuffled_with(deltas[0], "customer_id") < 250
