@@ -2,7 +2,7 @@
 
 Only documents longer than a sequence are cut: into full windows and a remainder. The pieces are dealt into pools by
 hash, Spark sorts each pool by falling length, and a task streams through it, putting each piece in the open sequence
-that it leaves the least room in. A task holds the room left in its pool's sequences, never their tokens.
+that it leaves the least room in. Python gets only the pieces' lengths; their tokens stay in memory that Spark manages.
 """
 
 import math
@@ -58,21 +58,25 @@ def pack(tokenized: DataFrame, pools: int, sequence_length: int = SEQUENCE_LENGT
     pool = f"pmod(xxhash64(doc_id, start, ids), {pools}) AS pool"
     pooled = pieces.selectExpr("doc_id", "start", f"{tokens} AS length", "ids", "doc_tokens", pool)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, sequences = None, None
-        for batch in batches:
+        for piece_pools, lengths in batches:
             numbers, offsets = [], []
-            for pool, length in zip(batch["pool"].to_pylist(), batch["length"].to_pylist()):
+            for pool, length in zip(piece_pools.to_pylist(), lengths.to_pylist()):
                 if pool != current:
                     current, sequences = pool, OpenSequences(sequence_length)
                 number, offset = sequences.add(length)
                 numbers.append(number * pools + pool)
                 offsets.append(offset)
-            placed = batch.drop_columns("pool").append_column("sequence_id", pa.array(numbers, pa.int64()))
-            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+            places = [pa.array(numbers, pa.int64()), pa.array(offsets, pa.int64())]
+            yield pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     longest_first = pooled.repartition("pool").sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "ids")
-    return longest_first.mapInArrow(place, f"{pooled.drop('pool').schema.toDDL()}, sequence_id bigint, offset bigint")
+    placed = longest_first.withColumn("place", place.asNondeterministic()("pool", "length"))
+    # A place depends on the pieces before it. Spark moves no later filter below a generator of all the columns.
+    fields = ", ".join([*pooled.drop("pool").columns, "place.sequence_id", "place.offset"])
+    return placed.selectExpr(f"inline(array(struct({fields})))")
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from balcao.llm import bpe
-from balcao.llm.packing import OpenSequences, pack_documents, padded_sequences
+from balcao.llm.packing import OpenSequences, pack, pack_documents, padded_sequences
 from balcao.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from balcao.llm.token_ids import ID, WordTable, id_array, library_encoder, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
-from tests.support import in_order, mapping, rows_of
+from tests.support import final_plan, in_order, mapping, rows_of
 
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "'s", "'ll", " ", "  ", "\n", "=" * 7, "~", "aaa", "000", "ΟΣ", "́", "࢏"]
 TEXTS = st.lists(st.one_of(st.sampled_from(TRICKY), st.text(max_size=6), st.text("theran"))).map("".join)
@@ -113,3 +114,11 @@ def test_packing_cuts_only_overlong_documents_and_wastes_little(spark):
     reordered = documents(spark, rows[::-1]).repartition(2)
     assert rows_of(pack_documents(reordered, path, 1, sequence_length=128, pool_documents=200)) == rows_of(packed)
     assert pack_documents(documents(spark, []), path, 1).isEmpty()
+
+
+def test_pieces_are_placed_by_their_lengths_alone_whatever_is_filtered_later(spark):
+    tokenized = spark.range(300).selectExpr("id AS doc_id", "binary(repeat('abcd', int(id % 90 + 1))) AS ids")
+    packed = pack(tokenized, pools=2, sequence_length=64)
+    [sent_to_python] = re.findall(r"\bplace\(([^)]*)\)", final_plan(packed))
+    assert re.findall(r"(\w+)#", sent_to_python) == ["pool", "length"]
+    assert rows_of(packed.where("doc_id % 7 = 0")) == [piece for piece in rows_of(packed) if piece[0] % 7 == 0]
